@@ -1,0 +1,179 @@
+"""The command line: one subcommand per job. Reports go to the log, and results to folders."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import sys
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from centwise import schemas
+from centwise.errors import CentwiseError
+from centwise.functions.words import ascii_words, unicode_words
+from centwise.jobs.allocation import run_allocation
+from centwise.jobs.bonuses import run_bonuses
+from centwise.jobs.languages import store_as_files, store_as_table
+from centwise.jobs.word_count import count_text_files
+from centwise.operators.bonuses import SIGNIFICANT_DIGITS
+from centwise.operators.text_fields import conform
+from centwise.operators.validation import hold_to_schema
+from centwise.session import build_session
+from centwise.sources import lakehouse, storage
+from centwise.sources.csv_files import read_text_fields, write_csv
+from centwise.sources.parquet_files import write_parquet
+from centwise.sources.scratch import scratch_folder
+from centwise.sources.synthetic import synthetic_events, synthetic_totals
+from centwise.streaming.inputs import socket_lines, text_file_lines
+from centwise.streaming.word_counts import start_word_count
+
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+
+_TABLE_HELP = "a Parquet file or folder; CSV with a header if the name ends in .csv"
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job and return the exit status."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("centwise").setLevel(logging.INFO)
+    try:
+        result = options.run(build_session(f"centwise {options.job}"), options)
+    except CentwiseError as error:
+        print(f"centwise: {error}", file=sys.stderr)
+        return 1
+    if result is not None and options.show:
+        result.printSchema()
+        result.show(options.show)
+    return 0
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands."""
+    parser = argparse.ArgumentParser(prog="centwise", description=__doc__)
+    jobs = parser.add_subparsers(dest="job", required=True)
+
+    def add_job(name: str, run: Command) -> argparse.ArgumentParser:
+        job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
+        job.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
+        job.set_defaults(run=run)
+        return job
+
+    job = add_job("generate", _generate)
+    job.add_argument("output", help="gets the CSV folders 'groups' and 'events'")
+    job.add_argument("--groups", type=_positive, default=10)
+    job.add_argument("--events-per-group", type=_positive, default=100)
+    job.add_argument("--seed", type=int, default=0)
+
+    job = add_job("allocate", _allocate)
+    job.add_argument("events", help="CSV with id, event_time, group_no and weight")
+    job.add_argument("groups", help="CSV with group_no and total_value")
+    job.add_argument("output", help="gets the Parquet folders 'allocation' and 'rounding_errors'")
+    job.add_argument(
+        "--split-files", action="store_true", help="no field spans lines, so split large files"
+    )
+
+    job = add_job("bonuses", _bonuses)
+    job.add_argument("employees", help=_TABLE_HELP)
+    job.add_argument("rates", help=_TABLE_HELP)
+    job.add_argument("output", help="a new Parquet folder")
+    job.add_argument("--to-cent", action="store_true", help="do not round to two digits")
+
+    job = add_job("store-files", _store_files)
+    job.add_argument("languages", help=_TABLE_HELP)
+    job.add_argument("output", help="gets the folders 'parquet' and 'csv'")
+    job.add_argument("--files", type=_positive, default=1, help="the number of files per folder")
+
+    job = add_job("store-table", _store_table)
+    job.add_argument("languages", help=_TABLE_HELP)
+    job.add_argument("output", help="the folder of the new table")
+    job.add_argument("--format", choices=lakehouse.TABLE_FORMATS, default=lakehouse.DELTA)
+    job.add_argument("--fallback", choices=lakehouse.TABLE_FORMATS)
+
+    job = add_job("count-words", _count_words)
+    job.add_argument("archive", help="a folder of UTF-8 text files")
+    job.add_argument("output", help="a new Parquet folder")
+    job.add_argument("--unicode", action="store_true", help="keep the letters of every script")
+
+    job = add_job("stream-words", _stream_words)
+    source = job.add_mutually_exclusive_group(required=True)
+    source.add_argument("--folder", help="watch this folder for text files")
+    source.add_argument("--socket", type=_address, metavar="HOST:PORT", help="read from a server")
+    job.add_argument("--table", help="store the reports here instead of printing them")
+    job.add_argument("--checkpoint", help="keep progress here, so that the job can be resumed")
+    job.add_argument("--drain", action="store_true", help="stop when the input is used up")
+    return parser
+
+
+def _generate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Make up groups and weighted events, as CSV input for the allocation."""
+    groups_folder, events_folder = f"{options.output}/groups", f"{options.output}/events"
+    storage.refuse_existing(spark, groups_folder, events_folder)
+    totals = synthetic_totals(spark, options.groups, options.seed)
+    events = synthetic_events(totals, options.events_per_group, options.seed)
+    write_csv(totals, groups_folder)
+    write_csv(events, events_folder)
+    return events
+
+
+def _allocate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Split each group's total over its events by weight, and prove the result."""
+    inputs = options.events, options.groups
+    return run_allocation(spark, *inputs, options.output, multiline=not options.split_files).rows
+
+
+def _bonuses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Work out each employee's bonus from their pay and their department's rate."""
+    employees = _read_table(spark, options.employees, schemas.EMPLOYEES)
+    rates = _read_table(spark, options.rates, schemas.BONUS_RATES)
+    outcome = run_bonuses(employees, rates, None if options.to_cent else SIGNIFICANT_DIGITS)
+    return write_parquet(outcome.rows, options.output)
+
+
+def _store_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Sort the languages, store them as Parquet and as CSV, and read both back."""
+    languages = _read_table(spark, options.languages, schemas.LANGUAGES)
+    return store_as_files(languages, options.output, options.files).rows
+
+
+def _store_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Sort the languages, store them as a transactional table, and read it back."""
+    languages = _read_table(spark, options.languages, schemas.LANGUAGES)
+    return store_as_table(languages, options.output, options.format, options.fallback).rows
+
+
+def _count_words(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count and rank the words of an archive of text files."""
+    rule = unicode_words if options.unicode else ascii_words
+    return count_text_files(spark, options.archive, options.output, rule)
+
+
+def _stream_words(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a running count of the words in a stream of lines."""
+    if options.socket:
+        lines = socket_lines(spark, *options.socket)
+    else:
+        lines = text_file_lines(spark, options.folder)
+    checkpoint = options.checkpoint or scratch_folder(spark, "checkpoint")
+    start_word_count(lines, options.table, checkpoint, drain=options.drain).awaitTermination()
+
+
+def _read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    if path.rstrip("/").endswith(".csv"):
+        return hold_to_schema(conform(read_text_fields(spark, path, schema), schema), schema)
+    return hold_to_schema(spark.read.parquet(path), schema)
+
+
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
+def _address(text: str) -> tuple[str, int]:
+    host, _, port = text.rpartition(":")
+    if not (host and port.isdigit()):
+        raise argparse.ArgumentTypeError("expected HOST:PORT")
+    return host, int(port)
