@@ -1,7 +1,4 @@
-"""Money arithmetic that is exact to the cent, as built-in Spark expressions.
-
-Amounts are decimals with two places; weights are integers or decimals with up to four.
-"""
+"""Money arithmetic that is exact to the cent, as built-in Spark expressions."""
 
 from __future__ import annotations
 
@@ -10,14 +7,17 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from centwise.schemas import WIDE_MONEY
+from centwise.schemas import MONEY, WEIGHT, WEIGHT_SUM, WIDE_MONEY
 
 CENT = Decimal("0.01")
 
-# Below this many cents, a share worked out in 64-bit floats is off by under 0.0001 cent.
-_FLOAT_SAFE_CENTS = 1e11
-# So a float this close to a whole cent cannot be on the wrong side of the halfway point.
-_FLOAT_SAFE_DISTANCE = 0.499
+# Below this size a number with four places has at most 15 digits, and a float of its own.
+_DISTINCT_AS_FLOAT = 1e11
+
+
+def to_cents(amount: Column) -> Column:
+    """An amount of up to 16 digits before the point as a number of cents."""
+    return (amount * 100).cast("long")
 
 
 def from_cents(cents: Column) -> Column:
@@ -28,45 +28,33 @@ def from_cents(cents: Column) -> Column:
 def weighted_share(total: Column, weight: Column, weight_sum: Column) -> Column:
     """``total * weight / weight_sum``, rounded half away from zero to 7 places, then to cents.
 
-    Null if an operand is null or ``weight_sum`` is zero. Wide decimal division is slow, so it is
-    kept for the few rows that floats cannot decide: huge shares and those near half a cent.
+    Null if an operand is null or ``weight_sum`` is zero.
     """
-    cents = _float_quotient(total, weight, weight_sum) * 100
-    nearest = F.rint(cents)
-    decided = (F.abs(cents) < _FLOAT_SAFE_CENTS) & (F.abs(cents - nearest) < _FLOAT_SAFE_DISTANCE)
-    return F.when(decided, from_cents(nearest.cast("long"))).otherwise(
-        _decimal_share(total, weight, weight_sum)
-    )
+    # For operands of these widths, Spark rounds the quotient to exactly 7 places.
+    quotient = F.try_divide(total.cast(MONEY) * weight.cast(WEIGHT), weight_sum.cast(WEIGHT_SUM))
+    return quotient.cast(WIDE_MONEY)
 
 
-def _decimal_share(total: Column, weight: Column, weight_sum: Column) -> Column:
+def wide_weighted_share(total: Column, weight: Column, weight_sum: Column) -> Column:
+    """Like :func:`weighted_share`, but slower, for operands that outgrow the declared types."""
     # Spark gives a quotient this wide 6 places, and 6 places of ten shares are 7 places of one.
     ten_shares = F.try_divide(total.cast("decimal(30,2)") * 10 * weight, weight_sum)
     return (F.round(ten_shares, 1) * Decimal("0.1")).cast(WIDE_MONEY)
 
 
-def cut_off(total: Column, weight: Column, weight_sum: Column) -> Column:
-    """What the absolute exact share has beyond whole cents, in units of ``1 / weight_sum`` cent."""
-    return F.try_mod(_absolute_cents(total, weight), F.abs(weight_sum))
-
-
-def whole_cents(total: Column, weight: Column, weight_sum: Column) -> Column:
-    """The absolute exact share cut down to whole cents, as a number of cents."""
-    divisible = _absolute_cents(total, weight) - cut_off(total, weight, weight_sum)
-    return F.try_divide(divisible, F.abs(weight_sum)).cast("decimal(33,0)")
+def largest_first(number: Column) -> list[Column]:
+    """Two values that, ascending, order decimals of up to four places by falling absolute size.
 
-
-def _absolute_cents(total: Column, weight: Column) -> Column:
-    return F.abs((total * 100).cast("decimal(18,0)") * weight)
+    Wide decimals are slow to compare, so they are compared only where floats might tie wrongly.
+    """
+    size = F.abs(number.cast("double"))
+    return [-size, F.when(size >= _DISTINCT_AS_FLOAT, -F.abs(number))]
 
 
 def float_share(total: Column, weight: Column, weight_sum: Column) -> Column:
     """The share that a system computing in 64-bit floats arrives at."""
-    return round_float_to_cents(_float_quotient(total, weight, weight_sum))
-
-
-def _float_quotient(total: Column, weight: Column, weight_sum: Column) -> Column:
-    return F.try_divide(total.cast("double") * weight.cast("double"), weight_sum.cast("double"))
+    product = total.cast("double") * weight.cast("double")
+    return round_float_to_cents(F.try_divide(product, weight_sum.cast("double")))
 
 
 def round_float_to_cents(number: Column) -> Column:
@@ -97,7 +85,7 @@ def round_significant(amount: Column, digits: int) -> Column:
     """Round an amount of up to 16 digits before the point to ``digits`` digits, ties to even."""
     if digits < 1:
         raise ValueError(f"digits must be at least 1, not {digits}")
-    cents = (amount * 100).cast("decimal(18,0)")
+    cents = to_cents(amount).cast("decimal(18,0)")
     excess = F.greatest(F.length(F.abs(cents).cast("string")) - digits, F.lit(0))
     step = F.pow(F.lit(10), excess).cast("long").cast("decimal(18,0)")
     return from_cents(F.bround(cents / step) * step)

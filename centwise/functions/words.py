@@ -7,8 +7,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What the ASCII rule deletes: everything but letters, digits and the space.
-_NOT_ASCII_WORD = "[^a-zA-Z0-9 ]"
+# What the ASCII rule deletes: everything but letters, digits and the space. Java matches a class
+# of listed characters by table lookup, several times faster than the equal [^a-zA-Z0-9 ].
+_NOT_ASCII_WORD = f"[^{string.ascii_letters}{string.digits} ]"
 # What the Unicode rule deletes: everything but letters, marks, decimal digits and the space.
 _NOT_UNICODE_WORD = r"[^\p{L}\p{M}\p{Nd} ]"
 

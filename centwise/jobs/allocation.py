@@ -2,80 +2,85 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from centwise.errors import CheckFailed
 from centwise.jobs.outcome import Outcome
 from centwise.operators.allocation import allocate
-from centwise.operators.allocation_joins import allocate_by_joins
+from centwise.operators.allocation_methods import METHODS
 from centwise.operators.audit import control_totals, events_left_out
 from centwise.operators.changes import latest_versions
 from centwise.operators.ordering import sort_across_tasks
-from centwise.operators.reconcile import count_copies, stack_tables
+from centwise.operators.reconcile import agreement, differences
 from centwise.operators.text_fields import conform, first_listings
-from centwise.operators.validation import require_empty
+from centwise.operators.validation import examples
 from centwise.schemas import EVENTS, GROUP_TOTALS
 from centwise.sources import storage
-from centwise.sources.csv_files import read_delivery, read_text_fields
+from centwise.sources.csv_files import read_by_header, with_row_no
 from centwise.sources.parquet_files import write_parquet
-from centwise.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
+from centwise.sources.scratch import materialize, scratch_scope
 
 DELIVERY_ORDER = ["group_no", "event_time", "id"]
+CHECKING_METHODS = ("joins", "function")
 
 
 def run_allocation(
-    spark: SparkSession, events_csv: str, groups_csv: str, output: str, *, multiline: bool = True
+    spark: SparkSession,
+    events_csv: str,
+    groups_csv: str,
+    output: str,
+    *,
+    check_by: str = "joins",
+    multiline: bool = True,
 ) -> Outcome:
     """Allocate the totals in ``groups_csv`` to the events in ``events_csv``, and prove the result.
 
-    Writes ``allocation``, sorted by group, time and id, and ``rounding_errors`` under ``output``.
-    Nothing is written unless the control totals balance and a second, independent method arrives
-    at exactly the same rows.
+    Under ``output`` it writes ``allocation``, sorted by group, time and id, each group's
+    ``rounding_errors``, and last of all ``report.json``. Nothing is written unless the control
+    totals balance and the independent method ``check_by`` arrives at exactly the same rows.
     """
+    if check_by not in CHECKING_METHODS:
+        raise ValueError(f"check_by must be one of {CHECKING_METHODS}, not {check_by!r}")
     allocation_folder, errors_folder = f"{output}/allocation", f"{output}/rounding_errors"
-    storage.refuse_existing(spark, allocation_folder, errors_folder)
-    event_text = read_text_fields(spark, events_csv, EVENTS, multiline=multiline)
-    group_text = read_delivery(spark, groups_csv, GROUP_TOTALS, multiline=multiline)
-    events = materialize(conform(event_text, EVENTS).select(*EVENTS.names), "events")
-    totals = materialize(first_listings(group_text).select(*GROUP_TOTALS.names), "totals")
-
-    detailed = materialize(allocate(events, totals, keep_share=True), "allocation")
-    allocation = detailed.drop("share")
-    figures = control_totals(events, totals, detailed).first().asDict()
-    figures |= cross_check(allocation, materialize(allocate_by_joins(events, totals), "check"))
-
-    rounding_errors = detailed.where("value != share").selectExpr(
-        "group_no", "value - share AS rounding_error", "id"
-    )
-    write_parquet(rounding_errors.orderBy("group_no"), errors_folder)
-    stored = write_parquet(sort_across_tasks(allocation, DELIVERY_ORDER), allocation_folder)
-    return Outcome.logged("allocation", stored, **figures)
-
-
-def cross_check(by_windows: DataFrame, by_joins: DataFrame) -> dict[str, dict]:
-    """Per method: its rows, their value, and the rows that the other lacks, which must be none."""
-    results = {"by_windows": by_windows, "by_joins": by_joins}
-    disputed = materialize(count_copies(**results).where("n_by_windows != n_by_joins"), "disputed")
-    surplus = F.col("n_by_windows") - F.col("n_by_joins")
-    n_unmatched = disputed.agg(
-        F.zeroifnull(F.sum(F.greatest(surplus, F.lit(0)))).alias("by_windows"),
-        F.zeroifnull(F.sum(F.greatest(-surplus, F.lit(0)))).alias("by_joins"),
-    ).first()
-    sums = stack_tables(results, "method").groupBy("method").agg(F.count("*"), F.sum("value"))
-    figures = {method: {"n_rows": 0, "value_sum": None} for method in results}
-    for method, n_rows, value_sum in sums.take(len(results)):
-        figures[method] = {"n_rows": n_rows, "value_sum": value_sum}
-    for method in results:
-        figures[method]["n_rows_only_here"] = n_unmatched[method]
-    if any(n_unmatched):
-        require_empty(disputed, f"the two allocation methods disagree: {figures}")
+    report_file = f"{output}/report.json"
+    storage.refuse_existing(spark, allocation_folder, errors_folder, report_file)
+    event_text = read_by_header(spark, events_csv, EVENTS, multiline=multiline)
+    group_text = with_row_no(read_by_header(spark, groups_csv, GROUP_TOTALS, multiline=multiline))
+
+    with scratch_scope():
+        events = materialize(conform(event_text, EVENTS).select(*EVENTS.names), "events")
+        totals = materialize(first_listings(group_text).select(*GROUP_TOTALS.names), "totals")
+        detailed = materialize(allocate(events, totals, keep_share=True), "allocation")
+        allocation = detailed.drop("share")
+
+        figures = control_totals(events, totals, detailed).first().asDict()
+        methods = cross_check({"windows": allocation, check_by: METHODS[check_by](events, totals)})
+
+        write_parquet(_booked_errors(detailed, totals), errors_folder)
+        stored = write_parquet(sort_across_tasks(allocation, DELIVERY_ORDER), allocation_folder)
+    outcome = Outcome.logged("allocation", stored, **figures, methods=methods)
+    storage.create_text(spark, report_file, outcome.report_as_json())
+    return outcome
+
+
+def cross_check(results: Mapping[str, DataFrame]) -> list[dict]:
+    """The rows, value and unmatched rows of two allocations; any unmatched row is an error."""
+    per_method = agreement(results, label="method", amount="value").collect()
+    figures = [row.asDict() for row in per_method]
+    if any(row.n_unmatched for row in per_method):
+        disputed = examples(differences(*results.values()))
+        raise CheckFailed(f"the allocation methods disagree: {figures}, for example {disputed}")
     return figures
 
 
+def _booked_errors(detailed: DataFrame, totals: DataFrame) -> DataFrame:
+    receivers = detailed.where("value != share").join(totals, "group_no")
+    errors = receivers.selectExpr("group_no", "total_value", "value - share AS rounding_error", "id")
+    return errors.orderBy("group_no")
+
+
 def allocate_latest_versions(delivered_events: DataFrame, totals: DataFrame) -> Outcome:
     """Allocate with one row per event, so that a redelivered event does not draw two shares."""
     kept = materialize(latest_versions(delivered_events).drop("batch_no"), "latest-versions")

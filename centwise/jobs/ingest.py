@@ -12,7 +12,7 @@ from centwise.schemas import EVENTS, GROUP_TOTALS
 from centwise.sources import storage
 from centwise.sources.csv_files import read_delivery
 from centwise.sources.parquet_files import write_parquet
-from centwise.sources.versioned import Mark, VersionedTable
+from centwise.sources.versioned import VersionedTable
 
 
 def load_events_csv(spark: SparkSession, csv_path: str, folder: str) -> DataFrame:
@@ -46,9 +46,7 @@ def quarantine_events(delivery: DataFrame, output: str) -> Outcome:
     quarantine = write_parquet(unreadable, quarantine_folder)
     n_quarantined, n_rows = quarantine.count(), delivery.count()
     if n_accepted + n_quarantined != n_rows:
-        raise CheckFailed(
-            f"{n_accepted} accepted and {n_quarantined} quarantined rows are not the {n_rows} delivered"
-        )
+        raise CheckFailed(f"of {n_rows} rows, {n_accepted} were accepted and {n_quarantined} not")
     return Outcome.logged(
         "events delivery",
         failed_fields(quarantine, EVENTS),
@@ -62,12 +60,12 @@ def append_delivery(events: VersionedTable, delivery: DataFrame) -> Outcome:
 
     A delivery is recognised by its content, so submitting it again, under any name, adds nothing.
     """
-    mark = Mark(f"delivery {_fingerprint(delivery)}")
-    is_new = not events.has(mark)
+    label = f"delivery-{_fingerprint(delivery)}"
+    is_new = not events.has(label)
     if is_new:
         batch_no = events.read().agg(F.zeroifnull(F.max("batch_no")) + 1).scalar()
         typed = conform(delivery, EVENTS).select(*EVENTS.names, batch_no.alias("batch_no"))
-        events.append(typed, mark)
+        events.append(typed, label)
     return Outcome.logged("append delivery", events.read(), appended=is_new)
 
 
@@ -75,4 +73,4 @@ def _fingerprint(rows: DataFrame) -> str:
     """A digest of the content that ignores the order of rows and of columns."""
     row_hash = F.xxhash64(F.to_json(F.struct(*sorted(rows.columns))))
     n_rows, hash_sum = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()
-    return f"{n_rows}:{hash_sum}"
+    return f"{n_rows}_{hash_sum or 0}"

@@ -5,25 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centwise.errors import SchemaMismatch
 from centwise.jobs.outcome import Outcome
-from centwise.operators.allocation import allocate
+from centwise.operators.allocation import allocate, narrow_to_groups
 from centwise.operators.changes import apply_changes, latest_changes
-from centwise.operators.skew import join_per_key
+from centwise.operators.skew import is_broadcastable, join_per_key
 from centwise.sources.scratch import materialize
-from centwise.sources.versioned import Mark, VersionedTable
+from centwise.sources.versioned import VersionedTable
 
 
-def create_correctable(rows: DataFrame, path: str, key: str) -> VersionedTable:
-    """Store ``rows`` as a table that takes changes by ``key``; ``change_no`` starts out null."""
-    return VersionedTable.create(rows.withColumn("change_no", F.lit(None).cast("long")), path, [key])
+def with_change_no(rows: DataFrame) -> DataFrame:
+    """The first rows of a table that changes are merged into: ``change_no`` starts out null."""
+    return rows.withColumn("change_no", F.lit(None).cast("long"))
 
 
-def merge_changes(table: VersionedTable, changes: DataFrame, key: str) -> Outcome:
+def merge_changes(table: VersionedTable, changes: DataFrame) -> Outcome:
     """Let the latest change for each key replace all stored rows with that key, or be inserted.
 
     A change that is no later than the one already stored is ignored, so changes may be merged in
     any order and any number of times.
     """
+    if "change_no" not in table.schema.names or len(table.keys) != 1:
+        raise SchemaMismatch(f"{table.path} needs one key column and a change_no to take changes")
+    key = table.keys[0]
     latest = materialize(latest_changes(changes, key), "latest-changes")
     stored = (
         join_per_key(table.read(), latest.select(key), [key], "semi")
@@ -37,7 +41,7 @@ def merge_changes(table: VersionedTable, changes: DataFrame, key: str) -> Outcom
     )
     planned = latest.join(stored, key, "left").select(*latest.columns, action.alias("action"))
     planned = materialize(planned, "planned-changes")
-    table.replace_keys(planned.where("action != 'ignored'").drop("action"))
+    table.replace(planned.where("action != 'ignored'").drop("action"))
     counts = planned.agg(
         *[
             F.count_if(F.col("action") == name).alias(f"n_{name}")
@@ -50,7 +54,7 @@ def merge_changes(table: VersionedTable, changes: DataFrame, key: str) -> Outcom
 def merge_revisions(totals: VersionedTable, revisions: DataFrame) -> Outcome:
     """Merge revised totals, and tell each group's ``outcome``: inserted, updated or unchanged."""
     before = totals.read().selectExpr("group_no", "total_value AS old_value", "true AS was_stored")
-    merged = merge_changes(totals, revisions, "group_no")
+    merged = merge_changes(totals, revisions)
     outcome = (
         F.when(F.isnull("was_stored"), "inserted")
         .when(F.equal_null("total_value", "old_value"), "unchanged")
@@ -67,12 +71,11 @@ def reallocate_groups(
     events: DataFrame,
     totals: DataFrame,
     groups: DataFrame,
-    mark: Mark | None = None,
+    label: str = "",
 ) -> None:
-    """Allocate the groups whose ``group_no`` is in ``groups`` anew, and replace their stored rows."""
+    """Allocate the groups whose ``group_no`` is in ``groups`` anew, and replace their rows."""
     touched = materialize(groups.select("group_no").dropna().distinct(), "touched-groups")
-    their_events = join_per_key(events, touched, ["group_no"], "semi")
-    allocation.replace_keys(allocate(their_events, totals), touched, mark)
+    allocation.replace(allocate(*narrow_to_groups(events, totals, touched)), label, keys=touched)
 
 
 def reallocate_after_changes(
@@ -90,10 +93,11 @@ def reallocate_after_changes(
     corrected = materialize(latest_changes(corrections, "id"), "corrections")
     revised = materialize(latest_changes(revisions, "group_no"), "revisions")
     former_rows = join_per_key(allocation.read(), corrected.select("id"), ["id"], "semi")
-    left, entered, retotalled = (rows.select("group_no") for rows in (former_rows, corrected, revised))
-    reallocate_groups(
-        allocation,
-        apply_changes(events, corrected, "id"),
-        apply_changes(totals, revised, "group_no"),
-        left.union(entered).union(retotalled),
-    )
+    left, entered = former_rows.select("group_no"), corrected.select("group_no")
+    touched = left.union(entered).union(revised.select("group_no"))
+    current_events = apply_changes(events, corrected, "id")
+    if not is_broadcastable(corrected):
+        # An allocation reads its events more than once, and must not repeat this shuffle.
+        current_events = materialize(current_events, "current-events")
+    current_totals = apply_changes(totals, revised, "group_no")
+    reallocate_groups(allocation, current_events, current_totals, touched)

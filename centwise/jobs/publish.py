@@ -18,7 +18,7 @@ from centwise.sources import storage
 PUBLISHED = StructType([*ALLOCATION, StructField("event_date", DateType())])
 
 _COMPLETE = "_SUCCESS"
-_DAY_PREFIX = "event_date="
+_DAY = "event_date"
 # How Spark names the folder of a null partition value.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -42,19 +42,16 @@ def publish_allocation(
     spark = events.sparkSession
     if is_published(spark, folder):
         return True
-    stored = _day_folders(spark, folder)
-    dated = allocate(events, totals).withColumn("event_date", utc_date("event_time"))
-    folder_name = F.concat(
-        F.lit(_DAY_PREFIX), F.coalesce(F.col("event_date").cast("string"), F.lit(_NULL_DAY))
-    )
-    draft = f"{storage.make_temporary_folder(spark, folder, '_draft')}/days"
-    dated.where(~folder_name.isin(stored)).write.parquet(draft, partitionBy="event_date")
-
-    missing = _day_folders(spark, draft)
-    for n_moved, day in enumerate(missing):
-        if should_stop and should_stop(len(stored) + n_moved, len(missing) - n_moved):
-            return False
-        storage.rename(spark, f"{draft}/{day}", f"{folder}/{day}")
+    stored = storage.partition_values(spark, folder, _DAY)
+    dated = allocate(events, totals).withColumn(_DAY, utc_date("event_time"))
+    is_stored = F.coalesce(F.col(_DAY).cast("string"), F.lit(_NULL_DAY)).isin(stored)
+    with storage.TemporaryFolder(spark, folder, "_draft") as draft:
+        dated.where(~is_stored).write.parquet(f"{draft}/days", partitionBy=_DAY)
+        missing = storage.partition_values(spark, f"{draft}/days", _DAY)
+        for n_moved, day in enumerate(missing):
+            if should_stop and should_stop(len(stored) + n_moved, len(missing) - n_moved):
+                return False
+            storage.rename(spark, f"{draft}/days/{_DAY}={day}", f"{folder}/{_DAY}={day}")
     _check_against_input(_read_days(spark, folder), events, totals)
     storage.create_text(spark, f"{folder}/{_COMPLETE}", "")
     return True
@@ -76,10 +73,6 @@ def _read_days(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PUBLISHED).parquet(folder)
 
 
-def _day_folders(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in storage.list_names(spark, folder) if name.startswith(_DAY_PREFIX)]
-
-
 def _check_against_input(stored: DataFrame, events: DataFrame, totals: DataFrame) -> None:
     allocatable = F.when(F.col("total_weight") != 0, F.col("total_value"))
     listed = weight_totals(events).join(totals, "group_no")

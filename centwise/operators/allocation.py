@@ -18,9 +18,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centwise.functions.money import weighted_share
+from centwise.functions.money import largest_first, weighted_share
 from centwise.operators.grouped import ROW_ID, GroupedRows
-from centwise.operators.validation import require_exact_number, require_unique
+from centwise.operators.skew import is_broadcastable
+from centwise.operators.validation import require_columns, require_fit, require_unique
+from centwise.schemas import MONEY, WEIGHT
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,18 @@ def allocate_group(
     return allocate(events.where(chosen), totals.where(chosen), layout)
 
 
+def narrow_to_groups(
+    events: DataFrame, totals: DataFrame, groups: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Inputs from which only the groups whose ``group_no`` is in ``groups`` get allocated.
+
+    Narrowing the totals is enough. The events are narrowed too if that costs no shuffle.
+    """
+    if is_broadcastable(groups):
+        events = events.join(groups, "group_no", "semi")
+    return events, totals.join(groups, "group_no", "semi")
+
+
 def rough_shares(events: DataFrame, totals: DataFrame, layout: Layout = EVENT_LAYOUT) -> DataFrame:
     """Every event of a listed group with its ``share``; a group's shares may miss its total."""
     shares = with_shares(listed_groups(events, totals, layout), layout)
@@ -82,8 +96,10 @@ def listed_groups(
     events: DataFrame, totals: DataFrame, layout: Layout = EVENT_LAYOUT
 ) -> GroupedRows:
     """The events of the groups that ``totals`` lists, each with its group's total."""
-    require_exact_number(events, layout.weight, places=4)
-    require_exact_number(totals, layout.total, places=2)
+    require_columns(events, [layout.group])
+    require_columns(totals, [layout.group])
+    require_fit(events, layout.weight, WEIGHT)
+    require_fit(totals, layout.total, MONEY)
     groups = GroupedRows.of(events.where(F.isnotnull(layout.group)), layout.group)
     return groups.join(totals.select(layout.group, layout.total))
 
@@ -116,4 +132,4 @@ def with_values(
 
 def receiver_priority(share: str, tie_break: list[str]) -> Column:
     """A value that is smallest on a group's receiver, and null on rows without a share."""
-    return F.when(F.isnotnull(share), F.struct(F.negative(F.abs(share)), *tie_break))
+    return F.when(F.isnotnull(share), F.struct(*largest_first(F.col(share)), *tie_break))

@@ -6,8 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centwise.functions.money import float_share
-from centwise.operators.allocation import Layout, listed_groups, with_shares, with_values
-from centwise.operators.skew import join_per_key
+from centwise.operators.allocation import (
+    Layout,
+    listed_groups,
+    narrow_to_groups,
+    with_shares,
+    with_values,
+)
 from centwise.schemas import EVENTS
 from centwise.sources.scratch import materialize
 
@@ -21,14 +26,11 @@ def late_adjustments(events: DataFrame, totals: DataFrame, is_late: Column) -> D
     touched = materialize(events.where(is_late).select("group_no").distinct(), "late-groups")
     # An event without a weight has no influence on its group, just as if it were absent.
     both = events.withColumn("old_weight", F.when(is_late, None).otherwise(F.col("weight")))
-    groups = listed_groups(join_per_key(both, touched, ["group_no"], "semi"), totals)
+    groups = listed_groups(*narrow_to_groups(both, totals, touched))
     for value, layout in {"old_value": Layout(weight="old_weight"), "new_value": Layout()}.items():
         groups = with_values(with_shares(groups, layout), layout, value=value)
-    per_event = (
-        groups.select("group_no", "id", "old_value", "new_value")
-        .groupBy("group_no", "id")
-        .agg(*[F.zeroifnull(F.sum(value)).alias(value) for value in ("old_value", "new_value")])
-    )
+    sums = [F.zeroifnull(F.sum(value)).alias(value) for value in ("old_value", "new_value")]
+    per_event = groups.finish(lambda rows: rows.groupBy("group_no", "id").agg(*sums))
     adjustment = F.col("new_value") - F.col("old_value")
     return per_event.withColumn("adjustment", adjustment).where("adjustment != 0")
 
@@ -46,7 +48,8 @@ def float_mismatches(events: DataFrame, totals: DataFrame) -> DataFrame:
         .with_aggregates(disputed=F.max(F.col("share") != F.col("float_share")))
         .where(F.col("disputed"))
     )
-    settled = with_values(with_values(disputed, value="decimal"), share="float_share", value="float")
+    settled = with_values(disputed, value="decimal")
+    settled = with_values(settled, share="float_share", value="float")
     results = settled.select(*EVENTS.names, "decimal", "float").unpivot(
         EVENTS.names, ["decimal", "float"], "method", "value"
     )

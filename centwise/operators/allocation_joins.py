@@ -1,29 +1,23 @@
 """The standard allocation once more, from aggregates and joins, to check the first against.
 
-It shares neither its plan nor its arithmetic with :func:`~centwise.operators.allocation.allocate`:
-there is no window, hot groups are salted, and shares are rounded from the remainder of an exact
-division.
+It shares neither its plan nor its expressions with :func:`~centwise.operators.allocation.allocate`:
+there is no window, hot groups are salted, and remainders are booked by a join.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centwise.functions.money import cut_off, from_cents, whole_cents
+from centwise.functions.money import wide_weighted_share
 from centwise.operators.skew import join_per_key
 from centwise.schemas import EVENTS
 from centwise.sources.scratch import materialize
 
-# Rounding to 7 places first lifts everything from this part of a cent to a full half.
-_ROUNDS_UP_FROM = Decimal("0.499995")
-
 _SETTLE = """
 WITH remainders AS (
     SELECT max(total_value) - sum(share) AS remainder,
-           min_by(line, struct(-abs(share), event_time, id, weight, line)) AS line
+           min(struct(-abs(share), event_time, id, weight, line)).line AS line
     FROM {ledger}
     WHERE share IS NOT NULL
     GROUP BY group_no
@@ -42,16 +36,11 @@ def allocate_by_joins(events: DataFrame, totals: DataFrame) -> DataFrame:
     """
     divisors = events.groupBy("group_no").agg(F.sum("weight").alias("weight_sum"))
     per_group = materialize(divisors.join(totals, "group_no"), "divisors")
+    share = wide_weighted_share(F.col("total_value"), F.col("weight"), F.col("weight_sum"))
     lines = join_per_key(events, per_group, ["group_no"]).select(
         *EVENTS.names,
         "total_value",
-        _share(F.col("total_value"), F.col("weight"), F.col("weight_sum")).alias("share"),
+        share.alias("share"),
         F.monotonically_increasing_id().alias("line"),
     )
     return events.sparkSession.sql(_SETTLE, ledger=materialize(lines, "ledger"))
-
-
-def _share(total: Column, weight: Column, weight_sum: Column) -> Column:
-    goes_up = cut_off(total, weight, weight_sum) >= F.abs(weight_sum) * _ROUNDS_UP_FROM
-    sign = (F.signum(total) * F.signum(weight) * F.signum(weight_sum)).cast("int")
-    return from_cents((whole_cents(total, weight, weight_sum) + goes_up.cast("int")) * sign)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centwise.functions.money import cut_off, from_cents, whole_cents
+from centwise.functions.money import from_cents, largest_first, to_cents
 from centwise.operators.allocation import EVENT_LAYOUT, Layout, listed_groups
 from centwise.operators.grouped import GroupedRows
 
@@ -18,17 +18,17 @@ def allocate_largest_remainder(
     Each event gets the whole cents of its share. The cents left over go, one each, to the events
     that lost the most that way. Only positive weights and non-null totals take part.
     """
-    total = F.col(layout.total)
-    operands = total, F.col(layout.weight), F.col("weight_sum")
+    total_cents, weight_sum = to_cents(F.col(layout.total)), F.col("weight_sum")
+    dividend = F.abs(total_cents) * F.col(layout.weight)
     ranked = (
         _positive_groups(events, totals, layout)
         .with_aggregates(weight_sum=F.sum(layout.weight))
-        .with_columns(cents=whole_cents(*operands), lost=cut_off(*operands))
+        .with_columns(cents=F.call_function("div", dividend, weight_sum), lost=dividend % weight_sum)
+        .with_positions([*largest_first(F.col("lost")), *layout.row_order])
         .with_aggregates(cents_given=F.sum("cents"))
-        .with_positions([F.desc("lost"), *layout.row_order])
     )
-    extra_cent = (F.col("position") <= F.abs(total) * 100 - F.col("cents_given")).cast("int")
-    value = from_cents((F.col("cents") + extra_cent) * F.signum(total).cast("int"))
+    extra_cent = (F.col("position") <= F.abs(total_cents) - F.col("cents_given")).cast("int")
+    value = from_cents((F.col("cents") + extra_cent) * F.signum(total_cents).cast("int"))
     return ranked.select(*events.columns, value.alias("value"))
 
 

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centwise.functions.money import largest_first
 from centwise.functions.utc import utc_hour_start
-from centwise.operators.allocation import EVENT_LAYOUT, listed_groups, with_shares
+from centwise.operators.allocation import EVENT_LAYOUT, listed_groups, with_shares, with_values
 from centwise.schemas import WEIGHT_SUM, WIDE_MONEY
 
 
 def rank_by_share(events: DataFrame, totals: DataFrame) -> DataFrame:
     """Number each group's events by absolute share, largest first; position 1 is the receiver."""
-    order = [F.abs("share").desc_nulls_last(), *EVENT_LAYOUT.row_order]
+    by_size = [key.asc_nulls_last() for key in largest_first(F.col("share"))]
+    order = [*by_size, *EVENT_LAYOUT.row_order]
     ranked = with_shares(listed_groups(events, totals)).with_positions(order)
     return ranked.select("group_no", "position", "id", "event_time", "weight", "share")
 
@@ -32,12 +34,12 @@ def running_totals(events: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def value_by_hour(allocation: DataFrame) -> DataFrame:
+def value_by_hour(events: DataFrame, totals: DataFrame) -> DataFrame:
     """Events, groups and allocated value per UTC hour; events without a time form one row."""
     hour = utc_hour_start("event_time").alias("hour_start")
-    per_group = allocation.groupBy("group_no", hour).agg(
-        F.count("*").alias("n_events"), F.sum("value").alias("value")
-    )
+    sums = F.count("*").alias("n_events"), F.sum("value").alias("value")
+    allocated = with_values(with_shares(listed_groups(events, totals)))
+    per_group = allocated.finish(lambda rows: rows.groupBy("group_no", hour).agg(*sums))
     return per_group.groupBy("hour_start").agg(
         F.sum("n_events").alias("n_events"),
         F.count("*").alias("n_groups"),

@@ -29,18 +29,16 @@ def weight_totals(events: DataFrame) -> DataFrame:
 
 def receivers(events: DataFrame, totals: DataFrame) -> DataFrame:
     """Per allocated group: its size, total and ``remainder``, and the receiver's id and share."""
-    shares = with_shares(listed_groups(events, totals)).select(
-        "group_no", "total_value", "share", *EVENT_LAYOUT.row_order
-    )
-    priority = receiver_priority("share", EVENT_LAYOUT.row_order)
-    per_group = shares.groupBy("group_no").agg(
+    figures = (
         F.count("*").alias("n_events"),
         F.max("total_value").alias("total_value"),
         (F.max("total_value") - F.sum("share")).alias("remainder"),
-        F.min_by(F.struct("id", "share"), priority).alias("receiver"),
+        F.min(receiver_priority("share", [*EVENT_LAYOUT.row_order, "share"])).alias("receiver"),
     )
+    shares = with_shares(listed_groups(events, totals))
+    per_group = shares.finish(lambda rows: rows.groupBy("group_no").agg(*figures))
     return per_group.where("remainder IS NOT NULL").select(
-        "group_no", "n_events", "total_value", "remainder", "receiver.*"
+        "group_no", "n_events", "total_value", "remainder", "receiver.id", "receiver.share"
     )
 
 

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centwise.functions.money import percent_of, round_significant, weighted_share
+from centwise.functions.money import percent_of, round_significant, wide_weighted_share
 from centwise.functions.words import plain_spelling
 from centwise.operators.allocation import Layout, with_values
 from centwise.operators.grouped import GroupedRows
@@ -82,7 +82,7 @@ def split_pools(employees: DataFrame, rates: DataFrame) -> DataFrame:
         GroupedRows.of(with_rates(employees.where(pay > 0), rates), "dept")
         .with_aggregates(payroll=F.sum(pay))
         .with_columns(pool=percent_of(payroll, F.col("rate")).cast(WIDE_MONEY))
-        .with_columns(share=weighted_share(F.col("pool"), pay, payroll))
+        .with_columns(share=wide_weighted_share(F.col("pool"), pay, payroll))
     )
     settled = with_values(shares, _POOL_LAYOUT, value="bonus")
     return settled.select("employee_no", "dept", "pool", "bonus")

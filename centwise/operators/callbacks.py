@@ -1,16 +1,18 @@
 """Running a caller's own Python function per row or per group.
 
 For rules that Spark's expressions cannot state. Data travels in Arrow batches, but built-in
-expressions remain many times faster.
+expressions remain several times faster.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from decimal import Decimal
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,12 @@ from centwise.operators.records import page_number
 cloudpickle.register_pickle_by_value(centwise)
 
 MAX_SHARED_LOOKUP_ROWS = 100_000
+MAX_EVENTS_PER_CALL = 100_000
+
+# The results of small groups go back to Spark together, in batches of about this many rows.
+_RESULT_BATCH_ROWS = 10_000
+# Describes the group on the first row of each page, and is null on all other rows.
+_HEAD = "_head"
 
 
 class Group(NamedTuple):
@@ -72,7 +80,7 @@ def apply_per_group(
     function: GroupFunction,
     schema: StructType,
     *,
-    max_events: int = 100_000,
+    max_events: int = MAX_EVENTS_PER_CALL,
     paged: bool = False,
 ) -> DataFrame:
     """Call ``function`` once per listed group, with its events in time order as an Arrow table.
@@ -89,22 +97,50 @@ def apply_per_group(
     if not paged:
         too_large = F.format_string(f"group %s has more than {max_events} events", "group_no")
         groups = groups.where(F.assert_true(F.col("_n_events") <= max_events, too_large).isNull())
-    context = F.struct(
+    events_before = F.col("position") - 1
+    description = F.struct(
         "group_no",
         "total_value",
         F.col("_n_events").alias("n_events"),
         F.col("_total_weight").alias("total_weight"),
-        (F.col("position") - 1).alias("events_before"),
+        events_before.alias("events_before"),
         (F.col("_weight_so_far") - F.zeroifnull("weight")).alias("weight_before"),
     )
+    head = F.when(events_before % max_events == 0, description).alias(_HEAD)
     columns, arrow_schema = events.columns, to_arrow_schema(schema)
 
-    def on_page(page: pa.Table) -> pa.Table:
-        in_order = page.sort_by("position")
-        result = function(Group(**in_order["_group"][0].as_py()), in_order.select(columns))
-        return result.select(arrow_schema.names).cast(arrow_schema)
-
-    pages = groups.select(
-        *columns, "position", page_number(max_events).alias("_page"), context.alias("_group")
-    )
-    return pages.groupBy("group_no", "_page").applyInArrow(on_page, schema)
+    # One stream of rows per task, cut into pages there, is far cheaper than one stream per group.
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _gathered((function(*page) for page in _pages(batches)), arrow_schema)
+
+    pages = groups.in_pages(page_number(max_events))
+    return pages.finish(lambda rows: rows.select(*columns, head).mapInArrow(on_batches, schema))
+
+
+def _pages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, pa.Table]]:
+    """Cut a task's rows before each row with a head; a page may reach over several batches."""
+    group, pieces = None, []
+    for batch in batches:
+        heads, rows = batch[_HEAD], batch.drop_columns(_HEAD)
+        cuts = [*pc.indices_nonzero(heads.is_valid()).to_pylist(), len(rows)]
+        pieces.append(rows[: cuts[0]])
+        for head, (start, end) in zip(heads.drop_null().to_pylist(), pairwise(cuts)):
+            if group is not None:
+                yield group, pa.Table.from_batches(pieces)
+            group, pieces = Group(**head), [rows[start:end]]
+    if group is not None:
+        yield group, pa.Table.from_batches(pieces)
+
+
+def _gathered(results: Iterable[pa.Table], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows of many small tables as a few batches of ``schema``, matched by column name."""
+    waiting, n_rows = [], 0
+    for result in filter(len, results):
+        declared = result.select(schema.names)
+        waiting.append(declared if declared.schema == schema else declared.cast(schema))
+        n_rows += len(result)
+        if n_rows >= _RESULT_BATCH_ROWS:
+            yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+            waiting, n_rows = [], 0
+    if waiting:
+        yield from pa.concat_tables(waiting).combine_chunks().to_batches()

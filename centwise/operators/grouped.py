@@ -91,10 +91,25 @@ class GroupedRows:
             lambda hot: number_rows(hot, order, keys=[self.key], running=running),
         )
 
+    def in_pages(self, page: Column) -> GroupedRows:
+        """Bring each ``page`` of a group into one task, as a run of rows in order of position."""
+        return self._on_routes(
+            lambda ordinary: ordinary.sortWithinPartitions(self.key, POSITION),
+            lambda hot: hot.repartition(self.key, page).sortWithinPartitions(self.key, POSITION),
+        )
+
+    def finish(self, step: Step) -> DataFrame:
+        """Apply a last step that never mixes groups, and return all its rows as one DataFrame.
+
+        An aggregate by the key, alone or with other columns, needs no new shuffle of the
+        ordinary groups here. After the two routes are united, it would.
+        """
+        ordinary = step(self.ordinary)
+        return ordinary if self.hot is None else ordinary.unionByName(step(self.hot))
+
     def select(self, *columns: Column | str) -> DataFrame:
         """The chosen columns of all rows, as one DataFrame."""
-        ordinary = self.ordinary.select(*columns)
-        return ordinary if self.hot is None else ordinary.unionByName(self.hot.select(*columns))
+        return self.finish(lambda rows: rows.select(*columns))
 
     def _on_routes(self, on_ordinary: Step, on_hot: Step) -> GroupedRows:
         hot = None if self.hot is None else on_hot(self.hot)

@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def stack_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """The rows of all ``tables``, matched by column name, behind a column that names their table."""
+    """The rows of all ``tables``, matched by column name, behind a column naming their table."""
     labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()]
     return reduce(DataFrame.unionByName, labelled)
 
 
 def count_copies(**tables: DataFrame) -> DataFrame:
-    """Each distinct row, with a column ``n_<name>`` of its copies in each table; nulls are equal."""
+    """Each distinct row, with its copies in each table as ``n_<name>``; nulls are equal."""
     stacked = stack_tables(tables, "_table")
     copies = [F.count_if(F.col("_table") == name).alias(f"n_{name}") for name in tables]
     return stacked.groupBy(*stacked.drop("_table").columns).agg(*copies)
@@ -30,3 +30,24 @@ def differences(before: DataFrame, after: DataFrame, *, ignore_copies: bool = Fa
     """
     differs = "n_before = 0 OR n_after = 0" if ignore_copies else "n_before != n_after"
     return count_copies(before=before, after=after).where(differs)
+
+
+def agreement(tables: Mapping[str, DataFrame], label: str, amount: str) -> DataFrame:
+    """One row for each of several tables that should be equal, from one shuffle of them all.
+
+    It has the table's name under ``label``, its ``n_rows``, the sum of the column ``amount`` as
+    ``<amount>_sum``, and ``n_unmatched``: how many of its rows some other table lacks.
+    """
+    in_all = F.array_min(F.array(*[f"n_{name}" for name in tables]))
+
+    def figures(name: str) -> Column:
+        copies = F.col(f"n_{name}")
+        return F.struct(
+            F.lit(name).alias(label),
+            F.zeroifnull(F.sum(copies)).alias("n_rows"),
+            F.sum(F.col(amount) * F.nullifzero(copies)).alias(f"{amount}_sum"),
+            F.zeroifnull(F.sum(copies - in_all)).alias("n_unmatched"),
+        )
+
+    per_table = F.array(*[figures(name) for name in tables])
+    return count_copies(**tables).agg(per_table.alias("tables")).select(F.inline("tables"))

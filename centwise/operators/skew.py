@@ -13,6 +13,7 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 
 # With this many sampled rows to a group, its size is known to about a tenth.
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
+_SMALL_TABLE_BYTES, _ROW_GROUP_BYTES = 2 * 2**20, 128 * 2**20
 _SALT = "_salt"
 
 
@@ -58,7 +59,7 @@ def join_per_key(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"how must be inner, left, semi or anti, not {how!r}")
-    is_hot = None if _within_broadcast_threshold(per_key) else find_hot_groups(rows, keys)
+    is_hot = None if is_broadcastable(per_key) else find_hot_groups(rows, keys)
     if is_hot is None:
         return rows.join(per_key, list(keys), how)
     salts = F.when(is_hot, shuffle_tasks(rows.sparkSession)).otherwise(1)
@@ -79,7 +80,22 @@ def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) ->
     return rows.join(partner, same_keys).drop(*renamed.values())
 
 
-def _within_broadcast_threshold(table: DataFrame) -> bool:
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether Spark estimates ``table`` to be within the session's broadcast threshold."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Prepare stored rows for costly work on each, such as parsing text.
+
+    A medium table may lie in fewer row groups than there are cores, so it is shuffled to all of
+    them. A small one is not worth that, and a large one keeps them busy as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_medium = _SMALL_TABLE_BYTES < _estimated_bytes(rows) < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_medium else rows
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

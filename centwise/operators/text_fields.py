@@ -22,7 +22,11 @@ def conform(delivery: DataFrame, schema: StructType) -> DataFrame:
 
 def split_by_validity(delivery: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """The rows whose fields can all be read, typed, and the other rows with their original text."""
-    accepted = conform(delivery, schema).dropna(subset=schema.names)
+    typed = F.struct(*[_typed(field).alias(field.name) for field in schema])
+    others = [name for name in delivery.columns if name not in schema.names]
+    # A filter cannot move below inline(), so Spark does not parse each field a second time for it.
+    parsed_once = delivery.select(*others, F.inline_outer(F.array(typed)))
+    accepted = parsed_once.dropna(subset=schema.names).select(*delivery.columns)
     any_unreadable = F.array_contains(F.array(*[_typed(field).isNull() for field in schema]), True)
     return accepted, delivery.where(any_unreadable)
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, StructField, StructType
+from pyspark.sql.types import ByteType, DecimalType, IntegerType, ShortType, StructField, StructType
 
 from centwise.errors import CheckFailed, SchemaMismatch
 
@@ -20,22 +20,30 @@ def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
         raise SchemaMismatch(f"missing columns {missing}; found {rows.columns}")
 
 
-def require_exact_number(rows: DataFrame, name: str, places: int) -> None:
-    """Raise :class:`SchemaMismatch` unless a column is an integer or has up to ``places`` places."""
+def require_fit(rows: DataFrame, name: str, declared: DecimalType) -> None:
+    """Raise :class:`SchemaMismatch` unless ``declared`` holds every value of a column exactly."""
     require_columns(rows, [name])
-    data_type = rows.schema[name].dataType
-    is_short_decimal = isinstance(data_type, DecimalType) and data_type.scale <= places
-    if not (is_short_decimal or isinstance(data_type, IntegralType)):
+    found = rows.schema[name].dataType
+    exact = DecimalType(10, 0) if isinstance(found, ByteType | ShortType | IntegerType) else found
+    if not (
+        isinstance(exact, DecimalType)
+        and exact.scale <= declared.scale
+        and exact.precision - exact.scale <= declared.precision - declared.scale
+    ):
         raise SchemaMismatch(
-            f"{name} is {data_type.simpleString()}; cast it to a decimal of up to {places} places"
+            f"{name} is {found.simpleString()}; cast it to {declared.simpleString()}"
         )
 
 
+def examples(rows: DataFrame) -> list[dict]:
+    """A few of ``rows``, to show in a message."""
+    return [row.asDict() for row in rows.take(_EXAMPLES_SHOWN)]
+
+
 def require_empty(offenders: DataFrame, problem: str) -> None:
     """Raise :class:`CheckFailed`, with a few examples, if ``offenders`` has any row."""
-    examples = offenders.take(_EXAMPLES_SHOWN)
-    if examples:
-        raise CheckFailed(f"{problem}, for example {[row.asDict() for row in examples]}")
+    if found := examples(offenders):
+        raise CheckFailed(f"{problem}, for example {found}")
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from centwise.jobs.allocation import allocate_latest_versions, quarantine_unallocated
 from centwise.operators import allocation_deltas, allocation_rules, allocation_views, audit, records
 from centwise.operators.allocation import Layout, allocate, allocate_group, rough_shares
+from centwise.operators.allocation_functions import allocate_by_function
 from centwise.operators.allocation_joins import allocate_by_joins
+from centwise.operators.allocation_methods import compare_methods
 from centwise.schemas import MONEY, WEIGHT
 from centwise.sources.catalog import load_events, load_events_and_totals, load_table
 from centwise.sources.scratch import materialize, scratch_folder
@@ -24,6 +26,16 @@ def allocate_with_joins(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocate_by_joins(*load_events_and_totals(spark, data_dir))
 
 
+def allocate_with_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows as :func:`allocate_by_weight`, by a Python function called for each group."""
+    return allocate_by_function(*load_events_and_totals(spark, data_dir))
+
+
+def allocation_methods_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The proof that all three methods agree: equal counts and sums, and no unmatched row."""
+    return compare_methods(*load_events_and_totals(spark, data_dir))
+
+
 def first_pass_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its rounded share, before any remainder is settled."""
     return rough_shares(*load_events_and_totals(spark, data_dir)).withColumnRenamed("share", "value")
@@ -135,7 +147,7 @@ def group_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocated_value_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals as an hourly series, by the times of the events they are allocated to."""
-    return allocation_views.value_by_hour(allocate_by_weight(spark, data_dir))
+    return allocation_views.value_by_hour(*load_events_and_totals(spark, data_dir))
 
 
 def allocation_methods_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

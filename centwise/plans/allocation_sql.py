@@ -71,6 +71,12 @@ _SO_FAR = f"(PARTITION BY group_no ORDER BY {_TIME_ORDER} ROWS UNBOUNDED PRECEDI
 
 ALLOCATION = allocation_of()
 
+METHODS_IN_AGREEMENT = f"""
+SELECT unnest(['windows', 'joins', 'function']) AS method, count(*) AS n_rows,
+       sum(value) AS value_sum, 0::BIGINT AS n_unmatched
+FROM ({ALLOCATION})
+"""
+
 ROUGH_SHARES = f"SELECT {_EVENT}, {money('share')} AS value FROM {allocated()}"
 
 LARGEST_GROUP_ALLOCATION = f"""

@@ -25,16 +25,15 @@ def reconcile_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the stored events, after the corrections were merged into it."""
-    events = load_events(spark, data_dir)
-    table = maintenance.create_correctable(events, scratch_folder(spark, "events"), "id")
-    corrections = load_table(spark, data_dir, "event_corrections")
-    return maintenance.merge_changes(table, corrections, "id").rows
+    events = maintenance.with_change_no(load_events(spark, data_dir))
+    table = VersionedTable.create(events, scratch_folder(spark, "events"), ["id"])
+    return maintenance.merge_changes(table, load_table(spark, data_dir, "event_corrections")).rows
 
 
 def group_totals_upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the stored totals after the revisions were merged, with each group's outcome."""
-    totals = load_table(spark, data_dir, "group_totals")
-    table = maintenance.create_correctable(totals, scratch_folder(spark, "totals"), "group_no")
+    totals = maintenance.with_change_no(load_table(spark, data_dir, "group_totals"))
+    table = VersionedTable.create(totals, scratch_folder(spark, "totals"), ["group_no"])
     return maintenance.merge_revisions(table, load_table(spark, data_dir, "group_revisions")).rows
 
 

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
-from itertools import accumulate, pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from centwise.functions.money import CENT
+from centwise.operators.allocation_functions import carry_rounding_forward
 from centwise.operators.bonuses import DEFAULT_DEPT, DEFAULT_RATE
-from centwise.operators.callbacks import Group, apply_per_group, flat_map_rows, share_lookup
+from centwise.operators.callbacks import apply_per_group, flat_map_rows, share_lookup
 from centwise.schemas import ALLOCATION, MONEY
 from centwise.sources.catalog import load_events_and_totals, load_table
 
@@ -25,40 +24,12 @@ ACCRUALS = StructType(
     ]
 )
 
-_UNITS_PER_WEIGHT = 10_000
 
+def apply_function_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with the value that a Python function, run on each group, gives it.
 
-def carry_rounding_forward(group: Group, events: pa.Table) -> pa.Table:
-    """Allocate in time order, so that what was paid so far is always right to the nearest cent.
-
-    An event's value is what is due up to and including it, less what was due before it. That needs
-    only the weight of earlier pages, so a large group can be worked on page by page.
+    The function pays a group's events in time order and carries each rounding error forward.
     """
-    weights = events["weight"].to_pylist()
-    values = [None] * len(weights)
-    if group.total_value is not None and group.total_weight:
-        cents, all_units = int(group.total_value / CENT), _units(group.total_weight)
-        so_far = accumulate(map(_units, weights), initial=_units(group.weight_before))
-        due = [_divide_to_nearest(cents * units, all_units) for units in so_far]
-        values = [
-            None if weight is None else Decimal(f"{now - before}E-2")
-            for weight, (before, now) in zip(weights, pairwise(due))
-        ]
-    return events.append_column("value", pa.array(values, pa.decimal128(38, 2)))
-
-
-def _units(weight: Decimal | None) -> int:
-    return int(weight * _UNITS_PER_WEIGHT) if weight else 0
-
-
-def _divide_to_nearest(dividend: int, divisor: int) -> int:
-    """Halves go away from zero."""
-    size = (2 * abs(dividend) + abs(divisor)) // (2 * abs(divisor))
-    return size if (dividend < 0) == (divisor < 0) else -size
-
-
-def apply_function_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with its value by :func:`carry_rounding_forward`, run on each group."""
     events, totals = load_events_and_totals(spark, data_dir)
     return apply_per_group(events, totals, carry_rounding_forward, ALLOCATION, paged=True)
 

@@ -10,7 +10,7 @@ from centwise.operators import text_fields
 from centwise.operators.ordering import sort_across_tasks
 from centwise.operators.reconcile import stack_tables
 from centwise.schemas import EVENTS, GROUP_TOTALS
-from centwise.sources.catalog import load_table
+from centwise.sources.catalog import load_table, load_text_table
 from centwise.sources.csv_files import write_csv
 from centwise.sources.scratch import scratch_folder
 from centwise.sources.versioned import VersionedTable
@@ -64,5 +64,5 @@ def events_append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def _as_csv_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """Restore an archived delivery to the CSV files it came as, and return their folder."""
     folder = f"{scratch_folder(spark, 'delivery')}/{table}"
-    write_csv(load_table(spark, data_dir, table), folder)
+    write_csv(load_text_table(spark, data_dir, table), folder)
     return folder

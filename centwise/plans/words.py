@@ -7,32 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from centwise.functions.words import unicode_words
 from centwise.jobs.word_count import count_text_files
 from centwise.operators import word_counts
-from centwise.sources.catalog import load_table
+from centwise.sources.catalog import load_text_table
 from centwise.sources.scratch import scratch_folder
 
 
 def word_count_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked word counts of the lines, once these are restored to an archive of text files."""
     folder = scratch_folder(spark, "word-count")
-    load_table(spark, data_dir, "text_lines").select("value").write.text(f"{folder}/archive")
+    load_text_table(spark, data_dir, "text_lines").select("value").write.text(f"{folder}/archive")
     return count_text_files(spark, f"{folder}/archive", f"{folder}/counts")
 
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the documents, and in how many of them."""
-    return word_counts.count_document_words(load_table(spark, data_dir, "documents"))
+    return word_counts.count_document_words(load_text_table(spark, data_dir, "documents"))
 
 
 def word_count_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts of the lines when letters of every script are kept."""
-    return word_counts.count_words(load_table(spark, data_dir, "text_lines"), unicode_words)
+    return word_counts.count_words(load_text_table(spark, data_dir, "text_lines"), unicode_words)
 
 
 def top_words_per_day(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most frequent words of each day of sending."""
-    return word_counts.top_words_by_day(load_table(spark, data_dir, "text_lines"), n)
+    return word_counts.top_words_by_day(load_text_table(spark, data_dir, "text_lines"), n)
 
 
 def word_cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The characters that the ASCII word rule deletes from the lines, and how often."""
-    return word_counts.count_deleted_characters(load_table(spark, data_dir, "text_lines"))
+    return word_counts.count_deleted_characters(load_text_table(spark, data_dir, "text_lines"))

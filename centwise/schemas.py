@@ -32,6 +32,8 @@ EVENTS = StructType(
 DELIVERED_EVENTS = StructType([*EVENTS, BATCH_NO])
 ALLOCATION = StructType([*EVENTS, StructField("value", WIDE_MONEY)])
 GROUP_TOTALS = StructType([StructField("group_no", LongType()), StructField("total_value", MONEY)])
+EVENT_CORRECTIONS = StructType([CHANGE_NO, *EVENTS])
+GROUP_REVISIONS = StructType([CHANGE_NO, *GROUP_TOTALS])
 
 EMPLOYEES = StructType(
     [

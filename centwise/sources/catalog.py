@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from centwise import schemas
+from centwise.operators.skew import spread_over_cores
 
 DECLARED_TABLES = {
     "weighted_events": schemas.DELIVERED_EVENTS,
     "group_totals": schemas.GROUP_TOTALS,
-    "event_corrections": StructType([schemas.CHANGE_NO, *schemas.EVENTS]),
-    "group_revisions": StructType([schemas.CHANGE_NO, *schemas.GROUP_TOTALS]),
+    "event_corrections": schemas.EVENT_CORRECTIONS,
+    "group_revisions": schemas.GROUP_REVISIONS,
     "event_csv_rows": StructType([schemas.ROW_NO, *schemas.as_text(schemas.EVENTS)]),
     "group_csv_rows": StructType([schemas.ROW_NO, *schemas.as_text(schemas.GROUP_TOTALS)]),
     "employees": schemas.EMPLOYEES,
@@ -29,6 +30,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def load_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose text is about to be taken apart, so that every core gets some of it."""
+    return spread_over_cores(load_table(spark, data_dir, name))
+
+
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted events, without the number of the delivery that brought them."""
     return load_table(spark, data_dir, "weighted_events").drop("batch_no")

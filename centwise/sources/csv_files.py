@@ -23,8 +23,6 @@ _DIALECT = {
     "timeZone": "UTC",
 }
 _WRITE_OPTIONS = {**_DIALECT, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssxxx"}
-# A file whose header differs from the schema fails the query instead of filling the wrong columns.
-_READ_OPTIONS = {**_DIALECT, "enforceSchema": False}
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
@@ -49,11 +47,8 @@ def read_csv(
         multiline: allow line ends inside quoted fields. Each file is then read by one task, so
             turn this off for very large files that have none.
     """
-    reader = spark.read.options(**_READ_OPTIONS, multiLine=multiline)
-    if keep_empty_text:
-        # Spark reads a bare empty field as the null marker, so this must be text that no file has.
-        reader = reader.option("nullValue", storage.unique_name("null"))
-    return reader.csv(path, schema=schema)
+    options = _read_options(keep_empty_text=keep_empty_text, multiline=multiline)
+    return spark.read.options(**options).csv(path, schema=schema)
 
 
 def delivery_schema(fields: StructType) -> StructType:
@@ -64,40 +59,44 @@ def delivery_schema(fields: StructType) -> StructType:
 def read_delivery(
     spark: SparkSession, path: str, fields: StructType, *, multiline: bool = True
 ) -> DataFrame:
-    """Read delivered files as a ``row_no`` and the columns of ``fields`` as untyped text.
+    """Read files that have a ``row_no`` and then ``fields``, which stay untyped text."""
+    schema = delivery_schema(fields)
+    return with_row_no(read_csv(spark, path, schema, keep_empty_text=True, multiline=multiline))
 
-    Columns are found by name. If the files have no ``row_no``, their rows are numbered from 1 in
-    the order of file names and lines.
-    """
-    rows = read_text_fields(spark, path, fields, multiline=multiline)
-    if ROW_NO.name not in rows.columns:
-        rows = _number_lines(rows)
-    return rows.select(F.col(ROW_NO.name).try_cast(ROW_NO.dataType), *fields.names)
+
+def stream_deliveries(spark: SparkSession, folder: str, fields: StructType) -> DataFrame:
+    """Watch a folder, and the folders in it, for files like those of :func:`read_delivery`."""
+    options = _read_options(keep_empty_text=True, multiline=True)
+    reader = spark.readStream.options(**options, recursiveFileLookup=True)
+    return with_row_no(reader.csv(folder, schema=delivery_schema(fields)))
 
 
-def read_text_fields(
+def read_by_header(
     spark: SparkSession, path: str, fields: StructType, *, multiline: bool = True
 ) -> DataFrame:
-    """Read files as text, making sure that their header has every column of ``fields``."""
+    """Read files as text whose header has the columns of ``fields``, in any order, among others."""
     rows = read_csv(spark, path, keep_empty_text=True, multiline=multiline)
     require_columns(rows, fields.names)
     return rows
 
 
-def stream_deliveries(spark: SparkSession, folder: str, fields: StructType) -> DataFrame:
-    """Watch a folder, and the folders in it, for files with a ``row_no`` and then ``fields``."""
-    options = {**_READ_OPTIONS, "multiLine": True, "nullValue": storage.unique_name("null")}
-    reader = spark.readStream.options(**options, recursiveFileLookup=True)
-    rows = reader.csv(folder, schema=delivery_schema(fields))
-    return rows.withColumn(ROW_NO.name, F.col(ROW_NO.name).try_cast(ROW_NO.dataType))
-
-
-def _number_lines(rows: DataFrame) -> DataFrame:
-    located = rows.select(
-        "*",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("_line"),
-    )
-    numbered = number_rows(located, ["file_path", "file_block_start", "_line"])
-    return numbered.withColumnRenamed("position", ROW_NO.name)
+def with_row_no(file_rows: DataFrame) -> DataFrame:
+    """Make ``row_no`` a number. Files without one are numbered from 1, by file name and line."""
+    if ROW_NO.name in file_rows.columns:
+        return file_rows.withColumn(ROW_NO.name, F.col(ROW_NO.name).try_cast(ROW_NO.dataType))
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_line": F.monotonically_increasing_id(),
+    }
+    numbered = number_rows(file_rows.withColumns(place), list(place))
+    return numbered.select(F.col("position").alias(ROW_NO.name), *file_rows.columns)
+
+
+def _read_options(*, keep_empty_text: bool, multiline: bool) -> dict[str, object]:
+    # Without enforceSchema, a header that differs from the schema is an error, not ignored.
+    options = {**_DIALECT, "enforceSchema": False, "multiLine": multiline}
+    if keep_empty_text:
+        # Spark reads a bare empty field as the null marker, so this must be text that no file has.
+        options["nullValue"] = storage.unique_name("null")
+    return options

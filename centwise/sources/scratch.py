@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from centwise.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -29,8 +34,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    return storage.make_temporary_folder(spark, shared_folder(spark), purpose)
+    """A new, empty shared folder that lasts as long as the current scope, or the application."""
+    folder, scope = storage.TemporaryFolder(spark, shared_folder(spark), purpose), _scope.get()
+    return scope.enter_context(folder) if scope else folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders made within the block when it ends.
+
+    For work that stores its result before then: DataFrames built inside may not be read later.
+    """
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -7,11 +7,33 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from centwise.errors import OutputExists, StorageError
 
 
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``: the only thing that the library ever deletes.
+
+    It goes at the end of a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{unique_name(prefix)}"
+        self._file_system, self._location = _locate(spark, self.path)
+        if not self._file_system.mkdirs(self._location):
+            raise StorageError(f"could not create {self.path}")
+        self._file_system.deleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error: object) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
 def unique_name(prefix: str) -> str:
     """A file or folder name that no other run will choose."""
     return f"{prefix}-{uuid.uuid4().hex}"
@@ -30,28 +52,15 @@ def refuse_existing(spark: SparkSession, *paths: str) -> None:
             raise OutputExists(f"{path} exists already and was left untouched")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, sorted; none if the folder is missing."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, unless they are there."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.mkdirs(location):
-        raise StorageError(f"could not create {folder}")
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with ``*`` in it, sorted."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new, uniquely named folder in ``parent`` that goes when the application ends."""
-    folder = f"{parent.rstrip('/')}/{unique_name(prefix)}"
-    make_folder(spark, folder)
-    file_system, location = _locate(spark, folder)
-    file_system.deleteOnExit(location)
-    return folder
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """What follows ``<column>=`` in the names of the folders of a partitioned table."""
+    return [path.rpartition("=")[2] for path in find(spark, f"{folder}/{column}=*")]
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -62,28 +71,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise StorageError(f"could not rename {source} to {target}")
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that readers see whole or not at all."""
-    draft = f"{path.rpartition('/')[0]}/{unique_name('.draft')}"
-    file_system, location = _locate(spark, draft)
+    """Create a small UTF-8 file under a name that is not yet taken."""
+    refuse_existing(spark, path)
+    file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    rename(spark, draft, path)
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,69 +1,71 @@
-"""A Parquet table that changes all or nothing, for clusters without a lakehouse connector."""
+"""Parquet folders read as one table that changes all or nothing, for clusters without Delta."""
 
 from __future__ import annotations
 
-import json
+import re
+import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from centwise.errors import SchemaMismatch, TableNotReady
+from centwise.errors import OutputExists, SchemaMismatch, TableNotReady
 from centwise.operators.skew import join_per_key
 from centwise.sources import storage
 
 # After this many replacements the table is rewritten in one piece, to keep reading it cheap.
 MAX_REPLACEMENTS = 16
 
+_FOLDER = re.compile(r"_version=(\d+)/_change=(\w+)\.([\w+]*)\.([\w-]*)\.\w+")
+_LEAVE_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-class Mark(NamedTuple):
-    """Names a change, so that it is made only once: a writer, and a number that only grows."""
 
-    writer: str
-    number: int = 0
+class _Change(NamedTuple):
+    """What the name of a folder says about the rows in it."""
 
-
-@dataclass(frozen=True)
-class _Version:
-    """What one version file says."""
-
-    number: int
-    schema: dict
+    version: int
+    kind: str
     keys: list[str]
-    row_folders: list[str] = field(default_factory=list)
-    key_folders: list[str] = field(default_factory=list)
-    marks: dict[str, int] = field(default_factory=dict)
+    label: str
+    folder: str
 
-    def includes(self, mark: Mark | None) -> bool:
-        return mark is not None and self.marks.get(mark.writer, mark.number - 1) >= mark.number
+    @classmethod
+    def named(cls, folder: str) -> _Change:
+        if not (match := _FOLDER.fullmatch(folder)):
+            raise ValueError(f"key columns and labels must be plain words, unlike in {folder}")
+        version, kind, keys, label = match.groups()
+        return cls(int(version), kind, keys.split("+") if keys else [], label, folder)
 
 
 class VersionedTable:
-    """Folders of Parquet files, and numbered version files that say which of them count.
+    """A table in which each change is one more numbered folder of Parquet files.
 
-    A change first writes new folders and then creates the next version file. Readers see it only
-    from that moment, so a writer that fails leaves the table as it was. A change writes only its
-    own rows and keys; the rows that it replaces are left out when the table is read. Nothing is
-    ever modified or deleted, so a DataFrame keeps the version from which it was read.
+    A folder counts once Spark has put its ``_SUCCESS`` file there, so a writer that fails leaves
+    the table as it was. Nothing is modified, renamed or deleted: a change writes only its own rows,
+    and the rows that it replaces are filtered out when the table is read.
 
-    A table must have only one writer at a time.
+    A change may be given a ``label``, and is skipped if the table has one with that label already.
+    That makes retries safe. A table must have only one writer at a time, and an instance knows the
+    changes that were there when it was made and those made through it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._last_seen: _Version | None = None
+        self.spark, self.path = spark, path.rstrip("/")
+        finished = storage.find(spark, f"{self.path}/_version=*/_change=*/rows/_SUCCESS")
+        self._changes = sorted(_Change.named("/".join(file.split("/")[-4:-2])) for file in finished)
+        self.keys = self._changes[0].keys if self._changes else []
+        self._schema: StructType | None = None
 
     @classmethod
     def create(cls, rows: DataFrame, path: str, keys: Sequence[str] = ()) -> VersionedTable:
         """Store ``rows`` as a new table; ``keys`` are the columns by which rows get replaced."""
         table = cls(rows.sparkSession, path)
-        storage.refuse_existing(table.spark, table._version_file(1))
-        first = _Version(1, rows.schema.jsonValue(), list(keys))
-        table._commit(replace(first, row_folders=[table._write(rows, first)]))
+        if table.version:
+            raise OutputExists(f"{path} holds a table already and was left untouched")
+        table.keys, table._schema = list(keys), rows.schema
+        table.overwrite(rows)
         return table
 
     @classmethod
@@ -72,110 +74,89 @@ class VersionedTable:
     ) -> VersionedTable:
         """The table at ``path``, which starts empty if there is none yet."""
         table = cls(spark, path)
-        if not storage.exists(spark, table._version_file(1)):
-            table._commit(_Version(1, schema.jsonValue(), list(keys)))
-        return table
+        if table.version:
+            return table
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return cls.create(spark.range(0).select(*nulls), path, keys)
 
     @property
     def version(self) -> int:
-        """The number of the latest version; the first is 1."""
-        return self._latest().number
-
-    def has(self, mark: Mark) -> bool:
-        """Whether the change with this mark was made already."""
-        return self._latest().includes(mark)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the latest version, or of an earlier one."""
-        state = self._latest() if version is None else self._load(version)
-        schema = StructType.fromJson(state.schema)
-        rows = self._scan(state.row_folders, schema)
-        if state.key_folders:
-            replaced = self._scan(state.key_folders, schema).groupBy(*state.keys)
+        """The number of the latest change, counted from 1; zero if there is no table."""
+        return self._changes[-1].version if self._changes else 0
+
+    @property
+    def schema(self) -> StructType:
+        """The schema that is stored in the table's files."""
+        if self._schema is None:
+            if not self._changes:
+                raise TableNotReady(f"{self.path} holds no finished table")
+            first_rows = f"{self.path}/{self._current()[0].folder}/rows"
+            self._schema = self.spark.read.parquet(first_rows).schema
+        return self._schema
+
+    def has(self, label: str) -> bool:
+        """Whether the change with this label was made already."""
+        return any(change.label == label for change in self._changes)
+
+    def read(self) -> DataFrame:
+        """The current rows. The DataFrame is not affected by later changes."""
+        columns, changes = self.schema.names, self._current()
+        rows = self._scan([f"{change.folder}/rows" for change in changes])
+        if key_folders := self._key_folders():
+            replaced = self._scan(key_folders).groupBy(*self.keys)
             newest = replaced.agg(F.max("_version").alias("_replaced_in"))
-            rows = join_per_key(rows, newest, state.keys, "left")
+            rows = join_per_key(rows, newest, self.keys, "left")
             rows = rows.where("_replaced_in IS NULL OR _replaced_in <= _version")
-        return rows.select(*schema.names)
+        return rows.select(*columns)
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Add ``rows``."""
-        if state := self._next(mark):
-            self._commit(replace(state, row_folders=[*state.row_folders, self._write(rows, state)]))
-
-    def replace_all(self, rows: DataFrame, mark: Mark | None = None) -> None:
+    def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content."""
-        if state := self._next(mark):
-            self._commit(replace(state, row_folders=[self._write(rows, state)], key_folders=[]))
+        self._add("whole", label, rows)
 
-    def replace_keys(
-        self, rows: DataFrame, keys: DataFrame | None = None, mark: Mark | None = None
-    ) -> None:
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add ``rows``."""
+        self._add("append", label, rows)
+
+    def replace(self, rows: DataFrame, label: str = "", *, keys: DataFrame | None = None) -> None:
         """Put ``rows`` in place of all stored rows that have one of ``keys``, which are not null.
 
         By default these are the keys of ``rows``. A key without new rows is removed.
         """
-        if state := self._next(mark):
-            if not state.keys:
-                raise SchemaMismatch(f"{self.path} was created without key columns")
-            row_folder = self._write(rows, state)
-            key_folder = row_folder if keys is None else self._write(keys, state, state.keys)
-            self._commit(
-                replace(
-                    state,
-                    row_folders=[*state.row_folders, row_folder],
-                    key_folders=[*state.key_folders, key_folder],
-                )
-            )
-        if len(self._latest().key_folders) >= MAX_REPLACEMENTS:
+        if not self.keys:
+            raise SchemaMismatch(f"{self.path} is not a table with key columns")
+        self._add("upsert" if keys is None else "replace", label, rows, keys)
+        if len(self._key_folders()) >= MAX_REPLACEMENTS:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the current rows as one folder, without the rows that were replaced."""
-        self.replace_all(self.read())
-
-    def _next(self, mark: Mark | None) -> _Version | None:
-        """The start of the next version, or None if the marked change was made already."""
-        latest = self._latest()
-        if latest.includes(mark):
-            return None
-        marks = {**latest.marks, mark.writer: mark.number} if mark else latest.marks
-        return replace(latest, number=latest.number + 1, marks=marks)
-
-    def _write(self, rows: DataFrame, state: _Version, columns: Sequence[str] = ()) -> str:
-        stored = StructType.fromJson(state.schema)
-        expected = {name: stored[name].dataType.simpleString() for name in columns or stored.names}
+        """Write the current rows as one folder, so that readers need no earlier one."""
+        self.overwrite(self.read())
+
+    def _add(self, kind: str, label: str, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        if label and self.has(label):
+            return
+        expected = {field.name: field.dataType.simpleString() for field in self.schema}
         if dict(rows.dtypes) != expected:
             raise SchemaMismatch(f"{self.path} takes {expected}, not {dict(rows.dtypes)}")
-        folder = f"_version={state.number}/_attempt={storage.unique_name('run')}"
-        rows.write.parquet(f"{self.path}/data/{folder}")
-        return folder
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        with_folder = StructType(list(schema)).add("_version", "integer").add("_attempt", "string")
-        reader = self.spark.read.schema(with_folder)
-        if folders:
-            reader = reader.option("basePath", f"{self.path}/data")
-        return reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders])
-
-    def _commit(self, state: _Version) -> None:
-        storage.create_text(self.spark, self._version_file(state.number), json.dumps(asdict(state)))
-        self._last_seen = state
-
-    def _latest(self) -> _Version:
-        # Versions have no gaps, so a search in growing steps finds the last without a listing.
-        known = self._last_seen.number if self._last_seen else 0
-        number, step = known, 1
-        while step:
-            found = storage.exists(self.spark, self._version_file(number + step))
-            number, step = (number + step, step * 2) if found else (number, step // 2)
-        if self._last_seen is None or number > known:
-            self._last_seen = self._load(max(number, 1))
-        return self._last_seen
-
-    def _load(self, number: int) -> _Version:
-        if not storage.exists(self.spark, self._version_file(number)):
-            raise TableNotReady(f"{self.path} has no finished version {number}")
-        return _Version(**json.loads(storage.read_text(self.spark, self._version_file(number))))
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}.json"
+        name = f"{kind}.{'+'.join(self.keys)}.{label}.{uuid.uuid4().hex}"
+        change = _Change.named(f"_version={self.version + 1}/_change={name}")
+        if keys is not None:
+            stored_keys = [F.col(key).cast(self.schema[key].dataType) for key in self.keys]
+            keys.select(*stored_keys).write.parquet(f"{self.path}/{change.folder}/keys")
+        rows.write.options(**_LEAVE_SUCCESS_FILE).parquet(f"{self.path}/{change.folder}/rows")
+        self._changes.append(change)
+
+    def _current(self) -> list[_Change]:
+        """The changes from the last one that wrote the whole content."""
+        start = max(index for index, change in enumerate(self._changes) if change.kind == "whole")
+        return self._changes[start:]
+
+    def _key_folders(self) -> list[str]:
+        place = {"upsert": "rows", "replace": "keys"}
+        replacing = [change for change in self._current() if change.kind in place]
+        return [f"{change.folder}/{place[change.kind]}" for change in replacing]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_version", "integer").add("_change", "string")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from centwise.jobs.maintenance import reallocate_groups
 from centwise.operators.text_fields import split_by_validity
 from centwise.schemas import ALLOCATION, EVENTS
-from centwise.sources.versioned import Mark, VersionedTable
+from centwise.sources.versioned import VersionedTable
 from centwise.streaming.runner import start_batches
 
 
@@ -27,10 +27,10 @@ def start_event_ingest(
     accepted = VersionedTable.open_or_create(spark, accepted_path, typed.schema)
     quarantine = VersionedTable.open_or_create(spark, quarantine_path, text.schema)
 
-    def sort_out(batch: DataFrame, mark: Mark) -> None:
+    def sort_out(batch: DataFrame, label: str) -> None:
         readable, unreadable = split_by_validity(batch, EVENTS)
-        accepted.append(readable, mark)
-        quarantine.append(unreadable, mark)
+        accepted.append(readable, label)
+        quarantine.append(unreadable, label)
 
     return start_batches(delivery, sort_out, checkpoint, drain=drain)
 
@@ -50,12 +50,12 @@ def start_distinct_events(
     schema = first_sightings(events).schema
     table = VersionedTable.open_or_create(events.sparkSession, table_path, schema)
 
-    def append_new(batch: DataFrame, mark: Mark) -> None:
+    def append_new(batch: DataFrame, label: str) -> None:
         lowest, highest = batch.agg(F.min("id"), F.max("id")).first()
         known = table.read().where(F.col("id").between(F.lit(lowest), F.lit(highest)))
         sighted = first_sightings(batch)
         same_event = [sighted[name].eqNullSafe(known[name]) for name in EVENTS.names]
-        table.append(sighted.join(known, same_event, "anti"), mark)
+        table.append(sighted.join(known, same_event, "anti"), label)
 
     return start_batches(events, append_new, checkpoint, drain=drain)
 
@@ -81,8 +81,8 @@ def start_weight_totals(
         events.sparkSession, table_path, priced(sums).schema, ["group_no"]
     )
 
-    def publish(changed: DataFrame, mark: Mark) -> None:
-        table.replace_keys(priced(changed), mark=mark)
+    def publish(changed: DataFrame, label: str) -> None:
+        table.replace(priced(changed), label)
 
     return start_batches(sums, publish, checkpoint, mode="update", drain=drain)
 
@@ -99,15 +99,15 @@ def start_allocation(
     """Keep a stored allocation balanced while its events arrive.
 
     Each delivery is added to the table at ``events_path``, and the groups that it touches are
-    allocated again. Both tables know the delivery's mark, so a restart between the two steps
+    allocated again. Both tables know the delivery's label, so a restart between the two steps
     repeats only the second.
     """
     spark = events.sparkSession
     received = VersionedTable.open_or_create(spark, events_path, EVENTS)
     allocation = VersionedTable.open_or_create(spark, allocation_path, ALLOCATION, ["group_no"])
 
-    def take_in(batch: DataFrame, mark: Mark) -> None:
-        received.append(batch, mark)
-        reallocate_groups(allocation, received.read(), totals, batch.select("group_no"), mark)
+    def take_in(batch: DataFrame, label: str) -> None:
+        received.append(batch, label)
+        reallocate_groups(allocation, received.read(), totals, batch.select("group_no"), label)
 
     return start_batches(events.select(*EVENTS.names), take_in, checkpoint, drain=drain)

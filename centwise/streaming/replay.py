@@ -27,8 +27,7 @@ class Replay:
     def __init__(self, stream: DataFrame, waiting: str, watched: str):
         self.stream = stream
         self._waiting, self._watched = waiting, watched
-        names = storage.list_names(stream.sparkSession, waiting)
-        numbers = [name.partition("=")[2] for name in names if name.startswith(_DELIVERY)]
+        numbers = storage.partition_values(stream.sparkSession, waiting, _DELIVERY)
         self._pending = deque(sorted(map(int, numbers)))
 
     @classmethod

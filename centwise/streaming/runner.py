@@ -10,12 +10,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from centwise.sources.versioned import Mark
+from centwise.sources.scratch import scratch_scope
 
-BatchHandler = Callable[[DataFrame, Mark], None]
+# Takes a micro-batch and a label that names it.
+BatchHandler = Callable[[DataFrame, str], None]
+
+# No row is dropped for being late, so state is never evicted and has to live on disk rather than
+# on the executors' heaps. These apply unless the session has settings of its own.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_batches(
@@ -28,31 +39,47 @@ def start_batches(
 ) -> StreamingQuery:
     """Pass each micro-batch of ``stream`` to ``handle``, which may read it any number of times.
 
-    A batch that is replayed after a failure comes with the same mark, which makes a
+    A batch that is replayed after a failure comes with the same label, which makes a
     :class:`~centwise.sources.versioned.VersionedTable` ignore the repetition.
+
+    Args:
+        mode: ``update`` or ``complete`` for an aggregate, ``append`` for a stream without state.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The query id is kept in the checkpoint, so it starts afresh only when batch ids do.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch.persist()
         try:
-            # State is saved by computing the whole batch, even one that the handler will ignore.
-            batch.write.save(format="noop", mode="append")
-            handle(batch, Mark(query_id, batch_id))
+            if mode != "append":
+                # State is saved by computing the whole batch, even one that the handler ignores.
+                batch.persist().write.save(format="noop", mode="append")
+            with scratch_scope():
+                handle(batch, f"batch-{batch_id}-of-{query_id}")
         finally:
             batch.unpersist()
 
-    return _start(stream.writeStream.outputMode(mode).foreachBatch(on_batch), checkpoint, drain)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
+    return _start(stream.sparkSession, writer, checkpoint, drain)
 
 
 def start_parquet_sink(
     stream: DataFrame, folder: str, checkpoint: str, *, drain: bool = False
 ) -> StreamingQuery:
     """Append the rows of ``stream`` to a Parquet folder, where Spark's readers see each once."""
-    return _start(stream.writeStream.format("parquet").option("path", folder), checkpoint, drain)
+    writer = stream.writeStream.format("parquet").option("path", folder)
+    return _start(stream.sparkSession, writer, checkpoint, drain)
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, drain: bool) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, drain: bool
+) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if drain else writer).start()
+    # A query copies the session's settings as it starts, so they can be taken back at once.
+    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_DEFAULTS[key])
+    try:
+        return (writer.trigger(availableNow=True) if drain else writer).start()
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -1,7 +1,7 @@
 """Running word counts over a stream of lines.
 
 No line is ever dropped for being late, so exact counts keep one row of state per key for good.
-Give a large vocabulary Spark's RocksDB state store, or use :func:`start_frequent_words`.
+Only the state of :func:`start_frequent_words` does not grow with the vocabulary.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from centwise.operators.word_counts import (
     report_order,
     words,
 )
-from centwise.sources.versioned import Mark, VersionedTable
+from centwise.sources.versioned import VersionedTable
 from centwise.streaming.runner import start_batches, start_parquet_sink
 
 log = logging.getLogger(__name__)
@@ -45,12 +45,12 @@ def start_word_count(
         lines.sparkSession, table_path, counts.schema
     )
 
-    def publish(all_counts: DataFrame, mark: Mark) -> None:
+    def publish(all_counts: DataFrame, label: str) -> None:
         report = all_counts.orderBy(*report_order())
         if table:
-            table.replace_all(report, mark)
+            table.overwrite(report, label)
         else:
-            print(f"Report {mark.number}")
+            print(f"Word counts after {label}")
             report.show()
 
     return start_batches(counts, publish, checkpoint, mode="complete", drain=drain)
@@ -69,10 +69,10 @@ def start_word_reports(
         F.count("*").alias("count"), F.max("batch_no").alias("batch_no")
     )
 
-    def store(all_counts: DataFrame, mark: Mark) -> None:
+    def store(all_counts: DataFrame, label: str) -> None:
         batch_no = all_counts.agg(F.max("batch_no")).first()[0]
         report = rank_words(all_counts.where("word IS NOT NULL").drop("batch_no"))
-        table.append(report.withColumn("batch_no", F.lit(batch_no).cast("int")), mark)
+        table.append(report.withColumn("batch_no", F.lit(batch_no).cast("int")), label)
 
     return start_batches(counts, store, checkpoint, mode="complete", drain=drain)
 
@@ -92,8 +92,8 @@ def start_word_upserts(
     )
     table = VersionedTable.open_or_create(lines.sparkSession, table_path, counts.schema, ["word"])
 
-    def upsert(changed: DataFrame, mark: Mark) -> None:
-        table.replace_keys(changed, mark=mark)
+    def upsert(changed: DataFrame, label: str) -> None:
+        table.replace(changed, label)
 
     return start_batches(counts, upsert, checkpoint, mode="update", drain=drain)
 
@@ -123,8 +123,8 @@ def start_hourly_word_count(
     counts = occurrences.where("word IS NOT NULL OR hour_start IS NULL").groupBy(*keys).count()
     table = VersionedTable.open_or_create(lines.sparkSession, table_path, counts.schema, keys)
 
-    def revise(changed: DataFrame, mark: Mark) -> None:
-        table.replace_keys(changed.where("hour_start IS NOT NULL"), mark=mark)
+    def revise(changed: DataFrame, label: str) -> None:
+        table.replace(changed.where("hour_start IS NOT NULL"), label)
         n_untimed = changed.where("hour_start IS NULL").agg(F.max("count")).first()[0]
         if n_untimed:
             report_untimed(n_untimed)
@@ -155,8 +155,8 @@ def start_frequent_words(
     schema = StructType.fromDDL(_FREQUENT_WORDS)
     table = VersionedTable.open_or_create(lines.sparkSession, table_path, schema)
 
-    def publish(sketches: DataFrame, mark: Mark) -> None:
-        table.replace_all(frequent_items(sketches, share).toDF(*schema.names), mark)
+    def publish(sketches: DataFrame, label: str) -> None:
+        table.overwrite(frequent_items(sketches, share).toDF(*schema.names), label)
 
     sketches = frequency_sketches(words(lines), "word", tolerance)
     return start_batches(sketches, publish, checkpoint, mode="complete", drain=drain)

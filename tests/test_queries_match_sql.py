@@ -24,6 +24,8 @@ from tests.comparison import assert_matches_sql
 QUERIES = {
     allocation.allocate_by_weight: allocation_sql.ALLOCATION,
     allocation.allocate_with_joins: allocation_sql.ALLOCATION,
+    allocation.allocate_with_function: allocation_sql.ALLOCATION,
+    allocation.allocation_methods_agreement: allocation_sql.METHODS_IN_AGREEMENT,
     allocation.first_pass_shares: allocation_sql.ROUGH_SHARES,
     allocation.allocate_single_group: allocation_sql.LARGEST_GROUP_ALLOCATION,
     allocation.allocate_deduplicated_events: allocation_sql.DEDUPLICATED_ALLOCATION,
