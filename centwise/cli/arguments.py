@@ -25,6 +25,9 @@ class Argument:
         self.name, self.settings = name, {"help": purpose, **settings}
 
 
+NUMBERED = Argument("--numbered", "the files start with a column row_no", action="store_true")
+
+
 @dataclass(frozen=True)
 class Command:
     """A subcommand, which takes its name and its help text from the function that runs it."""

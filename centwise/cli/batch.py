@@ -5,9 +5,10 @@ from __future__ import annotations
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from centwise import schemas
-from centwise.cli.arguments import Argument, command, input_table, positive, read_input
+from centwise.cli.arguments import NUMBERED, Argument, command, input_table, positive, read_input
 from centwise.functions.words import ascii_words, unicode_words
 from centwise.jobs import ingest
 from centwise.jobs.allocation import CHECKING_METHODS, run_allocation
@@ -19,11 +20,23 @@ from centwise.jobs.word_count import count_text_files
 from centwise.operators.bonuses import SIGNIFICANT_DIGITS
 from centwise.plans.registry import named_queries
 from centwise.sources import lakehouse, storage
-from centwise.sources.csv_files import read_by_header, with_row_no, write_csv
+from centwise.sources.csv_files import read_delivery, write_csv
 from centwise.sources.parquet_files import write_parquet
 from centwise.sources.synthetic import synthetic_events, synthetic_totals
 
 _NEW_PARQUET_FOLDER = Argument("output", "a new Parquet folder")
+_SPLIT_FILES = Argument(
+    "--split-files", "no field spans lines, so several tasks can read one file", action="store_true"
+)
+
+
+def _delivery(fields: StructType) -> Argument:
+    return Argument("delivery", f"CSV with the header {','.join(fields.names)}")
+
+
+def _read_delivery(spark: SparkSession, options: Namespace, fields: StructType) -> DataFrame:
+    layout = {"numbered": options.numbered, "multiline": not options.split_files}
+    return read_delivery(spark, options.delivery, fields, **layout)
 
 
 @command(
@@ -48,7 +61,7 @@ def generate(spark: SparkSession, options: Namespace) -> DataFrame:
     Argument("groups", "CSV with group_no and total_value"),
     Argument("output", "gets the Parquet folders 'allocation' and 'rounding_errors', and a report"),
     Argument("--check-by", "the second method", choices=CHECKING_METHODS, default="joins"),
-    Argument("--split-files", "no field spans lines, so split large files", action="store_true"),
+    _SPLIT_FILES,
 )
 def allocate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Split each group's total over its events by weight, and prove the result."""
@@ -81,31 +94,34 @@ def export_csv(spark: SparkSession, options: Namespace) -> DataFrame:
     return export_allocation_csv(allocation, options.output, options.files)
 
 
-@command(
-    Argument("delivery", "CSV with row_no, id, event_time, group_no and weight, in this order"),
-    _NEW_PARQUET_FOLDER,
-)
+@command(_delivery(schemas.EVENTS), _NEW_PARQUET_FOLDER, NUMBERED, _SPLIT_FILES)
 def load_events(spark: SparkSession, options: Namespace) -> DataFrame:
     """Type an events delivery; fields that cannot be read become null."""
-    return ingest.load_events_csv(spark, options.delivery, options.output)
+    delivery = _read_delivery(spark, options, schemas.EVENTS)
+    return ingest.store_typed_events(delivery, options.output)
 
 
 @command(
-    Argument("delivery", "CSV with row_no, group_no and total_value, in this order"),
+    _delivery(schemas.GROUP_TOTALS),
     Argument("output", "gets the Parquet folders 'groups' and 'set_aside'"),
+    NUMBERED,
+    _SPLIT_FILES,
 )
 def load_groups(spark: SparkSession, options: Namespace) -> DataFrame:
     """Type a groups delivery, keeping the first listing of each group."""
-    return ingest.load_groups_csv(spark, options.delivery, options.output).rows
+    delivery = _read_delivery(spark, options, schemas.GROUP_TOTALS)
+    return ingest.store_typed_groups(delivery, options.output).rows
 
 
 @command(
-    Argument("delivery", "CSV with id, event_time, group_no and weight"),
+    _delivery(schemas.EVENTS),
     Argument("output", "gets the Parquet folders 'accepted' and 'quarantine'"),
+    NUMBERED,
+    _SPLIT_FILES,
 )
 def quarantine(spark: SparkSession, options: Namespace) -> DataFrame:
     """Accept the readable rows of an events delivery, and name what failed in the others."""
-    delivery = with_row_no(read_by_header(spark, options.delivery, schemas.EVENTS))
+    delivery = _read_delivery(spark, options, schemas.EVENTS)
     return ingest.quarantine_events(delivery, options.output).rows
 
 

@@ -8,45 +8,47 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from centwise import schemas
-from centwise.cli.arguments import Argument, command, input_table, read_input
-from centwise.sources.csv_files import stream_deliveries
+from centwise.cli.arguments import NUMBERED, Argument, command, input_table, positive, read_input
 from centwise.sources.scratch import scratch_folder
 from centwise.sources.versioned import VersionedTable
+from centwise.streaming import inputs
 from centwise.streaming.events import start_allocation, start_event_ingest
-from centwise.streaming.inputs import parquet_stream, socket_lines, text_file_lines
+from centwise.streaming.runner import StreamRun
 from centwise.streaming.word_counts import start_word_count
 
-_DRAIN = Argument("--drain", "stop when the input is used up", action="store_true")
+_PACE = (
+    Argument("--drain", "stop when the input is used up", action="store_true"),
+    Argument("--interval", "the least time between micro-batches", default="1 second"),
+    Argument("--files-per-batch", "the most files that a micro-batch takes", type=positive),
+)
 
 
 @command(
     Argument("source", "a folder to watch for text files, or socket://HOST:PORT"),
     Argument("--output", "gets the table 'counts' and a checkpoint; without it, print the counts"),
-    _DRAIN,
+    *_PACE,
 )
 def stream_words(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Keep a running count of the words in a stream of lines."""
-    lines = line_source(spark, options.source)
-    if options.output:
-        table, checkpoint = f"{options.output}/counts", f"{options.output}/checkpoint"
-    else:
-        table, checkpoint = None, scratch_folder(spark, "checkpoint")
-    start_word_count(lines, table, checkpoint, drain=options.drain).awaitTermination()
+    lines = line_source(spark, options.source, options.files_per_batch)
+    table = options.output and f"{options.output}/counts"
+    start_word_count(lines, table, _run(spark, options)).awaitTermination()
     return VersionedTable(spark, table).read() if table else None
 
 
 @command(
-    Argument("folder", "watched for CSV with row_no, id, event_time, group_no and weight"),
+    Argument("folder", "watched for CSV with the header id,event_time,group_no,weight"),
     Argument("output", "gets the tables 'accepted' and 'quarantine', and a checkpoint"),
-    _DRAIN,
+    NUMBERED,
+    *_PACE,
 )
 def stream_ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Type event files as they land, and quarantine the rows that cannot be read."""
     accepted, quarantine = f"{options.output}/accepted", f"{options.output}/quarantine"
-    delivery = stream_deliveries(spark, options.folder, schemas.EVENTS)
-    start_event_ingest(
-        delivery, accepted, quarantine, f"{options.output}/checkpoint", drain=options.drain
-    ).awaitTermination()
+    delivery = inputs.csv_deliveries(
+        spark, options.folder, schemas.EVENTS, options.files_per_batch, numbered=options.numbered
+    )
+    start_event_ingest(delivery, accepted, quarantine, _run(spark, options)).awaitTermination()
     return VersionedTable(spark, accepted).read()
 
 
@@ -54,25 +56,28 @@ def stream_ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     Argument("folder", "watched for Parquet files of events"),
     input_table("totals", schemas.GROUP_TOTALS),
     Argument("output", "gets the tables 'events' and 'allocation', and a checkpoint"),
-    _DRAIN,
+    *_PACE,
 )
 def stream_allocate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep an allocation balanced while its events arrive."""
     received, allocation = f"{options.output}/events", f"{options.output}/allocation"
-    events = parquet_stream(spark, options.folder, schemas.EVENTS)
+    events = inputs.parquet_stream(spark, options.folder, schemas.EVENTS, options.files_per_batch)
     totals = read_input(spark, options.totals, schemas.GROUP_TOTALS)
-    start_allocation(
-        events, totals, received, allocation, f"{options.output}/checkpoint", drain=options.drain
-    ).awaitTermination()
+    start_allocation(events, totals, received, allocation, _run(spark, options)).awaitTermination()
     return VersionedTable(spark, allocation).read()
 
 
-def line_source(spark: SparkSession, source: str) -> DataFrame:
+def line_source(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The stream of lines that a ``socket://`` address or a folder stands for."""
     address = urlsplit(source)
     if address.scheme == "socket":
-        return socket_lines(spark, address.hostname, address.port)
-    return text_file_lines(spark, source)
+        return inputs.socket_lines(spark, address.hostname, address.port)
+    return inputs.text_file_lines(spark, source, files_per_batch)
+
+
+def _run(spark: SparkSession, options: Namespace) -> StreamRun:
+    home = options.output or scratch_folder(spark, "stream")
+    return StreamRun(f"{home}/checkpoint", options.drain, options.interval)
 
 
 COMMANDS = [stream_words, stream_ingest, stream_allocate]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from centwise.jobs import ingest, maintenance
 from centwise.sources.csv_files import read_by_header
 from centwise.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 _TABLE = Argument("table", "the folder of a versioned table")
 
 
@@ -29,6 +32,14 @@ def create_table(spark: SparkSession, options: Namespace) -> DataFrame:
     return VersionedTable.create(rows, options.table, [options.key] if options.key else []).read()
 
 
+@command(input_table("events", schemas.EVENTS), input_table("totals", schemas.GROUP_TOTALS), _TABLE)
+def create_allocation(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store an allocation as a versioned table, which 'reallocate' can then keep up to date."""
+    events = read_input(spark, options.events, schemas.EVENTS)
+    totals = read_input(spark, options.totals, schemas.GROUP_TOTALS)
+    return maintenance.store_allocation(events, totals, options.table).read()
+
+
 @command(Argument("delivery", "CSV with id, event_time, group_no and weight"), _TABLE)
 def append_delivery(spark: SparkSession, options: Namespace) -> DataFrame:
     """Append a CSV delivery to a table of events, unless it is in there already."""
@@ -48,7 +59,7 @@ def merge(spark: SparkSession, options: Namespace) -> DataFrame:
     input_table("totals", schemas.GROUP_TOTALS),
     input_table("corrections", schemas.EVENT_CORRECTIONS),
     input_table("revisions", schemas.GROUP_REVISIONS),
-    Argument("table", "the folder of a versioned allocation with the key group_no"),
+    Argument("table", "the folder of a table from 'create-allocation'"),
 )
 def reallocate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Allocate the groups that corrections and revisions touch anew, in a stored allocation."""
@@ -68,6 +79,8 @@ def compact(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rewrite a table that has seen many changes in one piece, to make reading it cheaper."""
     table = VersionedTable(spark, options.table)
     table.compact()
+    for folder in table.superseded_folders():
+        log.info("no longer needed: the Parquet files in %s", folder)
     return table.read()
 
 
@@ -77,4 +90,12 @@ def show_table(spark: SparkSession, options: Namespace) -> DataFrame:
     return VersionedTable(spark, options.table).read()
 
 
-COMMANDS = [create_table, append_delivery, merge, reallocate, compact, show_table]
+COMMANDS = [
+    create_table,
+    append_delivery,
+    merge,
+    create_allocation,
+    reallocate,
+    compact,
+    show_table,
+]

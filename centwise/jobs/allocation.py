@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from centwise.errors import CheckFailed
 from centwise.jobs.outcome import Outcome
-from centwise.operators.allocation import allocate
+from centwise.operators.allocation import allocate, listed_groups, with_shares, with_values
 from centwise.operators.allocation_methods import METHODS
 from centwise.operators.audit import control_totals, events_left_out
 from centwise.operators.changes import latest_versions
 from centwise.operators.ordering import sort_across_tasks
-from centwise.operators.reconcile import agreement, differences
+from centwise.operators.reconcile import agreement, count_copies
 from centwise.operators.text_fields import conform, first_listings
-from centwise.operators.validation import examples
-from centwise.schemas import EVENTS, GROUP_TOTALS
+from centwise.schemas import ALLOCATION, EVENTS, GROUP_TOTALS
 from centwise.sources import storage
 from centwise.sources.csv_files import read_by_header, with_row_no
 from centwise.sources.parquet_files import write_parquet
@@ -38,8 +38,11 @@ def run_allocation(
     """Allocate the totals in ``groups_csv`` to the events in ``events_csv``, and prove the result.
 
     Under ``output`` it writes ``allocation``, sorted by group, time and id, each group's
-    ``rounding_errors``, and last of all ``report.json``. Nothing is written unless the control
+    ``rounding_errors``, and last of all ``report.json``. None of them is written unless the control
     totals balance and the independent method ``check_by`` arrives at exactly the same rows.
+
+    Args:
+        multiline: allow line ends inside quoted fields, at the price of one task per file.
     """
     if check_by not in CHECKING_METHODS:
         raise ValueError(f"check_by must be one of {CHECKING_METHODS}, not {check_by!r}")
@@ -56,7 +59,8 @@ def run_allocation(
         allocation = detailed.drop("share")
 
         figures = control_totals(events, totals, detailed).first().asDict()
-        methods = cross_check({"windows": allocation, check_by: METHODS[check_by](events, totals)})
+        results = {"windows": allocation, check_by: METHODS[check_by](events, totals)}
+        methods = cross_check(results, storage.unique_name(f"{output}/disputed"))
 
         write_parquet(_booked_errors(detailed, totals), errors_folder)
         stored = write_parquet(sort_across_tasks(allocation, DELIVERY_ORDER), allocation_folder)
@@ -65,27 +69,38 @@ def run_allocation(
     return outcome
 
 
-def cross_check(results: Mapping[str, DataFrame]) -> list[dict]:
-    """The rows, value and unmatched rows of two allocations; any unmatched row is an error."""
-    per_method = agreement(results, label="method", amount="value").collect()
+def cross_check(results: Mapping[str, DataFrame], disputed_folder: str) -> list[dict]:
+    """The rows, value and unmatched rows of two allocations that have to be equal.
+
+    If they are not, the rows that either has more of are written to ``disputed_folder``, with
+    their copies in each as ``n_<method>``, and :class:`~centwise.errors.CheckFailed` is raised.
+    """
+    per_method = agreement(results, label="method", amount="value").take(len(results))
     figures = [row.asDict() for row in per_method]
     if any(row.n_unmatched for row in per_method):
-        disputed = examples(differences(*results.values()))
-        raise CheckFailed(f"the allocation methods disagree: {figures}, for example {disputed}")
+        first, second = results
+        disputed = count_copies(**results).where(f"n_{first} != n_{second}")
+        write_parquet(disputed, disputed_folder)
+        raise CheckFailed(f"the allocation methods disagree: {figures}; see {disputed_folder}")
     return figures
 
 
 def _booked_errors(detailed: DataFrame, totals: DataFrame) -> DataFrame:
     receivers = detailed.where("value != share").join(totals, "group_no")
-    errors = receivers.selectExpr("group_no", "total_value", "value - share AS rounding_error", "id")
-    return errors.orderBy("group_no")
+    return receivers.selectExpr("group_no", "total_value", "value - share AS rounding_error", "id")
 
 
 def allocate_latest_versions(delivered_events: DataFrame, totals: DataFrame) -> Outcome:
-    """Allocate with one row per event, so that a redelivered event does not draw two shares."""
-    kept = materialize(latest_versions(delivered_events).drop("batch_no"), "latest-versions")
-    n_removed = delivered_events.count() - kept.count()
-    return Outcome.logged("deduplicated allocation", allocate(kept, totals), n_removed=n_removed)
+    """Allocate with one row per event, so that a redelivered event does not draw two shares.
+
+    The shuffle of the allocation serves to find the copies too. The report has the number of rows
+    that were removed from the listed groups.
+    """
+    kept = listed_groups(delivered_events, totals).transform(latest_versions)
+    counted = with_values(with_shares(kept)).select(*ALLOCATION.names, "n_rows")
+    stored = materialize(counted, "allocation")
+    n_removed = stored.agg(F.zeroifnull(F.sum(F.col("n_rows") - 1))).first()[0]
+    return Outcome.logged("deduplicated allocation", stored.drop("n_rows"), n_removed=n_removed)
 
 
 def quarantine_unallocated(events: DataFrame, totals: DataFrame, folder: str) -> Outcome:

@@ -17,7 +17,9 @@ from centwise.sources.parquet_files import write_parquet
 MAX_SORTED_FILES = 100_000
 
 
-def export_sorted(rows: DataFrame, order: Order, folder: str, files: int | None = None) -> DataFrame:
+def export_sorted(
+    rows: DataFrame, order: Order, folder: str, files: int | None = None
+) -> DataFrame:
     """Write ``rows`` with their ``position`` to Parquet files that, by name, follow ``order``."""
     if files is not None and files > MAX_SORTED_FILES:
         raise ValueError(f"at most {MAX_SORTED_FILES} files sort by name, not {files}")
@@ -26,9 +28,12 @@ def export_sorted(rows: DataFrame, order: Order, folder: str, files: int | None
     return write_parquet(numbered.select("position", *rows.columns), folder)
 
 
-def export_allocation_csv(allocation: DataFrame, folder: str, files: int | None = None) -> DataFrame:
+def export_allocation_csv(
+    allocation: DataFrame, folder: str, files: int | None = None
+) -> DataFrame:
     """Write an allocation as CSV, sorted by group, time and id, and return the files as text."""
-    write_csv(sort_across_tasks(allocation.select(*ALLOCATION.names), DELIVERY_ORDER, files), folder)
+    ordered = sort_across_tasks(allocation.select(*ALLOCATION.names), DELIVERY_ORDER, files)
+    write_csv(ordered, folder)
     # Numbers and times hold no line ends, so large files can be split.
     return read_csv(allocation.sparkSession, folder, as_text(ALLOCATION), multiline=False)
 

@@ -1,34 +1,32 @@
-"""Loading CSV deliveries into typed tables."""
+"""Loading CSV deliveries, as :mod:`~centwise.sources.csv_files` reads them, into typed tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centwise.errors import CheckFailed
 from centwise.jobs.outcome import Outcome
 from centwise.operators.text_fields import conform, failed_fields, first_listings, split_by_validity
-from centwise.schemas import EVENTS, GROUP_TOTALS
+from centwise.schemas import EVENTS
 from centwise.sources import storage
-from centwise.sources.csv_files import read_delivery
 from centwise.sources.parquet_files import write_parquet
 from centwise.sources.versioned import VersionedTable
 
 
-def load_events_csv(spark: SparkSession, csv_path: str, folder: str) -> DataFrame:
+def store_typed_events(delivery: DataFrame, folder: str) -> DataFrame:
     """Store every row of an events delivery, typed; fields that cannot be read become null."""
-    return write_parquet(conform(read_delivery(spark, csv_path, EVENTS), EVENTS), folder)
+    return write_parquet(conform(delivery, EVENTS), folder)
 
 
-def load_groups_csv(spark: SparkSession, csv_path: str, output: str) -> Outcome:
-    """Store one typed total per group in ``<output>/groups``.
+def store_typed_groups(delivery: DataFrame, output: str) -> Outcome:
+    """Store one typed total per group of a groups delivery in ``<output>/groups``.
 
     Rows without a readable group and later listings of a group go to ``<output>/set_aside``, with
     their original text.
     """
     groups_folder, set_aside_folder = f"{output}/groups", f"{output}/set_aside"
-    storage.refuse_existing(spark, groups_folder, set_aside_folder)
-    delivery = read_delivery(spark, csv_path, GROUP_TOTALS)
+    storage.refuse_existing(delivery.sparkSession, groups_folder, set_aside_folder)
     groups = write_parquet(first_listings(delivery), groups_folder)
     set_aside = write_parquet(delivery.join(groups, "row_no", "anti"), set_aside_folder)
     return Outcome.logged("groups delivery", groups, n_set_aside=set_aside.count())

@@ -8,10 +8,9 @@ from centwise.jobs.outcome import Outcome
 from centwise.operators.reconcile import stack_tables
 from centwise.operators.text_fields import conform
 from centwise.operators.validation import hold_to_schema
-from centwise.schemas import LANGUAGES, as_text
+from centwise.schemas import LANGUAGES
 from centwise.sources import lakehouse, storage
-from centwise.sources.csv_files import read_csv, write_csv
-from centwise.sources.parquet_files import write_parquet
+from centwise.sources.formats import CSV, PARQUET, round_trip
 
 VIEW = "declared_languages"
 
@@ -41,15 +40,12 @@ def store_as_files(languages: DataFrame, output: str, files: int | None = 1) ->
     Args:
         files: the number of files per folder. Give None for a large table, to let Spark choose.
     """
-    spark = languages.sparkSession
-    parquet_folder, csv_folder = f"{output}/parquet", f"{output}/csv"
-    storage.refuse_existing(spark, parquet_folder, csv_folder)
+    folders = {stored_as: f"{output}/{stored_as}" for stored_as in (PARQUET, CSV)}
+    storage.refuse_existing(languages.sparkSession, *folders.values())
     ordered = sort_languages(languages, files)
-    from_parquet = write_parquet(ordered, parquet_folder)
-    write_csv(ordered, csv_folder)
-    from_csv = read_csv(spark, csv_folder, as_text(LANGUAGES))
-    both = stack_tables({"parquet": from_parquet, "csv": conform(from_csv, LANGUAGES)}, "stored_as")
-    stages = {"input": languages, "sorted": ordered, "parquet": from_parquet, "csv": from_csv}
+    stored = {name: round_trip(ordered, folder, name) for name, folder in folders.items()}
+    both = stack_tables({**stored, CSV: conform(stored[CSV], LANGUAGES)}, "stored_as")
+    stages = {"input": languages, "sorted": ordered, **stored}
     return Outcome.logged("languages as files", both, schemas=_schemas(stages))
 
 
@@ -63,11 +59,9 @@ def store_as_table(
 
     If ``table_format`` is not installed, ``fallback`` is used; without one the job fails.
     """
-    spark = languages.sparkSession
-    used = lakehouse.choose_format(spark, table_format, fallback)
+    used = lakehouse.choose_format(languages.sparkSession, table_format, fallback)
     ordered = sort_languages(languages)
-    lakehouse.create_table(ordered, folder, used)
-    stored = lakehouse.read_table(spark, folder, used)
+    stored = round_trip(ordered, folder, used)
     stages = {"input": languages, "sorted": ordered, "stored": stored}
     return Outcome.logged("languages as table", stored, format=used, schemas=_schemas(stages))
 

@@ -66,6 +66,11 @@ def merge_revisions(totals: VersionedTable, revisions: DataFrame) -> Outcome:
     return Outcome(compared, merged.report)
 
 
+def store_allocation(events: DataFrame, totals: DataFrame, path: str) -> VersionedTable:
+    """Allocate, and store the result as a new table in which whole groups can be replaced."""
+    return VersionedTable.create(allocate(events, totals), path, ["group_no"])
+
+
 def reallocate_groups(
     allocation: VersionedTable,
     events: DataFrame,

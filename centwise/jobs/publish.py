@@ -8,19 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from centwise.errors import CheckFailed, TableNotReady
+from centwise.errors import CheckFailed, OutputExists, TableNotReady
 from centwise.functions.utc import utc_date
 from centwise.operators.allocation import allocate
 from centwise.operators.audit import weight_totals
 from centwise.schemas import ALLOCATION
 from centwise.sources import storage
 
-PUBLISHED = StructType([*ALLOCATION, StructField("event_date", DateType())])
-
-_COMPLETE = "_SUCCESS"
 _DAY = "event_date"
-# How Spark names the folder of a null partition value.
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+PUBLISHED = StructType([*ALLOCATION, StructField(_DAY, DateType())])
+# Appears in the table's folder once all days are there and add up.
+COMPLETE_FILE = "_PUBLISHED"
 
 StopSignal = Callable[[int, int], bool]
 
@@ -30,8 +28,9 @@ def publish_allocation(
 ) -> bool:
     """Store the days that ``folder`` still lacks; then check the table and mark it complete.
 
-    Days are written to a hidden draft and moved into place one by one, so whatever ends a run, each
-    day is either whole or absent. Another run over the same input carries on from there.
+    All days are written to a hidden draft and then moved into place one by one, so whatever ends a
+    run, each day is either whole or absent. Another run over the same input takes up a finished
+    draft where it was left, without allocating anything again.
 
     Args:
         should_stop: asked before each day, with the numbers of days stored and still missing.
@@ -42,24 +41,21 @@ def publish_allocation(
     spark = events.sparkSession
     if is_published(spark, folder):
         return True
-    stored = storage.partition_values(spark, folder, _DAY)
-    dated = allocate(events, totals).withColumn(_DAY, utc_date("event_time"))
-    is_stored = F.coalesce(F.col(_DAY).cast("string"), F.lit(_NULL_DAY)).isin(stored)
-    with storage.TemporaryFolder(spark, folder, "_draft") as draft:
-        dated.where(~is_stored).write.parquet(f"{draft}/days", partitionBy=_DAY)
-        missing = storage.partition_values(spark, f"{draft}/days", _DAY)
-        for n_moved, day in enumerate(missing):
-            if should_stop and should_stop(len(stored) + n_moved, len(missing) - n_moved):
-                return False
-            storage.rename(spark, f"{draft}/days/{_DAY}={day}", f"{folder}/{_DAY}={day}")
+    draft = _finished_draft(spark, folder) or _write_draft(events, totals, folder)
+    n_stored = len(storage.partition_values(spark, folder, _DAY))
+    missing = storage.partition_values(spark, draft, _DAY)
+    for n_moved, day in enumerate(missing):
+        if should_stop and should_stop(n_stored + n_moved, len(missing) - n_moved):
+            return False
+        storage.rename(spark, f"{draft}/{_DAY}={day}", f"{folder}/{_DAY}={day}")
     _check_against_input(_read_days(spark, folder), events, totals)
-    storage.create_text(spark, f"{folder}/{_COMPLETE}", "")
+    storage.create_text(spark, f"{folder}/{COMPLETE_FILE}", "")
     return True
 
 
 def is_published(spark: SparkSession, folder: str) -> bool:
     """Whether a run has completed and checked the table."""
-    return storage.exists(spark, f"{folder}/{_COMPLETE}")
+    return storage.exists(spark, f"{folder}/{COMPLETE_FILE}")
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +65,20 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
     return _read_days(spark, folder)
 
 
+def _finished_draft(spark: SparkSession, folder: str) -> str | None:
+    marks = storage.find(spark, folder, f"_draft-*/{storage.SUCCESS_FILE}")
+    return marks[0].rpartition("/")[0] if marks else None
+
+
+def _write_draft(events: DataFrame, totals: DataFrame, folder: str) -> str:
+    if storage.find(events.sparkSession, folder, "[!_.]*"):
+        raise OutputExists(f"{folder} holds other files and was left untouched")
+    draft = f"{folder}/{storage.unique_name('_draft')}"
+    dated = allocate(events, totals).withColumn(_DAY, utc_date("event_time"))
+    dated.write.options(**storage.LEAVE_SUCCESS_FILE).parquet(draft, partitionBy=_DAY)
+    return draft
+
+
 def _read_days(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PUBLISHED).parquet(folder)
 

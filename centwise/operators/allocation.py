@@ -13,6 +13,7 @@ The rules, which every allocation in the library follows unless it says otherwis
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,14 @@ from pyspark.sql import functions as F
 
 from centwise.functions.money import largest_first, weighted_share
 from centwise.operators.grouped import ROW_ID, GroupedRows
+from centwise.operators.ordering import POSITION
 from centwise.operators.skew import is_broadcastable
-from centwise.operators.validation import require_columns, require_fit, require_unique
+from centwise.operators.validation import (
+    require_absent,
+    require_columns,
+    require_fit,
+    require_unique,
+)
 from centwise.schemas import MONEY, WEIGHT
 
 
@@ -42,6 +49,8 @@ class Layout:
 
 EVENT_LAYOUT = Layout()
 
+_ADDED_COLUMNS = ("weight_sum", "share", "value", POSITION)
+
 
 def allocate(
     events: DataFrame,
@@ -50,6 +59,7 @@ def allocate(
     *,
     keep_share: bool = False,
     validate: bool = False,
+    event_key: Sequence[str] = (),
 ) -> DataFrame:
     """Every event of a listed group, with its ``value``.
 
@@ -58,9 +68,12 @@ def allocate(
         totals: one row per group.
         keep_share: also return ``share``, the value before the remainder was added.
         validate: first make sure that ``totals`` lists no group twice.
+        event_key: first make sure that no two events of a group agree in these columns.
     """
     if validate:
         require_unique(totals, [layout.group])
+    if event_key:
+        require_unique(events, [layout.group, *event_key])
     shares = with_shares(listed_groups(events, totals, layout), layout)
     added = ["share", "value"] if keep_share else ["value"]
     return with_values(shares, layout).select(*events.columns, *added)
@@ -97,6 +110,7 @@ def listed_groups(
 ) -> GroupedRows:
     """The events of the groups that ``totals`` lists, each with its group's total."""
     require_columns(events, [layout.group])
+    require_absent(events, [layout.total, *_ADDED_COLUMNS])
     require_columns(totals, [layout.group])
     require_fit(events, layout.weight, WEIGHT)
     require_fit(totals, layout.total, MONEY)
@@ -104,30 +118,26 @@ def listed_groups(
     return groups.join(totals.select(layout.group, layout.total))
 
 
-def with_shares(
-    groups: GroupedRows, layout: Layout = EVENT_LAYOUT, *, share: str = "share"
-) -> GroupedRows:
-    """Add the group's ``weight_sum`` and the row's share, under the name ``share``."""
-    operands = F.col(layout.total), F.col(layout.weight), F.col("weight_sum")
-    summed = groups.with_aggregates(weight_sum=F.sum(layout.weight))
-    return summed.with_columns(**{share: weighted_share(*operands)})
+def with_shares(groups: GroupedRows, layout: Layout = EVENT_LAYOUT) -> GroupedRows:
+    """Add the group's ``weight_sum`` and the row's ``share``."""
+    share = weighted_share(F.col(layout.total), F.col(layout.weight), F.col("weight_sum"))
+    return groups.with_aggregates(weight_sum=F.sum(layout.weight)).with_columns(share=share)
 
 
-def with_values(
-    groups: GroupedRows,
-    layout: Layout = EVENT_LAYOUT,
-    *,
-    share: str = "share",
-    value: str = "value",
-) -> GroupedRows:
-    """Add the column ``value``: the column ``share``, with the remainder on the receiver."""
-    settled = groups.with_aggregates(
-        _share_sum=F.sum(share),
-        _receiver=F.min_by(ROW_ID, receiver_priority(share, [*layout.row_order, ROW_ID])),
-    )
-    with_remainder = F.col(share) + (F.col(layout.total) - F.col("_share_sum"))
-    receives = F.col(ROW_ID) == F.col("_receiver")
-    return settled.with_columns(**{value: F.when(receives, with_remainder).otherwise(F.col(share))})
+def with_values(groups: GroupedRows, layout: Layout = EVENT_LAYOUT, **shares: str) -> GroupedRows:
+    """Add ``value``: the column ``share``, with the group's remainder on the receiver.
+
+    Keywords name other columns to add instead, each with the column of shares that it settles.
+    However many there are, they take one pass over the groups.
+    """
+    aggregates, values = {}, {}
+    for value, share in (shares or {"value": "share"}).items():
+        share_sum, receiver = f"_{value}_share_sum", f"_{value}_receiver"
+        priority = receiver_priority(share, [*layout.row_order, ROW_ID])
+        aggregates |= {share_sum: F.sum(share), receiver: F.min_by(ROW_ID, priority)}
+        settled = F.col(share) + (F.col(layout.total) - F.col(share_sum))
+        values[value] = F.when(F.col(ROW_ID) == F.col(receiver), settled).otherwise(F.col(share))
+    return groups.with_aggregates(**aggregates).with_columns(**values)
 
 
 def receiver_priority(share: str, tie_break: list[str]) -> Column:

@@ -5,14 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centwise.functions.money import float_share
-from centwise.operators.allocation import (
-    Layout,
-    listed_groups,
-    narrow_to_groups,
-    with_shares,
-    with_values,
-)
+from centwise.functions.money import float_share, weighted_share
+from centwise.operators.allocation import listed_groups, narrow_to_groups, with_shares, with_values
 from centwise.schemas import EVENTS
 from centwise.sources.scratch import materialize
 
@@ -25,12 +19,19 @@ def late_adjustments(events: DataFrame, totals: DataFrame, is_late: Column) -> D
     """
     touched = materialize(events.where(is_late).select("group_no").distinct(), "late-groups")
     # An event without a weight has no influence on its group, just as if it were absent.
-    both = events.withColumn("old_weight", F.when(is_late, None).otherwise(F.col("weight")))
-    groups = listed_groups(*narrow_to_groups(both, totals, touched))
-    for value, layout in {"old_value": Layout(weight="old_weight"), "new_value": Layout()}.items():
-        groups = with_values(with_shares(groups, layout), layout, value=value)
+    old_weight = F.when(is_late, None).otherwise(F.col("weight"))
+    both = events.select(*EVENTS.names, old_weight.alias("old_weight"))
+    shares = (
+        listed_groups(*narrow_to_groups(both, totals, touched))
+        .with_aggregates(old_sum=F.sum("old_weight"), new_sum=F.sum("weight"))
+        .with_columns(
+            old_share=weighted_share(F.col("total_value"), F.col("old_weight"), F.col("old_sum")),
+            new_share=weighted_share(F.col("total_value"), F.col("weight"), F.col("new_sum")),
+        )
+    )
+    settled = with_values(shares, old_value="old_share", new_value="new_share")
     sums = [F.zeroifnull(F.sum(value)).alias(value) for value in ("old_value", "new_value")]
-    per_event = groups.finish(lambda rows: rows.groupBy("group_no", "id").agg(*sums))
+    per_event = settled.finish(lambda rows: rows.groupBy("group_no", "id").agg(*sums))
     adjustment = F.col("new_value") - F.col("old_value")
     return per_event.withColumn("adjustment", adjustment).where("adjustment != 0")
 
@@ -48,11 +49,14 @@ def float_mismatches(events: DataFrame, totals: DataFrame) -> DataFrame:
         .with_aggregates(disputed=F.max(F.col("share") != F.col("float_share")))
         .where(F.col("disputed"))
     )
-    settled = with_values(disputed, value="decimal")
-    settled = with_values(settled, share="float_share", value="float")
-    results = settled.select(*EVENTS.names, "decimal", "float").unpivot(
-        EVENTS.names, ["decimal", "float"], "method", "value"
-    )
+    settled = with_values(disputed, decimal="share", float="float_share")
+    return settled.finish(_given_by_one_method)
+
+
+def _given_by_one_method(settled: DataFrame) -> DataFrame:
+    # Unlike unpivot, stack keeps the partitioning by group, so the aggregate needs no shuffle.
+    both = "stack(2, 'decimal', `decimal`, 'float', `float`) AS (method, value)"
+    results = settled.selectExpr(*EVENTS.names, both)
     methods = results.groupBy(*EVENTS.names, "value").agg(
         F.count_if(F.col("method") == "decimal").alias("n_decimal"),
         F.count_if(F.col("method") == "float").alias("n_float"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,26 +22,32 @@ def allocate_largest_remainder(
     """
     total_cents, weight_sum = to_cents(F.col(layout.total)), F.col("weight_sum")
     dividend = F.abs(total_cents) * F.col(layout.weight)
+    whole_cents = F.call_function("div", dividend, weight_sum)
     ranked = (
         _positive_groups(events, totals, layout)
         .with_aggregates(weight_sum=F.sum(layout.weight))
-        .with_columns(cents=F.call_function("div", dividend, weight_sum), lost=dividend % weight_sum)
-        .with_positions([*largest_first(F.col("lost")), *layout.row_order])
-        .with_aggregates(cents_given=F.sum("cents"))
+        .with_columns(_cents=whole_cents, _lost=dividend % weight_sum)
+        .with_positions([*largest_first(F.col("_lost")), *layout.row_order])
+        .with_aggregates(_cents_given=F.sum("_cents"))
     )
-    extra_cent = (F.col("position") <= F.abs(total_cents) - F.col("cents_given")).cast("int")
-    value = from_cents((F.col("cents") + extra_cent) * F.signum(total_cents).cast("int"))
+    extra_cent = (F.col("position") <= F.abs(total_cents) - F.col("_cents_given")).cast("int")
+    value = from_cents((F.col("_cents") + extra_cent) * F.signum(total_cents).cast("int"))
     return ranked.select(*events.columns, value.alias("value"))
 
 
 def allocate_capped(
-    events: DataFrame, totals: DataFrame, cap: float = 2.0, layout: Layout = EVENT_LAYOUT
+    events: DataFrame,
+    totals: DataFrame,
+    cap: float = 2.0,
+    layout: Layout = EVENT_LAYOUT,
+    event_key: Sequence[str] = ("id",),
 ) -> DataFrame:
     """Split totals by weight, but give no event more than ``cap`` times an equal part.
 
-    The excess passes to the other events by weight until none is over the cap. Adds the
-    ``fraction`` of the total and the unrounded ``value``. Only positive weights and non-null totals
-    take part.
+    The excess passes to the other events by weight until none is over the cap. Each event gets a
+    ``fraction`` of the total and an unrounded ``value``. Rows of a group that agree in
+    ``event_key`` are one event, with their greatest weight. Only positive weights and non-null
+    totals take part.
 
     No iteration is needed. Supposing that exactly the events heavier than a given one are capped
     fixes what a unit of weight is worth to the rest. A wrong supposition can only understate
@@ -48,17 +56,20 @@ def allocate_capped(
     if cap < 1:
         raise ValueError(f"with a cap of {cap} the parts cannot add up; it must be at least 1")
     weight, n_events = F.col(layout.weight), F.col("n_events")
+    greatest_weight = F.max(weight).alias(layout.weight)
     uncapped_part = (n_events - (F.col("position") - 1) * float(cap)) / n_events
     uncapped_weight = F.col("weight_sum") - F.col("weight_so_far") + weight
+    event = [layout.group, *event_key]
     solved = (
-        _positive_groups(events, totals, layout)
+        _positive_groups(events.select(*event, weight), totals, layout)
+        .transform(lambda rows: rows.groupBy(*event, layout.total).agg(greatest_weight))
         .with_positions([weight.desc()], weight_so_far=layout.weight)
         .with_aggregates(n_events=F.count("*"), weight_sum=F.sum(weight))
         .with_aggregates(worth=F.max(uncapped_part / uncapped_weight.cast("double")))
     )
     fraction = F.least(float(cap) / n_events, F.col("worth") * weight.cast("double"))
     value = F.col(layout.total).cast("double") * fraction
-    return solved.select(*events.columns, fraction.alias("fraction"), value.alias("value"))
+    return solved.select(*event, weight, fraction.alias("fraction"), value.alias("value"))
 
 
 def _positive_groups(events: DataFrame, totals: DataFrame, layout: Layout) -> GroupedRows:

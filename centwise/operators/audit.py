@@ -91,7 +91,8 @@ def events_left_out(events: DataFrame, totals: DataFrame) -> DataFrame:
         .when(F.isnull("total_value"), "no_total")
         .when(F.col("total_weight") == 0, "zero_weight_sum")
     )
-    judged = weight_totals(events).join(totals.withColumn("listed", F.lit(True)), "group_no", "left")
+    listed = totals.withColumn("listed", F.lit(True))
+    judged = weight_totals(events).join(listed, "group_no", "left")
     faulty = judged.select("group_no", fault.alias("fault")).where("fault IS NOT NULL")
     reason = (
         F.when(F.isnull("group_no"), "no_group")

@@ -76,7 +76,7 @@ def unlisted_depts(employees: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def split_pools(employees: DataFrame, rates: DataFrame) -> DataFrame:
-    """Fix each department's ``pool`` from its payroll, and allocate it to those with positive pay."""
+    """Fix each department's ``pool`` from its payroll, and split it by pay, where positive."""
     pay, payroll = F.col("yearly_gross_pay"), F.col("payroll")
     shares = (
         GroupedRows.of(with_rates(employees.where(pay > 0), rates), "dept")
@@ -84,7 +84,7 @@ def split_pools(employees: DataFrame, rates: DataFrame) -> DataFrame:
         .with_columns(pool=percent_of(payroll, F.col("rate")).cast(WIDE_MONEY))
         .with_columns(share=wide_weighted_share(F.col("pool"), pay, payroll))
     )
-    settled = with_values(shares, _POOL_LAYOUT, value="bonus")
+    settled = with_values(shares, _POOL_LAYOUT, bonus="share")
     return settled.select("employee_no", "dept", "pool", "bonus")
 
 

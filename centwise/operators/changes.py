@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centwise.operators.reconcile import differences
@@ -14,16 +14,23 @@ from centwise.operators.validation import require_empty
 EVENT_KEY = ["group_no", "id"]
 
 
-def keep_greatest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """One row per key: the greatest in the columns ``by``, then in all others; null is lowest."""
+def keep_greatest(
+    rows: DataFrame, keys: Sequence[str], by: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """One row per key: the greatest in the columns ``by``, then in all others; null is lowest.
+
+    Each keyword adds an aggregate of all the key's rows.
+    """
     others = [name for name in rows.columns if name not in (*keys, *by)]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*by, *others)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*by, *others)).alias("_winner"), *named)
+    return winners.select(*keys, "_winner.*", *aggregates).select(*rows.columns, *aggregates)
 
 
 def latest_versions(events: DataFrame) -> DataFrame:
-    """One row per event: the one from the latest delivery, then with the latest time."""
-    return keep_greatest(events, EVENT_KEY, by=["batch_no", "event_time", "weight"])
+    """Of each event's ``n_rows``, the one from the latest delivery, then with the latest time."""
+    lateness = ["batch_no", "event_time", "weight"]
+    return keep_greatest(events, EVENT_KEY, lateness, n_rows=F.count("*"))
 
 
 def repeated_events(events: DataFrame, *, strict: bool = False) -> DataFrame:

@@ -12,7 +12,8 @@ from centwise.operators.ordering import POSITION, Order, number_rows
 from centwise.operators.skew import attach_bounded, find_hot_groups
 from centwise.sources.scratch import materialize
 
-# Tells the rows of a group apart, even if they are equal in every other column.
+# Tells the rows of a group apart, even if they are equal in every other column. Aggregates may
+# use it to single out one row.
 ROW_ID = "_row_id"
 
 Step = Callable[[DataFrame], DataFrame]
@@ -25,10 +26,10 @@ class GroupedRows:
     A window function is the cheapest way to do that, but it sends each group to a single task.
     So the rows take one of two routes, and every method gives the same result on both:
 
-    * Ordinary groups are shuffled once, by key. All later steps are windows on that partitioning.
-    * Hot groups (see :func:`~centwise.operators.skew.find_hot_groups`) are saved to a scratch
-      table and stay spread over all tasks. Their aggregates are combined from partial ones and
-      broadcast back, one row per hot group.
+    * Ordinary groups are shuffled once, by key. All later steps run on that partitioning.
+    * Hot groups (see :func:`~centwise.operators.skew.find_hot_groups`) stay spread over all
+      tasks. Their aggregates are combined from partial ones and broadcast back, one row per hot
+      group. As that reads them again, they are first saved to a scratch table.
     """
 
     key: str
@@ -39,13 +40,10 @@ class GroupedRows:
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> GroupedRows:
         """Group ``rows`` by ``key``; null is a key like any other. Looks for hot groups at once."""
-        row_id = F.monotonically_increasing_id()
         is_hot = find_hot_groups(rows, [key])
         if is_hot is None:
-            return cls(key, rows.repartition(key).withColumn(ROW_ID, row_id))
-        ordinary = rows.where(~is_hot).repartition(key).withColumn(ROW_ID, row_id)
-        hot = materialize(rows.where(is_hot).withColumn(ROW_ID, row_id), "hot-groups")
-        return cls(key, ordinary, hot, is_hot)
+            return cls(key, rows.repartition(key))
+        return cls(key, rows.where(~is_hot).repartition(key), rows.where(is_hot), is_hot)
 
     def join(self, per_group: DataFrame) -> GroupedRows:
         """Keep the groups that have a row in ``per_group``, and add its columns."""
@@ -54,13 +52,21 @@ class GroupedRows:
             lambda hot: hot.join(F.broadcast(per_group.where(self.is_hot)), self.key),
         )
 
+    def transform(self, step: Step) -> GroupedRows:
+        """Apply a step that never mixes groups.
+
+        An aggregate by the key, alone or with other columns, needs no new shuffle of the
+        ordinary groups here. After the two routes are united, it would.
+        """
+        return self._on_routes(step, step)
+
     def with_columns(self, **columns: Column) -> GroupedRows:
         """Add or replace columns that depend on their own row only."""
-        return self._on_both(lambda rows: rows.withColumns(columns))
+        return self.transform(lambda rows: rows.withColumns(columns))
 
     def where(self, condition: Column) -> GroupedRows:
         """Keep the rows that meet ``condition``."""
-        return self._on_both(lambda rows: rows.where(condition))
+        return self.transform(lambda rows: rows.where(condition))
 
     def with_aggregates(self, **aggregates: Column) -> GroupedRows:
         """Put aggregates of the whole group, such as ``F.sum("weight")``, on each of its rows."""
@@ -74,7 +80,7 @@ class GroupedRows:
             per_group = rows.groupBy(self.key).agg(*named)
             return attach_bounded(rows.drop(*aggregates), per_group, [self.key])
 
-        return self._on_routes(by_window, by_broadcast)
+        return self._identified()._on_routes(by_window, by_broadcast)
 
     def with_positions(self, order: Order, **running: str) -> GroupedRows:
         """Add ``position``, which numbers each group's rows from 1 in ``order``.
@@ -99,11 +105,7 @@ class GroupedRows:
         )
 
     def finish(self, step: Step) -> DataFrame:
-        """Apply a last step that never mixes groups, and return all its rows as one DataFrame.
-
-        An aggregate by the key, alone or with other columns, needs no new shuffle of the
-        ordinary groups here. After the two routes are united, it would.
-        """
+        """Apply a last step like :meth:`transform`, and return all its rows as one DataFrame."""
         ordinary = step(self.ordinary)
         return ordinary if self.hot is None else ordinary.unionByName(step(self.hot))
 
@@ -111,9 +113,13 @@ class GroupedRows:
         """The chosen columns of all rows, as one DataFrame."""
         return self.finish(lambda rows: rows.select(*columns))
 
+    def _identified(self) -> GroupedRows:
+        """Add ``ROW_ID``. Saving the hot rows makes it the same in each pass, and each retry."""
+        if ROW_ID in self.ordinary.columns:
+            return self
+        numbered = self.with_columns(**{ROW_ID: F.monotonically_increasing_id()})
+        return numbered._on_routes(lambda rows: rows, lambda hot: materialize(hot, "hot-groups"))
+
     def _on_routes(self, on_ordinary: Step, on_hot: Step) -> GroupedRows:
         hot = None if self.hot is None else on_hot(self.hot)
         return replace(self, ordinary=on_ordinary(self.ordinary), hot=hot)
-
-    def _on_both(self, step: Step) -> GroupedRows:
-        return self._on_routes(step, step)

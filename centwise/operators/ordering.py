@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from centwise.operators.skew import attach_bounded
+from centwise.operators.skew import attach_bounded, shuffle_tasks
 from centwise.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -53,7 +53,11 @@ def number_rows(
     running = running or {}
     places = {_SLICE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()}
     sliced = checkpoint(sort_across_tasks(rows, [*keys, *order], slices).withColumns(places))
-    started = attach_bounded(sliced, _slice_starts(sliced, keys, running), [_SLICE, *keys])
+    starts = _slice_starts(sliced, keys, running)
+    if running:
+        # Left to the window, slices would be hashed, and some tasks would get several.
+        sliced = sliced.repartitionById(slices or shuffle_tasks(rows.sparkSession), _SLICE)
+    started = attach_bounded(sliced, starts, [_SLICE, *keys])
 
     so_far = (
         Window.partitionBy(_SLICE, *keys)

@@ -20,15 +20,10 @@ def page_number(page_size: int) -> Column:
 def nest_events(events: DataFrame, totals: DataFrame, page_size: int = 1000) -> DataFrame:
     """Each listed group's events in time order, cut into records of at most ``page_size``."""
     numbered = listed_groups(events, totals).with_positions(EVENT_LAYOUT.row_order)
-    event = F.struct("id", "event_time", "weight").alias("event")
-    entries = numbered.select(
-        "group_no",
-        page_number(page_size).cast("int").alias("page_no"),
-        "total_value",
-        F.struct("position", event).alias("entry"),
-    )
-    in_order = F.sort_array(F.collect_list("entry")).getField("event")
-    return entries.groupBy("group_no", "page_no", "total_value").agg(in_order.alias("events"))
+    page = "group_no", page_number(page_size).cast("int").alias("page_no"), "total_value"
+    entry = F.struct("position", F.struct("id", "event_time", "weight").alias("event"))
+    in_order = F.sort_array(F.collect_list(entry)).getField("event")
+    return numbered.finish(lambda rows: rows.groupBy(*page).agg(in_order.alias("events")))
 
 
 def allocate_records(records: DataFrame) -> DataFrame:
@@ -36,5 +31,5 @@ def allocate_records(records: DataFrame) -> DataFrame:
 
     A group may span any number of records, in any order; each of them carries the group's total.
     """
-    flat = records.where("group_no IS NOT NULL").select("group_no", "total_value", F.inline("events"))
+    flat = records.dropna(subset="group_no").select("group_no", "total_value", F.inline("events"))
     return with_values(with_shares(GroupedRows.of(flat, "group_no"))).select(*ALLOCATION.names)

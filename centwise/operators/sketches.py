@@ -87,7 +87,9 @@ def weight_quantiles(
     per_group = weighted.groupBy("group_no").agg(
         F.count("*").alias("n_weights"), codes.alias("codes"), F.max("weight").alias("max_weight")
     )
-    estimates = [_from_float_code(F.col("codes")[i]).alias(name) for i, name in enumerate(quantiles)]
+    estimates = [
+        _from_float_code(F.col("codes")[index]).alias(name) for index, name in enumerate(quantiles)
+    ]
     return per_group.select("group_no", "n_weights", *estimates, "max_weight")
 
 

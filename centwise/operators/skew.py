@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from centwise.errors import SchemaMismatch
 
 # A group with fewer rows than this is never worth splitting.
 HOT_GROUP_ROWS_SETTING = "spark.centwise.hotGroupRows"
@@ -14,7 +17,7 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 # With this many sampled rows to a group, its size is known to about a tenth.
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
 _SMALL_TABLE_BYTES, _ROW_GROUP_BYTES = 2 * 2**20, 128 * 2**20
-_SALT = "_salt"
+_TASK = "_task"
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -37,8 +40,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     least_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     most_groups = 2 * shuffle_tasks(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
-    # The cast makes the condition valid on tables that hold the same keys in another width.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    key_hash = _key_hash(rows, keys)
 
     sample = rows.select(*keys).sample(fraction, seed=0).select(key_hash.alias("key_hash"))
     largest = sample.rollup("key_hash").count().orderBy(F.desc("count")).take(most_groups + 1)
@@ -55,18 +57,22 @@ def join_per_key(
     """Join ``rows`` to a table with one row per key, without piling a hot key onto one task.
 
     If ``per_key`` is within the session's broadcast threshold, ``rows`` are not shuffled at all.
-    Beyond it, the rows of hot keys are salted and their partner is repeated for every salt.
+    Beyond it, the rows of hot keys are dealt out to all tasks, and each task gets their partners.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"how must be inner, left, semi or anti, not {how!r}")
     is_hot = None if is_broadcastable(per_key) else find_hot_groups(rows, keys)
     if is_hot is None:
         return rows.join(per_key, list(keys), how)
-    salts = F.when(is_hot, shuffle_tasks(rows.sparkSession)).otherwise(1)
-    # Salting by input partition also separates equal rows, and a retried task repeats it exactly.
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    repeated = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    n_tasks = shuffle_tasks(rows.sparkSession)
+    by_key = F.pmod(_key_hash(rows, keys), F.lit(n_tasks)).cast("int")
+    # Dealing by input partition also separates equal rows, and a retried task repeats it exactly.
+    own_task = F.when(is_hot, F.spark_partition_id() % n_tasks).otherwise(by_key)
+    all_tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(n_tasks - 1))).otherwise(F.array(by_key))
+    # The salt is the task's number itself. Hashed salts would collide, and overload some tasks.
+    dealt = rows.withColumn(_TASK, own_task).repartitionById(n_tasks, _TASK)
+    partners = per_key.withColumn(_TASK, F.explode(all_tasks)).repartitionById(n_tasks, _TASK)
+    return dealt.join(partners, [*keys, _TASK], how).drop(_TASK)
 
 
 def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,5 +103,13 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_medium else rows
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys of ``rows`` that is the same on tables holding them in another width."""
+    types = {key: rows.schema[key].dataType for key in keys}
+    if any(isinstance(found, StringType) and found != StringType() for found in types.values()):
+        raise SchemaMismatch(f"text keys must be equal only if spelled alike, unlike {types}")
+    return F.xxhash64(*[F.col(key).try_cast(data_type) for key, data_type in types.items()])
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

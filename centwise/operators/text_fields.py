@@ -32,7 +32,7 @@ def split_by_validity(delivery: DataFrame, schema: StructType) -> tuple[DataFram
 
 
 def failed_fields(delivery: DataFrame, schema: StructType) -> DataFrame:
-    """One row per field that is ``missing`` or ``invalid``; an invalid one shows its ``raw_text``."""
+    """One row per field that is ``missing`` or ``invalid``, the latter with its ``raw_text``."""
 
     def verdict(field: StructField) -> Column:
         text = F.col(field.name)
@@ -67,11 +67,8 @@ def typing_losses(delivery: DataFrame, schema: StructType) -> DataFrame:
 
 def first_listings(group_delivery: DataFrame) -> DataFrame:
     """One typed total per group, from the group's lowest ``row_no``, even if that total is null."""
-    return (
-        _listings(group_delivery)
-        .groupBy("group_no")
-        .agg(F.min_by("total_value", "row_no").alias("total_value"), F.min("row_no").alias("row_no"))
-    )
+    first = F.min_by("total_value", "row_no").alias("total_value"), F.min("row_no").alias("row_no")
+    return _listings(group_delivery).groupBy("group_no").agg(*first)
 
 
 def repeated_listings(group_delivery: DataFrame, *, strict: bool = False) -> DataFrame:

@@ -20,6 +20,13 @@ def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
         raise SchemaMismatch(f"missing columns {missing}; found {rows.columns}")
 
 
+def require_absent(rows: DataFrame, names: Sequence[str]) -> None:
+    """Raise :class:`SchemaMismatch` if ``rows`` has a column that an operator would overwrite."""
+    taken = [name for name in rows.columns if name.lower() in map(str.lower, names)]
+    if taken:
+        raise SchemaMismatch(f"rename or drop the columns {taken}; these names are needed here")
+
+
 def require_fit(rows: DataFrame, name: str, declared: DecimalType) -> None:
     """Raise :class:`SchemaMismatch` unless ``declared`` holds every value of a column exactly."""
     require_columns(rows, [name])
@@ -35,15 +42,10 @@ def require_fit(rows: DataFrame, name: str, declared: DecimalType) -> None:
         )
 
 
-def examples(rows: DataFrame) -> list[dict]:
-    """A few of ``rows``, to show in a message."""
-    return [row.asDict() for row in rows.take(_EXAMPLES_SHOWN)]
-
-
 def require_empty(offenders: DataFrame, problem: str) -> None:
     """Raise :class:`CheckFailed`, with a few examples, if ``offenders`` has any row."""
-    if found := examples(offenders):
-        raise CheckFailed(f"{problem}, for example {found}")
+    if examples := [row.asDict() for row in offenders.take(_EXAMPLES_SHOWN)]:
+        raise CheckFailed(f"{problem}, for example {examples}")
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from centwise.functions.utc import utc_hour_of_day
 from centwise.operators.grouped import GroupedRows
-from centwise.operators.ordering import number_rows
 from centwise.operators.skew import join_per_key
 from centwise.schemas import WEIGHT
 from centwise.sources.scratch import materialize
@@ -29,6 +28,7 @@ _REQUIRED_ERROR_RATIO = 0.98
 # group has enough events for this not to be chance.
 _FLAT_ERROR_RATIO, _FLAT_LEAST_EVENTS = 0.5, 4
 _NO_HOUR = 24
+_UNITS = 10_000
 
 
 def is_usual(weight: Column) -> Column:
@@ -77,9 +77,9 @@ def _factor(factors: list[float], hour: Column) -> Column:
     return F.get(F.lit(factors), hour)
 
 
-def _exact(number: Column) -> Column:
-    """A float as a decimal, whose sums do not depend on the order of the rows."""
-    return number.cast("float").cast("decimal(18,6)")
+def _units(number: Column) -> Column:
+    """A number in whole ten-thousandths, whose sums do not depend on the order of the rows."""
+    return F.rint(number.cast("double") * _UNITS).cast("long")
 
 
 def _hour_factors(training: DataFrame) -> list[float]:
@@ -87,7 +87,7 @@ def _hour_factors(training: DataFrame) -> list[float]:
     cells = (
         training.where("group_no IS NOT NULL")
         .groupBy("group_no", "hour")
-        .agg(F.count("*").alias("n"), F.sum(_exact(F.ln("weight"))).alias("log_sum"))
+        .agg(F.count("*").alias("n"), (F.sum(_units(F.ln("weight"))) / _UNITS).alias("log_sum"))
     )
     group = Window.partitionBy("group_no")
     part_of_group = F.col("n") / F.sum("n").over(group)
@@ -109,14 +109,17 @@ def _fit_groups(training: DataFrame, factors: list[float]) -> DataFrame:
     fitted = (
         GroupedRows.of(training.where("group_no IS NOT NULL"), "group_no")
         .with_positions(["weight"])
-        .with_aggregates(n=F.count("*"), log_level=F.avg(_exact(F.ln(weight / factor))))
-        .with_aggregates(median=F.min(F.when(in_upper_half, weight)))
-        .select("group_no", "n", "median", F.exp("log_level").alias("level"), "weight", "hour")
+        .with_aggregates(n=F.count("*"), log_sum=F.sum(_units(F.ln(weight / factor))))
+        .with_columns(level=F.exp(F.col("log_sum") / F.col("n") / _UNITS))
     )
-    errors = fitted.groupBy("group_no", "n", "median", "level").agg(
-        F.sum(_exact(F.abs(weight - F.col("level") * factor))).alias("model_error"),
-        F.sum(F.abs(weight - F.col("median"))).alias("median_error"),
+    # Distances from the median add up to the upper half of the weights less the lower half.
+    side = F.signum(F.col("position") * 2 - F.col("n") - 1)
+    figures = (
+        F.min(F.when(in_upper_half, weight)).alias("median"),
+        F.sum(_units(F.abs(weight - F.col("level") * factor))).alias("model_error"),
+        F.sum(_units(weight * side)).alias("median_error"),
     )
+    errors = fitted.finish(lambda rows: rows.groupBy("group_no", "n", "level").agg(*figures))
     is_flat = (F.col("n") >= _FLAT_LEAST_EVENTS) & (
         F.col("median_error") < F.col("model_error") * _FLAT_ERROR_RATIO
     )
@@ -124,9 +127,28 @@ def _fit_groups(training: DataFrame, factors: list[float]) -> DataFrame:
 
 
 def _overall_median(training: DataFrame) -> Decimal:
-    """The lower middle of all training weights, or 1 if there are none."""
-    histogram = training.groupBy("weight").count()
-    cumulative = number_rows(histogram, ["weight"], running={"so_far": "count"})
-    n_rows = cumulative.agg(F.sum("count")).scalar()
-    median = cumulative.where(F.col("so_far") * 2 >= n_rows).agg(F.min("weight")).first()[0]
-    return Decimal(1) if median is None else median
+    """The lower middle of all training weights, or 1 if there are none.
+
+    Needs no sort: one histogram finds the tenth of a unit that it lies in, and a second one the
+    weight within that tenth. Usual weights give neither more than 1001 bars.
+    """
+    tenth = F.floor(F.col("weight") * 10)
+    coarse = _histogram(training, tenth)
+    if not coarse:
+        return Decimal(1)
+    middle_tenth, rank = _bar_holding(coarse, (sum(n for _, n in coarse) + 1) // 2)
+    fine = _histogram(training.where(tenth == middle_tenth), F.col("weight"))
+    return _bar_holding(fine, rank)[0]
+
+
+def _histogram(rows: DataFrame, bar: Column) -> list[tuple]:
+    return sorted(map(tuple, rows.groupBy(bar).count().collect()))
+
+
+def _bar_holding(histogram: list[tuple], rank: int) -> tuple:
+    """The bar in which the row of this rank lies, and the row's rank within that bar."""
+    for bar, n_rows in histogram:
+        if rank <= n_rows:
+            return bar, rank
+        rank -= n_rows
+    raise ValueError("the histogram has fewer rows than the rank asked for")

@@ -13,7 +13,7 @@ from centwise.operators.allocation_joins import allocate_by_joins
 from centwise.operators.allocation_methods import compare_methods
 from centwise.schemas import MONEY, WEIGHT
 from centwise.sources.catalog import load_events, load_events_and_totals, load_table
-from centwise.sources.scratch import materialize, scratch_folder
+from centwise.sources.scratch import materialize, scratch_path
 
 
 def allocate_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +38,13 @@ def allocation_methods_agreement(spark: SparkSession, data_dir: str) -> DataFram
 
 def first_pass_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its rounded share, before any remainder is settled."""
-    return rough_shares(*load_events_and_totals(spark, data_dir)).withColumnRenamed("share", "value")
+    shares = rough_shares(*load_events_and_totals(spark, data_dir))
+    return shares.withColumnRenamed("share", "value")
 
 
-def allocate_single_group(spark: SparkSession, data_dir: str, group: int | None = None) -> DataFrame:
+def allocate_single_group(
+    spark: SparkSession, data_dir: str, group: int | None = None
+) -> DataFrame:
     """The allocation of one group: by default, the listed group with the most events."""
     events, totals = load_events_and_totals(spark, data_dir)
     if group is None:
@@ -67,9 +70,7 @@ def allocate_with_cap(spark: SparkSession, data_dir: str, cap: float = 2.0) -> D
 
     An event that was delivered several times takes part once, with its greatest weight.
     """
-    events, totals = load_events_and_totals(spark, data_dir)
-    heaviest = events.groupBy("group_no", "id").agg(F.max("weight").alias("weight"))
-    return allocation_rules.allocate_capped(materialize(heaviest, "heaviest"), totals, cap)
+    return allocation_rules.allocate_capped(*load_events_and_totals(spark, data_dir), cap)
 
 
 def allocate_order_totals_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +133,7 @@ def unallocated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that get no value, and why, as written to a quarantine folder."""
     events = load_table(spark, data_dir, "weighted_events")
     totals = load_table(spark, data_dir, "group_totals")
-    return quarantine_unallocated(events, totals, f"{scratch_folder(spark, 'events')}/left-out").rows
+    return quarantine_unallocated(events, totals, scratch_path(spark, "left-out")).rows
 
 
 def event_rank_in_group(spark: SparkSession, data_dir: str) -> DataFrame:

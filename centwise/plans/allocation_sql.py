@@ -194,7 +194,8 @@ FROM {allocated()} a WHERE place = 1 AND 10 * abs(remainder) > abs(a.share)
 
 CONTROL_TOTALS = f"""
 WITH a AS {allocated()}, unallocated AS (
-    SELECT * FROM group_totals WHERE group_no NOT IN (SELECT group_no FROM a WHERE share IS NOT NULL)
+    SELECT * FROM group_totals
+    WHERE group_no NOT IN (SELECT group_no FROM a WHERE share IS NOT NULL)
 )
 SELECT (SELECT count(*) FROM weighted_events) AS n_input_events,
        count(*) AS n_output_events,
@@ -264,7 +265,8 @@ _BEFORE_LAST_DELIVERY = """(
 )"""
 LATE_ADJUSTMENTS = f"""
 WITH amounts AS (
-    SELECT group_no, id, coalesce(amount, 0) AS paid, 0 AS due FROM {allocated(_BEFORE_LAST_DELIVERY)}
+    SELECT group_no, id, coalesce(amount, 0) AS paid, 0 AS due
+    FROM {allocated(_BEFORE_LAST_DELIVERY)}
     UNION ALL
     SELECT group_no, id, 0, coalesce(amount, 0) FROM {allocated()}
 )

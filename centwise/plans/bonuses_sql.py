@@ -12,7 +12,8 @@ _CENT_BONUSES = f"""(
 )"""
 _BOTH_BONUSES = f"""(
     SELECT *,
-           CAST('1' || repeat('0', greatest(length(abs(exact)::VARCHAR) - 2, 0)) AS HUGEINT) AS step,
+           CAST('1' || repeat('0', greatest(length(abs(exact)::VARCHAR) - 2, 0)) AS HUGEINT)
+               AS step,
            abs(exact) // step AS lead_digits,
            2 * (abs(exact) % step) + lead_digits % 2 > step AS goes_up,
            sign(exact) * (lead_digits + goes_up::INT) * step AS coarse
@@ -76,16 +77,19 @@ FROM {_CENT_BONUSES} WHERE exact IS NOT NULL QUALIFY position <= 10
 
 INSTALMENTS = f"""
 WITH quarters AS (
-    SELECT employee_no, exact, {nearest("exact", "4")} AS part, unnest([1, 2, 3, 4]) AS instalment_no
+    SELECT employee_no, exact, {nearest("exact", "4")} AS part,
+           unnest([1, 2, 3, 4]) AS instalment_no
     FROM {_CENT_BONUSES} WHERE exact <> 0
 )
-SELECT employee_no, instalment_no, {_amount("if(instalment_no = 1, exact - 3 * part, part)")} AS amount
+SELECT employee_no, instalment_no,
+       {_amount("if(instalment_no = 1, exact - 3 * part, part)")} AS amount
 FROM quarters
 """
 
 MONTHLY_ACCRUALS = f"""
 WITH months AS (
-    SELECT employee_no, exact, unnest(range(1, 13))::INT AS month FROM {_CENT_BONUSES} WHERE exact <> 0
+    SELECT employee_no, exact, unnest(range(1, 13))::INT AS month
+    FROM {_CENT_BONUSES} WHERE exact <> 0
 )
 SELECT employee_no, month, {_amount(nearest("exact * month", "12"))} AS accrued FROM months
 """

@@ -36,7 +36,8 @@ WITH latest AS (
 SELECT coalesce(t.group_no, r.group_no) AS group_no,
        if(change_no IS NULL, t.total_value, r.total_value) AS total_value,
        CASE WHEN t.group_no IS NULL THEN 'inserted'
-            WHEN change_no IS NOT NULL AND r.total_value IS DISTINCT FROM t.total_value THEN 'updated'
+            WHEN change_no IS NOT NULL AND r.total_value IS DISTINCT FROM t.total_value
+                THEN 'updated'
             ELSE 'unchanged' END AS outcome,
        change_no
 FROM group_totals t FULL JOIN latest r ON r.group_no = t.group_no

@@ -11,8 +11,8 @@ from centwise.operators.ordering import sort_across_tasks
 from centwise.operators.reconcile import stack_tables
 from centwise.schemas import EVENTS, GROUP_TOTALS
 from centwise.sources.catalog import load_table, load_text_table
-from centwise.sources.csv_files import write_csv
-from centwise.sources.scratch import scratch_folder
+from centwise.sources.csv_files import read_delivery, write_csv
+from centwise.sources.scratch import scratch_folder, scratch_path
 from centwise.sources.versioned import VersionedTable
 
 
@@ -26,14 +26,14 @@ def allocation_job_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the events delivery, typed, with null for what cannot be read."""
-    csv_files = _as_csv_files(spark, data_dir, "event_csv_rows")
-    return ingest.load_events_csv(spark, csv_files, f"{scratch_folder(spark, 'typed')}/events")
+    delivery = read_delivery(spark, _as_csv_files(spark, data_dir, "event_csv_rows"), EVENTS)
+    return ingest.store_typed_events(delivery, scratch_path(spark, "events"))
 
 
 def groups_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed total per group of the groups delivery, from the group's first listing."""
-    csv_files = _as_csv_files(spark, data_dir, "group_csv_rows")
-    return ingest.load_groups_csv(spark, csv_files, scratch_folder(spark, "typed")).rows
+    delivery = read_delivery(spark, _as_csv_files(spark, data_dir, "group_csv_rows"), GROUP_TOTALS)
+    return ingest.store_typed_groups(delivery, scratch_folder(spark, "typed")).rows
 
 
 def events_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,8 @@ def csv_typing_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def groups_csv_repeated_keys(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The groups that the delivery lists more than once; with ``strict``, any is an error."""
-    return text_fields.repeated_listings(load_table(spark, data_dir, "group_csv_rows"), strict=strict)
+    delivery = load_table(spark, data_dir, "group_csv_rows")
+    return text_fields.repeated_listings(delivery, strict=strict)
 
 
 def events_append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +64,6 @@ def events_append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _as_csv_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """Restore an archived delivery to the CSV files it came as, and return their folder."""
-    folder = f"{scratch_folder(spark, 'delivery')}/{table}"
+    folder = scratch_path(spark, table)
     write_csv(load_text_table(spark, data_dir, table), folder)
     return folder

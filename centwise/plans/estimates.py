@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from centwise.jobs.weights import estimate_weights
 from centwise.operators import sketches
-from centwise.sources.catalog import load_events, load_table
+from centwise.sources.catalog import load_events, load_table, load_text_table
 from centwise.sources.synthetic import synthetic_events
 
 
@@ -22,7 +22,7 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the vocabulary, and with it the state of a running word count, grows per delivery."""
-    return sketches.vocabulary_growth(load_table(spark, data_dir, "text_lines"))
+    return sketches.vocabulary_growth(load_text_table(spark, data_dir, "text_lines"))
 
 
 def estimate_missing_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from centwise.operators.reconcile import stack_tables
 from centwise.sources import lakehouse
 from centwise.sources.catalog import load_events_and_totals, load_table
 from centwise.sources.parquet_files import write_parquet
-from centwise.sources.scratch import materialize, scratch_folder
+from centwise.sources.scratch import materialize, scratch_folder, scratch_path
 
 
 def top_languages(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -40,7 +40,7 @@ def languages_lakehouse_round_trip(spark: SparkSession, data_dir: str) -> DataFr
 def languages_rerun_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rehearsal of rerunning an export: what the folder holds after each of three attempts."""
     table = load_table(spark, data_dir, "languages")
-    folder = f"{scratch_folder(spark, 'languages')}/export"
+    folder = scratch_path(spark, "languages")
 
     def attempt(replace: bool) -> DataFrame:
         refused = False
@@ -62,30 +62,34 @@ def languages_rerun_output(spark: SparkSession, data_dir: str) -> DataFrame:
 def employees_csv_lossless_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees as read back from CSV, checked to equal the source in every value."""
     employees = load_table(spark, data_dir, "employees")
-    return exports.export_csv_verified(employees, f"{scratch_folder(spark, 'employees')}/csv")
+    return exports.export_csv_verified(employees, scratch_path(spark, "employees"))
 
 
 def events_sorted_export(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """All events, numbered by group, time and id, as read back from files in that order."""
     events = load_table(spark, data_dir, "weighted_events")
     order = ["group_no", "event_time", "id", "weight", "batch_no"]
-    return exports.export_sorted(events, order, f"{scratch_folder(spark, 'events')}/sorted", files)
+    return exports.export_sorted(events, order, scratch_path(spark, "events"), files)
 
 
 def allocation_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allocation as the text of its CSV export."""
     allocation = allocate(*load_events_and_totals(spark, data_dir))
-    return exports.export_allocation_csv(allocation, f"{scratch_folder(spark, 'allocation')}/csv")
+    return exports.export_allocation_csv(allocation, scratch_path(spark, "allocation"))
 
 
 def allocation_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rehearsal of recovery: the days of an allocation whose publication was stopped halfway."""
     events, totals = load_events_and_totals(spark, data_dir)
     folder = scratch_folder(spark, "published")
-    publish.publish_allocation(events, totals, folder, lambda stored, missing: stored + 1 >= missing)
+    publish.publish_allocation(events, totals, folder, should_stop=_is_halfway)
     publish.publish_allocation(events, totals, folder)
     return (
         publish.read_published(spark, folder)
         .groupBy("event_date")
         .agg(F.count("*").alias("n_events"), F.sum("value").alias("allocated_value"))
     )
+
+
+def _is_halfway(days_stored: int, days_missing: int) -> bool:
+    return days_stored + 1 >= days_missing

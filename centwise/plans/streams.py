@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from centwise.sources.scratch import scratch_folder
 from centwise.sources.versioned import VersionedTable
 from centwise.streaming import events, word_counts
 from centwise.streaming.replay import Replay
+from centwise.streaming.runner import StreamRun
 
-# Starts a job, given its input stream, the path of its table and its checkpoint folder.
-TableJob = Callable[[DataFrame, str, str], StreamingQuery]
+# Starts a job, given its input stream and the path of its table.
+TableJob = Callable[[DataFrame, str, StreamRun], StreamingQuery]
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +50,11 @@ def stream_approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFram
 def stream_word_count_restart(spark: SparkSession, data_dir: str, stop_after: int = 4) -> DataFrame:
     """A rehearsal of an outage: the counts when the job stops, and after it has caught up."""
     replay = Replay.of_batches(load_table(spark, data_dir, "text_lines"))
-    path, checkpoint = scratch_folder(spark, "counts"), scratch_folder(spark, "checkpoint")
-    replay.feed(word_counts.start_word_count(replay.stream, path, checkpoint), up_to=stop_after)
+    path, run = scratch_folder(spark, "counts"), _new_run(spark)
+    replay.feed(word_counts.start_word_count(replay.stream, path, run), up_to=stop_after)
     at_stop = VersionedTable(spark, path).read().withColumnRenamed("count", "count_at_stop")
     replay.land_all()
-    word_counts.start_word_count(replay.stream, path, checkpoint, drain=True).awaitTermination()
+    word_counts.start_word_count(replay.stream, path, replace(run, drain=True)).awaitTermination()
     both = VersionedTable(spark, path).read().join(at_stop, "word", "left")
     return both.select("word", F.zeroifnull("count_at_stop").alias("count_at_stop"), "count")
 
@@ -61,8 +63,8 @@ def stream_words_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder to which the stream has appended every word of every line."""
     lines = load_table(spark, data_dir, "text_lines")
     replay = Replay.of_batches(lines)
-    folder, checkpoint = scratch_folder(spark, "words"), scratch_folder(spark, "checkpoint")
-    replay.feed(word_counts.start_word_log(replay.stream, folder, checkpoint))
+    folder = scratch_folder(spark, "words")
+    replay.feed(word_counts.start_word_log(replay.stream, folder, _new_run(spark)))
     return spark.read.schema(numbered_words(lines).schema).parquet(folder)
 
 
@@ -70,8 +72,7 @@ def stream_events_csv_ingest(spark: SparkSession, data_dir: str, deliveries: int
     """The accepted table, after the events delivery has come in several lots of CSV files."""
     replay = Replay.of_csv_rows(load_table(spark, data_dir, "event_csv_rows"), EVENTS, deliveries)
     accepted, quarantine = scratch_folder(spark, "accepted"), scratch_folder(spark, "quarantine")
-    checkpoint = scratch_folder(spark, "checkpoint")
-    replay.feed(events.start_event_ingest(replay.stream, accepted, quarantine, checkpoint))
+    replay.feed(events.start_event_ingest(replay.stream, accepted, quarantine, _new_run(spark)))
     return VersionedTable(spark, accepted).read()
 
 
@@ -84,8 +85,8 @@ def stream_group_weight_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed group's weight sum and value per unit of weight, at the end of the stream."""
     totals = load_table(spark, data_dir, "group_totals")
 
-    def start(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-        return events.start_weight_totals(stream, totals, path, checkpoint)
+    def start(stream: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+        return events.start_weight_totals(stream, totals, path, run)
 
     return _replayed(load_table(spark, data_dir, "weighted_events"), start)
 
@@ -95,8 +96,8 @@ def stream_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = load_table(spark, data_dir, "group_totals")
     received = scratch_folder(spark, "events")
 
-    def start(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-        return events.start_allocation(stream, totals, received, path, checkpoint)
+    def start(stream: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+        return events.start_allocation(stream, totals, received, path, run)
 
     return _replayed(load_table(spark, data_dir, "weighted_events"), start)
 
@@ -105,5 +106,9 @@ def _replayed(rows: DataFrame, start: TableJob) -> DataFrame:
     """The table that a job keeps, after it was fed ``rows`` one ``batch_no`` at a time."""
     spark, replay = rows.sparkSession, Replay.of_batches(rows)
     path = scratch_folder(spark, "table")
-    replay.feed(start(replay.stream, path, scratch_folder(spark, "checkpoint")))
+    replay.feed(start(replay.stream, path, _new_run(spark)))
     return VersionedTable(spark, path).read()
+
+
+def _new_run(spark: SparkSession) -> StreamRun:
+    return StreamRun(scratch_folder(spark, "checkpoint"))

@@ -30,7 +30,8 @@ FROM {words_of()} WHERE sent_at IS NOT NULL GROUP BY ALL
 NUMBERED_WORDS = """
 WITH lines AS (
     SELECT line_no,
-           regexp_extract_all(lower(regexp_replace(value, '[^a-zA-Z0-9 ]', '', 'g')), '[^ ]+') AS words
+           regexp_extract_all(lower(regexp_replace(value, '[^a-zA-Z0-9 ]', '', 'g')), '[^ ]+')
+               AS words
     FROM text_lines
 )
 SELECT line_no, generate_subscripts(words, 1)::INT AS position, unnest(words) AS word FROM lines

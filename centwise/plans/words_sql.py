@@ -27,7 +27,8 @@ WITH counts AS (
     FROM {words_of()} WHERE sent_at IS NOT NULL GROUP BY ALL
 )
 SELECT sent_date,
-       CAST(row_number() OVER (PARTITION BY sent_date ORDER BY count DESC, word) AS INT) AS position,
+       CAST(row_number() OVER (PARTITION BY sent_date ORDER BY count DESC, word) AS INT)
+           AS position,
        word, count
 FROM counts QUALIFY position <= 20
 """

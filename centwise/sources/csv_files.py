@@ -47,28 +47,30 @@ def read_csv(
         multiline: allow line ends inside quoted fields. Each file is then read by one task, so
             turn this off for very large files that have none.
     """
-    options = _read_options(keep_empty_text=keep_empty_text, multiline=multiline)
+    options = read_options(keep_empty_text=keep_empty_text, multiline=multiline)
     return spark.read.options(**options).csv(path, schema=schema)
 
 
-def delivery_schema(fields: StructType) -> StructType:
-    """The all-text schema of numbered delivery files with these fields."""
-    return as_text(StructType([ROW_NO, *fields]))
+def delivery_schema(fields: StructType, *, numbered: bool = True) -> StructType:
+    """The all-text schema of delivery files with these fields, after a ``row_no`` if numbered."""
+    return as_text(StructType([ROW_NO, *fields]) if numbered else fields)
 
 
 def read_delivery(
-    spark: SparkSession, path: str, fields: StructType, *, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    fields: StructType,
+    *,
+    numbered: bool = True,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Read files that have a ``row_no`` and then ``fields``, which stay untyped text."""
-    schema = delivery_schema(fields)
-    return with_row_no(read_csv(spark, path, schema, keep_empty_text=True, multiline=multiline))
-
+    """Read files with exactly these ``fields`` as untyped text, each row with a ``row_no``.
 
-def stream_deliveries(spark: SparkSession, folder: str, fields: StructType) -> DataFrame:
-    """Watch a folder, and the folders in it, for files like those of :func:`read_delivery`."""
-    options = _read_options(keep_empty_text=True, multiline=True)
-    reader = spark.readStream.options(**options, recursiveFileLookup=True)
-    return with_row_no(reader.csv(folder, schema=delivery_schema(fields)))
+    Args:
+        numbered: whether the files start with a column ``row_no`` of their own.
+    """
+    schema = delivery_schema(fields, numbered=numbered)
+    return with_row_no(read_csv(spark, path, schema, keep_empty_text=True, multiline=multiline))
 
 
 def read_by_header(
@@ -93,7 +95,8 @@ def with_row_no(file_rows: DataFrame) -> DataFrame:
     return numbered.select(F.col("position").alias(ROW_NO.name), *file_rows.columns)
 
 
-def _read_options(*, keep_empty_text: bool, multiline: bool) -> dict[str, object]:
+def read_options(*, keep_empty_text: bool, multiline: bool = True) -> dict[str, object]:
+    """The options of a batch or stream reader that does what :func:`read_csv` does."""
     # Without enforceSchema, a header that differs from the schema is an error, not ignored.
     options = {**_DIALECT, "enforceSchema": False, "multiLine": multiline}
     if keep_empty_text:

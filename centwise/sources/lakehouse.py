@@ -4,13 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from py4j.protocol import Py4JJavaError
 
 from centwise.errors import FormatUnavailable
 from centwise.sources import storage
-from centwise.sources.scratch import scratch_folder
 from centwise.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -19,19 +16,18 @@ DELTA = "delta"
 VERSIONED_PARQUET = "versioned-parquet"
 TABLE_FORMATS = (DELTA, VERSIONED_PARQUET)
 
+DELTA_CLASS = "io.delta.tables.DeltaTable"
 
-def has_connector(spark: SparkSession, name: str) -> bool:
-    """Whether Spark finds a data source of this name, judged by reading an empty folder with it."""
-    try:
-        spark.read.format(name).load(scratch_folder(spark, "connector-check"))
-    except (AnalysisException, Py4JJavaError) as error:
-        return "DATA_SOURCE_NOT_FOUND" not in str(error)
-    return True
+
+def has_class(spark: SparkSession, name: str) -> bool:
+    """Whether a Java class is on the application's class path."""
+    loader = getattr(spark._jvm, "java.lang.Thread").currentThread().getContextClassLoader()
+    return loader.getResource(f"{name.replace('.', '/')}.class") is not None
 
 
 def choose_format(spark: SparkSession, wanted: str, fallback: str | None = None) -> str:
     """``wanted`` if it can be used, else ``fallback``; without one, raises an error."""
-    if wanted == VERSIONED_PARQUET or (wanted == DELTA and has_connector(spark, DELTA)):
+    if wanted == VERSIONED_PARQUET or (wanted == DELTA and has_class(spark, DELTA_CLASS)):
         return wanted
     if fallback is None:
         raise FormatUnavailable(

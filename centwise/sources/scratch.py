@@ -39,6 +39,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return scope.enter_context(folder) if scope else folder.path
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in a new scratch folder, for writers that refuse a folder which exists."""
+    return f"{scratch_folder(spark, purpose)}/rows"
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Give back the scratch folders made within the block when it ends.
@@ -56,7 +61,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     For rows that are costly to compute and read several times, often a few columns at a time.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -5,6 +5,7 @@ They go through Hadoop's file system layer, so a path may be anything Spark itse
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -12,6 +13,10 @@ from pyspark.sql import SparkSession
 
 from centwise.errors import OutputExists, StorageError
 
+# The file that Spark leaves in a folder once all of it is written, and the option that ensures it.
+SUCCESS_FILE = "_SUCCESS"
+LEAVE_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class TemporaryFolder:
     """A new, uniquely named folder in ``parent``: the only thing that the library ever deletes.
@@ -52,15 +57,21 @@ def refuse_existing(spark: SparkSession, *paths: str) -> None:
             raise OutputExists(f"{path} exists already and was left untouched")
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern with ``*`` in it, sorted."""
-    file_system, location = _locate(spark, pattern)
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in ``folder`` that match a glob pattern, sorted."""
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """What follows ``<column>=`` in the names of the folders of a partitioned table."""
-    return [path.rpartition("=")[2] for path in find(spark, f"{folder}/{column}=*")]
+    return [path.rpartition("=")[2] for path in find(spark, folder, f"{column}=*")]
+
+
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path is in the machine's own file tree, rather than in HDFS or an object store."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

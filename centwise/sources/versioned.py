@@ -19,7 +19,6 @@ from centwise.sources import storage
 MAX_REPLACEMENTS = 16
 
 _FOLDER = re.compile(r"_version=(\d+)/_change=(\w+)\.([\w+]*)\.([\w-]*)\.\w+")
-_LEAVE_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Change(NamedTuple):
@@ -43,8 +42,8 @@ class VersionedTable:
     """A table in which each change is one more numbered folder of Parquet files.
 
     A folder counts once Spark has put its ``_SUCCESS`` file there, so a writer that fails leaves
-    the table as it was. Nothing is modified, renamed or deleted: a change writes only its own rows,
-    and the rows that it replaces are filtered out when the table is read.
+    the table as it was. Nothing is modified, renamed or deleted: a change writes only its own
+    rows, and the rows that it replaces are filtered out when the table is read.
 
     A change may be given a ``label``, and is skipped if the table has one with that label already.
     That makes retries safe. A table must have only one writer at a time, and an instance knows the
@@ -53,7 +52,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        finished = storage.find(spark, f"{self.path}/_version=*/_change=*/rows/_SUCCESS")
+        finished = storage.find(spark, path, f"_version=*/_change=*/rows/{storage.SUCCESS_FILE}")
         self._changes = sorted(_Change.named("/".join(file.split("/")[-4:-2])) for file in finished)
         self.keys = self._changes[0].keys if self._changes else []
         self._schema: StructType | None = None
@@ -88,8 +87,6 @@ class VersionedTable:
     def schema(self) -> StructType:
         """The schema that is stored in the table's files."""
         if self._schema is None:
-            if not self._changes:
-                raise TableNotReady(f"{self.path} holds no finished table")
             first_rows = f"{self.path}/{self._current()[0].folder}/rows"
             self._schema = self.spark.read.parquet(first_rows).schema
         return self._schema
@@ -132,6 +129,15 @@ class VersionedTable:
         """Write the current rows as one folder, so that readers need no earlier one."""
         self.overwrite(self.read())
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that new readers no longer need.
+
+        Once earlier readers are done, the ``*.parquet`` files in them can be deleted to save space.
+        Their ``_SUCCESS`` files have to stay, as they are the table's memory of the labels.
+        """
+        n_superseded = len(self._changes) - len(self._current())
+        return [f"{self.path}/{change.folder}" for change in self._changes[:n_superseded]]
+
     def _add(self, kind: str, label: str, rows: DataFrame, keys: DataFrame | None = None) -> None:
         if label and self.has(label):
             return
@@ -143,11 +149,14 @@ class VersionedTable:
         if keys is not None:
             stored_keys = [F.col(key).cast(self.schema[key].dataType) for key in self.keys]
             keys.select(*stored_keys).write.parquet(f"{self.path}/{change.folder}/keys")
-        rows.write.options(**_LEAVE_SUCCESS_FILE).parquet(f"{self.path}/{change.folder}/rows")
+        writer = rows.write.options(**storage.LEAVE_SUCCESS_FILE)
+        writer.parquet(f"{self.path}/{change.folder}/rows")
         self._changes.append(change)
 
     def _current(self) -> list[_Change]:
         """The changes from the last one that wrote the whole content."""
+        if not self._changes:
+            raise TableNotReady(f"{self.path} holds no finished table")
         start = max(index for index, change in enumerate(self._changes) if change.kind == "whole")
         return self._changes[start:]
 

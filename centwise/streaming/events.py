@@ -10,16 +10,11 @@ from centwise.jobs.maintenance import reallocate_groups
 from centwise.operators.text_fields import split_by_validity
 from centwise.schemas import ALLOCATION, EVENTS
 from centwise.sources.versioned import VersionedTable
-from centwise.streaming.runner import start_batches
+from centwise.streaming.runner import StreamRun, start_batches, start_table_sink
 
 
 def start_event_ingest(
-    delivery: DataFrame,
-    accepted_path: str,
-    quarantine_path: str,
-    checkpoint: str,
-    *,
-    drain: bool = False,
+    delivery: DataFrame, accepted_path: str, quarantine_path: str, run: StreamRun
 ) -> StreamingQuery:
     """Type a stream of text rows. Readable ones go to one table, the rest as text to another."""
     spark = delivery.sparkSession
@@ -32,36 +27,29 @@ def start_event_ingest(
         accepted.append(readable, label)
         quarantine.append(unreadable, label)
 
-    return start_batches(delivery, sort_out, checkpoint, drain=drain)
+    return start_batches(delivery, sort_out, run)
 
 
-def start_distinct_events(
-    events: DataFrame, table_path: str, checkpoint: str, *, drain: bool = False
-) -> StreamingQuery:
+def start_distinct_events(events: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
     """Append each distinct event to a table once, with the ``first_batch_no`` it came in.
 
-    A copy may come at any later time, so a state store would have to hold the whole history.
-    The table itself is the memory instead. Only its files within a delivery's range of ids are read.
+    A copy may come at any later time, so the state store remembers every event, and a delivery
+    costs one lookup per event however long the history is. ``dropDuplicates`` would pass on any
+    one of the copies when a job catches up on several deliveries at once; this finds the first.
     """
-
-    def first_sightings(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*EVENTS.names).agg(F.min("batch_no").alias("first_batch_no"))
-
-    schema = first_sightings(events).schema
-    table = VersionedTable.open_or_create(events.sparkSession, table_path, schema)
-
-    def append_new(batch: DataFrame, label: str) -> None:
-        lowest, highest = batch.agg(F.min("id"), F.max("id")).first()
-        known = table.read().where(F.col("id").between(F.lit(lowest), F.lit(highest)))
-        sighted = first_sightings(batch)
-        same_event = [sighted[name].eqNullSafe(known[name]) for name in EVENTS.names]
-        table.append(sighted.join(known, same_event, "anti"), label)
-
-    return start_batches(events, append_new, checkpoint, drain=drain)
+    # On a stream, this is the time of the micro-batch, and a replay after a failure repeats it.
+    sightings = events.withColumn("seen_at", F.current_timestamp())
+    history = sightings.groupBy(*EVENTS.names).agg(
+        F.min("batch_no").alias("first_batch_no"),
+        (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
+    )
+    new_events = history.where("is_new").drop("is_new")
+    table = VersionedTable.open_or_create(events.sparkSession, table_path, new_events.schema)
+    return start_table_sink(new_events, table, run, mode="update")
 
 
 def start_weight_totals(
-    events: DataFrame, totals: DataFrame, table_path: str, checkpoint: str, *, drain: bool = False
+    events: DataFrame, totals: DataFrame, table_path: str, run: StreamRun
 ) -> StreamingQuery:
     """Keep each listed group's weight sum current, and what a unit of its weight is worth so far.
 
@@ -75,7 +63,8 @@ def start_weight_totals(
 
     def priced(groups: DataFrame) -> DataFrame:
         worth = F.try_divide(F.col("total_value").cast("double"), "total_weight")
-        return groups.join(totals, "group_no").select(*sums.columns, worth.alias("value_per_weight"))
+        listed = groups.join(totals, "group_no")
+        return listed.select(*sums.columns, worth.alias("value_per_weight"))
 
     table = VersionedTable.open_or_create(
         events.sparkSession, table_path, priced(sums).schema, ["group_no"]
@@ -84,17 +73,11 @@ def start_weight_totals(
     def publish(changed: DataFrame, label: str) -> None:
         table.replace(priced(changed), label)
 
-    return start_batches(sums, publish, checkpoint, mode="update", drain=drain)
+    return start_batches(sums, publish, run, mode="update")
 
 
 def start_allocation(
-    events: DataFrame,
-    totals: DataFrame,
-    events_path: str,
-    allocation_path: str,
-    checkpoint: str,
-    *,
-    drain: bool = False,
+    events: DataFrame, totals: DataFrame, events_path: str, allocation_path: str, run: StreamRun
 ) -> StreamingQuery:
     """Keep a stored allocation balanced while its events arrive.
 
@@ -110,4 +93,4 @@ def start_allocation(
         received.append(batch, label)
         reallocate_groups(allocation, received.read(), totals, batch.select("group_no"), label)
 
-    return start_batches(events.select(*EVENTS.names), take_in, checkpoint, drain=drain)
+    return start_batches(events.select(*EVENTS.names), take_in, run)

@@ -1,21 +1,55 @@
-"""Streaming sources. Those of text have one column, ``value``, with a line in each row."""
+"""Streaming sources. Those of text have one column, ``value``, with a line in each row.
+
+A watched folder includes the folders within it. ``files_per_batch`` cuts a large backlog into
+micro-batches of that many files; by default a micro-batch takes all that are new.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from centwise.sources.csv_files import delivery_schema, read_options, with_row_no
+
+
+def parquet_stream(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of the Parquet files that land in a folder."""
+    return _watcher(spark, files_per_batch).schema(schema).parquet(folder)
+
 
-def parquet_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, or in folders within it."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+def csv_deliveries(
+    spark: SparkSession,
+    folder: str,
+    fields: StructType,
+    files_per_batch: int | None = None,
+    *,
+    numbered: bool = True,
+) -> DataFrame:
+    """The ``fields``, as text, of the CSV files that land in a folder.
 
+    Args:
+        numbered: whether the files start with a column ``row_no``.
+    """
+    reader = _watcher(spark, files_per_batch).options(**read_options(keep_empty_text=True))
+    rows = reader.csv(folder, schema=delivery_schema(fields, numbered=numbered))
+    return with_row_no(rows) if numbered else rows
 
-def text_file_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the text files that land in a folder, or in folders within it."""
-    return spark.readStream.option("recursiveFileLookup", True).text(folder)
+
+def text_file_lines(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The lines of the text files that land in a folder."""
+    return _watcher(spark, files_per_batch).text(folder)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """The lines that a TCP server sends. For trying things out: they cannot be read again."""
     return spark.readStream.load(format="socket", host=host, port=port)
+
+
+def _watcher(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from centwise.sources import storage
-from centwise.sources.csv_files import delivery_schema, stream_deliveries, write_csv
+from centwise.sources.csv_files import delivery_schema, write_csv
 from centwise.sources.scratch import scratch_folder
-from centwise.streaming.inputs import parquet_stream
+from centwise.streaming.inputs import csv_deliveries, parquet_stream
 
 _DELIVERY = "delivery"
 
@@ -49,7 +49,7 @@ class Replay:
         number = F.least(F.width_bucket("row_no", first, last, deliveries), F.lit(deliveries))
         numbered = rows.select(*delivery_schema(fields).names, number.alias(_DELIVERY))
         write_csv(numbered, waiting, partition_by=_DELIVERY)
-        return cls(stream_deliveries(spark, watched, fields), waiting, watched)
+        return cls(csv_deliveries(spark, watched, fields), waiting, watched)
 
     def feed(self, query: StreamingQuery, up_to: int | None = None) -> None:
         """Land one delivery at a time, let ``query`` finish each, and stop it after ``up_to``."""

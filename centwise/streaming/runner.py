@@ -1,19 +1,16 @@
-"""Starting streaming queries whose output stays right across failures and restarts.
-
-Every ``start_*`` function of this package returns the running query, and takes:
-
-* ``checkpoint``: a shared folder for progress and state. Starting with it again resumes the job.
-* ``drain``: stop once the input present at the start is used up, instead of running until stopped.
-"""
+"""Starting streaming queries whose output stays right across failures and restarts."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from centwise.sources import storage
 from centwise.sources.scratch import scratch_scope
+from centwise.sources.versioned import VersionedTable
 
 # Takes a micro-batch and a label that names it.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -27,15 +24,50 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Renaming a mounted file is atomic as it is. The default manager may start a shell for each one.
+MOUNTED_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+@dataclass(frozen=True)
+class StreamRun:
+    """How a streaming job runs. Every ``start_*`` function takes one and returns its query.
+
+    Attributes:
+        checkpoint: a shared folder for progress and state. Starting with it again resumes the job.
+        drain: stop once the input present at the start is used up, instead of running for good.
+        interval: the least time between micro-batches, such as ``"5 minutes"``, unless draining.
+    """
+
+    checkpoint: str
+    drain: bool = False
+    interval: str = "0 seconds"
+
+
+def start_table_sink(
+    stream: DataFrame, table: VersionedTable, run: StreamRun, *, mode: str = "append"
+) -> StreamingQuery:
+    """Store each micro-batch in ``table`` exactly once, in a single pass over it.
+
+    The rows replace those with the same keys; a table without keys is appended to.
+    """
+    store = table.replace if table.keys else table.append
+
+    def store_once(batch: DataFrame, label: str) -> None:
+        if table.has(label):
+            _save_state(batch)
+        else:
+            store(batch, label)
+
+    return _start_handler(stream, store_once, run, mode)
 
 
 def start_batches(
-    stream: DataFrame,
-    handle: BatchHandler,
-    checkpoint: str,
-    *,
-    mode: str = "append",
-    drain: bool = False,
+    stream: DataFrame, handle: BatchHandler, run: StreamRun, *, mode: str = "append"
 ) -> StreamingQuery:
     """Pass each micro-batch of ``stream`` to ``handle``, which may read it any number of times.
 
@@ -46,40 +78,51 @@ def start_batches(
         mode: ``update`` or ``complete`` for an aggregate, ``append`` for a stream without state.
     """
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # The query id is kept in the checkpoint, so it starts afresh only when batch ids do.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    def handle_cached(batch: DataFrame, label: str) -> None:
         try:
-            if mode != "append":
-                # State is saved by computing the whole batch, even one that the handler ignores.
-                batch.persist().write.save(format="noop", mode="append")
-            with scratch_scope():
-                handle(batch, f"batch-{batch_id}-of-{query_id}")
+            _save_state(batch.persist())
+            handle(batch, label)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
-    return _start(stream.sparkSession, writer, checkpoint, drain)
+    return _start_handler(stream, handle if mode == "append" else handle_cached, run, mode)
 
 
-def start_parquet_sink(
-    stream: DataFrame, folder: str, checkpoint: str, *, drain: bool = False
-) -> StreamingQuery:
+def start_parquet_sink(stream: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
     """Append the rows of ``stream`` to a Parquet folder, where Spark's readers see each once."""
     writer = stream.writeStream.format("parquet").option("path", folder)
-    return _start(stream.sparkSession, writer, checkpoint, drain)
+    return _start(stream.sparkSession, writer, run)
+
+
+def _save_state(batch: DataFrame) -> None:
+    """Compute a whole batch. Spark saves an aggregate's state only then, used or not."""
+    batch.write.save(format="noop", mode="append")
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, drain: bool
+def _start_handler(
+    stream: DataFrame, handle: BatchHandler, run: StreamRun, mode: str
 ) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # The query id is kept in the checkpoint, so it starts afresh only when batch ids do.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_scope():
+            handle(batch, f"batch-{batch_id}-of-{query_id}")
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
+    return _start(stream.sparkSession, writer, run)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> StreamingQuery:
+    trigger = {"availableNow": True} if run.drain else {"processingTime": run.interval}
+    defaults = dict(STATE_DEFAULTS)
+    if storage.is_mounted(spark, run.checkpoint):
+        defaults |= MOUNTED_CHECKPOINT_DEFAULTS
     # A query copies the session's settings as it starts, so they can be taken back at once.
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
-        return (writer.trigger(availableNow=True) if drain else writer).start()
+        return writer.trigger(**trigger).start(checkpointLocation=run.checkpoint)
     finally:
         for key in unset:
             spark.conf.unset(key)

@@ -25,7 +25,7 @@ from centwise.operators.word_counts import (
     words,
 )
 from centwise.sources.versioned import VersionedTable
-from centwise.streaming.runner import start_batches, start_parquet_sink
+from centwise.streaming.runner import StreamRun, start_batches, start_parquet_sink, start_table_sink
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +33,7 @@ _REPORTS = "batch_no INT, word STRING, count BIGINT, position BIGINT"
 _FREQUENT_WORDS = "word STRING, estimated_count BIGINT, n_words BIGINT"
 
 
-def start_word_count(
-    lines: DataFrame, table_path: str | None, checkpoint: str, *, drain: bool = False
-) -> StreamingQuery:
+def start_word_count(lines: DataFrame, table_path: str | None, run: StreamRun) -> StreamingQuery:
     """After each delivery, publish the complete counts so far, most frequent word first.
 
     Each report becomes the next version of the table. Without a table, its head is printed.
@@ -53,13 +51,11 @@ def start_word_count(
             print(f"Word counts after {label}")
             report.show()
 
-    return start_batches(counts, publish, checkpoint, mode="complete", drain=drain)
+    return start_batches(counts, publish, run, mode="complete")
 
 
-def start_word_reports(
-    lines: DataFrame, table_path: str, checkpoint: str, *, drain: bool = False
-) -> StreamingQuery:
-    """After each delivery, append the complete, ranked counts under the highest ``batch_no`` yet."""
+def start_word_reports(lines: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
+    """After each delivery, append all counts, ranked, under the highest ``batch_no`` so far."""
     table = VersionedTable.open_or_create(
         lines.sparkSession, table_path, StructType.fromDDL(_REPORTS)
     )
@@ -74,12 +70,10 @@ def start_word_reports(
         report = rank_words(all_counts.where("word IS NOT NULL").drop("batch_no"))
         table.append(report.withColumn("batch_no", F.lit(batch_no).cast("int")), label)
 
-    return start_batches(counts, store, checkpoint, mode="complete", drain=drain)
+    return start_batches(counts, store, run, mode="complete")
 
 
-def start_word_upserts(
-    lines: DataFrame, table_path: str, checkpoint: str, *, drain: bool = False
-) -> StreamingQuery:
+def start_word_upserts(lines: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
     """Keep a table of word counts current, writing only the words that a delivery changes."""
     counts = (
         words(lines, "batch_no")
@@ -91,11 +85,7 @@ def start_word_upserts(
         )
     )
     table = VersionedTable.open_or_create(lines.sparkSession, table_path, counts.schema, ["word"])
-
-    def upsert(changed: DataFrame, label: str) -> None:
-        table.replace(changed, label)
-
-    return start_batches(counts, upsert, checkpoint, mode="update", drain=drain)
+    return start_table_sink(counts, table, run, mode="update")
 
 
 def _log_untimed(n_lines: int) -> None:
@@ -105,9 +95,8 @@ def _log_untimed(n_lines: int) -> None:
 def start_hourly_word_count(
     lines: DataFrame,
     table_path: str,
-    checkpoint: str,
+    run: StreamRun,
     *,
-    drain: bool = False,
     report_untimed: Callable[[int], None] = _log_untimed,
 ) -> StreamingQuery:
     """Keep a table of word counts per UTC hour of sending; late lines revise their own hour.
@@ -129,24 +118,21 @@ def start_hourly_word_count(
         if n_untimed:
             report_untimed(n_untimed)
 
-    return start_batches(counts, revise, checkpoint, mode="update", drain=drain)
+    return start_batches(counts, revise, run, mode="update")
 
 
-def start_word_log(
-    lines: DataFrame, folder: str, checkpoint: str, *, drain: bool = False
-) -> StreamingQuery:
+def start_word_log(lines: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
     """Append every word, with its line and position, to a Parquet folder. Keeps no state."""
-    return start_parquet_sink(numbered_words(lines), folder, checkpoint, drain=drain)
+    return start_parquet_sink(numbered_words(lines), folder, run)
 
 
 def start_frequent_words(
     lines: DataFrame,
     table_path: str,
-    checkpoint: str,
+    run: StreamRun,
     *,
     share: float = 0.0015,
     tolerance: float = 0.0005,
-    drain: bool = False,
 ) -> StreamingQuery:
     """After each delivery, publish the words that make up about ``share`` of all words or more.
 
@@ -159,4 +145,4 @@ def start_frequent_words(
         table.overwrite(frequent_items(sketches, share).toDF(*schema.names), label)
 
     sketches = frequency_sketches(words(lines), "word", tolerance)
-    return start_batches(sketches, publish, checkpoint, mode="complete", drain=drain)
+    return start_batches(sketches, publish, run, mode="complete")

@@ -1,5 +1,6 @@
-"""Small tables full of edge cases. All content, the corrupted text too, is made up for the tests."""
+"""Small tables of edge cases. All content, the corrupted text too, is made up for the tests."""
 
+import math
 import random
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
@@ -70,9 +71,9 @@ ODD_TEXTS = [
 
 ODD_INTEGERS = ["+7", "007", " 7  ", "-0", "7.0", "7x", "7 7", "\t7", "7\n", "+", "٧"]
 ODD_INTEGERS += [str(LONG_MAX), str(LONG_MAX + 1), str(LONG_MIN), "0" * 40 + "5", "9" * 40]
-ODD_DECIMALS = ["1.23455", "-1.23455", "1.23454999", "1.230000", "+0.005", "-0.00001", "1,5", "5 kg"]
+ODD_DECIMALS = ["1.23455", "-1.23455", "1.23454999", "1.230000", "+0.005", "-0.00001", "1,5"]
 ODD_DECIMALS += ["999999999999.99994", "999999999999.99995", "99999999999999.995", "NaN", "1.2.3"]
-ODD_DECIMALS += ["0." + "3" * 60, "0" * 50 + "1.5", " 2.50 "]
+ODD_DECIMALS += ["0." + "3" * 60, "0" * 50 + "1.5", " 2.50 ", "5 kg"]
 ODD_TIMES = [
     "2025-03-09T02:30:00",
     "2025-03-10T06:17:05Z",
@@ -156,13 +157,13 @@ def awkward_tables() -> dict[str, list[tuple]]:
         + [("copy", 5)] * 30,
         "text_lines": _lines(draw),
         "documents": list(enumerate(ODD_LINES * 2 + ODD_TEXTS)),
-        "orders": list(enumerate([100.0, 2.675, 1.005, float("nan"), float("inf"), 1e14, None, -0.1])),
+        "orders": list(enumerate([100.0, 2.675, 1.005, math.nan, math.inf, 1e14, None, -0.1])),
         "lineitem": [
             (
                 draw.choice([0, 0, 0, 0, *range(10)]),
                 draw.choice([None, 1, 2]),
                 draw.choice([None, 1, 2]),
-                draw.choice([1.0, 1.0, 0.00005, 33.33335, -2.0, 1e12, float("nan"), None]),
+                draw.choice([1.0, 1.0, 0.00005, 33.33335, -2.0, 1e12, math.nan, None]),
             )
             for _ in range(150)
         ],
@@ -212,7 +213,7 @@ def _events(draw):
 
 def _corrections(draw, events):
     restated = [event[:4] for event in draw.sample(events, 6)]
-    moved = [(event_id, _time(draw), draw.choice([1, 19, None]), Decimal(4)) for event_id in range(-3, 4)]
+    moved = [(key, _time(draw), draw.choice([1, 19, None]), Decimal(4)) for key in range(-3, 4)]
     added = [(5000, START, 3, None), (5000, None, 4, Decimal(1)), (LONG_MIN, START, 1, Decimal(2))]
     corrections = [(number, *row) for number, row in enumerate(restated + moved + added)]
     return draw.sample(corrections * 2, 2 * len(corrections))
@@ -241,9 +242,11 @@ def _group_csv_rows():
 def _employees(draw):
     depts = ["sales"] * 6 + [None] * 5 + ["Sales ", " SALES", "interns", "default", " Default", ""]
     depts += ["Étude", "étude"]
-    pays = [None, "0", "0.01", "0.70", "99.60", "8450", "13500", "12500", "-12500", "1.25", MAX_TOTAL]
+    pays = [None, "0", "0.01", "0.70", "99.60", "8450", "13500", "12500", "-12500", "1.25"]
+    pays += [MAX_TOTAL]
+    names = [None, *ODD_TEXTS]
     return [
-        (2 * number, draw.choice([None, *ODD_TEXTS]), draw.choice(depts), decimal(draw.choice(pays)))
+        (2 * number, draw.choice(names), draw.choice(depts), decimal(draw.choice(pays)))
         for number in range(400)
     ]
 

@@ -7,14 +7,23 @@ import pytest
 
 from centwise.operators.skew import HOT_GROUP_ROWS_SETTING
 from centwise.session import build_session
+from centwise.sources.scratch import SHARED_FOLDER_SETTING
 from tests.awkward_tables import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def shared_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir):
     settings = {
+        SHARED_FOLDER_SETTING: str(shared_dir),
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Every test runs new code on few rows, so optimising that code never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -61,7 +70,7 @@ def changed_settings(spark, settings):
 
 @pytest.fixture
 def large_scale_plans(spark):
-    """Plan small tables like huge ones: nothing is small enough to broadcast, and groups get hot."""
+    """Plan small tables like huge ones: none is small enough to broadcast, and groups get hot."""
     settings = {HOT_GROUP_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with changed_settings(spark, settings):
         yield
