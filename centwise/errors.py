@@ -21,6 +21,10 @@ class TableNotReady(CentwiseError):
     """A table was read before any writer had finished it."""
 
 
+class ConcurrentWrite(CentwiseError):
+    """A table that takes one writer at a time was changed by a second one."""
+
+
 class FormatUnavailable(CentwiseError):
     """A table format was asked for whose connector is not on Spark's class path."""
 

@@ -24,5 +24,5 @@ def estimate_weights(events: DataFrame, hold_out_every: int = 5) -> Outcome:
         "avg(abs(weight - median_weight)) AS median_error",
     )
     wanted = events.where(is_held_out | F.isnull("weight")).select("id", "event_time", "group_no")
-    estimates = model.estimate(wanted.distinct()).drop("median_weight")
+    estimates = model.estimate(wanted).drop("median_weight").distinct()
     return Outcome.logged("weight estimates", estimates, **errors.first().asDict())

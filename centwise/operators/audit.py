@@ -52,7 +52,10 @@ def distorted_receivers(
     events: DataFrame, totals: DataFrame, tolerance: Decimal = Decimal("0.1")
 ) -> DataFrame:
     """The receivers whose remainder is more than ``tolerance`` times their own share."""
-    distorted = receivers(events, totals).where(F.abs("remainder") > F.abs("share") * tolerance)
+    # Spark compares decimals this wide at the smaller scale, so both sides have to stay in cents.
+    numerator, denominator = Decimal(str(tolerance)).as_integer_ratio()
+    is_distorted = F.abs("remainder") * denominator > F.abs("share") * numerator
+    distorted = receivers(events, totals).where(is_distorted)
     return distorted.selectExpr(
         "group_no",
         "n_events",

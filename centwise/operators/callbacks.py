@@ -23,6 +23,7 @@ import centwise
 from centwise.errors import CheckFailed
 from centwise.operators.allocation import EVENT_LAYOUT, listed_groups
 from centwise.operators.records import page_number
+from centwise.operators.skew import spread_over_cores
 
 # The library's own functions travel with the task, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(centwise)
@@ -32,6 +33,8 @@ MAX_EVENTS_PER_CALL = 100_000
 
 # The results of small groups go back to Spark together, in batches of about this many rows.
 _RESULT_BATCH_ROWS = 10_000
+# Python is so slow per row that even a table of this size is better shared among all cores.
+_WORTH_SPREADING_BYTES = 64 * 2**10
 # Describes the group on the first row of each page, and is null on all other rows.
 _HEAD = "_head"
 
@@ -71,7 +74,7 @@ def flat_map_rows(rows: DataFrame, function: RowFunction, schema: StructType) ->
             results = [result for row in batch.to_pylist() for result in function(row)]
             yield pa.RecordBatch.from_pylist(results, schema=arrow_schema)
 
-    return rows.mapInArrow(on_batches, schema)
+    return spread_over_cores(rows, _WORTH_SPREADING_BYTES).mapInArrow(on_batches, schema)
 
 
 def apply_per_group(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from centwise.operators.grouped import GroupedRows
 from centwise.operators.reconcile import differences
 from centwise.operators.skew import join_per_key
 from centwise.operators.validation import require_empty
@@ -38,21 +39,24 @@ def repeated_events(events: DataFrame, *, strict: bool = False) -> DataFrame:
 
     With ``strict``, raises :class:`~centwise.errors.CheckFailed` if there are any.
     """
+    repeated = GroupedRows.of(events, "id").finish(_count_versions).where("n_rows > 1")
+    if strict:
+        require_empty(repeated, "events were delivered more than once")
+    return repeated
+
+
+def _count_versions(events: DataFrame) -> DataFrame:
     versions = events.groupBy(*EVENT_KEY, "event_time", "weight").agg(
         F.count("*").alias("n_rows"),
         F.min("batch_no").alias("first_batch_no"),
         F.max("batch_no").alias("last_batch_no"),
     )
-    per_event = versions.groupBy(*EVENT_KEY).agg(
+    return versions.groupBy(*EVENT_KEY).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_versions"),
         F.min("first_batch_no").alias("first_batch_no"),
         F.max("last_batch_no").alias("last_batch_no"),
     )
-    repeated = per_event.where("n_rows > 1")
-    if strict:
-        require_empty(repeated, "events were delivered more than once")
-    return repeated
 
 
 def latest_changes(changes: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from centwise import jvm
 from centwise.errors import SchemaMismatch
 
 # A group with fewer rows than this is never worth splitting.
@@ -88,18 +89,17 @@ def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) ->
 
 def is_broadcastable(table: DataFrame) -> bool:
     """Whether Spark estimates ``table`` to be within the session's broadcast threshold."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    return jvm.estimated_bytes(table) <= jvm.broadcast_threshold(table.sparkSession)
 
 
-def spread_over_cores(rows: DataFrame) -> DataFrame:
+def spread_over_cores(rows: DataFrame, least_bytes: int = _SMALL_TABLE_BYTES) -> DataFrame:
     """Prepare stored rows for costly work on each, such as parsing text.
 
-    A medium table may lie in fewer row groups than there are cores, so it is shuffled to all of
-    them. A small one is not worth that, and a large one keeps them busy as it is.
+    A medium table may lie in too few row groups for even half of the cores, so it is shuffled to
+    all of them. One under ``least_bytes`` is not worth that, and a large one keeps them busy as is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_medium = _SMALL_TABLE_BYTES < _estimated_bytes(rows) < cores * _ROW_GROUP_BYTES
+    is_medium = least_bytes < jvm.estimated_bytes(rows) < cores / 2 * _ROW_GROUP_BYTES
     return rows.repartition(cores) if is_medium else rows
 
 
@@ -109,7 +109,3 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     if any(isinstance(found, StringType) and found != StringType() for found in types.values()):
         raise SchemaMismatch(f"text keys must be equal only if spelled alike, unlike {types}")
     return F.xxhash64(*[F.col(key).try_cast(data_type) for key, data_type in types.items()])
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -5,6 +5,9 @@ A *delivery* here is a table of untyped fields with a unique ``row_no``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -12,6 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from centwise.functions.parsing import has_excess_decimals, is_blank, parse
 from centwise.operators.validation import require_columns, require_empty
 from centwise.schemas import GROUP_TOTALS
+from centwise.sources.scratch import materialize
 
 
 def conform(delivery: DataFrame, schema: StructType) -> DataFrame:
@@ -21,14 +25,23 @@ def conform(delivery: DataFrame, schema: StructType) -> DataFrame:
 
 
 def split_by_validity(delivery: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """The rows whose fields can all be read, typed, and the other rows with their original text."""
+    """The rows whose fields can all be read, typed, and the other rows with their original text.
+
+    The delivery is read and parsed once, into a scratch table that keeps text only where it failed.
+    Rejected rows are for people to go through, so numbered ones come in the order of the delivery.
+    """
     typed = F.struct(*[_typed(field).alias(field.name) for field in schema])
+    any_unreadable = reduce(or_, [F.col("_typed")[name].isNull() for name in schema.names])
     others = [name for name in delivery.columns if name not in schema.names]
-    # A filter cannot move below inline(), so Spark does not parse each field a second time for it.
-    parsed_once = delivery.select(*others, F.inline_outer(F.array(typed)))
-    accepted = parsed_once.dropna(subset=schema.names).select(*delivery.columns)
-    any_unreadable = F.array_contains(F.array(*[_typed(field).isNull() for field in schema]), True)
-    return accepted, delivery.where(any_unreadable)
+    judged = delivery.withColumn("_typed", typed).select(
+        *others, "_typed", F.when(any_unreadable, F.struct(*schema.names)).alias("_text")
+    )
+    stored = materialize(judged, "judged-rows")
+    accepted = stored.where("_text IS NULL").select(*others, "_typed.*")
+    rejected = stored.where("_text IS NOT NULL").select(*others, "_text.*")
+    if "row_no" in others:
+        rejected = rejected.orderBy("row_no")
+    return accepted.select(*delivery.columns), rejected.select(*delivery.columns)
 
 
 def failed_fields(delivery: DataFrame, schema: StructType) -> DataFrame:

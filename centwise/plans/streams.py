@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from centwise.operators.word_counts import numbered_words
 from centwise.schemas import EVENTS
-from centwise.sources.catalog import load_table
+from centwise.sources.catalog import load_table, load_text_table
 from centwise.sources.scratch import scratch_folder
 from centwise.sources.versioned import VersionedTable
 from centwise.streaming import events, word_counts
@@ -24,32 +24,32 @@ TableJob = Callable[[DataFrame, str, StreamRun], StreamingQuery]
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last report of the running word count."""
-    return _replayed(load_table(spark, data_dir, "text_lines"), word_counts.start_word_count)
+    return _replayed(_lines(spark, data_dir), word_counts.start_word_count)
 
 
 def stream_word_count_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report of the running word count, ranked, under the delivery that led to it."""
-    return _replayed(load_table(spark, data_dir, "text_lines"), word_counts.start_word_reports)
+    return _replayed(_lines(spark, data_dir), word_counts.start_word_reports)
 
 
 def stream_word_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of word counts that the stream keeps current with changed words only."""
-    return _replayed(load_table(spark, data_dir, "text_lines"), word_counts.start_word_upserts)
+    return _replayed(_lines(spark, data_dir), word_counts.start_word_upserts)
 
 
 def stream_word_count_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts per hour of sending, with all late lines added in."""
-    return _replayed(load_table(spark, data_dir, "text_lines"), word_counts.start_hourly_word_count)
+    return _replayed(_lines(spark, data_dir), word_counts.start_hourly_word_count)
 
 
 def stream_approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's most frequent words: all from 0.2% of the words and none below 0.1%."""
-    return _replayed(load_table(spark, data_dir, "text_lines"), word_counts.start_frequent_words)
+    return _replayed(_lines(spark, data_dir), word_counts.start_frequent_words)
 
 
 def stream_word_count_restart(spark: SparkSession, data_dir: str, stop_after: int = 4) -> DataFrame:
     """A rehearsal of an outage: the counts when the job stops, and after it has caught up."""
-    replay = Replay.of_batches(load_table(spark, data_dir, "text_lines"))
+    replay = Replay.of_batches(_lines(spark, data_dir))
     path, run = scratch_folder(spark, "counts"), _new_run(spark)
     replay.feed(word_counts.start_word_count(replay.stream, path, run), up_to=stop_after)
     at_stop = VersionedTable(spark, path).read().withColumnRenamed("count", "count_at_stop")
@@ -61,7 +61,7 @@ def stream_word_count_restart(spark: SparkSession, data_dir: str, stop_after: in
 
 def stream_words_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder to which the stream has appended every word of every line."""
-    lines = load_table(spark, data_dir, "text_lines")
+    lines = _lines(spark, data_dir)
     replay = Replay.of_batches(lines)
     folder = scratch_folder(spark, "words")
     replay.feed(word_counts.start_word_log(replay.stream, folder, _new_run(spark)))
@@ -70,7 +70,8 @@ def stream_words_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_events_csv_ingest(spark: SparkSession, data_dir: str, deliveries: int = 4) -> DataFrame:
     """The accepted table, after the events delivery has come in several lots of CSV files."""
-    replay = Replay.of_csv_rows(load_table(spark, data_dir, "event_csv_rows"), EVENTS, deliveries)
+    rows = load_text_table(spark, data_dir, "event_csv_rows")
+    replay = Replay.of_csv_rows(rows, EVENTS, deliveries)
     accepted, quarantine = scratch_folder(spark, "accepted"), scratch_folder(spark, "quarantine")
     replay.feed(events.start_event_ingest(replay.stream, accepted, quarantine, _new_run(spark)))
     return VersionedTable(spark, accepted).read()
@@ -102,6 +103,10 @@ def stream_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(load_table(spark, data_dir, "weighted_events"), start)
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_text_table(spark, data_dir, "text_lines")
+
+
 def _replayed(rows: DataFrame, start: TableJob) -> DataFrame:
     """The table that a job keeps, after it was fed ``rows`` one ``batch_no`` at a time."""
     spark, replay = rows.sparkSession, Replay.of_batches(rows)

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from centwise.errors import FormatUnavailable
+from centwise.jvm import has_class
 from centwise.sources import storage
 from centwise.sources.versioned import VersionedTable
 
@@ -19,12 +20,6 @@ TABLE_FORMATS = (DELTA, VERSIONED_PARQUET)
 DELTA_CLASS = "io.delta.tables.DeltaTable"
 
 
-def has_class(spark: SparkSession, name: str) -> bool:
-    """Whether a Java class is on the application's class path."""
-    loader = getattr(spark._jvm, "java.lang.Thread").currentThread().getContextClassLoader()
-    return loader.getResource(f"{name.replace('.', '/')}.class") is not None
-
-
 def choose_format(spark: SparkSession, wanted: str, fallback: str | None = None) -> str:
     """``wanted`` if it can be used, else ``fallback``; without one, raises an error."""
     if wanted == VERSIONED_PARQUET or (wanted == DELTA and has_class(spark, DELTA_CLASS)):

@@ -8,10 +8,10 @@ from __future__ import annotations
 import re
 import uuid
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from centwise.errors import OutputExists, StorageError
+from centwise.jvm import locate
 
 # The file that Spark leaves in a folder once all of it is written, and the option that ensures it.
 SUCCESS_FILE = "_SUCCESS"
@@ -26,7 +26,7 @@ class TemporaryFolder:
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.path = f"{parent.rstrip('/')}/{unique_name(prefix)}"
-        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system, self._location = locate(spark, self.path)
         if not self._file_system.mkdirs(self._location):
             raise StorageError(f"could not create {self.path}")
         self._file_system.deleteOnExit(self._location)
@@ -46,7 +46,7 @@ def unique_name(prefix: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -60,7 +60,7 @@ def refuse_existing(spark: SparkSession, *paths: str) -> None:
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match a glob pattern, sorted."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, location = locate(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
@@ -71,28 +71,23 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
 
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether a path is in the machine's own file tree, rather than in HDFS or an object store."""
-    return _locate(spark, path)[0].getUri().getScheme() == "file"
+    return locate(spark, path)[0].getUri().getScheme() == "file"
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     refuse_existing(spark, target)
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
         raise StorageError(f"could not rename {source} to {target}")
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file under a name that is not yet taken."""
     refuse_existing(spark, path)
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from centwise.errors import OutputExists, SchemaMismatch, TableNotReady
+from centwise.errors import ConcurrentWrite, OutputExists, SchemaMismatch, TableNotReady
 from centwise.operators.skew import join_per_key
 from centwise.sources import storage
 
@@ -46,14 +46,17 @@ class VersionedTable:
     rows, and the rows that it replaces are filtered out when the table is read.
 
     A change may be given a ``label``, and is skipped if the table has one with that label already.
-    That makes retries safe. A table must have only one writer at a time, and an instance knows the
-    changes that were there when it was made and those made through it.
+    That makes retries safe.
+
+    A table takes one writer at a time. An instance knows the changes that were there when it was
+    made and those made through it, and refuses to write once someone else has.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        finished = storage.find(spark, path, f"_version=*/_change=*/rows/{storage.SUCCESS_FILE}")
-        self._changes = sorted(_Change.named("/".join(file.split("/")[-4:-2])) for file in finished)
+        self._changes = self._finished("*")
+        if len({change.version for change in self._changes}) < len(self._changes):
+            raise ConcurrentWrite(f"two writers gave {path} the same version; one has to be undone")
         self.keys = self._changes[0].keys if self._changes else []
         self._schema: StructType | None = None
 
@@ -144,6 +147,8 @@ class VersionedTable:
         expected = {field.name: field.dataType.simpleString() for field in self.schema}
         if dict(rows.dtypes) != expected:
             raise SchemaMismatch(f"{self.path} takes {expected}, not {dict(rows.dtypes)}")
+        if self._finished(self.version + 1):
+            raise ConcurrentWrite(f"{self.path} has changed since it was opened; open it again")
         name = f"{kind}.{'+'.join(self.keys)}.{label}.{uuid.uuid4().hex}"
         change = _Change.named(f"_version={self.version + 1}/_change={name}")
         if keys is not None:
@@ -153,6 +158,11 @@ class VersionedTable:
         writer.parquet(f"{self.path}/{change.folder}/rows")
         self._changes.append(change)
 
+    def _finished(self, version: int | str) -> list[_Change]:
+        pattern = f"_version={version}/_change=*/rows/{storage.SUCCESS_FILE}"
+        marks = storage.find(self.spark, self.path, pattern)
+        return sorted(_Change.named("/".join(mark.split("/")[-4:-2])) for mark in marks)
+
     def _current(self) -> list[_Change]:
         """The changes from the last one that wrote the whole content."""
         if not self._changes:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from centwise.jobs.maintenance import reallocate_groups
-from centwise.operators.text_fields import split_by_validity
+from centwise.operators.text_fields import conform, split_by_validity
 from centwise.schemas import ALLOCATION, EVENTS
 from centwise.sources.versioned import VersionedTable
 from centwise.streaming.runner import StreamRun, start_batches, start_table_sink
@@ -18,9 +18,8 @@ def start_event_ingest(
 ) -> StreamingQuery:
     """Type a stream of text rows. Readable ones go to one table, the rest as text to another."""
     spark = delivery.sparkSession
-    typed, text = split_by_validity(delivery, EVENTS)
-    accepted = VersionedTable.open_or_create(spark, accepted_path, typed.schema)
-    quarantine = VersionedTable.open_or_create(spark, quarantine_path, text.schema)
+    accepted = VersionedTable.open_or_create(spark, accepted_path, conform(delivery, EVENTS).schema)
+    quarantine = VersionedTable.open_or_create(spark, quarantine_path, delivery.schema)
 
     def sort_out(batch: DataFrame, label: str) -> None:
         readable, unreadable = split_by_validity(batch, EVENTS)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from centwise.sources import storage
 from centwise.sources.csv_files import delivery_schema, write_csv
-from centwise.sources.scratch import scratch_folder
+from centwise.sources.scratch import scratch_folder, scratch_path
 from centwise.streaming.inputs import csv_deliveries, parquet_stream
 
 _DELIVERY = "delivery"
@@ -34,8 +34,7 @@ class Replay:
     def of_batches(cls, rows: DataFrame) -> Replay:
         """One delivery of Parquet files for each ``batch_no``."""
         spark = rows.sparkSession
-        waiting = f"{scratch_folder(spark, 'waiting')}/deliveries"
-        watched = scratch_folder(spark, "watched")
+        waiting, watched = scratch_path(spark, "waiting"), scratch_folder(spark, "watched")
         rows.withColumn(_DELIVERY, F.col("batch_no")).write.parquet(waiting, partitionBy=_DELIVERY)
         return cls(parquet_stream(spark, watched, rows.schema), waiting, watched)
 
@@ -43,8 +42,7 @@ class Replay:
     def of_csv_rows(cls, rows: DataFrame, fields: StructType, deliveries: int) -> Replay:
         """Deliveries of CSV files, each with an equally long range of ``row_no``."""
         spark = rows.sparkSession
-        waiting = f"{scratch_folder(spark, 'waiting')}/deliveries"
-        watched = scratch_folder(spark, "watched")
+        waiting, watched = scratch_path(spark, "waiting"), scratch_folder(spark, "watched")
         first, last = rows.agg(F.min("row_no")).scalar(), rows.agg(F.max("row_no")).scalar()
         number = F.least(F.width_bucket("row_no", first, last, deliveries), F.lit(deliveries))
         numbered = rows.select(*delivery_schema(fields).names, number.alias(_DELIVERY))

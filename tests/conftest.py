@@ -20,11 +20,13 @@ def shared_dir(tmp_path_factory):
 def spark(shared_dir):
     settings = {
         SHARED_FOLDER_SETTING: str(shared_dir),
-        "spark.master": "local[*]",
+        # As on a cluster, a failed task is tried again.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
-        # Every test runs new code on few rows, so optimising that code never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Every test makes Spark generate new classes, which need room to be compiled.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": f"{shared_dir}/warehouse",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("centwise-tests", settings)

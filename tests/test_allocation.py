@@ -144,6 +144,12 @@ def test_unusable_events_are_refused_before_any_work(spark, columns, complaint):
         allocate(events.selectExpr(*columns), totals)
 
 
+def test_a_remainder_just_over_a_tenth_of_the_share_is_a_distortion(spark):
+    events, totals = groups(spark, {1: ("0.28", [1, 1, 1]), 2: ("0.31", [1, 1, 1])})
+    distorted = audit.distorted_receivers(events, totals)
+    assert rows_of(distorted) == [(1, 3, 1, Decimal("0.09"), Decimal("0.10"), False)]
+
+
 def test_control_totals_account_for_every_cent(spark):
     events, totals = groups(spark, {1: (100, [1, 1, 1]), 2: (5, [0]), 3: (7, []), 4: (1, [1])})
     totals = totals.where("group_no != 4")

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from centwise import allocate
 from centwise.plans import allocation, bonuses, changes, estimates, exports, words
+from centwise.sources.catalog import load_events_and_totals
 from tests.conftest import changed_settings
 
 ONE_SHUFFLE = [
@@ -22,6 +24,7 @@ ONE_SHUFFLE = [
     allocation.late_delivery_adjustments,
     bonuses.bonus_pool_by_pay,
     bonuses.top_bonuses_per_dept,
+    changes.repeated_event_ids,
     estimates.approx_weight_quantiles,
     words.document_word_count,
     words.word_cleaning_losses,
@@ -77,6 +80,13 @@ def test_large_totals_are_not_broadcast_and_cost_the_events_no_second_shuffle(sp
     assert shuffles(text) == 2
 
 
+def test_events_that_are_bucketed_by_group_are_not_shuffled(spark, data_dir, plan, tmp_path):
+    events, totals = load_events_and_totals(spark, data_dir)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    events.write.bucketBy(buckets, "group_no").saveAsTable("bucketed", path=f"{tmp_path}/events")
+    assert shuffles(plan(lambda *_: allocate(spark.table("bucketed"), totals))) == 0
+
+
 def test_the_rate_lookup_is_broadcast_only_while_it_is_small(spark, plan):
     assert "BroadcastHashJoin" in plan(bonuses.employee_bonuses_to_cent)
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):

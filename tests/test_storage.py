@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from centwise.errors import FormatUnavailable, OutputExists, SchemaMismatch, StorageError
+from centwise.jvm import has_class
 from centwise.schemas import GROUP_TOTALS
 from centwise.sources import csv_files, lakehouse, scratch, storage
 from centwise.sources.formats import CSV, PARQUET, round_trip
@@ -26,7 +27,7 @@ def texts(spark):
 
 @pytest.fixture
 def has_delta(spark):
-    return lakehouse.has_class(spark, lakehouse.DELTA_CLASS)
+    return has_class(spark, lakehouse.DELTA_CLASS)
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_end_with_their_scope(spark, shared_dir):
@@ -108,7 +109,7 @@ def test_a_missing_format_fails_clearly_unless_a_fallback_is_named(spark, has_de
 
 
 def test_an_installed_class_is_found(spark):
-    assert lakehouse.has_class(spark, "org.apache.parquet.hadoop.ParquetReader")
+    assert has_class(spark, "org.apache.parquet.hadoop.ParquetReader")
 
 
 @pytest.mark.usefixtures("many_slices")

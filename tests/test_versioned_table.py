@@ -1,12 +1,13 @@
 """Tables that change all or nothing."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from centwise.errors import SchemaMismatch, TableNotReady
+from centwise.errors import ConcurrentWrite, SchemaMismatch, TableNotReady
 from centwise.sources import versioned
 from centwise.sources.versioned import VersionedTable
 from tests.comparison import rows_of
@@ -77,6 +78,21 @@ def test_many_replacements_are_compacted_and_old_files_become_dispensable(table,
     assert reopened(table).has("fix-0")
 
 
+def test_a_writer_that_was_overtaken_is_stopped(table, rows):
+    reopened(table).compact()
+    with pytest.raises(ConcurrentWrite, match="open it again"):
+        table.append(rows((3, "d")))
+    assert seen_by_a_new_reader(table) == FIRST_ROWS
+
+
+def test_two_writers_at_the_same_moment_do_not_go_unnoticed(table, rows, tmp_path):
+    table.append(rows((3, "d")))
+    (change,) = tmp_path.glob("_version=2/*")
+    shutil.copytree(change, f"{change}0")
+    with pytest.raises(ConcurrentWrite, match="same version"):
+        reopened(table)
+
+
 def test_rows_that_do_not_fit_are_refused(spark, table, rows, tmp_path):
     with pytest.raises(SchemaMismatch, match="takes"):
         table.append(spark.range(1))
