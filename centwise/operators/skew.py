@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 
 from centwise import jvm
 from centwise.errors import SchemaMismatch
+from centwise.session import SHUFFLE_PARTITIONS_SETTING
 
 # A group with fewer rows than this is never worth splitting.
 HOT_GROUP_ROWS_SETTING = "spark.centwise.hotGroupRows"
@@ -23,7 +24,7 @@ _TASK = "_task"
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which the session can spread a shuffle."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 

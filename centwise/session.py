@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 # No result depends on these; they only make the jobs faster or their output easier to read.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,10 +26,19 @@ DEFAULTS = {
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session.
 
-    ``settings`` win over what ``spark-submit`` was given, which wins over ``DEFAULTS``.
+    ``settings`` win over what ``spark-submit`` was given, which wins over ``DEFAULTS``. On a
+    single machine, shuffles get a partition per core by default; Spark's 200 make streams crawl.
     """
     conf = SparkConf().setAppName(name)
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
