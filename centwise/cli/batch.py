@@ -170,7 +170,7 @@ def store_table(spark: SparkSession, options: Namespace) -> DataFrame:
 def count_words(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count and rank the words of an archive of text files."""
     rule = unicode_words if options.unicode else ascii_words
-    return count_text_files(spark, options.archive, options.output, rule)
+    return count_text_files(spark, options.archive, options.output, rule).orderBy("position")
 
 
 @command(

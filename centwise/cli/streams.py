@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from centwise import schemas
 from centwise.cli.arguments import NUMBERED, Argument, command, input_table, positive, read_input
+from centwise.operators.word_counts import report_order
 from centwise.sources.scratch import scratch_folder
 from centwise.sources.versioned import VersionedTable
 from centwise.streaming import inputs
@@ -33,7 +34,7 @@ def stream_words(spark: SparkSession, options: Namespace) -> DataFrame | None:
     lines = line_source(spark, options.source, options.files_per_batch)
     table = options.output and f"{options.output}/counts"
     start_word_count(lines, table, _run(spark, options)).awaitTermination()
-    return VersionedTable(spark, table).read() if table else None
+    return VersionedTable(spark, table).read().orderBy(*report_order()) if table else None
 
 
 @command(

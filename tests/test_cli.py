@@ -1,6 +1,7 @@
 """Every subcommand, run from files to files. All rows are made up."""
 
 import json
+import re
 
 import pytest
 
@@ -96,6 +97,14 @@ def test_batch_and_stream_count_the_same_words(run, read, tmp_path):
     assert column(read("unicode"), "word", "position") == ["oil", "öl"]
 
 
+@pytest.mark.parametrize("job", ["count-words @in @out", "stream-words @in --output @out --drain"])
+@pytest.mark.usefixtures("many_slices")
+def test_the_most_frequent_words_are_shown_first(run, tmp_path, capsys, job):
+    text_file(tmp_path / "in" / "1.txt", "To be, or NOT to be")
+    run(f"{job} --show 3")
+    assert re.findall(r"([a-z]+)\| *\d", capsys.readouterr().out) == ["be", "to", "not"]
+
+
 def test_a_socket_address_gives_a_stream_of_lines(spark):
     lines = line_source(spark, "socket://feed.invalid:9999")
     assert (lines.isStreaming, lines.dtypes) == (True, [("value", "string")])
