@@ -13,20 +13,17 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import centwise
 from centwise.errors import CheckFailed
 from centwise.operators.allocation import EVENT_LAYOUT, listed_groups
 from centwise.operators.records import page_number
 from centwise.operators.skew import spread_over_cores
-
-# The library's own functions travel with the task, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(centwise)
+from centwise.workers import ship_library
 
 MAX_SHARED_LOOKUP_ROWS = 100_000
 MAX_EVENTS_PER_CALL = 100_000
@@ -67,6 +64,7 @@ def share_lookup(table: DataFrame, key: str, value: str) -> Broadcast:
 
 def flat_map_rows(rows: DataFrame, function: RowFunction, schema: StructType) -> DataFrame:
     """Call ``function`` on each row, as a dictionary, and gather the rows that it yields."""
+    ship_library(rows.sparkSession)
     arrow_schema = to_arrow_schema(schema)
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,6 +90,7 @@ def apply_per_group(
     events. A larger group fails the query, unless ``paged`` declares that the function can work on
     consecutive pages of a group; these then run in parallel, each told what came before it.
     """
+    ship_library(events.sparkSession)
     groups = (
         listed_groups(events, totals)
         .with_aggregates(_n_events=F.count("*"), _total_weight=F.sum("weight"))

@@ -84,10 +84,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file under a name that is not yet taken."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file under a name that is not yet taken."""
     refuse_existing(spark, path)
     file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
