@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from centwise.schemas import MONEY, WEIGHT, WEIGHT_SUM, WIDE_MONEY
 
 CENT = Decimal("0.01")
+PRECISION_SETTING = "spark.sql.decimalOperations.allowPrecisionLoss"
 
 # Below this size a number with four places has at most 15 digits, and a float of its own.
 _DISTINCT_AS_FLOAT = 1e11
@@ -32,14 +33,21 @@ def weighted_share(total: Column, weight: Column, weight_sum: Column) -> Column:
     """
     # For operands of these widths, Spark rounds the quotient to exactly 7 places.
     quotient = F.try_divide(total.cast(MONEY) * weight.cast(WEIGHT), weight_sum.cast(WEIGHT_SUM))
-    return quotient.cast(WIDE_MONEY)
+    return _with_places(quotient, 7).cast(WIDE_MONEY)
 
 
 def wide_weighted_share(total: Column, weight: Column, weight_sum: Column) -> Column:
     """Like :func:`weighted_share`, but slower, for operands that outgrow the declared types."""
     # Spark gives a quotient this wide 6 places, and 6 places of ten shares are 7 places of one.
     ten_shares = F.try_divide(total.cast("decimal(30,2)") * 10 * weight, weight_sum)
-    return (F.round(ten_shares, 1) * Decimal("0.1")).cast(WIDE_MONEY)
+    return (F.round(_with_places(ten_shares, 6), 1) * Decimal("0.1")).cast(WIDE_MONEY)
+
+
+def _with_places(quotient: Column, places: int) -> Column:
+    """Fail unless Spark gives the quotient so many places. The optimizer folds the check away."""
+    is_as_expected = F.typeof(quotient) == f"decimal(38,{places})"
+    complaint = f"shares are rounded correctly only while {PRECISION_SETTING} is true, its default"
+    return F.when(is_as_expected, quotient).otherwise(F.raise_error(complaint))
 
 
 def largest_first(number: Column) -> list[Column]:
