@@ -1,4 +1,4 @@
-"""Allocation rules written as group functions, in Python's exact integers."""
+"""Allocation rules written as page functions, in Python's exact integers."""
 
 from __future__ import annotations
 
@@ -6,67 +6,88 @@ from decimal import Decimal
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from centwise.operators.allocation_joins import allocate_by_joins
-from centwise.operators.callbacks import MAX_EVENTS_PER_CALL, Group, apply_per_group
-from centwise.schemas import ALLOCATION
+from centwise.operators.callbacks import EVENTS_PER_PAGE, Group, apply_per_page
+from centwise.schemas import ALLOCATION, EVENTS, WIDE_MONEY
 from centwise.sources.scratch import materialize
 
+PAYOUTS = StructType(
+    [
+        EVENTS["group_no"],
+        StructField("position", LongType()),
+        *(EVENTS[name] for name in ("id", "event_time", "weight")),
+        StructField("value", WIDE_MONEY),
+        StructField("paid_so_far", WIDE_MONEY),
+    ]
+)
+
+_SUMMARY = ("page_sum", "total")
+_PAGE_SHARES = StructType([*ALLOCATION, *(StructField(name, WIDE_MONEY) for name in _SUMMARY)])
 _MONEY_PLACES, _WEIGHT_PLACES = 2, 4
 # A share is first rounded to 7 places, which is to this many parts of a cent.
 _PARTS_PER_CENT = 100_000
 
 
 def allocate_by_function(
-    events: DataFrame, totals: DataFrame, max_events: int = MAX_EVENTS_PER_CALL
+    events: DataFrame, totals: DataFrame, page_size: int = EVENTS_PER_PAGE
 ) -> DataFrame:
-    """The standard allocation, by one call of :func:`remainder_to_largest` per group.
+    """The standard allocation, with every share of every group computed by :func:`page_shares`.
 
-    Groups of more than ``max_events`` events never go to one call; they are allocated by joins.
+    A group's remainder is then settled from one row per page.
     """
-    sized = materialize(totals.join(events.groupBy("group_no").count(), "group_no"), "group-sizes")
-    fits = F.col("count") <= max_events
-    called = apply_per_group(
-        events, sized.where(fits), remainder_to_largest, ALLOCATION, max_events=max_events
-    )
-    return called.unionByName(allocate_by_joins(events, sized.where(~fits)))
+    shares = apply_per_page(events, totals, page_shares, _PAGE_SHARES, page_size)
+    shares = materialize(shares, "page-shares")
+    group, value = Window.partitionBy("group_no"), F.col("value")
+    rank = F.row_number().over(group.orderBy(F.abs(value).desc(), "event_time", "id", "weight"))
+    remainder = F.col("total") - F.sum("page_sum").over(group)
+    settled = F.when(rank == 1, value + remainder).otherwise(value)
+    largest = shares.where("page_sum IS NOT NULL").withColumn("value", settled)
+    return shares.where("page_sum IS NULL").union(largest).drop(*_SUMMARY)
+
 
+def page_shares(group: Group, events: pa.Table) -> pa.Table:
+    """Each event's rounded share as ``value``.
 
-def remainder_to_largest(group: Group, events: pa.Table) -> pa.Table:
-    """Round every share, and add what is then missing to the first of the largest ones."""
+    The first of the page's largest shares also carries the page's sum and the group's total.
+    """
     weights = _weights(events)
-    if group.total_value is None or not group.total_weight:
-        return _with_values(events, [None] * len(weights))
-    total, whole = _whole(group.total_value, _MONEY_PLACES), _whole(group.total_weight)
-    cents = {
-        row: _nearest(_nearest(total * weight * _PARTS_PER_CENT, whole), _PARTS_PER_CENT)
-        for row, weight in enumerate(weights)
-        if weight is not None
-    }
-    receiver = max(cents, key=lambda row: abs(cents[row]))
-    cents[receiver] += total - sum(cents.values())
-    return _with_values(events, [cents.get(row) for row in range(len(weights))])
+    shares, sums, totals = ([None] * len(weights) for _ in range(3))
+    weighed = [row for row, weight in enumerate(weights) if weight is not None]
+    if weighed and group.total_value is not None and group.total_weight:
+        total, whole = _whole(group.total_value, _MONEY_PLACES), _whole(group.total_weight)
+        for row in weighed:
+            shares[row] = _share(total, weights[row], whole)
+        largest = max(weighed, key=lambda row: abs(shares[row]))
+        sums[largest], totals[largest] = sum(shares[row] for row in weighed), total
+    return _with_money(events, value=shares, page_sum=sums, total=totals)
 
 
 def carry_rounding_forward(group: Group, events: pa.Table) -> pa.Table:
-    """Allocate in time order, so that what was paid so far is always right to the nearest cent.
+    """Pay out in time order, so that ``paid_so_far`` is always right to the nearest cent.
 
     An event's value is what is due up to and including it, less what was due before it. That needs
-    only the weight of earlier pages, so a large group can be worked on page by page.
+    only the weight of earlier pages, so the result does not depend on where they are cut.
     """
-    weights = _weights(events)
+    weights, first = _weights(events), group.events_before + 1
+    events = events.append_column("position", pa.array(range(first, first + len(weights))))
     if group.total_value is None or not group.total_weight:
-        return _with_values(events, [None] * len(weights))
+        return _with_money(events, value=[None] * len(weights), paid_so_far=[None] * len(weights))
     total, whole = _whole(group.total_value, _MONEY_PLACES), _whole(group.total_weight)
     so_far = accumulate((weight or 0 for weight in weights), initial=_whole(group.weight_before))
-    due = [_nearest(total * weight, whole) for weight in so_far]
+    due = [_share(total, weight, whole) for weight in so_far]
     cents = [
         None if weight is None else now - before
         for weight, (before, now) in zip(weights, pairwise(due))
     ]
-    return _with_values(events, cents)
+    return _with_money(events, value=cents, paid_so_far=due[1:])
+
+
+def _share(total: int, weight: int, whole: int) -> int:
+    """The cents that ``weight`` earns, rounded to 7 places first."""
+    return _nearest(_nearest(total * weight * _PARTS_PER_CENT, whole), _PARTS_PER_CENT)
 
 
 def _whole(number: Decimal, places: int = _WEIGHT_PLACES) -> int:
@@ -86,6 +107,8 @@ def _weights(events: pa.Table) -> list[int | None]:
     return weights.view(pa.decimal128(16, 0)).cast(pa.int64()).to_pylist()
 
 
-def _with_values(events: pa.Table, cents: list[int | None]) -> pa.Table:
-    values = pa.array(cents, pa.decimal128(38, 0)).view(pa.decimal128(38, _MONEY_PLACES))
-    return events.append_column("value", values)
+def _with_money(events: pa.Table, **columns: list[int | None]) -> pa.Table:
+    for name, cents in columns.items():
+        amounts = pa.array(cents, pa.decimal128(38, 0)).view(pa.decimal128(38, _MONEY_PLACES))
+        events = events.append_column(name, amounts)
+    return events

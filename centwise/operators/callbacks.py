@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from decimal import Decimal
-from itertools import pairwise
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,7 +27,7 @@ from centwise.operators.skew import spread_over_cores
 from centwise.workers import ship_library
 
 MAX_SHARED_LOOKUP_ROWS = 100_000
-MAX_EVENTS_PER_CALL = 100_000
+EVENTS_PER_PAGE = 100_000
 
 # The results of small groups go back to Spark together, in batches of about this many rows.
 _RESULT_BATCH_ROWS = 10_000
@@ -43,13 +44,15 @@ class Group(NamedTuple):
     total_value: Decimal | None
     n_events: int
     total_weight: Decimal | None
-    # The events on earlier pages and their weight; both are zero unless the group is paged.
+    # The events on earlier pages and their weight; zero for a function of the whole group.
     events_before: int
     weight_before: Decimal
 
 
 RowFunction = Callable[[dict[str, Any]], Iterable[Mapping[str, Any]]]
-GroupFunction = Callable[[Group, pa.Table], pa.Table]
+BatchFunction = Callable[[pa.RecordBatch], pa.Table]
+GroupFunction = Callable[[Group, Iterator[pa.RecordBatch]], Iterable[pa.Table]]
+PageFunction = Callable[[Group, pa.Table], pa.Table]
 
 
 def share_lookup(table: DataFrame, key: str, value: str) -> Broadcast:
@@ -62,76 +65,111 @@ def share_lookup(table: DataFrame, key: str, value: str) -> Broadcast:
     return table.sparkSession.sparkContext.broadcast(dict(entries))
 
 
-def flat_map_rows(rows: DataFrame, function: RowFunction, schema: StructType) -> DataFrame:
-    """Call ``function`` on each row, as a dictionary, and gather the rows that it yields."""
+def flat_map_batches(rows: DataFrame, function: BatchFunction, schema: StructType) -> DataFrame:
+    """Call ``function`` on Arrow batches of ``rows``, and gather the tables that it returns.
+
+    Batches are cut anywhere, so the function has to treat each row by itself.
+    """
     ship_library(rows.sparkSession)
     arrow_schema = to_arrow_schema(schema)
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = [result for row in batch.to_pylist() for result in function(row)]
-            yield pa.RecordBatch.from_pylist(results, schema=arrow_schema)
+        return _gathered(map(function, batches), arrow_schema)
 
-    return spread_over_cores(rows, _WORTH_SPREADING_BYTES).mapInArrow(on_batches, schema)
+    return rows.mapInArrow(on_batches, schema)
+
+
+def flat_map_rows(rows: DataFrame, function: RowFunction, schema: StructType) -> DataFrame:
+    """Call ``function`` on each row, as a dictionary, and gather the rows that it yields.
+
+    Easier to write for than :func:`flat_map_batches`, and many times slower.
+    """
+    arrow_schema = to_arrow_schema(schema)
+
+    def on_batch(batch: pa.RecordBatch) -> pa.Table:
+        results = [result for row in batch.to_pylist() for result in function(row)]
+        return pa.Table.from_pylist(results, schema=arrow_schema)
+
+    return flat_map_batches(spread_over_cores(rows, _WORTH_SPREADING_BYTES), on_batch, schema)
 
 
 def apply_per_group(
+    events: DataFrame, totals: DataFrame, function: GroupFunction, schema: StructType
+) -> DataFrame:
+    """Call ``function`` exactly once per listed group, however large, and gather what it yields.
+
+    It gets the group's events in time order as an iterator of Arrow batches, so it need not hold
+    them all. One call runs in one task; prefer :func:`apply_per_page` if the rule allows it.
+    """
+    return _apply(events, totals, function, schema, F.col("position") == 1, page=F.lit(1))
+
+
+def apply_per_page(
     events: DataFrame,
     totals: DataFrame,
-    function: GroupFunction,
+    function: PageFunction,
     schema: StructType,
-    *,
-    max_events: int = MAX_EVENTS_PER_CALL,
-    paged: bool = False,
+    page_size: int = EVENTS_PER_PAGE,
 ) -> DataFrame:
-    """Call ``function`` once per listed group, with its events in time order as an Arrow table.
+    """Run a function that can take a group in consecutive pages, and gather what it returns.
 
-    The tables that it returns are gathered under ``schema``. No call gets more than ``max_events``
-    events. A larger group fails the query, unless ``paged`` declares that the function can work on
-    consecutive pages of a group; these then run in parallel, each told what came before it.
+    Each call gets up to ``page_size`` events of one listed group in time order as an Arrow table,
+    and is told what came before them. The pages of a large group run in parallel.
     """
+
+    def call(group: Group, batches: Iterator[pa.RecordBatch]) -> Iterable[pa.Table]:
+        return [function(group, pa.Table.from_batches(batches))]
+
+    opens_page = (F.col("position") - 1) % page_size == 0
+    return _apply(events, totals, call, schema, opens_page, page_number(page_size))
+
+
+def _apply(
+    events: DataFrame,
+    totals: DataFrame,
+    function: GroupFunction,
+    schema: StructType,
+    opens_call: Column,
+    page: Column,
+) -> DataFrame:
     ship_library(events.sparkSession)
     groups = (
         listed_groups(events, totals)
         .with_aggregates(_n_events=F.count("*"), _total_weight=F.sum("weight"))
         .with_positions(EVENT_LAYOUT.row_order, _weight_so_far="weight")
     )
-    if not paged:
-        too_large = F.format_string(f"group %s has more than {max_events} events", "group_no")
-        groups = groups.where(F.assert_true(F.col("_n_events") <= max_events, too_large).isNull())
-    events_before = F.col("position") - 1
     description = F.struct(
         "group_no",
         "total_value",
         F.col("_n_events").alias("n_events"),
         F.col("_total_weight").alias("total_weight"),
-        events_before.alias("events_before"),
+        (F.col("position") - 1).alias("events_before"),
         (F.col("_weight_so_far") - F.zeroifnull("weight")).alias("weight_before"),
     )
-    head = F.when(events_before % max_events == 0, description).alias(_HEAD)
+    head = F.when(opens_call, description).alias(_HEAD)
     columns, arrow_schema = events.columns, to_arrow_schema(schema)
 
-    # One stream of rows per task, cut into pages there, is far cheaper than one stream per group.
+    # One stream of rows per task, cut into calls there, is far cheaper than one stream per group.
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _gathered((function(*page) for page in _pages(batches)), arrow_schema)
+        calls = groupby(_pieces(batches), key=itemgetter(0))
+        results = (function(group, map(itemgetter(1), pieces)) for group, pieces in calls)
+        return _gathered(chain.from_iterable(results), arrow_schema)
 
-    pages = groups.in_pages(page_number(max_events))
+    pages = groups.in_pages(page)
     return pages.finish(lambda rows: rows.select(*columns, head).mapInArrow(on_batches, schema))
 
 
-def _pages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, pa.Table]]:
-    """Cut a task's rows before each row with a head; a page may reach over several batches."""
-    group, pieces = None, []
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, pa.RecordBatch]]:
+    """Cut a task's batches before each row with a head, and name the call that each piece is for."""
+    group = None
     for batch in batches:
         heads, rows = batch[_HEAD], batch.drop_columns(_HEAD)
         cuts = [*pc.indices_nonzero(heads.is_valid()).to_pylist(), len(rows)]
-        pieces.append(rows[: cuts[0]])
+        if cuts[0]:
+            yield group, rows[: cuts[0]]
         for head, (start, end) in zip(heads.drop_null().to_pylist(), pairwise(cuts)):
-            if group is not None:
-                yield group, pa.Table.from_batches(pieces)
-            group, pieces = Group(**head), [rows[start:end]]
-    if group is not None:
-        yield group, pa.Table.from_batches(pieces)
+            group = Group(**head)
+            yield group, rows[start:end]
 
 
 def _gathered(results: Iterable[pa.Table], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ def allocate_with_joins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allocate_with_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same rows as :func:`allocate_by_weight`, by a Python function called for each group."""
+    """The same rows as :func:`allocate_by_weight`, with every share from a Python function."""
     return allocate_by_function(*load_events_and_totals(spark, data_dir))
 
 

@@ -275,15 +275,19 @@ SELECT group_no, id, {money("sum(paid)")} AS old_value, {money("sum(due)")} AS n
 FROM amounts GROUP BY group_no, id HAVING sum(paid) <> sum(due)
 """
 
-_CARRIED_VALUE = (
-    f"{nearest('total * so_far', 'whole')} - {nearest('total * (so_far - part)', 'whole')}"
-)
 CARRIED_FORWARD_ALLOCATION = f"""
 WITH weighed AS (
-    SELECT {_EVENT}, {cents("total_value")} AS total, {units("weight")} AS part,
+    SELECT {_EVENT}, {cents("total_value")} AS total,
            sum({units("weight")}) OVER (PARTITION BY group_no) AS whole,
-           sum({units("weight")}) OVER {_SO_FAR} AS so_far
+           coalesce(sum({units("weight")}) OVER {_SO_FAR}, 0) AS part,
+           count(*) OVER {_SO_FAR} AS position
     FROM weighted_events JOIN group_totals USING (group_no)
+), paid AS (
+    SELECT *, {_DECIMAL_SHARE} AS due FROM weighed
+), stepped AS (
+    SELECT *, due - lag(due, 1, 0) OVER (PARTITION BY group_no ORDER BY position) AS step FROM paid
 )
-SELECT {_EVENT}, {money(_CARRIED_VALUE)} AS value FROM weighed
+SELECT group_no, position, id, event_time, weight,
+       {money("if(weight IS NULL, NULL, step)")} AS value, {money("due")} AS paid_so_far
+FROM stepped
 """

@@ -1,52 +1,31 @@
-"""Rules written in plain Python, run per group and per row."""
+"""Rules written in Python, run per group and per row."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import ROUND_HALF_UP
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from centwise.functions.money import CENT
-from centwise.operators.allocation_functions import carry_rounding_forward
-from centwise.operators.bonuses import DEFAULT_DEPT, DEFAULT_RATE
-from centwise.operators.callbacks import apply_per_group, flat_map_rows, share_lookup
-from centwise.schemas import ALLOCATION, MONEY
+from centwise.operators.accruals import ACCRUALS, monthly_accruals
+from centwise.operators.allocation_functions import PAYOUTS, carry_rounding_forward
+from centwise.operators.callbacks import apply_per_page, flat_map_batches, share_lookup
 from centwise.sources.catalog import load_events_and_totals, load_table
 
-MONTHS = 12
-ACCRUALS = StructType(
-    [
-        StructField("employee_no", LongType()),
-        StructField("month", IntegerType()),
-        StructField("accrued", MONEY),
-    ]
-)
-
 
 def apply_function_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the value that a Python function, run on each group, gives it.
 
-    The function pays a group's events in time order and carries each rounding error forward.
+    The function pays a group's events in time order and carries each rounding error forward. It can
+    take a group in pages, so that a huge group is spread over many tasks.
     """
     events, totals = load_events_and_totals(spark, data_dir)
-    return apply_per_group(events, totals, carry_rounding_forward, ALLOCATION, paged=True)
+    return apply_per_page(events, totals, carry_rounding_forward, PAYOUTS)
 
 
 def apply_function_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each employee's bonus has accrued by the end of every month.
 
-    A Python rule expands each employee into twelve rows, or none if there is no bonus. It finds the
-    rate in a lookup that is sent to every executor once.
+    A Python rule on Arrow batches expands each employee into twelve rows, or none if there is no
+    bonus. It finds the rate in a lookup that is sent to every executor once.
     """
     rates = share_lookup(load_table(spark, data_dir, "bonus_rates"), "dept", "rate")
-
-    def accruals(employee: dict) -> Iterator[dict]:
-        rate = rates.value.get(employee["dept"], rates.value.get(DEFAULT_DEPT, DEFAULT_RATE))
-        bonus = ((employee["yearly_gross_pay"] or 0) * rate * CENT).quantize(CENT, ROUND_HALF_UP)
-        for month in range(1, MONTHS + 1) if bonus else ():
-            accrued = (bonus * month / MONTHS).quantize(CENT, ROUND_HALF_UP)
-            yield {"employee_no": employee["employee_no"], "month": month, "accrued": accrued}
-
-    return flat_map_rows(load_table(spark, data_dir, "employees").drop("name"), accruals, ACCRUALS)
+    employees = load_table(spark, data_dir, "employees").drop("name")
+    return flat_map_batches(employees, lambda batch: monthly_accruals(batch, rates.value), ACCRUALS)

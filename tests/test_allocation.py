@@ -2,6 +2,7 @@
 
 from collections import Counter
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from hypothesis import given
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 
 from centwise import Layout, allocate
 from centwise.errors import CheckFailed, SchemaMismatch
-from centwise.operators import audit, records
+from centwise.functions.money import PRECISION_SETTING
+from centwise.operators import allocation_functions, audit, records
 from centwise.operators.allocation import allocate_group, rough_shares
 from centwise.operators.allocation_functions import allocate_by_function
-from centwise.operators.allocation_methods import METHODS
+from centwise.operators.allocation_methods import METHODS, compare_methods
 from centwise.schemas import ALLOCATION, EVENTS, GROUP_TOTALS
 from tests import brute_force, random_rows
 from tests.comparison import bag, rows_of
+from tests.conftest import changed_settings
 from tests.frames import at, column, frame, groups
 
 every_method = pytest.mark.parametrize("method", METHODS.values(), ids=METHODS)
@@ -83,7 +86,33 @@ def test_no_input_gives_no_rows_in_the_declared_schema(spark, method):
 
 def test_groups_too_large_for_one_call_are_still_allocated(spark):
     events, totals = groups(spark, {1: ("10", [1, 2]), 2: ("10", [1, 1, 1]), 3: ("1", [3] * 7)})
-    assert bag(allocate_by_function(events, totals, max_events=3)) == bag(allocate(events, totals))
+    assert bag(allocate_by_function(events, totals, page_size=3)) == bag(allocate(events, totals))
+
+
+def test_a_fault_in_the_function_shows_for_a_group_of_several_pages(spark, monkeypatch):
+    sound_shares = allocation_functions.page_shares
+
+    def faulty_after_the_first_page(group, events):
+        factor = 2 if group.events_before else 1
+        return sound_shares(group._replace(total_weight=group.total_weight * factor), events)
+
+    monkeypatch.setattr(allocation_functions, "page_shares", faulty_after_the_first_page)
+    monkeypatch.setitem(METHODS, "function", partial(allocate_by_function, page_size=2))
+    compared = compare_methods(*groups(spark, {1: ("10", [1] * 5), 2: ("10", [1, 1])}))
+    assert dict(rows_of(compared.select("method", "n_unmatched")))["function"] == 4
+
+
+def test_a_remainder_is_settled_even_if_the_first_page_has_no_weight(spark):
+    events, totals = groups(spark, {1: ("1", [None, None, 1, 1, 1])})
+    allocated = allocate_by_function(events, totals, page_size=2)
+    assert column(allocated, "value") == [None, None, "0.34", "0.33", "0.33"]
+
+
+@pytest.mark.parametrize("method", ["windows", "joins"])
+def test_a_setting_that_would_change_the_rounding_is_refused(spark, method):
+    with changed_settings(spark, {PRECISION_SETTING: "false"}):
+        with pytest.raises(SparkRuntimeException, match="rounded correctly only while"):
+            METHODS[method](*groups(spark, {1: ("1", [1, 99])})).collect()
 
 
 def test_any_table_can_be_allocated_and_keeps_its_columns(spark):

@@ -4,22 +4,22 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
 from centwise.errors import CheckFailed
 from centwise.operators import callbacks
-from centwise.operators.allocation_functions import carry_rounding_forward
-from centwise.schemas import ALLOCATION
+from centwise.operators.accruals import monthly_accruals
+from centwise.operators.allocation_functions import PAYOUTS, carry_rounding_forward
+from centwise.schemas import ALLOCATION, EMPLOYEES, EVENTS, GROUP_TOTALS
 from tests.comparison import rows_of
 from tests.conftest import changed_settings
-from tests.frames import column, frame, groups
+from tests.frames import arrow_table, column, frame, groups
 
 CALLS = "group_no LONG, total DECIMAL(16,2), n LONG, before LONG, weight_before LONG, ids STRING"
 
 
-def calls(events, totals, **options) -> list[tuple]:
-    """What a group function is given, a row per call."""
+def calls(events, totals, page_size=None) -> list[tuple]:
+    """What a function of whole groups, or of pages, is given; a row per call."""
 
     def describe(group, rows):
         ids = " ".join(map(str, rows["id"].to_pylist()))
@@ -27,8 +27,14 @@ def calls(events, totals, **options) -> list[tuple]:
         paging = {"before": group.events_before, "weight_before": int(group.weight_before)}
         return pa.Table.from_pylist([{"ids": ids, **call, **paging}])
 
+    def describe_whole(group, batches):
+        yield describe(group, pa.Table.from_batches(batches))
+
     latest_first, schema = events.orderBy("id", ascending=False), StructType.fromDDL(CALLS)
-    described = callbacks.apply_per_group(latest_first, totals, describe, schema, **options)
+    if page_size:
+        described = callbacks.apply_per_page(latest_first, totals, describe, schema, page_size)
+    else:
+        described = callbacks.apply_per_group(latest_first, totals, describe_whole, schema)
     return sorted(map(tuple, described.collect()))
 
 
@@ -45,32 +51,57 @@ def test_a_group_is_not_cut_where_a_transfer_batch_ends(spark):
 
 
 def test_each_page_is_told_what_came_before(spark):
-    found = calls(*groups(spark, {1: (9, [1, None, 3, 4, 5])}), max_events=2, paged=True)
+    found = calls(*groups(spark, {1: (9, [1, None, 3, 4, 5])}), page_size=2)
     assert found == [(1, 9, 5, 0, 0, "1 2"), (1, 9, 5, 2, 1, "3 4"), (1, 9, 5, 4, 8, "5")]
 
 
-def test_a_large_group_is_never_cut_without_consent(spark):
-    with pytest.raises(SparkRuntimeException, match="group 1 has more than 2 events"):
-        calls(*groups(spark, {1: (9, [1, 2, 3])}), max_events=2)
+@pytest.mark.usefixtures("large_scale_plans", "many_slices")
+def test_a_group_of_any_size_comes_in_one_call_and_in_order(spark):
+    n_events = callbacks.EVENTS_PER_PAGE + 1
+    events = spark.range(n_events).selectExpr(
+        "id", "timestamp_seconds(id) AS event_time", "1L AS group_no", "1 AS weight"
+    )
+    (call,) = calls(events, frame(spark, [(1, 9)], GROUP_TOTALS))
+    assert call == (1, 9, n_events, 0, 0, " ".join(map(str, range(n_events))))
+
+
+def test_a_function_may_leave_some_of_its_group_unread(spark):
+    def first_event(group, batches):
+        yield pa.Table.from_batches([next(batches)])[:1]
+
+    events, totals = groups(spark, {1: (1, [1] * 5), 2: (2, [1] * 3)})
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert column(callbacks.apply_per_group(events, totals, first_event, EVENTS), "id") == [1, 6]
 
 
-@pytest.mark.parametrize("max_events", [7, 100])
+@pytest.mark.parametrize("page_size", [7, 100])
 @pytest.mark.usefixtures("large_scale_plans", "many_slices")
-def test_carried_rounding_does_not_depend_on_the_pages(spark, max_events):
+def test_carried_rounding_does_not_depend_on_the_pages(spark, page_size):
     events, totals = groups(spark, {1: ("0.20", [1] * 60)})
-    allocated = callbacks.apply_per_group(
-        events, totals, carry_rounding_forward, ALLOCATION, max_events=max_events, paged=True
-    )
-    assert column(allocated, "value") == ["0.00", "0.01", "0.00"] * 20
+    paid = callbacks.apply_per_page(events, totals, carry_rounding_forward, PAYOUTS, page_size)
+    assert column(paid, "value") == ["0.00", "0.01", "0.00"] * 20
+    assert column(paid, "position") == list(range(1, 61))
 
 
 def test_a_group_function_may_return_nothing(spark):
     events, totals = groups(spark, {1: (1, [1])})
-    gathered = callbacks.apply_per_group(events, totals, lambda *_: pa.table({}), ALLOCATION)
+    gathered = callbacks.apply_per_group(events, totals, lambda *_: [pa.table({})], ALLOCATION)
     assert gathered.columns == ALLOCATION.names
     assert gathered.isEmpty()
 
 
+def test_accruals_on_a_batch_match_those_worked_by_hand():
+    staff = [(1, "", "post", "1000.20"), (2, "", None, "-2.40"), (3, "", "post", None)]
+    (batch,) = arrow_table([*staff, (4, "", "post", "0.19")], EMPLOYEES).to_batches()
+    accruals = monthly_accruals(batch, {"post": Decimal("2.50")}).to_pydict()
+    assert accruals["employee_no"] == [1] * 12 + [2] * 12
+    assert accruals["month"] == [*range(1, 13)] * 2
+    # 2.5% of 1000.20 is 25.005, paid as 25.01, and the default 1.25% of -2.40 is -0.03.
+    first = "2.08 4.17 6.25 8.34 10.42 12.51 14.59 16.67 18.76 20.84 22.93 25.01"
+    second = "0.00 -0.01 -0.01 -0.01 -0.01 -0.02 -0.02 -0.02 -0.02 -0.03 -0.03 -0.03"
+    assert list(map(str, accruals["accrued"])) == f"{first} {second}".split()
+
+
 def test_a_row_becomes_any_number_of_rows_with_a_shared_lookup(spark):
     prices = frame(spark, [("a", "1.50")], "item STRING, price DECIMAL(4,2)")
     lookup = callbacks.share_lookup(prices, "item", "price")
