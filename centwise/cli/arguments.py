@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from centwise.operators.text_fields import conform
 from centwise.operators.validation import hold_to_schema
-from centwise.sources.csv_files import read_by_header
+from centwise.schemas import PROBLEM, RAW_LINE
+from centwise.sources.deliveries import read_by_header
 from centwise.sources.versioned import VersionedTable
 
 Run = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -26,6 +28,9 @@ class Argument:
 
 
 NUMBERED = Argument("--numbered", "the files start with a column row_no", action="store_true")
+MULTILINE = Argument(
+    "--multiline", "quoted CSV fields may span lines; one task reads each file", action="store_true"
+)
 
 
 @dataclass(frozen=True)
@@ -56,10 +61,17 @@ def input_table(name: str, schema: StructType) -> Argument:
     return Argument(name, f"{', '.join(schema.names)} ({kinds})")
 
 
-def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table of any kind that :func:`input_table` names, and hold it to ``schema``."""
+def read_input(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
+) -> DataFrame:
+    """Read a table of any kind that :func:`input_table` names, and hold it to ``schema``.
+
+    There is no quarantine here, so a damaged CSV line fails the job.
+    """
     if path.rstrip("/").endswith(".csv"):
-        rows = conform(read_by_header(spark, path, schema), schema)
+        lines = read_by_header(spark, path, schema, multiline=multiline)
+        complaint = F.concat(F.lit(f"{path} has a damaged line: "), RAW_LINE)
+        rows = conform(lines.where(F.assert_true(F.isnull(PROBLEM), complaint).isNull()), schema)
     elif (table := VersionedTable(spark, path)).version:
         rows = table.read()
     else:

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from centwise import schemas
-from centwise.cli.arguments import NUMBERED, Argument, command, input_table, positive, read_input
+from centwise.cli.arguments import (
+    MULTILINE,
+    NUMBERED,
+    Argument,
+    command,
+    input_table,
+    positive,
+    read_input,
+)
 from centwise.functions.words import ascii_words, unicode_words
 from centwise.jobs import ingest
 from centwise.jobs.allocation import CHECKING_METHODS, run_allocation
@@ -20,14 +28,12 @@ from centwise.jobs.word_count import count_text_files
 from centwise.operators.bonuses import SIGNIFICANT_DIGITS
 from centwise.plans.registry import named_queries
 from centwise.sources import lakehouse, storage
-from centwise.sources.csv_files import read_delivery, write_csv
+from centwise.sources.csv_files import write_csv
+from centwise.sources.deliveries import count_data_lines, read_delivery
 from centwise.sources.parquet_files import write_parquet
 from centwise.sources.synthetic import synthetic_events, synthetic_totals
 
 _NEW_PARQUET_FOLDER = Argument("output", "a new Parquet folder")
-_SPLIT_FILES = Argument(
-    "--split-files", "no field spans lines, so several tasks can read one file", action="store_true"
-)
 
 
 def _delivery(fields: StructType) -> Argument:
@@ -35,7 +41,7 @@ def _delivery(fields: StructType) -> Argument:
 
 
 def _read_delivery(spark: SparkSession, options: Namespace, fields: StructType) -> DataFrame:
-    layout = {"numbered": options.numbered, "multiline": not options.split_files}
+    layout = {"numbered": options.numbered, "multiline": options.multiline}
     return read_delivery(spark, options.delivery, fields, **layout)
 
 
@@ -59,14 +65,14 @@ def generate(spark: SparkSession, options: Namespace) -> DataFrame:
 @command(
     Argument("events", "CSV with id, event_time, group_no and weight"),
     Argument("groups", "CSV with group_no and total_value"),
-    Argument("output", "gets the Parquet folders 'allocation' and 'rounding_errors', and a report"),
+    Argument("output", "gets 'allocation', 'rounding_errors', 'damaged_lines' and a report"),
     Argument("--check-by", "the second method", choices=CHECKING_METHODS, default="joins"),
-    _SPLIT_FILES,
+    MULTILINE,
 )
 def allocate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Split each group's total over its events by weight, and prove the result."""
     paths = options.events, options.groups, options.output
-    multiline = not options.split_files
+    multiline = options.multiline
     return run_allocation(spark, *paths, check_by=options.check_by, multiline=multiline).rows
 
 
@@ -94,7 +100,7 @@ def export_csv(spark: SparkSession, options: Namespace) -> DataFrame:
     return export_allocation_csv(allocation, options.output, options.files)
 
 
-@command(_delivery(schemas.EVENTS), _NEW_PARQUET_FOLDER, NUMBERED, _SPLIT_FILES)
+@command(_delivery(schemas.EVENTS), _NEW_PARQUET_FOLDER, NUMBERED, MULTILINE)
 def load_events(spark: SparkSession, options: Namespace) -> DataFrame:
     """Type an events delivery; fields that cannot be read become null."""
     delivery = _read_delivery(spark, options, schemas.EVENTS)
@@ -105,7 +111,7 @@ def load_events(spark: SparkSession, options: Namespace) -> DataFrame:
     _delivery(schemas.GROUP_TOTALS),
     Argument("output", "gets the Parquet folders 'groups' and 'set_aside'"),
     NUMBERED,
-    _SPLIT_FILES,
+    MULTILINE,
 )
 def load_groups(spark: SparkSession, options: Namespace) -> DataFrame:
     """Type a groups delivery, keeping the first listing of each group."""
@@ -117,12 +123,22 @@ def load_groups(spark: SparkSession, options: Namespace) -> DataFrame:
     _delivery(schemas.EVENTS),
     Argument("output", "gets the Parquet folders 'accepted' and 'quarantine'"),
     NUMBERED,
-    _SPLIT_FILES,
+    MULTILINE,
 )
 def quarantine(spark: SparkSession, options: Namespace) -> DataFrame:
     """Accept the readable rows of an events delivery, and name what failed in the others."""
     delivery = _read_delivery(spark, options, schemas.EVENTS)
-    return ingest.quarantine_events(delivery, options.output).rows
+    n_lines = None if options.multiline else count_data_lines(spark, options.delivery)
+    return ingest.quarantine_events(delivery, options.output, n_lines).rows
+
+
+@command(
+    Argument("delivery", "CSV with id, event_time, group_no and weight, and perhaps row_no first"),
+    Argument("output", "gets the Parquet folders 'events' and 'quarantine'"),
+)
+def load_raw_events(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Type an events delivery, quarantine its damaged lines, and account for every line."""
+    return ingest.load_raw_events(spark, options.delivery, options.output).rows
 
 
 @command(
@@ -130,10 +146,11 @@ def quarantine(spark: SparkSession, options: Namespace) -> DataFrame:
     input_table("rates", schemas.BONUS_RATES),
     _NEW_PARQUET_FOLDER,
     Argument("--to-cent", "do not round to two significant digits", action="store_true"),
+    MULTILINE,
 )
 def bonuses(spark: SparkSession, options: Namespace) -> DataFrame:
     """Work out each employee's bonus from their pay and their department's rate."""
-    employees = read_input(spark, options.employees, schemas.EMPLOYEES)
+    employees = read_input(spark, options.employees, schemas.EMPLOYEES, options.multiline)
     rates = read_input(spark, options.rates, schemas.BONUS_RATES)
     outcome = run_bonuses(employees, rates, None if options.to_cent else SIGNIFICANT_DIGITS)
     return write_parquet(outcome.rows, options.output)
@@ -143,10 +160,11 @@ def bonuses(spark: SparkSession, options: Namespace) -> DataFrame:
     input_table("languages", schemas.LANGUAGES),
     Argument("output", "gets the folders 'parquet' and 'csv'"),
     Argument("--files", "the number of files per folder", type=positive, default=1),
+    MULTILINE,
 )
 def store_files(spark: SparkSession, options: Namespace) -> DataFrame:
     """Sort the languages, store them as Parquet and as CSV, and read both back."""
-    languages = read_input(spark, options.languages, schemas.LANGUAGES)
+    languages = read_input(spark, options.languages, schemas.LANGUAGES, options.multiline)
     return store_as_files(languages, options.output, options.files).rows
 
 
@@ -155,10 +173,11 @@ def store_files(spark: SparkSession, options: Namespace) -> DataFrame:
     Argument("output", "the folder of the new table"),
     Argument("--format", "the format", choices=lakehouse.TABLE_FORMATS, default=lakehouse.DELTA),
     Argument("--fallback", "used if that is not installed", choices=lakehouse.TABLE_FORMATS),
+    MULTILINE,
 )
 def store_table(spark: SparkSession, options: Namespace) -> DataFrame:
     """Sort the languages, store them as a transactional table, and read it back."""
-    languages = read_input(spark, options.languages, schemas.LANGUAGES)
+    languages = read_input(spark, options.languages, schemas.LANGUAGES, options.multiline)
     return store_as_table(languages, options.output, options.format, options.fallback).rows
 
 
@@ -192,6 +211,7 @@ COMMANDS = [
     load_events,
     load_groups,
     quarantine,
+    load_raw_events,
     bonuses,
     store_files,
     store_table,

@@ -14,13 +14,14 @@ from centwise.sources.scratch import scratch_folder
 from centwise.sources.versioned import VersionedTable
 from centwise.streaming import inputs
 from centwise.streaming.events import start_allocation, start_event_ingest
-from centwise.streaming.runner import StreamRun
+from centwise.streaming.runner import KEEP_VERSIONS, StreamRun
 from centwise.streaming.word_counts import start_word_count
 
 _PACE = (
     Argument("--drain", "stop when the input is used up", action="store_true"),
     Argument("--interval", "the least time between micro-batches", default="1 second"),
     Argument("--files-per-batch", "the most files that a micro-batch takes", type=positive),
+    Argument("--keep-versions", "superseded versions to keep", type=positive, default=KEEP_VERSIONS),
 )
 
 
@@ -78,7 +79,7 @@ def line_source(spark: SparkSession, source: str, files_per_batch: int | None =
 
 def _run(spark: SparkSession, options: Namespace) -> StreamRun:
     home = options.output or scratch_folder(spark, "stream")
-    return StreamRun(f"{home}/checkpoint", options.drain, options.interval)
+    return StreamRun(f"{home}/checkpoint", options.drain, options.interval, options.keep_versions)
 
 
 COMMANDS = [stream_words, stream_ingest, stream_allocate]

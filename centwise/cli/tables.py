@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from centwise import schemas
 from centwise.cli.arguments import Argument, command, input_table, read_input
 from centwise.jobs import ingest, maintenance
-from centwise.sources.csv_files import read_by_header
+from centwise.sources.deliveries import read_by_header
 from centwise.sources.versioned import VersionedTable
 
-log = logging.getLogger(__name__)
-
 _TABLE = Argument("table", "the folder of a versioned table")
 
 
@@ -32,12 +29,16 @@ def create_table(spark: SparkSession, options: Namespace) -> DataFrame:
     return VersionedTable.create(rows, options.table, [options.key] if options.key else []).read()
 
 
-@command(input_table("events", schemas.EVENTS), input_table("totals", schemas.GROUP_TOTALS), _TABLE)
+@command(
+    input_table("events", schemas.EVENTS),
+    input_table("totals", schemas.GROUP_TOTALS),
+    Argument("ledger", "a new folder for the tables 'events', 'totals' and 'allocation'"),
+)
 def create_allocation(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Store an allocation as a versioned table, which 'reallocate' can then keep up to date."""
+    """Store an allocation with its inputs, for 'reallocate' to keep up to date."""
     events = read_input(spark, options.events, schemas.EVENTS)
     totals = read_input(spark, options.totals, schemas.GROUP_TOTALS)
-    return maintenance.store_allocation(events, totals, options.table).read()
+    return maintenance.Ledger.create(events, totals, options.ledger).allocation.read()
 
 
 @command(Argument("delivery", "CSV with id, event_time, group_no and weight"), _TABLE)
@@ -55,33 +56,18 @@ def merge(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 @command(
-    input_table("events", schemas.EVENTS),
-    input_table("totals", schemas.GROUP_TOTALS),
     input_table("corrections", schemas.EVENT_CORRECTIONS),
     input_table("revisions", schemas.GROUP_REVISIONS),
-    Argument("table", "the folder of a table from 'create-allocation'"),
+    Argument("ledger", "a folder from 'create-allocation'"),
 )
 def reallocate(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Allocate the groups that corrections and revisions touch anew, in a stored allocation."""
-    table = VersionedTable(spark, options.table)
-    maintenance.reallocate_after_changes(
-        table,
-        read_input(spark, options.events, schemas.EVENTS),
-        read_input(spark, options.totals, schemas.GROUP_TOTALS),
+    """Merge corrections and revisions into a ledger, and allocate the groups they touch anew."""
+    ledger = maintenance.Ledger(spark, options.ledger)
+    ledger.apply(
         read_input(spark, options.corrections, schemas.EVENT_CORRECTIONS),
         read_input(spark, options.revisions, schemas.GROUP_REVISIONS),
     )
-    return table.read()
-
-
-@command(_TABLE)
-def compact(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Rewrite a table that has seen many changes in one piece, to make reading it cheaper."""
-    table = VersionedTable(spark, options.table)
-    table.compact()
-    for folder in table.superseded_folders():
-        log.info("no longer needed: the Parquet files in %s", folder)
-    return table.read()
+    return ledger.allocation.read()
 
 
 @command(_TABLE, rows_shown=20)
@@ -96,6 +82,5 @@ COMMANDS = [
     merge,
     create_allocation,
     reallocate,
-    compact,
     show_table,
 ]

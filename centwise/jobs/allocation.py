@@ -14,13 +14,13 @@ from centwise.operators.allocation_methods import METHODS
 from centwise.operators.audit import control_totals, events_left_out
 from centwise.operators.changes import latest_versions
 from centwise.operators.ordering import sort_across_tasks
-from centwise.operators.reconcile import agreement, count_copies
+from centwise.operators.reconcile import agreement, count_copies, stack_tables
 from centwise.operators.text_fields import conform, first_listings
-from centwise.schemas import ALLOCATION, EVENTS, GROUP_TOTALS
+from centwise.schemas import ALLOCATION, EVENTS, GROUP_TOTALS, PROBLEM, RAW_LINE
 from centwise.sources import storage
-from centwise.sources.csv_files import read_by_header, with_row_no
+from centwise.sources.deliveries import read_by_header, with_row_no
 from centwise.sources.parquet_files import write_parquet
-from centwise.sources.scratch import materialize, scratch_scope
+from centwise.sources.scratch import checkpoint, materialize, scratch_scope
 
 DELIVERY_ORDER = ["group_no", "event_time", "id"]
 CHECKING_METHODS = ("joins", "function")
@@ -33,13 +33,14 @@ def run_allocation(
     output: str,
     *,
     check_by: str = "joins",
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> Outcome:
     """Allocate the totals in ``groups_csv`` to the events in ``events_csv``, and prove the result.
 
     Under ``output`` it writes ``allocation``, sorted by group, time and id, each group's
-    ``rounding_errors``, and last of all ``report.json``. None of them is written unless the control
-    totals balance and the independent method ``check_by`` arrives at exactly the same rows.
+    ``rounding_errors``, the ``damaged_lines`` of both inputs, which take no part, and last of all
+    ``report.json``. None of them is written unless the control totals balance and the independent
+    method ``check_by`` arrives at exactly the same rows. The outcome's rows are in order too.
 
     Args:
         multiline: allow line ends inside quoted fields, at the price of one task per file.
@@ -47,13 +48,15 @@ def run_allocation(
     if check_by not in CHECKING_METHODS:
         raise ValueError(f"check_by must be one of {CHECKING_METHODS}, not {check_by!r}")
     allocation_folder, errors_folder = f"{output}/allocation", f"{output}/rounding_errors"
-    report_file = f"{output}/report.json"
-    storage.refuse_existing(spark, allocation_folder, errors_folder, report_file)
+    damaged_folder, report_file = f"{output}/damaged_lines", f"{output}/report.json"
+    storage.refuse_existing(spark, allocation_folder, errors_folder, damaged_folder, report_file)
     event_text = read_by_header(spark, events_csv, EVENTS, multiline=multiline)
     group_text = with_row_no(read_by_header(spark, groups_csv, GROUP_TOTALS, multiline=multiline))
 
     with scratch_scope():
-        events = materialize(conform(event_text, EVENTS).select(*EVENTS.names), "events")
+        typed = conform(event_text, EVENTS).select(*EVENTS.names, PROBLEM, RAW_LINE)
+        event_lines = materialize(typed, "events")
+        events = event_lines.select(*EVENTS.names)
         totals = materialize(first_listings(group_text).select(*GROUP_TOTALS.names), "totals")
         detailed = materialize(allocate(events, totals, keep_share=True), "allocation")
         allocation = detailed.drop("share")
@@ -63,8 +66,11 @@ def run_allocation(
         methods = cross_check(results, storage.unique_name(f"{output}/disputed"))
 
         write_parquet(_booked_errors(detailed, totals), errors_folder)
-        stored = write_parquet(sort_across_tasks(allocation, DELIVERY_ORDER), allocation_folder)
-    outcome = Outcome.logged("allocation", stored, **figures, methods=methods)
+        damaged = _damaged_lines(events=event_lines, groups=group_text)
+        figures["n_damaged_lines"] = write_parquet(damaged, damaged_folder).count()
+        ordered = checkpoint(sort_across_tasks(allocation, DELIVERY_ORDER))
+        write_parquet(ordered, allocation_folder)
+    outcome = Outcome.logged("allocation", ordered, **figures, methods=methods)
     storage.create_text(spark, report_file, outcome.report_as_json())
     return outcome
 
@@ -85,6 +91,11 @@ def cross_check(results: Mapping[str, DataFrame], disputed_folder: str) -> list[
     return figures
 
 
+def _damaged_lines(**inputs: DataFrame) -> DataFrame:
+    lines = {name: rows.select(PROBLEM, RAW_LINE).dropna() for name, rows in inputs.items()}
+    return stack_tables(lines, "input")
+
+
 def _booked_errors(detailed: DataFrame, totals: DataFrame) -> DataFrame:
     receivers = detailed.where("value != share").join(totals, "group_no")
     return receivers.selectExpr("group_no", "total_value", "value - share AS rounding_error", "id")

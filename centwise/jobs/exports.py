@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from centwise.jobs.allocation import DELIVERY_ORDER
 from centwise.operators.ordering import Order, number_rows, sort_across_tasks
 from centwise.operators.reconcile import differences
+from centwise.operators.skew import shuffle_tasks
 from centwise.operators.validation import require_empty
 from centwise.schemas import ALLOCATION, as_text
 from centwise.sources import storage
@@ -21,8 +22,8 @@ def export_sorted(
     rows: DataFrame, order: Order, folder: str, files: int | None = None
 ) -> DataFrame:
     """Write ``rows`` with their ``position`` to Parquet files that, by name, follow ``order``."""
-    if files is not None and files > MAX_SORTED_FILES:
-        raise ValueError(f"at most {MAX_SORTED_FILES} files sort by name, not {files}")
+    if (most_files := files or shuffle_tasks(rows.sparkSession)) > MAX_SORTED_FILES:
+        raise ValueError(f"at most {MAX_SORTED_FILES} files sort by name, not {most_files}")
     storage.refuse_existing(rows.sparkSession, folder)
     numbered = number_rows(rows, order, slices=files)
     return write_parquet(numbered.select("position", *rows.columns), folder)
@@ -31,16 +32,19 @@ def export_sorted(
 def export_allocation_csv(
     allocation: DataFrame, folder: str, files: int | None = None
 ) -> DataFrame:
-    """Write an allocation as CSV, sorted by group, time and id, and return the files as text."""
+    """Write an allocation as CSV, sorted by group, time and id, and return the files as text.
+
+    Sorting reads the allocation twice, so give one that is stored.
+    """
     ordered = sort_across_tasks(allocation.select(*ALLOCATION.names), DELIVERY_ORDER, files)
     write_csv(ordered, folder)
-    # Numbers and times hold no line ends, so large files can be split.
-    return read_csv(allocation.sparkSession, folder, as_text(ALLOCATION), multiline=False)
+    return read_csv(allocation.sparkSession, folder, as_text(ALLOCATION))
 
 
 def export_csv_verified(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as CSV and return them as read back, having made sure that nothing changed."""
     write_csv(rows, folder)
-    read_back = read_csv(rows.sparkSession, folder, rows.schema, keep_empty_text=True)
+    spark = rows.sparkSession
+    read_back = read_csv(spark, folder, rows.schema, keep_empty_text=True, multiline=True)
     require_empty(differences(rows, read_back), f"{folder} does not read back as it was written")
     return read_back

@@ -1,22 +1,45 @@
-"""Loading CSV deliveries, as :mod:`~centwise.sources.csv_files` reads them, into typed tables."""
+"""Loading CSV deliveries, as :mod:`~centwise.sources.deliveries` reads them, into typed tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centwise.errors import CheckFailed
 from centwise.jobs.outcome import Outcome
 from centwise.operators.text_fields import conform, failed_fields, first_listings, split_by_validity
-from centwise.schemas import EVENTS
+from centwise.schemas import EVENTS, PROBLEM, RAW_LINE
 from centwise.sources import storage
+from centwise.sources.deliveries import count_data_lines, read_by_header, with_row_no
 from centwise.sources.parquet_files import write_parquet
+from centwise.sources.scratch import materialize, scratch_scope
 from centwise.sources.versioned import VersionedTable
 
 
 def store_typed_events(delivery: DataFrame, folder: str) -> DataFrame:
     """Store every row of an events delivery, typed; fields that cannot be read become null."""
-    return write_parquet(conform(delivery, EVENTS), folder)
+    return write_parquet(conform(delivery, EVENTS).drop(PROBLEM, RAW_LINE), folder)
+
+
+def load_raw_events(spark: SparkSession, path: str, output: str) -> Outcome:
+    """Load the events in a CSV file or folder, and account for every line of it.
+
+    Sound lines go to ``<output>/events``, typed, with null for a field that cannot be read. Lines
+    with a misplaced quote or the wrong number of fields go to ``<output>/quarantine``, with their
+    problem and text. The two must add up to a plain count of the lines. The outcome has them all.
+    """
+    events_folder, quarantine_folder = f"{output}/events", f"{output}/quarantine"
+    storage.refuse_existing(spark, events_folder, quarantine_folder)
+    with scratch_scope():
+        delivery = with_row_no(read_by_header(spark, path, EVENTS))
+        lines = materialize(conform(delivery, EVENTS), "typed-lines")
+        sound = lines.where(F.isnull(PROBLEM)).select("row_no", *EVENTS.names)
+        damaged = lines.where(F.isnotnull(PROBLEM)).select("row_no", PROBLEM, RAW_LINE)
+        events = write_parquet(sound, events_folder)
+        quarantine = write_parquet(damaged, quarantine_folder)
+    counts = _accounted_for(events, quarantine, count_data_lines(spark, path))
+    all_lines = events.unionByName(quarantine, allowMissingColumns=True)
+    return Outcome.logged("raw events delivery", all_lines, **counts)
 
 
 def store_typed_groups(delivery: DataFrame, output: str) -> Outcome:
@@ -32,25 +55,22 @@ def store_typed_groups(delivery: DataFrame, output: str) -> Outcome:
     return Outcome.logged("groups delivery", groups, n_set_aside=set_aside.count())
 
 
-def quarantine_events(delivery: DataFrame, output: str) -> Outcome:
+def quarantine_events(delivery: DataFrame, output: str, n_lines: int | None = None) -> Outcome:
     """Split an events delivery into ``<output>/accepted`` and ``<output>/quarantine``.
 
     Accepted rows are typed; the others keep their text. The outcome lists every failed field.
+
+    Args:
+        n_lines: what the two have to add up to. For files, pass a count that does not come from
+            their parser, such as :func:`~centwise.sources.deliveries.count_data_lines`.
     """
     accepted_folder, quarantine_folder = f"{output}/accepted", f"{output}/quarantine"
     storage.refuse_existing(delivery.sparkSession, accepted_folder, quarantine_folder)
     readable, unreadable = split_by_validity(delivery, EVENTS)
-    n_accepted = write_parquet(readable, accepted_folder).count()
+    accepted = write_parquet(readable, accepted_folder)
     quarantine = write_parquet(unreadable, quarantine_folder)
-    n_quarantined, n_rows = quarantine.count(), delivery.count()
-    if n_accepted + n_quarantined != n_rows:
-        raise CheckFailed(f"of {n_rows} rows, {n_accepted} were accepted and {n_quarantined} not")
-    return Outcome.logged(
-        "events delivery",
-        failed_fields(quarantine, EVENTS),
-        n_accepted=n_accepted,
-        n_quarantined=n_quarantined,
-    )
+    counts = _accounted_for(accepted, quarantine, delivery.count() if n_lines is None else n_lines)
+    return Outcome.logged("events delivery", failed_fields(quarantine, EVENTS), **counts)
 
 
 def append_delivery(events: VersionedTable, delivery: DataFrame) -> Outcome:
@@ -67,6 +87,13 @@ def append_delivery(events: VersionedTable, delivery: DataFrame) -> Outcome:
     return Outcome.logged("append delivery", events.read(), appended=is_new)
 
 
+def _accounted_for(accepted: DataFrame, quarantine: DataFrame, n_lines: int) -> dict[str, int]:
+    n_accepted, n_quarantined = accepted.count(), quarantine.count()
+    if n_accepted + n_quarantined != n_lines:
+        raise CheckFailed(f"of {n_lines} lines, {n_accepted} were accepted and {n_quarantined} not")
+    return {"n_accepted": n_accepted, "n_quarantined": n_quarantined}
+
+
 def _fingerprint(rows: DataFrame) -> str:
     """A digest of the content that ignores the order of rows and of columns."""
     row_hash = F.xxhash64(F.to_json(F.struct(*sorted(rows.columns))))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centwise.errors import SchemaMismatch
 from centwise.jobs.outcome import Outcome
+from centwise.jobs.upserts import replace_keys
 from centwise.operators.allocation import allocate, narrow_to_groups
 from centwise.operators.changes import apply_changes, latest_changes
 from centwise.operators.skew import is_broadcastable, join_per_key
-from centwise.sources.scratch import materialize
+from centwise.sources import storage
+from centwise.sources.scratch import materialize, scratch_scope
 from centwise.sources.versioned import VersionedTable
 
 
@@ -27,28 +29,12 @@ def merge_changes(table: VersionedTable, changes: DataFrame) -> Outcome:
     """
     if "change_no" not in table.schema.names or len(table.keys) != 1:
         raise SchemaMismatch(f"{table.path} needs one key column and a change_no to take changes")
-    key = table.keys[0]
-    latest = materialize(latest_changes(changes, key), "latest-changes")
-    stored = (
-        join_per_key(table.read(), latest.select(key), [key], "semi")
-        .groupBy(key)
-        .agg(F.max("change_no").alias("stored_change_no"), F.lit(True).alias("is_stored"))
-    )
-    action = (
-        F.when(F.isnull("is_stored"), "inserted")
-        .when(F.col("change_no") <= F.col("stored_change_no"), "ignored")
-        .otherwise("replaced")
-    )
-    planned = latest.join(stored, key, "left").select(*latest.columns, action.alias("action"))
-    planned = materialize(planned, "planned-changes")
-    table.replace(planned.where("action != 'ignored'").drop("action"))
-    counts = planned.agg(
-        *[
-            F.count_if(F.col("action") == name).alias(f"n_{name}")
-            for name in ("replaced", "inserted", "ignored")
-        ]
-    )
-    return Outcome.logged("merge", table.read(), **counts.first().asDict())
+    with scratch_scope():
+        planned = _planned(table, changes, table.keys[0])
+        replace_keys(table, _due(planned), _due(planned))
+        actions = ("replaced", "inserted", "ignored")
+        counts = [F.count_if(F.col("action") == name).alias(f"n_{name}") for name in actions]
+        return Outcome.logged("merge", table.read(), **planned.agg(*counts).first().asDict())
 
 
 def merge_revisions(totals: VersionedTable, revisions: DataFrame) -> Outcome:
@@ -66,11 +52,6 @@ def merge_revisions(totals: VersionedTable, revisions: DataFrame) -> Outcome:
     return Outcome(compared, merged.report)
 
 
-def store_allocation(events: DataFrame, totals: DataFrame, path: str) -> VersionedTable:
-    """Allocate, and store the result as a new table in which whole groups can be replaced."""
-    return VersionedTable.create(allocate(events, totals), path, ["group_no"])
-
-
 def reallocate_groups(
     allocation: VersionedTable,
     events: DataFrame,
@@ -78,31 +59,76 @@ def reallocate_groups(
     groups: DataFrame,
     label: str = "",
 ) -> None:
-    """Allocate the groups whose ``group_no`` is in ``groups`` anew, and replace their rows."""
-    touched = materialize(groups.select("group_no").dropna().distinct(), "touched-groups")
-    allocation.replace(allocate(*narrow_to_groups(events, totals, touched)), label, keys=touched)
+    """Allocate ``groups``, a stored table of distinct ``group_no``, anew and replace their rows."""
+    replace_keys(allocation, groups, allocate(*narrow_to_groups(events, totals, groups)), label)
 
 
-def reallocate_after_changes(
-    allocation: VersionedTable,
-    events: DataFrame,
-    totals: DataFrame,
-    corrections: DataFrame,
-    revisions: DataFrame,
-) -> None:
-    """Bring a stored allocation in line with event corrections and revised totals.
+class Ledger:
+    """A stored ``allocation`` with the ``events`` and ``totals`` that it follows from.
 
-    Only the groups that an event leaves or enters, or whose total is revised, are recomputed. It
-    does not matter whether ``events`` and ``totals`` hold these changes already.
+    The three tables lie in one folder, in buckets of ``group_no``. As the ledger keeps every change
+    that it is given, a later set of changes can never undo an earlier one.
     """
-    corrected = materialize(latest_changes(corrections, "id"), "corrections")
-    revised = materialize(latest_changes(revisions, "group_no"), "revisions")
-    former_rows = join_per_key(allocation.read(), corrected.select("id"), ["id"], "semi")
-    left, entered = former_rows.select("group_no"), corrected.select("group_no")
-    touched = left.union(entered).union(revised.select("group_no"))
-    current_events = apply_changes(events, corrected, "id")
-    if not is_broadcastable(corrected):
-        # An allocation reads its events more than once, and must not repeat this shuffle.
-        current_events = materialize(current_events, "current-events")
-    current_totals = apply_changes(totals, revised, "group_no")
-    reallocate_groups(allocation, current_events, current_totals, touched)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.events, self.totals, self.allocation = (
+            VersionedTable(spark, f"{folder}/{name}") for name in ("events", "totals", "allocation")
+        )
+
+    @classmethod
+    def create(cls, events: DataFrame, totals: DataFrame, folder: str) -> Ledger:
+        """Allocate, and store the result with its inputs in a new folder."""
+        storage.refuse_existing(events.sparkSession, folder)
+        VersionedTable.create(with_change_no(events), f"{folder}/events", ["group_no"])
+        VersionedTable.create(with_change_no(totals), f"{folder}/totals", ["group_no"])
+        VersionedTable.create(allocate(events, totals), f"{folder}/allocation", ["group_no"])
+        return cls(events.sparkSession, folder)
+
+    @scratch_scope()
+    def apply(self, corrections: DataFrame, revisions: DataFrame) -> None:
+        """Merge corrected events and revised totals, and allocate the groups they touch anew.
+
+        Those are the groups that an event leaves or enters, or whose total is revised. Apart from
+        a look at the stored ids, only their buckets are read. Changes may come in any order and
+        any number of times. After a failure, apply the same changes again.
+        """
+        corrected = _due(_planned(self.events, corrections, "id"))
+        revised = _due(_planned(self.totals, revisions, "group_no"))
+        former_rows = join_per_key(self.events.read(), corrected.select("id"), ["id"], "semi")
+        left, entered = former_rows.select("group_no"), corrected.select("group_no")
+        touched = left.union(entered).union(revised.select("group_no"))
+        touched = materialize(touched.distinct(), "touched-groups")
+
+        event_buckets = self.events.buckets_of(touched)
+        total_buckets = self.totals.buckets_of(touched)
+        events = apply_changes(self.events.read(event_buckets), corrected, "id")
+        totals = apply_changes(self.totals.read(total_buckets), revised, "group_no")
+        if not is_broadcastable(corrected):
+            # An allocation reads its events more than once, and must not repeat this shuffle.
+            events = materialize(events, "current-events")
+        # The inputs change last. Until then, a second attempt finds the same changes still due.
+        reallocate_groups(self.allocation, events.drop("change_no"), totals, touched)
+        self.events.replace(events, buckets=event_buckets)
+        self.totals.replace(totals, buckets=total_buckets)
+
+
+def _planned(table: VersionedTable, changes: DataFrame, key: str) -> DataFrame:
+    """The latest change for each key, with the ``action`` that it calls for."""
+    latest = materialize(latest_changes(changes, key), "latest-changes")
+    rows = table.read(table.buckets_of(latest) if table.keys == [key] else None)
+    stored = (
+        join_per_key(rows, latest.select(key), [key], "semi")
+        .groupBy(key)
+        .agg(F.max("change_no").alias("stored_change_no"), F.lit(True).alias("is_stored"))
+    )
+    action = (
+        F.when(F.isnull("is_stored"), "inserted")
+        .when(F.col("change_no") <= F.col("stored_change_no"), "ignored")
+        .otherwise("replaced")
+    )
+    planned = latest.join(stored, key, "left").select(*latest.columns, action.alias("action"))
+    return materialize(planned, "planned-changes")
+
+
+def _due(planned: DataFrame) -> DataFrame:
+    return planned.where("action != 'ignored'").drop("action")

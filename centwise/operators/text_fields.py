@@ -1,6 +1,7 @@
 """Typing the text fields of a delivery, and accounting for what cannot be typed.
 
-A *delivery* here is a table of untyped fields with a unique ``row_no``.
+A *delivery* here is a table of untyped fields with a unique ``row_no``. One that was read from
+files also has the ``problem`` and ``raw_line`` of each damaged line.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from centwise.functions.parsing import has_excess_decimals, is_blank, parse
 from centwise.operators.validation import require_columns, require_empty
-from centwise.schemas import GROUP_TOTALS
+from centwise.schemas import GROUP_TOTALS, PROBLEM, RAW_LINE
 from centwise.sources.scratch import materialize
 
 
@@ -41,11 +42,15 @@ def split_by_validity(delivery: DataFrame, schema: StructType) -> tuple[DataFram
     rejected = stored.where("_text IS NOT NULL").select(*others, "_text.*")
     if "row_no" in others:
         rejected = rejected.orderBy("row_no")
-    return accepted.select(*delivery.columns), rejected.select(*delivery.columns)
+    accepted = accepted.select(*delivery.columns).drop(PROBLEM, RAW_LINE)
+    return accepted, rejected.select(*delivery.columns)
 
 
 def failed_fields(delivery: DataFrame, schema: StructType) -> DataFrame:
-    """One row per field that is ``missing`` or ``invalid``, the latter with its ``raw_text``."""
+    """One row per field that is ``missing`` or ``invalid``, the latter with its ``raw_text``.
+
+    A damaged line gets one row instead, with no field, its own problem and its whole text.
+    """
 
     def verdict(field: StructField) -> Column:
         text = F.col(field.name)
@@ -56,8 +61,12 @@ def failed_fields(delivery: DataFrame, schema: StructType) -> DataFrame:
             F.when(~is_blank(text), text).alias("raw_text"),
         )
 
-    verdicts = F.inline(F.array(*[verdict(field) for field in schema]))
-    return delivery.select("row_no", verdicts).where("problem IS NOT NULL")
+    verdicts = F.array(*[verdict(field) for field in schema])
+    if PROBLEM in delivery.columns:
+        no_field = F.lit(None).cast("string").alias("field")
+        damage = F.struct(no_field, PROBLEM, F.col(RAW_LINE).alias("raw_text"))
+        verdicts = F.when(F.isnull(PROBLEM), verdicts).otherwise(F.array(damage))
+    return delivery.select("row_no", F.inline(verdicts)).where("problem IS NOT NULL")
 
 
 def typing_losses(delivery: DataFrame, schema: StructType) -> DataFrame:

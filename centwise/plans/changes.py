@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from centwise.jobs import maintenance
 from centwise.operators.changes import effect_of_changes, repeated_events
 from centwise.sources.catalog import load_events, load_events_and_totals, load_table
-from centwise.sources.scratch import scratch_folder
+from centwise.sources.scratch import scratch_folder, scratch_path
 from centwise.sources.versioned import VersionedTable
 
 
@@ -39,8 +39,7 @@ def group_totals_upsert_revisions(spark: SparkSession, data_dir: str) -> DataFra
 def reallocate_changed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored allocation, after the groups that the changes touch were allocated again."""
     events, totals = load_events_and_totals(spark, data_dir)
-    table = maintenance.store_allocation(events, totals, scratch_folder(spark, "allocation"))
+    ledger = maintenance.Ledger.create(events, totals, scratch_path(spark, "ledger"))
     corrections = load_table(spark, data_dir, "event_corrections")
-    revisions = load_table(spark, data_dir, "group_revisions")
-    maintenance.reallocate_after_changes(table, events, totals, corrections, revisions)
-    return table.read()
+    ledger.apply(corrections, load_table(spark, data_dir, "group_revisions"))
+    return ledger.allocation.read()

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from centwise.jobs import ingest
-from centwise.jobs.allocation import DELIVERY_ORDER, run_allocation
+from centwise.jobs.allocation import run_allocation
 from centwise.operators import text_fields
-from centwise.operators.ordering import sort_across_tasks
 from centwise.operators.reconcile import stack_tables
 from centwise.schemas import EVENTS, GROUP_TOTALS
 from centwise.sources.catalog import load_table, load_text_table
-from centwise.sources.csv_files import read_delivery, write_csv
+from centwise.sources.deliveries import read_delivery, write_delivery
 from centwise.sources.scratch import scratch_folder, scratch_path
 from centwise.sources.versioned import VersionedTable
 
@@ -20,8 +19,7 @@ def allocation_job_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The proven allocation of the groups delivery to the events delivery, in delivery order."""
     events_csv = _as_csv_files(spark, data_dir, "event_csv_rows")
     groups_csv = _as_csv_files(spark, data_dir, "group_csv_rows")
-    stored = run_allocation(spark, events_csv, groups_csv, scratch_folder(spark, "allocation")).rows
-    return sort_across_tasks(stored, DELIVERY_ORDER)
+    return run_allocation(spark, events_csv, groups_csv, scratch_folder(spark, "allocation")).rows
 
 
 def events_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,5 +63,5 @@ def events_append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def _as_csv_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """Restore an archived delivery to the CSV files it came as, and return their folder."""
     folder = scratch_path(spark, table)
-    write_csv(load_text_table(spark, data_dir, table), folder)
+    write_delivery(load_text_table(spark, data_dir, table), folder)
     return folder

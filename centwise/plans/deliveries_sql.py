@@ -48,10 +48,14 @@ _LISTINGS = f"""(
     FROM group_csv_rows
 )"""
 
-TYPED_EVENTS = f"""
-SELECT row_no, {", ".join(f"{typed} AS {field}" for field, typed in _EVENT_FIELDS.items())}
-FROM event_csv_rows
-"""
+
+def typed_events(delivery: str) -> str:
+    """A query for a table or subquery with its four event fields typed."""
+    typed = ", ".join(f"{value} AS {field}" for field, value in _EVENT_FIELDS.items())
+    return f"SELECT * REPLACE ({typed}) FROM {delivery}"
+
+
+TYPED_EVENTS = typed_events("event_csv_rows")
 
 ACCEPTED_EVENTS = f"SELECT * FROM ({TYPED_EVENTS}) WHERE COLUMNS(*) IS NOT NULL"
 

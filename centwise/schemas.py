@@ -20,6 +20,8 @@ WEIGHT_SUM = DecimalType(26, 4)
 BATCH_NO = StructField("batch_no", IntegerType())
 CHANGE_NO = StructField("change_no", LongType())
 ROW_NO = StructField("row_no", LongType())
+# What is wrong with a delivered line, and its text. Both are null if the line is sound.
+PROBLEM, RAW_LINE = "problem", "raw_line"
 
 EVENTS = StructType(
     [

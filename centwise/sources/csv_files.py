@@ -1,18 +1,15 @@
 """CSV files with a header, written so that any text survives and read without guessing types.
 
 The dialect is RFC 4180: quotes are doubled, and a quoted field may span lines. Null is an empty
-field, and empty text is ``""``.
+field, and empty text is ``""``. Files from others may be damaged, and are read by
+:mod:`~centwise.sources.deliveries` instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from centwise.operators.ordering import number_rows
-from centwise.operators.validation import require_columns
-from centwise.schemas import ROW_NO, as_text
 from centwise.sources import storage
 
 _DIALECT = {
@@ -37,68 +34,24 @@ def read_csv(
     schema: StructType | None = None,
     *,
     keep_empty_text: bool = False,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read a file or a folder of files.
+    """Read a file or a folder of well-formed files. A row that does not fit the schema is an error.
 
     Args:
         schema: the columns in file order. By default, those of the header, as text.
         keep_empty_text: read ``""`` as empty text instead of null.
-        multiline: allow line ends inside quoted fields. Each file is then read by one task, so
-            turn this off for very large files that have none.
+        multiline: allow line ends inside quoted fields. Each file is then read by one task.
     """
     options = read_options(keep_empty_text=keep_empty_text, multiline=multiline)
-    return spark.read.options(**options).csv(path, schema=schema)
+    return spark.read.options(**options).csv(path, schema=schema, mode="FAILFAST")
 
 
-def delivery_schema(fields: StructType, *, numbered: bool = True) -> StructType:
-    """The all-text schema of delivery files with these fields, after a ``row_no`` if numbered."""
-    return as_text(StructType([ROW_NO, *fields]) if numbered else fields)
-
-
-def read_delivery(
-    spark: SparkSession,
-    path: str,
-    fields: StructType,
-    *,
-    numbered: bool = True,
-    multiline: bool = True,
-) -> DataFrame:
-    """Read files with exactly these ``fields`` as untyped text, each row with a ``row_no``.
-
-    Args:
-        numbered: whether the files start with a column ``row_no`` of their own.
-    """
-    schema = delivery_schema(fields, numbered=numbered)
-    return with_row_no(read_csv(spark, path, schema, keep_empty_text=True, multiline=multiline))
-
-
-def read_by_header(
-    spark: SparkSession, path: str, fields: StructType, *, multiline: bool = True
-) -> DataFrame:
-    """Read files as text whose header has the columns of ``fields``, in any order, among others."""
-    rows = read_csv(spark, path, keep_empty_text=True, multiline=multiline)
-    require_columns(rows, fields.names)
-    return rows
-
-
-def with_row_no(file_rows: DataFrame) -> DataFrame:
-    """Make ``row_no`` a number. Files without one are numbered from 1, by file name and line."""
-    if ROW_NO.name in file_rows.columns:
-        return file_rows.withColumn(ROW_NO.name, F.col(ROW_NO.name).try_cast(ROW_NO.dataType))
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_line": F.monotonically_increasing_id(),
-    }
-    numbered = number_rows(file_rows.withColumns(place), list(place))
-    return numbered.select(F.col("position").alias(ROW_NO.name), *file_rows.columns)
-
-
-def read_options(*, keep_empty_text: bool, multiline: bool = True) -> dict[str, object]:
-    """The options of a batch or stream reader that does what :func:`read_csv` does."""
-    # Without enforceSchema, a header that differs from the schema is an error, not ignored.
-    options = {**_DIALECT, "enforceSchema": False, "multiLine": multiline}
+def read_options(*, keep_empty_text: bool, multiline: bool = False) -> dict[str, object]:
+    """The options of a batch or stream reader for this dialect."""
+    # Without enforceSchema, a header that differs from the schema is an error, not ignored. Without
+    # columnPruning, a surplus field is noticed even by a query that needs only some columns.
+    options = {**_DIALECT, "enforceSchema": False, "columnPruning": False, "multiLine": multiline}
     if keep_empty_text:
         # Spark reads a bare empty field as the null marker, so this must be text that no file has.
         options["nullValue"] = storage.unique_name("null")

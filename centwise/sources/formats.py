@@ -26,6 +26,6 @@ def round_trip(rows: DataFrame, folder: str, stored_as: str) -> DataFrame:
         return write_parquet(rows, folder)
     if stored_as == CSV:
         write_csv(rows, folder)
-        return read_csv(spark, folder, as_text(rows.schema))
+        return read_csv(spark, folder, as_text(rows.schema), multiline=True)
     lakehouse.create_table(rows, folder, lakehouse.choose_format(spark, stored_as))
     return lakehouse.read_table(spark, folder, stored_as)

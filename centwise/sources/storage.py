@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer.
 
 They go through Hadoop's file system layer, so a path may be anything Spark itself can write to.
+Nothing is ever deleted but a :class:`TemporaryFolder` or a :class:`Draft`, by the run that made it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ LEAVE_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"
 
 
 class TemporaryFolder:
-    """A new, uniquely named folder in ``parent``: the only thing that the library ever deletes.
+    """A new, uniquely named folder in ``parent``.
 
     It goes at the end of a ``with`` block, or else when the application ends.
     """
@@ -39,6 +40,31 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+class Draft:
+    """A new folder in ``parent``, which Spark's readers ignore until it is published."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark, self._name = spark, unique_name("_draft")
+        self.path = f"{parent}/{self._name}"
+        create_file(spark, f"{self.path}/{self._name}.owner", b"")
+
+    def publish(self, target: str) -> bool:
+        """Rename the folder to ``target``. Of several drafts that try, exactly one succeeds."""
+        file_system, location = locate(self._spark, self.path)
+        if not exists(self._spark, target):
+            # If the name is taken at the last moment, the folder lands within the winner's.
+            file_system.rename(location, locate(self._spark, target)[1])
+        if not exists(self._spark, f"{target}/{self._name}.owner"):
+            return False
+        self.path = target
+        return True
+
+    def discard(self, part: str) -> None:
+        """Delete a folder that was written into this one."""
+        file_system, location = locate(self._spark, f"{self.path}/{part}")
+        file_system.delete(location, True)
+
+
 def unique_name(prefix: str) -> str:
     """A file or folder name that no other run will choose."""
     return f"{prefix}-{uuid.uuid4().hex}"
@@ -82,6 +108,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise StorageError(f"could not rename {source} to {target}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file under a name that is not yet taken."""
     create_file(spark, path, text.encode())

@@ -1,181 +1,225 @@
-"""Parquet folders read as one table that changes all or nothing, for clusters without Delta."""
+"""Parquet folders read as one table that changes all or nothing, for clusters without Delta.
+
+This is only a commit marker. Spark writes each change as plain Parquet into a draft folder, which
+is then renamed to the next version number. A read is a plain scan; whatever has to be merged is
+merged by the job that writes (see :mod:`~centwise.jobs.upserts`).
+"""
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+import json
+from collections import deque
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from centwise.errors import ConcurrentWrite, OutputExists, SchemaMismatch, TableNotReady
-from centwise.operators.skew import join_per_key
+from centwise.errors import (
+    CheckFailed,
+    ConcurrentWrite,
+    OutputExists,
+    SchemaMismatch,
+    TableNotReady,
+)
 from centwise.sources import storage
 
-# After this many replacements the table is rewritten in one piece, to keep reading it cheap.
-MAX_REPLACEMENTS = 16
+# How many buckets a new table with keys gets; by default, one per core of the cluster.
+BUCKETS_SETTING = "spark.centwise.tableBuckets"
+# In place of a number of buckets: the table's one integer key is itself the bucket.
+BUCKET_PER_KEY = 0
 
-_FOLDER = re.compile(r"_version=(\d+)/_change=(\w+)\.([\w+]*)\.([\w-]*)\.\w+")
+_BUCKET, _MARKER = "_bucket", "commit.json"
 
 
-class _Change(NamedTuple):
-    """What the name of a folder says about the rows in it."""
+@dataclass(frozen=True)
+class _Marker:
+    """All that is known about a table at one version."""
 
-    version: int
-    kind: str
+    schema: str
     keys: list[str]
-    label: str
-    folder: str
-
-    @classmethod
-    def named(cls, folder: str) -> _Change:
-        if not (match := _FOLDER.fullmatch(folder)):
-            raise ValueError(f"key columns and labels must be plain words, unlike in {folder}")
-        version, kind, keys, label = match.groups()
-        return cls(int(version), kind, keys.split("+") if keys else [], label, folder)
+    n_buckets: int
+    labels: list[str] = field(default_factory=list)
+    # Without keys, the rows are those of all versions from this one on.
+    first_version: int = 1
+    # With keys: each bucket with the version that holds its rows, or with zero if it has none.
+    bucket_versions: list[tuple[int, int]] = field(default_factory=list)
 
 
 class VersionedTable:
     """A table in which each change is one more numbered folder of Parquet files.
 
-    A folder counts once Spark has put its ``_SUCCESS`` file there, so a writer that fails leaves
-    the table as it was. Nothing is modified, renamed or deleted: a change writes only its own
-    rows, and the rows that it replaces are filtered out when the table is read.
+    A table without keys is appended to. One with keys is laid out in buckets of them, which are
+    read and replaced separately, so that a change costs what it touches.
+
+    A change may be given a ``label``, and is skipped if the table has that label already. That
+    makes retries safe. Of labels of the form ``series/step``, the latest of a series is remembered.
 
-    A change may be given a ``label``, and is skipped if the table has one with that label already.
-    That makes retries safe.
+    An instance stays at the version that it opened or last wrote. If another writer takes the next
+    number first, its change stands, and this one raises :class:`~centwise.errors.ConcurrentWrite`.
 
-    A table takes one writer at a time. An instance knows the changes that were there when it was
-    made and those made through it, and refuses to write once someone else has.
+    Args:
+        keep_versions: delete the rows that this very instance wrote once they have been superseded
+            for so many versions. Readers must be done by then. By default, nothing is deleted.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-        self._changes = self._finished("*")
-        if len({change.version for change in self._changes}) < len(self._changes):
-            raise ConcurrentWrite(f"two writers gave {path} the same version; one has to be undone")
-        self.keys = self._changes[0].keys if self._changes else []
-        self._schema: StructType | None = None
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None):
+        self.spark, self.path, self._keep_versions = spark, path.rstrip("/"), keep_versions
+        self.version = self._latest_version()
+        self._known: _Marker | None = None
+        self._own: dict[int, storage.Draft] = {}
+        self._superseded: deque[list[tuple[int, str]]] = deque()
 
     @classmethod
-    def create(cls, rows: DataFrame, path: str, keys: Sequence[str] = ()) -> VersionedTable:
-        """Store ``rows`` as a new table; ``keys`` are the columns by which rows get replaced."""
-        table = cls(rows.sparkSession, path)
+    def create(
+        cls, rows: DataFrame, path: str, keys: Sequence[str] = (), n_buckets: int | None = None
+    ) -> VersionedTable:
+        """Store ``rows`` as a new table, in buckets of ``keys`` if there are any."""
+        spark = rows.sparkSession
+        table = cls(spark, path)
         if table.version:
             raise OutputExists(f"{path} holds a table already and was left untouched")
-        table.keys, table._schema = list(keys), rows.schema
+        if n_buckets is None:
+            cores = spark.sparkContext.defaultParallelism
+            n_buckets = int(spark.conf.get(BUCKETS_SETTING, str(cores)))
+        table._known = _Marker(rows.schema.toNullable().json(), list(keys), n_buckets)
         table.overwrite(rows)
         return table
 
-    @classmethod
-    def open_or_create(
-        cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ()
-    ) -> VersionedTable:
-        """The table at ``path``, which starts empty if there is none yet."""
-        table = cls(spark, path)
-        if table.version:
-            return table
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return cls.create(spark.range(0).select(*nulls), path, keys)
+    @property
+    def schema(self) -> StructType:
+        """The schema that was stored with the table."""
+        return StructType.fromJson(json.loads(self._marker.schema))
 
     @property
-    def version(self) -> int:
-        """The number of the latest change, counted from 1; zero if there is no table."""
-        return self._changes[-1].version if self._changes else 0
+    def keys(self) -> list[str]:
+        """The columns that decide a row's bucket."""
+        return self._marker.keys
 
     @property
-    def schema(self) -> StructType:
-        """The schema that is stored in the table's files."""
-        if self._schema is None:
-            first_rows = f"{self.path}/{self._current()[0].folder}/rows"
-            self._schema = self.spark.read.parquet(first_rows).schema
-        return self._schema
+    def buckets(self) -> list[int]:
+        """The buckets that were ever written, with or without rows."""
+        return [bucket for bucket, _ in self._marker.bucket_versions]
 
     def has(self, label: str) -> bool:
         """Whether the change with this label was made already."""
-        return any(change.label == label for change in self._changes)
-
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame is not affected by later changes."""
-        columns, changes = self.schema.names, self._current()
-        rows = self._scan([f"{change.folder}/rows" for change in changes])
-        if key_folders := self._key_folders():
-            replaced = self._scan(key_folders).groupBy(*self.keys)
-            newest = replaced.agg(F.max("_version").alias("_replaced_in"))
-            rows = join_per_key(rows, newest, self.keys, "left")
-            rows = rows.where("_replaced_in IS NULL OR _replaced_in <= _version")
-        return rows.select(*columns)
+        return label in self._marker.labels
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets into which the keys of ``rows`` fall."""
+        return sorted(bucket for (bucket,) in rows.select(self._bucket()).distinct().collect())
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of some. Later changes do not affect the result."""
+        folders = [f"{self._folder(version)}/{part}" for version, part in self._parts(buckets)]
+        if folders:
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        return no_rows(self.spark, self.schema)
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content."""
-        self._add("whole", label, rows)
+        self._commit(rows, label, self.buckets, is_whole=True)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add ``rows``."""
-        self._add("append", label, rows)
+        """Add ``rows`` to a table without keys."""
+        if self.keys:
+            raise SchemaMismatch(f"{self.path} has key columns, so its buckets must be replaced")
+        self._commit(rows, label, [])
+
+    def replace(self, rows: DataFrame, label: str = "", *, buckets: Sequence[int]) -> None:
+        """Make ``rows`` the whole content of ``buckets``. A row of any other is an error."""
+        self._require_keys()
+        self._commit(rows, label, buckets)
+
+    @property
+    def _marker(self) -> _Marker:
+        if self._known is None:
+            if not self.version:
+                raise TableNotReady(f"{self.path} holds no finished table")
+            stored = storage.read_text(self.spark, f"{self._folder(self.version)}/{_MARKER}")
+            self._known = _Marker(**json.loads(stored))
+        return self._known
+
+    def _commit(
+        self, rows: DataFrame, label: str, emptied: Sequence[int], *, is_whole: bool = False
+    ) -> None:
+        if self.has(label):
+            return
+        expected = {column.name: column.dataType.simpleString() for column in self.schema}
+        if dict(rows.dtypes) != expected:
+            raise SchemaMismatch(f"{self.path} takes {expected}, not {dict(rows.dtypes)}")
+        version, draft = self.version + 1, storage.Draft(self.spark, self.path)
+        filled = self._write(rows.select(*expected), f"{draft.path}/rows")
+        if not is_whole and not set(filled) <= set(emptied):
+            raise CheckFailed(f"rows for {self.path} lie outside the given buckets")
+        places = dict(self._marker.bucket_versions)
+        places |= dict.fromkeys(emptied, 0) | dict.fromkeys(filled, version)
+        labels = {known.partition("/")[0]: known for known in (*self._marker.labels, label) if known}
+        marker = replace(
+            self._marker,
+            labels=list(labels.values()),
+            first_version=version if is_whole else self._marker.first_version,
+            bucket_versions=sorted(places.items()),
+        )
+        storage.create_text(self.spark, f"{draft.path}/{_MARKER}", json.dumps(asdict(marker)))
+        if not draft.publish(self._folder(version)):
+            raise ConcurrentWrite(f"{self.path} has changed since it was opened; open it again")
+        before = self._parts()
+        self.version, self._known, self._own[version] = version, marker, draft
+        self._retire(set(before) - set(self._parts()))
 
-    def replace(self, rows: DataFrame, label: str = "", *, keys: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of all stored rows that have one of ``keys``, which are not null.
+    def _write(self, rows: DataFrame, folder: str) -> list[int]:
+        """Write ``rows`` and return their buckets. Spark cuts a large bucket into many files."""
+        if not self.keys:
+            rows.write.parquet(folder)
+            return []
+        laid_out = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        laid_out.write.parquet(folder, partitionBy=_BUCKET)
+        return [int(found) for found in storage.partition_values(self.spark, folder, _BUCKET)]
 
-        By default these are the keys of ``rows``. A key without new rows is removed.
-        """
+    def _require_keys(self) -> None:
         if not self.keys:
             raise SchemaMismatch(f"{self.path} is not a table with key columns")
-        self._add("upsert" if keys is None else "replace", label, rows, keys)
-        if len(self._key_folders()) >= MAX_REPLACEMENTS:
-            self.compact()
 
-    def compact(self) -> None:
-        """Write the current rows as one folder, so that readers need no earlier one."""
-        self.overwrite(self.read())
+    def _bucket(self) -> Column:
+        self._require_keys()
+        keys = [F.col(key).cast(self.schema[key].dataType) for key in self.keys]
+        if self._marker.n_buckets == BUCKET_PER_KEY:
+            return F.coalesce(keys[0], F.raise_error(f"{self.keys[0]} must not be null"))
+        return F.pmod(F.xxhash64(*keys), F.lit(self._marker.n_buckets))
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that new readers no longer need.
-
-        Once earlier readers are done, the ``*.parquet`` files in them can be deleted to save space.
-        Their ``_SUCCESS`` files have to stay, as they are the table's memory of the labels.
-        """
-        n_superseded = len(self._changes) - len(self._current())
-        return [f"{self.path}/{change.folder}" for change in self._changes[:n_superseded]]
+    def _parts(self, buckets: Iterable[int] | None = None) -> list[tuple[int, str]]:
+        """The folders with the current rows, each as a version and a path within it."""
+        if not self.keys:
+            return [(n, "rows") for n in range(self._marker.first_version, self.version + 1)]
+        places = dict(self._marker.bucket_versions)
+        wanted = sorted(places if buckets is None else set(buckets))
+        return [(places[n], f"rows/{_BUCKET}={n}") for n in wanted if places.get(n)]
 
-    def _add(self, kind: str, label: str, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        if label and self.has(label):
+    def _retire(self, parts: Iterable[tuple[int, str]]) -> None:
+        if self._keep_versions is None:
             return
-        expected = {field.name: field.dataType.simpleString() for field in self.schema}
-        if dict(rows.dtypes) != expected:
-            raise SchemaMismatch(f"{self.path} takes {expected}, not {dict(rows.dtypes)}")
-        if self._finished(self.version + 1):
-            raise ConcurrentWrite(f"{self.path} has changed since it was opened; open it again")
-        name = f"{kind}.{'+'.join(self.keys)}.{label}.{uuid.uuid4().hex}"
-        change = _Change.named(f"_version={self.version + 1}/_change={name}")
-        if keys is not None:
-            stored_keys = [F.col(key).cast(self.schema[key].dataType) for key in self.keys]
-            keys.select(*stored_keys).write.parquet(f"{self.path}/{change.folder}/keys")
-        writer = rows.write.options(**storage.LEAVE_SUCCESS_FILE)
-        writer.parquet(f"{self.path}/{change.folder}/rows")
-        self._changes.append(change)
-
-    def _finished(self, version: int | str) -> list[_Change]:
-        pattern = f"_version={version}/_change=*/rows/{storage.SUCCESS_FILE}"
-        marks = storage.find(self.spark, self.path, pattern)
-        return sorted(_Change.named("/".join(mark.split("/")[-4:-2])) for mark in marks)
-
-    def _current(self) -> list[_Change]:
-        """The changes from the last one that wrote the whole content."""
-        if not self._changes:
-            raise TableNotReady(f"{self.path} holds no finished table")
-        start = max(index for index, change in enumerate(self._changes) if change.kind == "whole")
-        return self._changes[start:]
-
-    def _key_folders(self) -> list[str]:
-        place = {"upsert": "rows", "replace": "keys"}
-        replacing = [change for change in self._current() if change.kind in place]
-        return [f"{change.folder}/{place[change.kind]}" for change in replacing]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("_version", "integer").add("_change", "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        self._superseded.append([(version, part) for version, part in parts if version in self._own])
+        if len(self._superseded) > self._keep_versions:
+            for version, part in self._superseded.popleft():
+                self._own[version].discard(part)
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so doubling and halving a step finds the last without a listing."""
+        latest, step = 0, 1
+        while step:
+            if storage.exists(self.spark, f"{self._folder(latest + step)}/{_MARKER}"):
+                latest, step = latest + step, step * 2
+            else:
+                step //= 2
+        return latest
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/_version-{version}"
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(*nulls).limit(0)

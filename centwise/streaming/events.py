@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from centwise.jobs.maintenance import reallocate_groups
+from centwise.jobs.upserts import insert, replace_keys
 from centwise.operators.text_fields import conform, split_by_validity
-from centwise.schemas import ALLOCATION, EVENTS
-from centwise.sources.versioned import VersionedTable
-from centwise.streaming.runner import StreamRun, start_batches, start_table_sink
+from centwise.schemas import ALLOCATION, EVENTS, PROBLEM, RAW_LINE
+from centwise.sources.scratch import materialize
+from centwise.streaming.runner import StreamRun, start_batches, start_table_job
 
 
 def start_event_ingest(
@@ -18,8 +19,9 @@ def start_event_ingest(
 ) -> StreamingQuery:
     """Type a stream of text rows. Readable ones go to one table, the rest as text to another."""
     spark = delivery.sparkSession
-    accepted = VersionedTable.open_or_create(spark, accepted_path, conform(delivery, EVENTS).schema)
-    quarantine = VersionedTable.open_or_create(spark, quarantine_path, delivery.schema)
+    typed = conform(delivery, EVENTS).drop(PROBLEM, RAW_LINE)
+    accepted = run.table(spark, accepted_path, typed.schema)
+    quarantine = run.table(spark, quarantine_path, delivery.schema)
 
     def sort_out(batch: DataFrame, label: str) -> None:
         readable, unreadable = split_by_validity(batch, EVENTS)
@@ -43,8 +45,8 @@ def start_distinct_events(events: DataFrame, table_path: str, run: StreamRun) ->
         (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
     )
     new_events = history.where("is_new").drop("is_new")
-    table = VersionedTable.open_or_create(events.sparkSession, table_path, new_events.schema)
-    return start_table_sink(new_events, table, run, mode="update")
+    table = run.table(events.sparkSession, table_path, new_events.schema)
+    return start_table_job(new_events, table, table.append, run, mode="update")
 
 
 def start_weight_totals(
@@ -65,14 +67,12 @@ def start_weight_totals(
         listed = groups.join(totals, "group_no")
         return listed.select(*sums.columns, worth.alias("value_per_weight"))
 
-    table = VersionedTable.open_or_create(
-        events.sparkSession, table_path, priced(sums).schema, ["group_no"]
-    )
+    table = run.table(events.sparkSession, table_path, priced(sums).schema, ["group_no"])
 
     def publish(changed: DataFrame, label: str) -> None:
-        table.replace(priced(changed), label)
+        replace_keys(table, changed, priced(changed), label)
 
-    return start_batches(sums, publish, run, mode="update")
+    return start_table_job(sums, table, publish, run, mode="update")
 
 
 def start_allocation(
@@ -81,15 +81,18 @@ def start_allocation(
     """Keep a stored allocation balanced while its events arrive.
 
     Each delivery is added to the table at ``events_path``, and the groups that it touches are
-    allocated again. Both tables know the delivery's label, so a restart between the two steps
-    repeats only the second.
+    allocated again. Both tables lie in buckets of ``group_no``, and only the buckets of those groups
+    are read and written. Both know the delivery's label, so a restart between the two steps repeats
+    only the second.
     """
     spark = events.sparkSession
-    received = VersionedTable.open_or_create(spark, events_path, EVENTS)
-    allocation = VersionedTable.open_or_create(spark, allocation_path, ALLOCATION, ["group_no"])
+    received = run.table(spark, events_path, EVENTS, ["group_no"])
+    allocation = run.table(spark, allocation_path, ALLOCATION, ["group_no"])
 
     def take_in(batch: DataFrame, label: str) -> None:
-        received.append(batch, label)
-        reallocate_groups(allocation, received.read(), totals, batch.select("group_no"), label)
+        insert(received, batch, label)
+        touched = materialize(batch.select("group_no").dropna().distinct(), "touched-groups")
+        history = received.read(received.buckets_of(touched))
+        reallocate_groups(allocation, history, totals, touched, label)
 
-    return start_batches(events.select(*EVENTS.names), take_in, run)
+    return start_table_job(events.select(*EVENTS.names), allocation, take_in, run)

@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from centwise.sources.csv_files import delivery_schema, read_options, with_row_no
+from centwise.sources.deliveries import delivery_columns, read_lines, with_row_no
+
+# By default, Spark silently skips a file that is a week older than the newest one it has seen. A
+# backfill that is moved into a folder keeps its old time, and must count like any other file.
+_ANY_FILE_AGE = "365000d"
 
 
 def parquet_stream(
@@ -28,13 +32,13 @@ def csv_deliveries(
     *,
     numbered: bool = True,
 ) -> DataFrame:
-    """The ``fields``, as text, of the CSV files that land in a folder.
+    """The CSV files that land in a folder, as :mod:`~centwise.sources.deliveries` reads them.
 
     Args:
         numbered: whether the files start with a column ``row_no``.
     """
-    reader = _watcher(spark, files_per_batch).options(**read_options(keep_empty_text=True))
-    rows = reader.csv(folder, schema=delivery_schema(fields, numbered=numbered))
+    header = ",".join(delivery_columns(fields, numbered=numbered))
+    rows = read_lines(_watcher(spark, files_per_batch), folder, header)
     return with_row_no(rows) if numbered else rows
 
 
@@ -51,5 +55,5 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def _watcher(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

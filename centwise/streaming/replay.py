@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from centwise.sources import storage
-from centwise.sources.csv_files import delivery_schema, write_csv
+from centwise.sources.deliveries import delivery_columns, write_delivery
 from centwise.sources.scratch import scratch_folder, scratch_path
 from centwise.streaming.inputs import csv_deliveries, parquet_stream
 
@@ -45,8 +45,8 @@ class Replay:
         waiting, watched = scratch_path(spark, "waiting"), scratch_folder(spark, "watched")
         first, last = rows.agg(F.min("row_no")).scalar(), rows.agg(F.max("row_no")).scalar()
         number = F.least(F.width_bucket("row_no", first, last, deliveries), F.lit(deliveries))
-        numbered = rows.select(*delivery_schema(fields).names, number.alias(_DELIVERY))
-        write_csv(numbered, waiting, partition_by=_DELIVERY)
+        numbered = rows.select(*delivery_columns(fields), number.alias(_DELIVERY))
+        write_delivery(numbered, waiting, partition_by=_DELIVERY)
         return cls(csv_deliveries(spark, watched, fields), waiting, watched)
 
     def feed(self, query: StreamingQuery, up_to: int | None = None) -> None:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from centwise.sources import storage
 from centwise.sources.scratch import scratch_scope
-from centwise.sources.versioned import VersionedTable
+from centwise.sources.versioned import VersionedTable, no_rows
+
+KEEP_VERSIONS = 100
 
 # Takes a micro-batch and a label that names it.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -41,77 +44,82 @@ class StreamRun:
         checkpoint: a shared folder for progress and state. Starting with it again resumes the job.
         drain: stop once the input present at the start is used up, instead of running for good.
         interval: the least time between micro-batches, such as ``"5 minutes"``, unless draining.
+        keep_versions: for how many micro-batches superseded rows stay, for readers that are still
+            at work. A run deletes only what it wrote itself, and with None nothing.
     """
 
     checkpoint: str
     drain: bool = False
     interval: str = "0 seconds"
-
-
-def start_table_sink(
-    stream: DataFrame, table: VersionedTable, run: StreamRun, *, mode: str = "append"
+    keep_versions: int | None = KEEP_VERSIONS
+
+    def table(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str] = (),
+        n_buckets: int | None = None,
+    ) -> VersionedTable:
+        """The table that the job keeps at ``path``, which starts empty if there is none yet."""
+        if not VersionedTable(spark, path).version:
+            VersionedTable.create(no_rows(spark, schema), path, keys, n_buckets)
+        return VersionedTable(spark, path, self.keep_versions)
+
+
+def start_table_job(
+    stream: DataFrame,
+    table: VersionedTable,
+    change: BatchHandler,
+    run: StreamRun,
+    *,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Store each micro-batch in ``table`` exactly once, in a single pass over it.
+    """Let ``change`` bring each micro-batch into ``table`` under its label, exactly once.
 
-    The rows replace those with the same keys; a table without keys is appended to.
+    It may read the batch any number of times. If that is an aggregate, it has to read all of it,
+    since Spark saves the state only of what was computed.
     """
-    store = table.replace if table.keys else table.append
 
-    def store_once(batch: DataFrame, label: str) -> None:
+    def change_once(batch: DataFrame, label: str) -> None:
         if table.has(label):
-            _save_state(batch)
+            batch.write.save(format="noop", mode="append")
+        elif mode == "append":
+            change(batch, label)
         else:
-            store(batch, label)
+            try:
+                change(batch.persist(), label)
+            finally:
+                batch.unpersist()
 
-    return _start_handler(stream, store_once, run, mode)
+    return start_batches(stream, change_once, run, mode=mode)
 
 
 def start_batches(
     stream: DataFrame, handle: BatchHandler, run: StreamRun, *, mode: str = "append"
 ) -> StreamingQuery:
-    """Pass each micro-batch of ``stream`` to ``handle``, which may read it any number of times.
-
-    A batch that is replayed after a failure comes with the same label, which makes a
-    :class:`~centwise.sources.versioned.VersionedTable` ignore the repetition.
+    """Pass each micro-batch of ``stream`` to ``handle``; a replayed one has the same label again.
 
     Args:
         mode: ``update`` or ``complete`` for an aggregate, ``append`` for a stream without state.
     """
 
-    def handle_cached(batch: DataFrame, label: str) -> None:
-        try:
-            _save_state(batch.persist())
-            handle(batch, label)
-        finally:
-            batch.unpersist()
-
-    return _start_handler(stream, handle if mode == "append" else handle_cached, run, mode)
-
-
-def start_parquet_sink(stream: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
-    """Append the rows of ``stream`` to a Parquet folder, where Spark's readers see each once."""
-    writer = stream.writeStream.format("parquet").option("path", folder)
-    return _start(stream.sparkSession, writer, run)
-
-
-def _save_state(batch: DataFrame) -> None:
-    """Compute a whole batch. Spark saves an aggregate's state only then, used or not."""
-    batch.write.save(format="noop", mode="append")
-
-
-def _start_handler(
-    stream: DataFrame, handle: BatchHandler, run: StreamRun, mode: str
-) -> StreamingQuery:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The query id is kept in the checkpoint, so it starts afresh only when batch ids do.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            handle(batch, f"batch-{batch_id}-of-{query_id}")
+            handle(batch, f"{query_id}/batch-{batch_id}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     return _start(stream.sparkSession, writer, run)
 
 
+def start_parquet_sink(stream: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
+    """Append the rows of ``stream`` to a Parquet folder, where Spark's readers see each once."""
+    writer = stream.writeStream.format("parquet").option("path", folder)
+    return _start(stream.sparkSession, writer, run)
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> StreamingQuery:
     trigger = {"availableNow": True} if run.drain else {"processingTime": run.interval}
     defaults = dict(STATE_DEFAULTS)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +17,12 @@ from pyspark.sql.types import StructType
 
 from centwise.functions.utc import utc_hour_start
 from centwise.functions.words import ascii_words
+from centwise.jobs.upserts import upsert
+from centwise.operators.ordering import POSITION, number_rows
 from centwise.operators.sketches import frequency_sketches, frequent_items
-from centwise.operators.word_counts import (
-    count_words,
-    numbered_words,
-    rank_words,
-    report_order,
-    words,
-)
-from centwise.sources.versioned import VersionedTable
-from centwise.streaming.runner import StreamRun, start_batches, start_parquet_sink, start_table_sink
+from centwise.operators.word_counts import count_words, numbered_words, report_order, words
+from centwise.sources.versioned import BUCKET_PER_KEY, VersionedTable
+from centwise.streaming.runner import StreamRun, start_batches, start_parquet_sink, start_table_job
 
 log = logging.getLogger(__name__)
 
@@ -39,42 +36,52 @@ def start_word_count(lines: DataFrame, table_path: str | None, run: StreamRun) -
     Each report becomes the next version of the table. Without a table, its head is printed.
     """
     counts = count_words(lines)
-    table = table_path and VersionedTable.open_or_create(
-        lines.sparkSession, table_path, counts.schema
-    )
+    if not table_path:
+        return start_batches(counts, _print_report, run, mode="complete")
+    table = run.table(lines.sparkSession, table_path, counts.schema)
 
     def publish(all_counts: DataFrame, label: str) -> None:
-        report = all_counts.orderBy(*report_order())
-        if table:
-            table.overwrite(report, label)
-        else:
-            print(f"Word counts after {label}")
-            report.show()
+        table.overwrite(all_counts.orderBy(*report_order()), label)
+
+    return start_table_job(counts, table, publish, run, mode="complete")
 
-    return start_batches(counts, publish, run, mode="complete")
+
+def _print_report(all_counts: DataFrame, label: str) -> None:
+    print(f"Word counts after {label}")
+    all_counts.orderBy(*report_order()).show()
 
 
 def start_word_reports(lines: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
-    """After each delivery, append all counts, ranked, under the highest ``batch_no`` so far."""
-    table = VersionedTable.open_or_create(
-        lines.sparkSession, table_path, StructType.fromDDL(_REPORTS)
-    )
-    # Lines without words gather under a null word, so that their delivery is known as well.
-    occurrences = lines.select("batch_no", F.explode_outer(ascii_words("value")).alias("word"))
-    counts = occurrences.groupBy("word").agg(
-        F.count("*").alias("count"), F.max("batch_no").alias("batch_no")
-    )
+    """Keep one ranked report per ``batch_no``, of the words in that delivery and all before it.
+
+    A micro-batch may hold several deliveries, a part of one, or one that is out of turn. The reports
+    from its lowest delivery on are written anew; earlier ones are left alone.
+    """
+    schema = StructType.fromDDL(_REPORTS)
+    table = run.table(lines.sparkSession, table_path, schema, ["batch_no"], BUCKET_PER_KEY)
+    return start_table_job(lines, table, partial(_revise_reports, table), run)
+
 
-    def store(all_counts: DataFrame, label: str) -> None:
-        batch_no = all_counts.agg(F.max("batch_no")).first()[0]
-        report = rank_words(all_counts.where("word IS NOT NULL").drop("batch_no"))
-        table.append(report.withColumn("batch_no", F.lit(batch_no).cast("int")), label)
+def _revise_reports(table: VersionedTable, lines: DataFrame, label: str) -> None:
+    """Each report is the latest stored one that is not after it, plus the new words up to it."""
+    arrived, stored = table.buckets_of(lines), table.buckets
+    if not arrived:
+        return
+    due = sorted(number for number in {*stored, *arrived} if number >= arrived[0])
+    bases = [max((old for old in stored if old <= number), default=None) for number in due]
+    source, reports = F.col("batch_no"), F.lit(due)
 
-    return start_batches(counts, store, run, mode="complete")
+    built_on = F.filter(reports, lambda _, place: F.lit(bases).cast("array<int>")[place] == source)
+    carried = table.read(base for base in bases if base is not None).drop(POSITION)
+    carried = carried.withColumn("batch_no", F.explode(built_on))
+    added = words(lines, source).groupBy(source, "word").count()
+    added = added.withColumn("batch_no", F.explode(F.filter(reports, lambda no: no >= source)))
+    counts = carried.union(added).groupBy(source, "word").agg(F.sum("count").alias("count"))
+    table.replace(number_rows(counts, report_order(), keys=["batch_no"]), label, buckets=due)
 
 
 def start_word_upserts(lines: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
-    """Keep a table of word counts current, writing only the words that a delivery changes."""
+    """Keep a table of word counts current, passing on only the words that a delivery changes."""
     counts = (
         words(lines, "batch_no")
         .groupBy("word")
@@ -84,8 +91,8 @@ def start_word_upserts(lines: DataFrame, table_path: str, run: StreamRun) -> Str
             F.max("batch_no").alias("last_batch_no"),
         )
     )
-    table = VersionedTable.open_or_create(lines.sparkSession, table_path, counts.schema, ["word"])
-    return start_table_sink(counts, table, run, mode="update")
+    table = run.table(lines.sparkSession, table_path, counts.schema, ["word"])
+    return start_table_job(counts, table, partial(upsert, table), run, mode="update")
 
 
 def _log_untimed(n_lines: int) -> None:
@@ -110,15 +117,15 @@ def start_hourly_word_count(
     )
     keys = ["hour_start", "word"]
     counts = occurrences.where("word IS NOT NULL OR hour_start IS NULL").groupBy(*keys).count()
-    table = VersionedTable.open_or_create(lines.sparkSession, table_path, counts.schema, keys)
+    table = run.table(lines.sparkSession, table_path, counts.schema, keys)
 
     def revise(changed: DataFrame, label: str) -> None:
-        table.replace(changed.where("hour_start IS NOT NULL"), label)
+        upsert(table, changed.where("hour_start IS NOT NULL"), label)
         n_untimed = changed.where("hour_start IS NULL").agg(F.max("count")).first()[0]
         if n_untimed:
             report_untimed(n_untimed)
 
-    return start_batches(counts, revise, run, mode="update")
+    return start_table_job(counts, table, revise, run, mode="update")
 
 
 def start_word_log(lines: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
@@ -139,10 +146,10 @@ def start_frequent_words(
     Counts are off by at most ``tolerance`` of all words. The state has a fixed size.
     """
     schema = StructType.fromDDL(_FREQUENT_WORDS)
-    table = VersionedTable.open_or_create(lines.sparkSession, table_path, schema)
+    table = run.table(lines.sparkSession, table_path, schema)
 
     def publish(sketches: DataFrame, label: str) -> None:
         table.overwrite(frequent_items(sketches, share).toDF(*schema.names), label)
 
     sketches = frequency_sketches(words(lines), "word", tolerance)
-    return start_batches(sketches, publish, run, mode="complete")
+    return start_table_job(sketches, table, publish, run, mode="complete")

@@ -43,7 +43,7 @@ def deliveries(tmp_path):
 
 def test_generated_input_is_allocated_in_full(run, tmp_path):
     run("generate @trial --groups 3 --events-per-group 20")
-    run("allocate @trial/events @trial/groups @out --split-files")
+    run("allocate @trial/events @trial/groups @out")
     report = json.loads((tmp_path / "out" / "report.json").read_text())
     assert report["n_output_events"] == 60
     assert report["allocated_value"] == report["total_groups_value"]
@@ -65,11 +65,19 @@ def test_loading_deliveries(run, read):
     run("load-events @events.csv @typed")
     run("load-groups @groups.csv @listed")
     run("quarantine @events.csv @checked")
+    run("load-raw-events @events.csv @raw")
+    assert column(read("raw/events"), "weight") == ["1.0000", "2.0000", None]
     assert column(read("typed"), "weight") == ["1.0000", "2.0000", None]
     assert rows_of(read("listed/groups")) == [(1, 10, 1)]
     assert column(read("checked/quarantine"), "row_no") == [3]
 
 
+def test_a_damaged_line_fails_a_job_that_has_no_quarantine(run, tmp_path):
+    text_file(tmp_path / "totals.csv", "group_no,total_value", "1,12,5")
+    with pytest.raises(Exception, match="has a damaged line: 1,12,5"):
+        run("publish @events.csv @totals.csv @published")
+
+
 def test_bonuses(run, read, tmp_path):
     parquet_file(tmp_path / "staff.parquet", [(1, "Ana", "post", 50_000)], schemas.EMPLOYEES)
     text_file(tmp_path / "rates.csv", "dept,rate", "default,2.5")
@@ -127,12 +135,11 @@ def test_keeping_tables_up_to_date(run, read, tmp_path, capsys):
     run("create-table @first.parquet @events")
     run("append-delivery @events.csv @events")
     run("create-table @totals.parquet @totals --key group_no --mergeable")
-    run("create-allocation @events @totals @allocation")
+    run("create-allocation @events @totals @ledger")
     run("merge @revisions.csv @totals")
-    run("reallocate @events @totals @corrections.csv @revisions.csv @allocation")
-    run("compact @allocation")
+    run("reallocate @corrections.csv @revisions.csv @ledger")
     run("show-table @totals")
-    assert column(read("allocation"), "value") == ["5.00", "10.00", "15.00"]
+    assert column(read("ledger/allocation"), "value") == ["5.00", "10.00", "15.00"]
     assert "30.00" in capsys.readouterr().out
 
 

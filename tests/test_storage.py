@@ -8,15 +8,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from centwise.errors import FormatUnavailable, OutputExists, SchemaMismatch, StorageError
+from centwise.errors import FormatUnavailable, OutputExists, StorageError
 from centwise.jvm import has_class
-from centwise.schemas import GROUP_TOTALS
 from centwise.sources import csv_files, lakehouse, scratch, storage
 from centwise.sources.formats import CSV, PARQUET, round_trip
 from centwise.sources.parquet_files import write_parquet
 from tests.awkward_tables import ODD_TEXTS
 from tests.comparison import bag, rows_of
-from tests.conftest import changed_settings
 from tests.frames import contents, frame, text_file
 
 
@@ -69,7 +67,8 @@ def test_csv_gives_back_text_and_loses_only_what_was_empty(texts, tmp_path):
 
 def test_csv_can_be_read_back_without_any_loss(spark, texts, tmp_path):
     csv_files.write_csv(texts, f"{tmp_path}/table")
-    stored = csv_files.read_csv(spark, f"{tmp_path}/table", texts.schema, keep_empty_text=True)
+    options = {"keep_empty_text": True, "multiline": True}
+    stored = csv_files.read_csv(spark, f"{tmp_path}/table", texts.schema, **options)
     assert bag(stored) == bag(texts)
 
 
@@ -110,27 +109,3 @@ def test_a_missing_format_fails_clearly_unless_a_fallback_is_named(spark, has_de
 
 def test_an_installed_class_is_found(spark):
     assert has_class(spark, "org.apache.parquet.hadoop.ParquetReader")
-
-
-@pytest.mark.usefixtures("many_slices")
-def test_files_without_row_numbers_are_numbered_by_name_and_line(spark, tmp_path):
-    text_file(tmp_path / "b.csv", "group_no,total_value", *[f"{n},1" for n in range(3, 400)])
-    text_file(tmp_path / "a.csv", "group_no,total_value", "1,1", "2,1")
-    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        delivery = csv_files.read_delivery(
-            spark, str(tmp_path), GROUP_TOTALS, numbered=False, multiline=False
-        )
-    assert sorted(rows_of(delivery)) == [(n, str(n), "1") for n in range(1, 400)]
-
-
-def test_columns_are_found_by_their_header(spark, tmp_path):
-    path = text_file(tmp_path / "groups.csv", "total_value,note,group_no", "5,x,1")
-    assert csv_files.read_by_header(spark, path, GROUP_TOTALS).first().group_no == "1"
-    with pytest.raises(SchemaMismatch, match="total_value"):
-        csv_files.read_by_header(spark, text_file(tmp_path / "b.csv", "group_no"), GROUP_TOTALS)
-
-
-def test_swapped_columns_are_not_read_as_each_other(spark, tmp_path):
-    path = text_file(tmp_path / "groups.csv", "row_no,total_value,group_no", "1,5,1")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        csv_files.read_delivery(spark, path, GROUP_TOTALS).collect()

@@ -1,17 +1,22 @@
 """Streaming jobs: what they publish after each delivery, and that crashes change nothing."""
 
+import os
 import re
+import time
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from centwise import allocate
 from centwise.schemas import DELIVERED_EVENTS, EVENTS, GROUP_TOTALS, TEXT_LINES
-from centwise.sources.versioned import VersionedTable
+from centwise.sources.versioned import BUCKETS_SETTING, VersionedTable
 from centwise.streaming import events, inputs, runner, word_counts
 from centwise.streaming.replay import Replay
 from centwise.streaming.runner import StreamRun
 from tests.comparison import bag, rows_of
+from tests.conftest import changed_settings
 from tests.frames import at, frame, parquet_file, text_file
 
 LINES = [
@@ -197,7 +202,7 @@ def test_a_crash_between_the_two_ingest_tables_loses_and_doubles_nothing(spark,
     crash(start)
     start().awaitTermination()
     assert rig.stored() == [(1, 7, at(0), 1, 2)]
-    assert rig.stored(rig.other_table) == [(2, "8", "noon", "1", "2")]
+    assert rig.stored(rig.other_table) == [(2, "8", "noon", "1", "2", None, None)]
 
 
 def test_a_backlog_can_be_cut_into_small_batches(spark, rig):
@@ -221,3 +226,103 @@ def test_a_replay_brings_whole_deliveries_in_numeric_order(spark, rig):
     replay.feed(runner.start_batches(replay.stream, note, StreamRun(rig.run.checkpoint)))
     assert seen == [[(batch_no,)] * 4 for batch_no in (-1, 2, 10)]
     assert not spark.streams.active
+
+
+SOURCES = {
+    "text": (inputs.text_file_lines, lambda path: text_file(path, "a")),
+    "parquet": (
+        lambda spark, folder: inputs.parquet_stream(spark, folder, GROUP_TOTALS),
+        lambda path: parquet_file(path, TOTALS[:1], GROUP_TOTALS),
+    ),
+    "csv": (
+        lambda spark, folder: inputs.csv_deliveries(spark, folder, GROUP_TOTALS, numbered=False),
+        lambda path: text_file(path, "group_no,total_value", "1,10"),
+    ),
+}
+
+
+@pytest.mark.parametrize(("source", "write"), SOURCES.values(), ids=SOURCES)
+def test_a_file_dated_a_year_back_counts_once(spark, rig, tmp_path, source, write):
+    sizes = []
+
+    def start(run):
+        stream = source(spark, str(rig.watched))
+        return runner.start_batches(stream, lambda batch, _: sizes.append(batch.count()), run)
+
+    def land(name: str, days_ago: int) -> None:
+        moment = time.time() - days_ago * 24 * 3600
+        os.utime(write(tmp_path / name), (moment, moment))
+        (tmp_path / name).rename(rig.watched / name)
+
+    running = start(replace(rig.run, drain=False))
+    for name, days_ago in [("fresh", 0), ("backfill", 365)]:
+        land(name, days_ago)
+        running.processAllAvailable()
+    running.stop()
+    assert sizes == [1, 1]
+    land("older", 400)
+    start(rig.run).awaitTermination()
+    assert sizes == [1, 1, 1]
+
+
+@pytest.mark.parametrize(
+    "micro_batches",
+    [[[1, 2, 3, 4, 5]], [[1], [2, 3], [5], [4]], [[4, 5], [1, 2], [3]]],
+    ids=["backlog", "split deliveries", "out of turn"],
+)
+def test_each_delivery_gets_one_report_however_its_lines_arrive(rig, micro_batches):
+    job, expected = WORD_JOBS["reports"]
+    for line_numbers in micro_batches:
+        rig.land([line for lines in LINES for line in lines if line[0] in line_numbers], TEXT_LINES)
+        job(rig, rig.stream(TEXT_LINES)).awaitTermination()
+    assert rig.stored() == expected
+
+
+def test_a_run_keeps_only_so_many_superseded_reports(spark, rig):
+    for number in range(4):
+        text_file(rig.watched / f"{number}.txt", "a")
+    lines = inputs.text_file_lines(spark, str(rig.watched), files_per_batch=1)
+    run = replace(rig.run, keep_versions=1)
+    word_counts.start_word_count(lines, rig.table, run).awaitTermination()
+    kept = sorted(folder.parent.name for folder in Path(rig.table).glob("_version-[2-9]/rows"))
+    assert (kept, rig.stored()) == (["_version-4", "_version-5"], [("a", 4)])
+
+
+def test_a_delivery_to_one_group_reads_and_writes_only_its_bucket(spark, rig):
+    totals = frame(spark, [(group, 10) for group in range(40)], GROUP_TOTALS)
+
+    def deliver(rows) -> None:
+        rig.land(rows, EVENTS)
+        paths = rig.other_table, rig.table
+        events.start_allocation(rig.stream(EVENTS), totals, *paths, rig.run).awaitTermination()
+
+    with changed_settings(spark, {BUCKETS_SETTING: "16"}):
+        deliver([(number, at(number), number % 40, 1) for number in range(400)])
+    (bucket,) = VersionedTable(spark, rig.table).buckets_of(totals.where("group_no = 7"))
+    home = Path(rig.table).parent
+    # With all other buckets spoiled on purpose, reading any of them would fail the job.
+    for file in home.glob("*table/_version-*/rows/*/*.parquet"):
+        if file.parent.name != f"_bucket={bucket}":
+            file.write_text("spoiled")
+    deliver([(400, at(400), 7, 10)])
+    written = [folder.name for folder in home.glob("*table/_version-3/rows/*/")]
+    assert written == [f"_bucket={bucket}"] * 2
+    group = VersionedTable(spark, rig.table).read([bucket]).where("group_no = 7")
+    assert sorted(str(row[-1]) for row in rows_of(group)) == ["0.50"] * 10 + ["5.00"]
+
+
+def test_a_damaged_streamed_line_costs_only_itself(spark, rig):
+    # The damaged lines are made up for the test.
+    damaged = {2: '2,2,"2025-03-03T12:00:00Z,1,2', 3: "3,3,2025-03-03T12:00:00Z,1,12,5"}
+    lines = [damaged.get(n, f"{n},{n},2025-03-03T12:00:00Z,1,2") for n in range(1, 1001)]
+    text_file(rig.watched / "1.csv", "row_no,id,event_time,group_no,weight", *lines)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        delivery = inputs.csv_deliveries(spark, str(rig.watched), EVENTS)
+        delivery = delivery.selectExpr("*", "spark_partition_id() AS task")
+        events.start_event_ingest(delivery, rig.table, rig.other_table, rig.run).awaitTermination()
+    assert [row[0] for row in rig.stored()] == [1, *range(4, 1001)]
+    assert len({row[-1] for row in rig.stored()}) > 1
+    assert [row[:-1] for row in rig.stored(rig.other_table)] == [
+        (2, None, None, None, None, "quotes", damaged[2]),
+        (3, None, None, None, None, "fields", damaged[3]),
+    ]

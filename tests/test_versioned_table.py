@@ -1,15 +1,15 @@
 """Tables that change all or nothing."""
 
-import shutil
-from pathlib import Path
+import re
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from centwise.errors import ConcurrentWrite, SchemaMismatch, TableNotReady
-from centwise.sources import versioned
-from centwise.sources.versioned import VersionedTable
+from centwise.errors import CheckFailed, ConcurrentWrite, SchemaMismatch, TableNotReady
+from centwise.jobs.upserts import insert, replace_keys, upsert
+from centwise.sources import storage
+from centwise.sources.versioned import BUCKET_PER_KEY, VersionedTable
 from tests.comparison import rows_of
 from tests.frames import contents, frame
 
@@ -23,26 +23,41 @@ def rows(spark):
 
 @pytest.fixture
 def table(rows, tmp_path):
-    return VersionedTable.create(rows(*FIRST_ROWS), str(tmp_path), ["key"])
+    return VersionedTable.create(rows(*FIRST_ROWS), f"{tmp_path}/keyed", ["key"])
 
 
-def reopened(table) -> VersionedTable:
-    return VersionedTable(table.spark, table.path)
+@pytest.fixture
+def log(rows, tmp_path):
+    return VersionedTable.create(rows(*FIRST_ROWS), f"{tmp_path}/keyless")
+
+
+def reopened(table, **options) -> VersionedTable:
+    return VersionedTable(table.spark, table.path, **options)
 
 
 def seen_by_a_new_reader(table) -> list[tuple]:
     return sorted(rows_of(reopened(table).read()))
 
 
-def test_changes_apply_in_order_and_rewrite_nothing(table, rows, tmp_path):
+def test_changes_apply_in_order_and_touch_no_earlier_file(table, rows, tmp_path):
     before = contents(tmp_path)
-    table.replace(rows((1, "new"), (3, "added")))
-    table.append(rows((1, "later")).select("text", "key"))
-    table.replace(rows(), keys=rows((2, None)))
+    replace_keys(table, rows((1, None), (2, None), (3, None)), rows((1, "old"), (3, "added")))
+    upsert(table, rows((1, "new")))
+    insert(table, rows((1, "later")).select("text", "key"))
     assert seen_by_a_new_reader(table) == [(1, "later"), (1, "new"), (3, "added")]
     assert before.items() <= contents(tmp_path).items()
 
 
+@pytest.mark.usefixtures("large_scale_plans")
+def test_a_read_after_changes_is_a_plain_scan(table, rows, capsys):
+    for number in range(3):
+        upsert(table, rows((number, "new")))
+    reopened(table).read().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1
+    assert not re.search("Join|Exchange|Aggregate", plan)
+
+
 def test_a_reader_keeps_the_version_it_started_with(table, rows):
     snapshot = table.read()
     table.overwrite(rows((9, "z")))
@@ -54,52 +69,71 @@ def test_a_failed_change_is_invisible_and_can_be_retried(table, rows):
     new_rows = rows((1, "x"), (2, "y"))
     failing = new_rows.repartition(2).where(F.assert_true(F.rand() < 0).isNull())
     with pytest.raises(SparkRuntimeException):
-        table.replace(failing, "fix", keys=new_rows)
+        replace_keys(table, new_rows, failing, "fix")
     assert seen_by_a_new_reader(table) == FIRST_ROWS
-    reopened(table).replace(new_rows, "fix")
+    replace_keys(reopened(table), new_rows, new_rows, "fix")
     assert seen_by_a_new_reader(table) == [(1, "x"), (2, "y")]
 
 
-def test_a_labelled_change_is_made_once(table, rows):
-    table.append(rows((3, "d")), "monday")
-    reopened(table).append(rows((3, "d")), "monday")
-    assert seen_by_a_new_reader(table) == [*FIRST_ROWS, (3, "d")]
+def test_a_labelled_change_is_made_once(log, rows):
+    for label in ("monday", "tuesday", "monday"):
+        reopened(log).append(rows((3, label)), label)
+    assert seen_by_a_new_reader(log) == [*FIRST_ROWS, (3, "monday"), (3, "tuesday")]
 
 
-def test_many_replacements_are_compacted_and_old_files_become_dispensable(table, rows, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_REPLACEMENTS", 2)
-    for number in range(3):
-        table.replace(rows((1, str(number))), f"fix-{number}")
-    assert len(table.superseded_folders()) == 3
-    for folder in table.superseded_folders():
-        for file in Path(folder).rglob("*.parquet"):
-            file.unlink()
-    assert seen_by_a_new_reader(table) == [(1, "2"), (2, "c")]
-    assert reopened(table).has("fix-0")
+def test_a_series_of_labels_takes_constant_space(log, rows):
+    for step in range(4):
+        log.append(rows(), f"stream/{step}")
+    assert [reopened(log).has(f"stream/{step}") for step in range(4)] == [False] * 3 + [True]
+    assert reopened(log).version == 5
 
 
-def test_a_writer_that_was_overtaken_is_stopped(table, rows):
-    reopened(table).compact()
+def test_only_superseded_rows_that_the_instance_wrote_are_deleted(rows, tmp_path):
+    created = VersionedTable.create(rows(*FIRST_ROWS), str(tmp_path), ["key"], BUCKET_PER_KEY)
+    table = reopened(created, keep_versions=1)
+    upsert(table, rows((2, "first"), (3, "stays")))
+    upsert(table, rows((2, "second")))
+    upsert(table, rows((2, "third")))
+    holding = sorted(folder.parts[-3] for folder in tmp_path.glob("*/rows/_bucket=2"))
+    assert holding == ["_version-1", "_version-3", "_version-4"]
+    assert seen_by_a_new_reader(table) == [(1, "a"), (1, "b"), (2, "third"), (3, "stays")]
+
+
+def test_a_writer_that_was_overtaken_is_stopped(log, rows):
+    reopened(log).append(rows((3, "first")))
     with pytest.raises(ConcurrentWrite, match="open it again"):
-        table.append(rows((3, "d")))
-    assert seen_by_a_new_reader(table) == FIRST_ROWS
+        log.append(rows((3, "second")))
+    assert seen_by_a_new_reader(log) == [*FIRST_ROWS, (3, "first")]
+
+
+def test_of_two_writers_at_the_same_moment_one_wins(log, rows, monkeypatch):
+    def overtaken_just_after_looking(spark, path):
+        monkeypatch.undo()
+        reopened(log).append(rows((3, "first")))
+        return False
+
+    publish = storage.Draft.publish
 
+    def racing(draft, target):
+        monkeypatch.setattr(storage, "exists", overtaken_just_after_looking)
+        return publish(draft, target)
 
-def test_two_writers_at_the_same_moment_do_not_go_unnoticed(table, rows, tmp_path):
-    table.append(rows((3, "d")))
-    (change,) = tmp_path.glob("_version=2/*")
-    shutil.copytree(change, f"{change}0")
-    with pytest.raises(ConcurrentWrite, match="same version"):
-        reopened(table)
+    monkeypatch.setattr(storage.Draft, "publish", racing)
+    with pytest.raises(ConcurrentWrite):
+        log.append(rows((3, "second")))
+    reopened(log).append(rows((4, "next")))
+    assert seen_by_a_new_reader(log) == [*FIRST_ROWS, (3, "first"), (4, "next")]
 
 
-def test_rows_that_do_not_fit_are_refused(spark, table, rows, tmp_path):
+def test_rows_that_do_not_fit_are_refused(spark, table, log, rows):
     with pytest.raises(SchemaMismatch, match="takes"):
-        table.append(spark.range(1))
-    with pytest.raises(ValueError, match="plain words"):
-        table.append(rows(), "../elsewhere")
-    with pytest.raises(SchemaMismatch, match="key columns"):
-        VersionedTable.create(rows(), f"{tmp_path}/keyless").replace(rows())
+        log.append(spark.range(1))
+    with pytest.raises(SchemaMismatch, match="not a table with key columns"):
+        upsert(log, rows())
+    with pytest.raises(SchemaMismatch, match="must be replaced"):
+        table.append(rows())
+    with pytest.raises(CheckFailed, match="outside the given buckets"):
+        table.replace(rows((1, "x")), buckets=[])
 
 
 def test_a_table_that_was_never_finished_cannot_be_read(spark, tmp_path):
