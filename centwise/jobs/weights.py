@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from centwise.jobs.outcome import Outcome
 from centwise.operators.weight_model import WeightModel, is_usual
+from centwise.schemas import EVENTS
+from centwise.sources.scratch import materialize
 
 
 def estimate_weights(events: DataFrame, hold_out_every: int = 5) -> Outcome:
@@ -17,12 +19,12 @@ def estimate_weights(events: DataFrame, hold_out_every: int = 5) -> Outcome:
     """
     is_held_out = F.col("id") % hold_out_every == 0
     model = WeightModel.fit(events.where(~is_held_out))
-    tested = model.estimate(events.where(is_held_out & is_usual(F.col("weight"))))
-    errors = tested.selectExpr(
+    wanted = events.where(is_held_out | F.isnull("weight")).select(*EVENTS.names)
+    estimated = materialize(model.estimate(wanted), "weight-estimates")
+    errors = estimated.where(is_usual(F.col("weight"))).selectExpr(
         "count(*) AS n_tested",
         "avg(abs(weight - estimated_weight)) AS model_error",
         "avg(abs(weight - median_weight)) AS median_error",
     )
-    wanted = events.where(is_held_out | F.isnull("weight")).select("id", "event_time", "group_no")
-    estimates = model.estimate(wanted).drop("median_weight").distinct()
+    estimates = estimated.drop("weight", "median_weight").distinct()
     return Outcome.logged("weight estimates", estimates, **errors.first().asDict())

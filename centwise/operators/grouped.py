@@ -77,7 +77,8 @@ class GroupedRows:
 
         def by_broadcast(rows: DataFrame) -> DataFrame:
             named = [agg.alias(name) for name, agg in aggregates.items()]
-            per_group = rows.groupBy(self.key).agg(*named)
+            # Stored, or every later aggregate would compute this one again.
+            per_group = materialize(rows.groupBy(self.key).agg(*named), "hot-aggregates")
             return attach_bounded(rows.drop(*aggregates), per_group, [self.key])
 
         return self._identified()._on_routes(by_window, by_broadcast)

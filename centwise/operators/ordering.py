@@ -14,6 +14,7 @@ Order = Sequence[Column | str]
 
 POSITION = "position"
 _SOURCE, _SLICE, _SEQUENCE = "_source", "_slice", "_sequence"
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def sort_across_tasks(rows: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
@@ -96,10 +97,17 @@ def top_rows(rows: DataFrame, order: Order, n: int, keys: Sequence[str] = ()) ->
     """The first ``n`` rows in ``order``, overall or per group of ``keys``, with their position.
 
     Every task keeps only its own best ``n`` per group before the shuffle, so large groups cost
-    nothing extra. For groups, Spark does so up to ``windowGroupLimitThreshold`` (1000) rows.
+    nothing extra. Where ``n`` is too large for Spark to see to that, a first ranking does.
     """
     if n < 1:
         raise ValueError(f"n must be at least 1, not {n}")
-    candidates = rows if keys else rows.orderBy(*order).limit(n)
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return candidates.withColumn(POSITION, position).where(F.col(POSITION) <= n)
+
+    def best(candidates: DataFrame, *group: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn(POSITION, position).where(F.col(POSITION) <= n)
+
+    if not keys:
+        return best(rows.orderBy(*order).limit(n))
+    if n > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        rows = best(rows.withColumn(_SOURCE, F.spark_partition_id()), *keys, _SOURCE).drop(_SOURCE)
+    return best(rows, *keys)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegralType, StringType
 
 from centwise import jvm
 from centwise.errors import SchemaMismatch
@@ -42,15 +42,19 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     least_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     most_groups = 2 * shuffle_tasks(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
-    key_hash = _key_hash(rows, keys)
-
-    sample = rows.select(*keys).sample(fraction, seed=0).select(key_hash.alias("key_hash"))
-    largest = sample.rollup("key_hash").count().orderBy(F.desc("count")).take(most_groups + 1)
-    sizes = dict(largest)
-    sample_size = sizes.pop(None, 0)
-    least_sampled = max(least_rows * fraction, sample_size / most_groups)
-    hot = sorted(group for group, size in sizes.items() if size >= least_sampled)
-    return key_hash.isin(hot) if hot else None
+    # A condition on a plain number reaches the scan, where it can skip whole row groups.
+    is_number = len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType)
+    group = F.col(keys[0]) if is_number else _key_hash(rows, keys)
+
+    sample = rows.select(*keys).sample(fraction, seed=0).select(group.alias("group"))
+    sizes = sample.rollup("group").agg(F.count("*").alias("size"), F.grouping_id().alias("is_all"))
+    largest = sizes.orderBy(F.desc("is_all"), F.desc("size")).take(most_groups + 1)
+    least_sampled = max(least_rows * fraction, largest[0].size / most_groups if largest else 0)
+    hot = {row.group for row in largest[1:] if row.size >= least_sampled}
+    if not hot:
+        return None
+    is_listed = group.isin(sorted(hot - {None}))
+    return group.isNull() | is_listed if None in hot else group.isNotNull() & is_listed
 
 
 def join_per_key(

@@ -13,7 +13,7 @@ from centwise.operators.reconcile import stack_tables
 from centwise.sources import lakehouse
 from centwise.sources.catalog import load_events_and_totals, load_table
 from centwise.sources.parquet_files import write_parquet
-from centwise.sources.scratch import materialize, scratch_folder, scratch_path
+from centwise.sources.scratch import materialize, materialize, scratch_folder, scratch_path
 
 
 def top_languages(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -74,7 +74,7 @@ def events_sorted_export(spark: SparkSession, data_dir: str, files: int | None =
 
 def allocation_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allocation as the text of its CSV export."""
-    allocation = allocate(*load_events_and_totals(spark, data_dir))
+    allocation = materialize(allocate(*load_events_and_totals(spark, data_dir)), "allocation")
     return exports.export_allocation_csv(allocation, scratch_path(spark, "allocation"))
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from centwise import allocate
-from centwise.plans import allocation, bonuses, changes, estimates, exports, words
+from centwise.plans import allocation, bonuses, changes, deliveries, estimates, exports, words
 from centwise.sources.catalog import load_events_and_totals
 from tests.conftest import changed_settings
 
@@ -107,3 +107,16 @@ def test_scans_read_only_the_columns_in_use(plan):
 )
 def test_each_task_keeps_only_its_own_top_rows_before_the_shuffle(plan, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan(query))
+
+
+@pytest.mark.usefixtures("large_scale_plans")
+def test_hot_groups_are_filtered_in_the_scan_and_then_read_once_without_a_shuffle(plan):
+    text = plan(allocation.allocate_by_weight)
+    assert len(re.findall(r"FileScan .*/hot-groups-", text)) == 1
+    assert len(re.findall(r"FileScan .*/weighted_events", text)) == 1
+    assert re.search(r"PushedFilters: \[.*Not\((In|EqualTo)\(group_no", text)
+    assert shuffles(text) == 2
+
+
+def test_the_allocation_job_hands_on_its_sorted_rows_without_sorting_again(plan):
+    assert shuffles(plan(deliveries.allocation_job_from_csv)) == 0

@@ -116,3 +116,10 @@ def test_top_rows_keep_equal_rows_apart(spark):
     rows = frame(spark, [("a", 1), ("a", 1), ("a", 2), (None, 3)], "key STRING, x INT")
     assert bag(top_rows(rows, ["x"], 2)).keys() == {("a", 1, 1), ("a", 1, 2)}
     assert bag(top_rows(rows, [F.desc("x")], 1, ["key"])).keys() == {("a", 2, 1), (None, 3, 1)}
+
+
+def test_many_top_rows_are_first_chosen_within_each_task(events, capsys):
+    top = top_rows(events, ["id"], 1001, ["group_no"]).where(F.col("group_no") == HOT_GROUP)
+    top.explain()
+    assert capsys.readouterr().out.count("Window [") == 2
+    assert sorted(rows_of(top.select("position", "id"))) == [(n, 0) for n in range(1, 1002)]
