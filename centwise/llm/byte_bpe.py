@@ -42,7 +42,9 @@ class ByteBpe:
 
     Args:
         ranks: each token's rank, which is also its id. All 256 single bytes must be tokens.
-        pattern: each of its matches is encoded by itself. It may have no capturing group.
+        pattern: each of its matches is encoded by itself. It may have no capturing group. Letters
+            are those of the installed ``regex`` module, so a text with a letter that is newer than
+            another library's Unicode tables may be split differently there.
     """
 
     def __init__(

@@ -180,7 +180,9 @@ def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _is_held_out(n_folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == 2
+    """One fold by a checksum of the id. A document without an id is never learned from."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
+    return F.coalesce(fold == 2, F.lit(True))
 
 
 def _rule_table(spark: SparkSession, rules: tuple[tuple[str, ...], ...], *names: str) -> DataFrame:
