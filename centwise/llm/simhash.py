@@ -11,7 +11,7 @@ from centwise.llm.batches import lengths_of, prepare_workers
 from centwise.llm.components import component_roots
 from centwise.llm.gray_index import near_links
 from centwise.llm.tables import KEY, packed, row_key
-from centwise.llm.text import bind, lower_ascii, words
+from centwise.llm.text import lower_ascii, shifted, words
 from centwise.operators.skew import join_per_key
 from centwise.sources.scratch import materialize
 
@@ -21,8 +21,8 @@ MAX_DISTANCE = 3
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
-def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The bigint whose bits are set where more than half of the text's shingle hashes have them.
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Each row's key, and as ``fingerprint`` the bits that over half of its shingle hashes have.
 
     Shingles are runs of words with A to Z lower-cased, joined by a space and hashed by XXH64 with
     seed 42; repeats count. A text with too few words is one shingle. One that is null or has no
@@ -30,16 +30,16 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     """
     if shingle_words < 1:
         raise ValueError(f"a shingle needs at least one word, not {shingle_words}")
+    prepare_workers(docs.sparkSession)
 
-    def shingle_hashes(all_words: Column) -> Column:
-        def hashed(first: Column, place: Column) -> Column:
-            rest = [F.get(all_words, place + offset) for offset in range(1, shingle_words)]
-            return F.xxhash64(F.concat_ws(" ", first, *rest))
-
-        n_shingles = F.greatest(F.size(all_words) - shingle_words + 1, F.lit(1))
-        return F.transform(F.slice(all_words, 1, n_shingles), hashed)
+    def hashed(shingle: Column) -> Column:
+        return F.xxhash64(F.concat_ws(" ", *[shingle[str(n)] for n in range(shingle_words)]))
 
-    return F.arrow_udf(_majority_bits, "bigint")(bind(words(lower_ascii(text)), shingle_hashes))
+    split = docs.select(row_key(), words(lower_ascii("text")).alias("words"))
+    n_shingles = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
+    shingles = F.slice(F.arrays_zip(*shifted(F.col("words"), shingle_words)), 1, n_shingles)
+    majority = F.arrow_udf(_majority_bits, "bigint")(F.transform(shingles, hashed))
+    return split.select(KEY, majority.alias("fingerprint"))
 
 
 def near_duplicate_groups(
@@ -80,9 +80,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """Each row's key and fingerprint, and the ``root`` fingerprint that stands for its group."""
     if max_distance < 0:
         raise ValueError(f"the distance cannot be negative, unlike {max_distance}")
-    prepare_workers(docs.sparkSession)
-    hashed = docs.select(row_key(), fingerprint("text", shingle_words).alias("fingerprint"))
-    hashed = materialize(hashed, "fingerprints")
+    hashed = materialize(fingerprints(docs, shingle_words), "fingerprints")
     roots = component_roots(near_links(hashed, max_distance)).toDF("fingerprint", "root")
     members = join_per_key(hashed, roots, ["fingerprint"], "left")
     return members.withColumn("root", F.coalesce("root", "fingerprint"))

@@ -40,5 +40,6 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
     Spark computes an expression anew for every element if it stands inside a lambda, and may move
     it there from an earlier ``select``. On a long text that takes quadratic time.
+    Spark cannot plan a Python UDF whose argument has such nested lambdas.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
