@@ -17,7 +17,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     links never multiply, and each pass is stored, so a lost executor costs only its own tasks.
 
     Args:
-        links: pairs of ``node`` and ``lower``, which is the smaller, in any type that can be sorted.
+        links: pairs of ``node`` and ``lower``, which is the smaller, of any sortable type.
     """
     links = materialize(links.select("node", "lower").distinct(), "links")
     while True:

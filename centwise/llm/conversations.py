@@ -104,7 +104,8 @@ def _threads(turns: DataFrame) -> DataFrame:
     threads are chains of runs, and a conversation without quotes needs no chaining at all.
     """
     messages = turns.select(*_identity()).distinct().join(link_quotations(turns), _IDENTITY, "left")
-    messages = materialize(messages.withColumn("opens", F.isnotnull("original").cast("int")), "turns")
+    opens_run = F.isnotnull("original").cast("int")
+    messages = materialize(messages.withColumn("opens", opens_run), "messages")
     numbered = GroupedRows.of(messages, "conversation").with_positions(["message"], run_no="opens")
     run = F.struct("conversation", "run_no").alias("run")
     messages = materialize(numbered.select(*_IDENTITY, "original", POSITION, run), "runs")

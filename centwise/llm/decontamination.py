@@ -77,7 +77,8 @@ class LeakSearch:
 
         asked = join_lookup(candidates, items.select("item", _words().alias("words")), "item")
         asked = asked.groupBy(KEY).agg(F.collect_list(F.struct("item.id", "words")).alias("asked"))
-        suspects = docs.select(row_key(), "text").join(candidates, KEY, "semi").dropDuplicates([KEY])
+        suspects = docs.select(row_key(), "text").join(candidates, KEY, "semi")
+        suspects = suspects.dropDuplicates([KEY])
         shares = self._containments(_words(), F.col("asked.words")).alias("containment")
         verified = suspects.join(asked, KEY).select(KEY, F.col("asked.id").alias("item_id"), shares)
         pairs = verified.select(KEY, F.inline(F.arrays_zip("item_id", "containment")))
@@ -87,7 +88,8 @@ class LeakSearch:
         (shortest,) = items.agg(F.coalesce(F.min("size"), F.lit(1))).first()
         extra_bits, agreement = self._tuned(shortest)
         signed = docs.select(row_key(), self._signature(extra_bits).alias("signature"))
-        minima = signed.select(KEY, "signature.size_bits", F.explode("signature.minima").alias("hash"))
+        minimum = F.explode("signature.minima").alias("hash")
+        minima = signed.select(KEY, "signature.size_bits", minimum)
         agreeing = join_lookup(minima, self._index(items, agreement), "hash").where(
             (F.col("bin_bits") <= F.greatest(F.col("size_bits") + extra_bits, F.lit(0)))
             & (F.col("least_shared") <= F.pow(2, "size_bits"))

@@ -94,8 +94,7 @@ def _page_pairs(pages: DataFrame, max_distance: int, page_bits: int) -> DataFram
         & (F.bit_count(differing) <= max_distance)
         & (F.bit_count(differing.bitwiseAND(F.col("lead"))) <= max_distance // 2)
     )
-    root = F.col("id")
-    pairs = spark.range(1, numPartitions=1).select(_leads(), root.alias("left"), root.alias("right"))
+    pairs = spark.sql("SELECT 0L AS `left`, 0L AS `right`").select(_leads(), "left", "right")
     for parent_shift, shift in zip(shifts, shifts[1:]):
         nodes = pages.groupBy(
             "lead", F.shiftright("place", parent_shift), F.shiftright("place", shift)

@@ -133,7 +133,8 @@ def _predict(texts: list[bytes], languages: list[_Language]) -> pa.StructArray:
         best, runner_up = np.sort(bits, axis=0)[:2]
         names[judged] = [languages[winner].name for winner in bits[:-1].argmin(axis=0)]
         scores[judged] = 1 - best / runner_up
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+    fields = [pa.array(names, pa.string()), scores]
+    return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
 
 def _cross_entropies(texts: list[bytes], languages: list[_Language]) -> np.ndarray:

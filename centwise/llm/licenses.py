@@ -75,7 +75,7 @@ def _template_grams(templates: Sequence[Template]) -> list[dict[str, object]]:
         raise ValueError("there must be templates, and each needs a name of its own")
     grams = []
     for name, label, text in templates:
-        found = [word.decode() for word in re.findall(rb"[0-9a-z\x80-\xFF]+", text.encode().lower())]
+        found = re.findall(r"[0-9a-z\x80-\U0010FFFF]+", text.encode().lower().decode())
         if not found:
             raise ValueError(f"the template {name!r} has no word")
         k = _NOTICE_GRAM if len(found) >= _NOTICE_WORDS else min(_NAME_GRAM, len(found))

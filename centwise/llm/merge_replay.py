@@ -104,7 +104,8 @@ class _Replay:
         beyond = self.after[self.after[due]]
         merged, earlier = np.full_like(due, rank), self.tokens[self.before[due]]
         earlier[1:][beyond[:-1] == due[1:]] = rank
-        formed = self.table.rank(np.array([earlier, merged]), np.array([merged, self.tokens[beyond]]))
+        around = np.array([earlier, merged, self.tokens[beyond]])
+        formed = self.table.rank(around[:-1], around[1:])
         urgent = due[((formed != _NONE) & (formed < rank)).any(axis=0)]
         if not len(urgent):
             return due

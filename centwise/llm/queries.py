@@ -33,7 +33,7 @@ SITE_RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
-# Where no site rule fits: gambling, adult, drug, spam and advertising hosts, and pages without prose.
+# Where no site rule fits: gambling, adult, drug, spam and ad hosts, and pages without prose.
 PATTERN_RULES = (
     ("host", "^casino^", "block"),
     ("host", "^bets^", "block"),
@@ -74,7 +74,7 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transcript_report(turns: DataFrame) -> DataFrame:
-    """The transcripts of these turns, with the turns that each holds and the one it branches from."""
+    """The transcripts, each with the turns that it holds and the one that it answers."""
     return format_conversations(turns).select(
         "conv_id",
         "thread",

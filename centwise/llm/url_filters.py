@@ -63,7 +63,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     path goes on to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
 
     Site rules go before patterns, then the longest rule wins, and in a tie block goes before allow.
-    The winner is named in ``site_rule`` or ``pattern_rule``; without one the verdict is ``default``.
+    The winner is named in ``site_rule`` or ``pattern_rule``. Without one, ``default`` applies.
     URLs are judged whole. Repeated rows each get a row, ids may be null, and either table may be
     empty.
 

@@ -53,7 +53,8 @@ def quality_counts(text: str | None) -> tuple:
     n_repeats = len({start + offset for start in starts for offset in range(3)})
     n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(found) < 50 or 100 * n_repeats > 50 * len(found)
-    return len(found), len("".join(found)), n_symbols, len(lines) - len(set(lines)), n_repeats, failed
+    n_copied_lines = len(lines) - len(set(lines))
+    return len(found), len("".join(found)), n_symbols, n_copied_lines, n_repeats, failed
 
 
 def phrases(text: bytes, reference: bytes) -> int:

@@ -56,8 +56,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     documents += [(None, prose(906, 80), "north", "odd"), (None, None, None, None)]
     documents += [documents[13], documents[60], (107, prose(907, 70), "north", "clean")]
 
-    hosts = ["example.com", "WWW.Example.COM", "a.www.example.com", "notexample.com", "com", "x.net"]
-    hosts += ["example.com:80", "casino.example.org", "occasinos.org", "net", "É.NET", ""]
+    hosts = ["example.com", "WWW.Example.COM", "a.www.example.com", "notexample.com", "com"]
+    hosts += ["example.com:80", "casino.example.org", "occasinos.org", "net", "x.net", "É.NET", ""]
     paths = ["", "/", "/en", "/en/", "/EN/1", "/es/1?to=http://x.com/", "?/fr/", "/fr/#a", "/a.exe"]
     urls = [f"https://{host}{path}" for host in hosts for path in paths]
     urls += [None, "", "example.com/en/", "://net/fr/\n", "http://x.net/es/" + "long/" * 20_000]

@@ -21,8 +21,8 @@ SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 
 def library(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    codec = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return codec.encode_ordinary
 
 
 def assert_like_the_library(ranks, texts: list[str]) -> None:

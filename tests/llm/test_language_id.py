@@ -41,7 +41,7 @@ def test_phrases_are_the_longest_matches(reference, text):
 
 def test_every_row_gets_a_learned_language_unless_it_has_no_letter(spark, corpus_dir, texts):
     found = rows_of(queries.language_predictions(spark, corpus_dir))
-    assert Counter((doc_id, held_out, lang == "und") for doc_id, held_out, lang, _ in found) == Counter(
+    expected = Counter(
         (
             doc_id,
             doc_id is None or zlib.crc32(str(doc_id).encode()) % 4 == 2,
@@ -49,6 +49,7 @@ def test_every_row_gets_a_learned_language_unless_it_has_no_letter(spark, corpus
         )
         for doc_id, text in texts
     )
+    assert Counter((n, held_out, lang == "und") for n, held_out, lang, _ in found) == expected
     assert all(0 <= score <= 1 for *_, score in found)
 
 

@@ -72,7 +72,8 @@ def test_a_name_must_stand_word_for_word_and_may_overlap_itself(spark):
 def test_every_built_in_notice_is_found_inside_a_comment(spark):
     commented = [text.upper().replace("\n", "\n *") for text in NOTICES.values()]
     found = scan_licenses(frame(spark, enumerate(commented), "doc_id LONG, text STRING"))
-    for label, (_, templates) in zip(NOTICES, sorted(rows_of(found.select("doc_id", "spans.template")))):
+    in_order = sorted(rows_of(found.select("doc_id", "spans.template")))
+    for label, (_, templates) in zip(NOTICES, in_order, strict=True):
         assert f"{label} notice" in templates
 
 

@@ -21,7 +21,8 @@ def failures(spark, *kinds: tuple) -> Counter:
     """The failed signals by source, for kinds of documents given as texts, language and source."""
     rows = [(text, lang, source) for texts, lang, source in kinds for text in texts]
     docs = frame(spark, [(number, *row) for number, row in enumerate(rows)], SCHEMAS["documents"])
-    return bag(quality.judge_quality(docs).where("NOT kept").select("group.source", "failed_signals"))
+    rejected = quality.judge_quality(docs).where("NOT kept")
+    return bag(rejected.select("group.source", "failed_signals"))
 
 
 def test_counts_match_brute_force(spark, corpus_dir, texts):
@@ -36,7 +37,8 @@ def test_verdicts_agree_with_labels_that_were_never_seen(spark, larger_data_dir)
     kept = dict(rows_of(verdicts.select("doc_id", "kept")))
     labels = stored(larger_data_dir, "labels", "doc_id", "quality")
     for label in (0, 1):
-        assert np.mean([kept[n] == label for n, good in labels if good == label and n in kept]) > 0.97
+        agrees = [kept[n] == label for n, good in labels if good == label and n in kept]
+        assert np.mean(agrees) > 0.97
 
 
 @pytest.mark.usefixtures("large_scale_plans")

@@ -22,6 +22,7 @@ from tests.frames import frame
 from tests.llm.made_up import prose
 
 SPACE_KEEPING_VOCABULARY = "byte_bpe_50k.json"
+TRICKY_CHARACTERS = " \n\x0b\x1c\xa0'sΣ\u0301a1."
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,7 @@ def test_skewed_numbers_take_several_levels_and_less_space():
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.sampled_from(" \n\x0b\x1c\xa0'sΣ́a1.") | st.characters(codec="utf-8"))))
+@given(st.lists(st.text(st.sampled_from(TRICKY_CHARACTERS) | st.characters(codec="utf-8"))))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(word_tokenizer, library_ids, texts):
     assert word_tokenizer(pa.array(texts, pa.string())).to_pylist() == list(map(library_ids, texts))
 

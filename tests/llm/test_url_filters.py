@@ -8,7 +8,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from centwise.llm import queries
-from centwise.llm.url_filters import index_rules, judge_urls, keep_allowed, pattern_rules, site_rules
+from centwise.llm.url_filters import (
+    index_rules,
+    judge_urls,
+    keep_allowed,
+    pattern_rules,
+    site_rules,
+)
 from centwise.sources.catalog import load_table
 from tests.comparison import bag, rows_of
 from tests.frames import frame
