@@ -21,7 +21,7 @@ _PACE = (
     Argument("--drain", "stop when the input is used up", action="store_true"),
     Argument("--interval", "the least time between micro-batches", default="1 second"),
     Argument("--files-per-batch", "the most files that a micro-batch takes", type=positive),
-    Argument("--keep-versions", "superseded versions to keep", type=positive, default=KEEP_VERSIONS),
+    Argument("--keep-versions", "old versions to keep", type=positive, default=KEEP_VERSIONS),
 )
 
 

@@ -160,7 +160,7 @@ def _apply(
 
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, pa.RecordBatch]]:
-    """Cut a task's batches before each row with a head, and name the call that each piece is for."""
+    """Cut a task's batches before each row with a head, and name each piece's call."""
     group = None
     for batch in batches:
         heads, rows = batch[_HEAD], batch.drop_columns(_HEAD)

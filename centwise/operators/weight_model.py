@@ -48,8 +48,8 @@ class WeightModel:
     @classmethod
     def fit(cls, events: DataFrame) -> WeightModel:
         """Learn from the events that have a usual weight."""
-        usual = events.where(is_usual(F.col("weight")))
-        training = materialize(usual.select("group_no", "weight", _hour().alias("hour")), "training")
+        usual = events.where(is_usual(F.col("weight"))).withColumn("hour", _hour())
+        training = materialize(usual.select("group_no", "weight", "hour"), "training")
         factors = _hour_factors(training)
         groups = materialize(_fit_groups(training, factors), "weight-model")
         model_error, median_error = groups.agg(F.sum("model_error"), F.sum("median_error")).first()

@@ -155,7 +155,7 @@ class VersionedTable:
             raise CheckFailed(f"rows for {self.path} lie outside the given buckets")
         places = dict(self._marker.bucket_versions)
         places |= dict.fromkeys(emptied, 0) | dict.fromkeys(filled, version)
-        labels = {known.partition("/")[0]: known for known in (*self._marker.labels, label) if known}
+        labels = {each.partition("/")[0]: each for each in (*self._marker.labels, label) if each}
         marker = replace(
             self._marker,
             labels=list(labels.values()),
@@ -200,13 +200,13 @@ class VersionedTable:
     def _retire(self, parts: Iterable[tuple[int, str]]) -> None:
         if self._keep_versions is None:
             return
-        self._superseded.append([(version, part) for version, part in parts if version in self._own])
+        self._superseded.append([(n, part) for n, part in parts if n in self._own])
         if len(self._superseded) > self._keep_versions:
             for version, part in self._superseded.popleft():
                 self._own[version].discard(part)
 
     def _latest_version(self) -> int:
-        """Versions have no gaps, so doubling and halving a step finds the last without a listing."""
+        """Versions have no gaps, so a step that doubles and halves finds the last one quickly."""
         latest, step = 0, 1
         while step:
             if storage.exists(self.spark, f"{self._folder(latest + step)}/{_MARKER}"):

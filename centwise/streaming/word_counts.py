@@ -54,8 +54,8 @@ def _print_report(all_counts: DataFrame, label: str) -> None:
 def start_word_reports(lines: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
     """Keep one ranked report per ``batch_no``, of the words in that delivery and all before it.
 
-    A micro-batch may hold several deliveries, a part of one, or one that is out of turn. The reports
-    from its lowest delivery on are written anew; earlier ones are left alone.
+    A micro-batch may hold several deliveries, a part of one, or one that is out of turn. The
+    reports from its lowest delivery on are written anew; earlier ones are left alone.
     """
     schema = StructType.fromDDL(_REPORTS)
     table = run.table(lines.sparkSession, table_path, schema, ["batch_no"], BUCKET_PER_KEY)

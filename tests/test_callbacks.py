@@ -71,7 +71,8 @@ def test_a_function_may_leave_some_of_its_group_unread(spark):
 
     events, totals = groups(spark, {1: (1, [1] * 5), 2: (2, [1] * 3)})
     with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        assert column(callbacks.apply_per_group(events, totals, first_event, EVENTS), "id") == [1, 6]
+        firsts = callbacks.apply_per_group(events, totals, first_event, EVENTS)
+        assert column(firsts, "id") == [1, 6]
 
 
 @pytest.mark.parametrize("page_size", [7, 100])

@@ -1,7 +1,5 @@
 """Raw CSV deliveries, of which every line must be accounted for. The damage is made up."""
 
-from decimal import Decimal
-
 import pytest
 
 from centwise.errors import CheckFailed, SchemaMismatch
@@ -54,7 +52,7 @@ def test_one_file_is_read_by_many_tasks_and_a_stray_quote_costs_one_row(spark, t
         (2, "quotes", damaged[2]),
         (500, "fields", damaged[500]),
     ]
-    assert min(rows_of(spark.read.parquet(f"{tmp_path}/out/events"))) == (1, 1, at(0), 1, Decimal(1))
+    assert min(rows_of(spark.read.parquet(f"{tmp_path}/out/events"))) == (1, 1, at(0), 1, 1)
 
 
 def test_a_parser_that_swallows_lines_is_found_out(spark, tmp_path):
@@ -67,7 +65,7 @@ def test_a_parser_that_swallows_lines_is_found_out(spark, tmp_path):
 
 
 def test_only_the_first_header_and_blank_lines_are_no_rows(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(f"﻿{HEADER}\r\n1,1,1\r\n\r\n  \r\n{HEADER}\r\n2,2,2")
+    (tmp_path / "a.csv").write_text(f"\ufeff{HEADER}\r\n1,1,1\r\n\r\n  \r\n{HEADER}\r\n2,2,2")
     text_file(tmp_path / "b.csv", HEADER)
     text_file(tmp_path / "c.csv")
     delivery = deliveries.read_delivery(spark, str(tmp_path), GROUP_TOTALS)
