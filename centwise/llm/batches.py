@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,18 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def merged(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they reach a size; only the last may stay below it."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) >= least_bytes:
+            whole, waiting = pa.concat_batches(waiting), []
+            yield whole
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def lengths_of(lists: pa.ListArray) -> np.ndarray:
     """The number of elements in each list; a null list has none."""
     return pc.list_value_length(lists).fill_null(0).to_numpy()
@@ -40,6 +52,11 @@ def as_lists(values: pa.Array | np.ndarray, lengths: Sequence[int] | np.ndarray)
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def as_one_row(arrays: Mapping[str, pa.Array | np.ndarray]) -> pa.RecordBatch:
+    """Arrays of any lengths as a single row of lists, which can be stored in Arrow's format."""
+    return pa.record_batch({name: as_lists(array, [len(array)]) for name, array in arrays.items()})
+
+
 def each_list(lists: pa.ListArray) -> list[np.ndarray]:
     """A numpy view of each list of numbers."""
     return np.split(lists.flatten().to_numpy(), np.cumsum(lengths_of(lists)))[:-1]

@@ -24,14 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centwise.llm.batches import each_list
+from centwise.llm.tables import PARTITION_SHIFT
 from centwise.operators.skew import shuffle_tasks
 from centwise.sources.scratch import materialize
 
 PAGE_BITS = 15
 
 _HIGH_HALF, _LOW_HALF = -(2**32), 2**32 - 1
-# monotonically_increasing_id keeps a row's partition above this bit, and its number below.
-_PARTITION_SHIFT = 33
 _FAN_OUT_BITS = 8
 _PAIRS_AT_ONCE = 2**14
 
@@ -86,8 +85,8 @@ def _pages(fingerprints: DataFrame, page_bits: int) -> DataFrame:
 def _page_pairs(pages: DataFrame, max_distance: int, page_bits: int) -> DataFrame:
     """Descend from the two roots, by way of the sorted partitions, to the pages that may match."""
     spark = pages.sparkSession
-    root_shift = _PARTITION_SHIFT + (shuffle_tasks(spark) - 1).bit_length()
-    shifts = [root_shift, *range(_PARTITION_SHIFT, root_shift, _FAN_OUT_BITS)[::-1], page_bits]
+    root_shift = PARTITION_SHIFT + (shuffle_tasks(spark) - 1).bit_length()
+    shifts = [root_shift, *range(PARTITION_SHIFT, root_shift, _FAN_OUT_BITS)[::-1], page_bits]
     differing = F.expr("left_ones & right_zeros | left_zeros & right_ones")
     may_match = (
         (F.col("left") <= F.col("right"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centwise.llm.ngram_counts import Block, NgramCounts, freeing_shuffle_files
+from centwise.llm.ngram_counts import Block, NgramCounts, materialize_and_clean
 
 ORDER = 3
 MAX_ORDER = 7
@@ -29,6 +29,7 @@ _COUNT_CLASSES = 64
 # two in seven bits. There are few cells however large the corpus is, and EM needs nothing else.
 _STEP_BITS, _STEPS_PER_HALVING, _ZERO_STEP = 7, 2, 127
 _MAX_ITERATIONS, _TOLERANCE = 500, 1e-7
+_TOKENS_AT_ONCE = 2**16
 _SCORE_FIELDS = (
     "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, "
     "unigram_score double, score double"
@@ -82,54 +83,53 @@ class InterpolatedModel:
         # A bucket that no held-out token fell into trusts all its estimates alike.
         even = np.tril(np.ones((order + 1, order + 1))) / np.arange(1, order + 2)[:, None]
         weights = np.repeat(even[:, None, :], _COUNT_CLASSES, axis=1)
-        with freeing_shuffle_files(cells.sparkSession):
-            for bucket, found in fitted.collect():
-                weights[divmod(bucket, _COUNT_CLASSES)][: len(found)] = found
+        for bucket, found in materialize_and_clean(fitted, "mixture-weights").collect():
+            weights[divmod(bucket, _COUNT_CLASSES)][: len(found)] = found
         return weights
 
 
 def _estimates(
-    block: Block, counts: Iterator[np.ndarray], n_documents: int, n_tokens: int | np.ndarray
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each token's bucket and its estimates, from the counts of the n-grams that end at it."""
-    contexts = np.broadcast_to(n_tokens, block.is_training.shape)
-    buckets, estimates = np.zeros(len(contexts), np.int32), []
-    for n, ngrams in enumerate(counts, start=1):
-        estimates.append(ngrams / np.maximum(contexts, 1))
-        np.copyto(buckets, n * _COUNT_CLASSES + np.frexp(contexts)[1], where=contexts > 0)
-        # An n-gram is the context of the next token. Every text starts from the same context.
-        contexts = block.previous(ngrams, n_documents)
-    return buckets, estimates
+    block: Block, counts: list[np.ndarray], n_documents: int, n_tokens: int | np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, list[np.ndarray]]]:
+    """Tokens' buckets and estimates, run by run, from the counts of the n-grams that end there."""
+    size = len(block.is_training)
+    # An n-gram is the context of the next token. Every text starts from the same context.
+    contexts = [block.previous(ngrams, n_documents) for ngrams in counts[:-1]]
+    contexts.insert(0, np.broadcast_to(n_tokens, size))
+    for start in range(0, size, _TOKENS_AT_ONCE):
+        run, buckets, estimates = slice(start, start + _TOKENS_AT_ONCE), 0, []
+        for n, (ngrams, seen) in enumerate(zip(counts, contexts), start=1):
+            estimates.append(ngrams[run] / np.maximum(seen[run], 1))
+            buckets = np.where(seen[run] > 0, n * _COUNT_CLASSES + np.frexp(seen[run])[1], buckets)
+        yield run, buckets, estimates
 
 
 def _held_out_cells(
     block: Block, totals: list[np.ndarray], n_documents: int, n_tokens: int
 ) -> pa.Table:
-    document_at = np.repeat(np.arange(len(block.lengths), dtype=np.int32), block.lengths)
-
-    def in_other_documents() -> Iterator[np.ndarray]:
-        for n, total in enumerate(totals, start=1):
-            _, ngram_at = block.ngrams(n)
-            yield total[ngram_at] - _own_counts(ngram_at, document_at)
-
-    other_tokens = n_tokens - block.lengths.astype(np.int64)[document_at]
-    buckets, estimates = _estimates(block, in_other_documents(), n_documents - 1, other_tokens)
-    cells = buckets[block.is_training].astype(np.int64)
-    for estimate in estimates:
-        with np.errstate(divide="ignore"):
-            steps = np.rint(-_STEPS_PER_HALVING * np.log2(estimate[block.is_training]))
-        cells = cells << _STEP_BITS | np.minimum(steps, _ZERO_STEP).astype(np.int64)
-    return pa.table(list(np.unique(cells, return_counts=True)), ["cell", "tokens"])
-
-
-def _own_counts(ngram_at: np.ndarray, document_at: np.ndarray) -> np.ndarray:
-    """How often the n-gram at each token occurs in that token's own document."""
-    ordered = np.sort(ngram_at << 32 | np.arange(len(ngram_at)))
-    places = ordered & (2**32 - 1)
-    run_starts = np.flatnonzero(np.diff(ordered - places + document_at[places], prepend=-1))
-    run_lengths = np.diff(run_starts, append=len(places))
-    counts = np.empty(len(places), np.int32)
-    counts[places] = np.repeat(run_lengths, run_lengths)
+    counts = [_in_other_documents(block, n, total) for n, total in enumerate(totals, start=1)]
+    other_tokens, all_cells = np.repeat(n_tokens - block.lengths, block.lengths), []
+    for run, buckets, estimates in _estimates(block, counts, n_documents - 1, other_tokens):
+        is_training = block.is_training[run]
+        cells = buckets[is_training].astype(np.int64)
+        for estimate in estimates:
+            with np.errstate(divide="ignore"):
+                steps = np.rint(-_STEPS_PER_HALVING * np.log2(estimate[is_training]))
+            cells = cells << _STEP_BITS | np.minimum(steps, _ZERO_STEP).astype(np.int64)
+        all_cells.append(cells)
+    cells, tokens = np.unique(np.concatenate(all_cells), return_counts=True)
+    return pa.table({"cell": cells, "tokens": tokens})
+
+
+def _in_other_documents(block: Block, n: int, totals: np.ndarray) -> np.ndarray:
+    """The count of the n-gram at each token, less its occurrences in that token's own document."""
+    ngram_at = block.ngrams(n)[1]
+    counts, own = totals[ngram_at], np.zeros(len(totals), np.int64)
+    for start, end in zip(block.starts, block.starts + block.lengths):
+        ngrams = ngram_at[start:end]
+        np.add.at(own, ngrams, 1)
+        counts[start:end] -= own[ngrams]
+        own[ngrams] = 0
     return counts
 
 
@@ -159,17 +159,16 @@ def _score(
     n_tokens: int,
 ) -> pa.Table:
     counts = [total[block.ngrams(n)[1]] for n, total in enumerate(totals, start=1)]
-    buckets, estimates = _estimates(block, iter(counts), n_documents, n_tokens)
-    mixed = sum(
-        weights[:, :, n].ravel()[buckets] * estimate
-        for n, estimate in enumerate([1 / n_outcomes, *estimates])
-    )
+    mixed = np.zeros(len(block.is_training))
+    for run, buckets, estimates in _estimates(block, counts, n_documents, n_tokens):
+        for n, estimate in enumerate([1 / n_outcomes, *estimates]):
+            mixed[run] += weights[:, :, n].ravel()[buckets] * estimate
     per_document = partial(np.add.reduceat, indices=block.starts)
     return pa.table(
         {
-            "doc_id": block.documents["doc_id"],
-            "training": block.documents["training"],
-            "n_tokens": block.lengths.astype(np.int64),
+            "doc_id": block.doc_ids,
+            "training": block.training,
+            "n_tokens": block.lengths,
             "n_known": per_document(counts[0] > 0, dtype=np.int64),
             "unigram_score": per_document(np.log10((counts[0] + 1) / (n_tokens + n_outcomes))),
             "score": per_document(np.log10(mixed)),

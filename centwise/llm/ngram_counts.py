@@ -13,45 +13,54 @@ However frequent an n-gram is, a block sends it once. Nothing is pruned, and not
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from centwise.llm.batches import as_lists, lengths_of, offsets_of, prepare_workers, split_words
+from centwise.llm.batches import (
+    as_lists,
+    as_one_row,
+    lengths_of,
+    merged,
+    offsets_of,
+    prepare_workers,
+    split_words,
+)
+from centwise.llm.tables import PARTITION_SHIFT
 from centwise.operators.skew import shuffle_tasks
 from centwise.sources.scratch import materialize
 
-TOKENS_PER_BUCKET = 2_000_000
+BLOCK_BYTES = 8_000_000
+TOKENS_PER_BUCKET = 1_500_000
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # No word holds a space, so none is mistaken for the marks before and after a document.
 _START, _END = xxh64_intdigest(b"<text start>"), xxh64_intdigest(b"<text end>")
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_PRIME_STRIDE = 7919
 
 
 class Block:
     """Some documents as one run of tokens: their words, A to Z lower-cased, and an end mark each.
 
     Attributes:
-        documents: their ``doc_id``, and whether each is ``training`` text.
+        doc_ids, training: each document's id, and whether it is training text.
         lengths, starts: the number of each document's tokens, and the place of its first.
         is_training: for each token, whether its document is training text.
     """
 
     def __init__(self, stored: pa.Buffer):
-        self.documents = pa.ipc.open_stream(stored).read_next_batch()
-        self.lengths = lengths_of(self.documents["tokens"])
+        row = pa.ipc.open_stream(stored).read_next_batch()
+        self.doc_ids, *arrays = (column.values for column in row.columns)
+        self.training, self.lengths, self._vocabulary, planes = map(np.asarray, arrays)
+        self._word_numbers = planes.reshape(4, -1).T.copy().view(np.int32).ravel()
         self.starts = offsets_of(self.lengths)[:-1]
-        training = self.documents["training"].to_numpy(zero_copy_only=False)
-        self.is_training = np.repeat(training, self.lengths)
-        tokens = self.documents["tokens"].flatten()
-        self._hashes = tokens.dictionary.to_numpy()[tokens.indices.to_numpy()]
+        self.is_training = np.repeat(self.training, self.lengths)
 
     def previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
         """For each token, the value of the one before it, or ``at_start`` if it opens a text."""
@@ -62,14 +71,15 @@ class Block:
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The sorted hashes of the distinct n-grams, and which of them ends at each token."""
         if n == 1:
-            tokens = self.documents["tokens"].flatten()
-            distinct, numbers = np.unique(tokens.dictionary.to_numpy(), return_inverse=True)
-            return distinct, numbers[tokens.indices.to_numpy()]
-        hashes = self._hashes
+            distinct, numbers = _numbered(self._vocabulary)
+            return distinct, numbers[self._word_numbers]
+        hashes = self._vocabulary[self._word_numbers]
         for _ in range(n - 1):
-            context = self.previous(hashes, _START)
-            hashes = (context ^ context >> 32) * _ODD_MULTIPLIER + self._hashes
-        return np.unique(hashes, return_inverse=True)
+            hashes = self.previous(hashes, _START)
+            hashes ^= hashes >> 32
+            hashes *= _ODD_MULTIPLIER
+            hashes += self._vocabulary[self._word_numbers]
+        return _numbered(hashes)
 
 
 # From a block and, per length of n-gram, the training counts of its distinct ones, to result rows.
@@ -89,7 +99,8 @@ class NgramCounts:
         self.order, self._tasks = order, shuffle_tasks(spark)
         training = F.coalesce(is_training, F.lit(False)).alias("training")
         texts = docs.select(F.col("doc_id").cast("bigint"), "text", training)
-        blocks = texts.mapInArrow(_pack, "stored binary, size bigint, documents bigint, tokens bigint")
+        fields = "stored binary, size bigint, documents bigint, tokens bigint"
+        blocks = texts.mapInArrow(partial(_pack, block_bytes=BLOCK_BYTES), fields)
         blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
         sums = [F.zeroifnull(F.sum(name)) for name in ("size", "documents", "tokens")]
         size, self.n_documents, self.n_tokens = blocks.agg(*sums).first()
@@ -107,16 +118,19 @@ class NgramCounts:
         def call(blocks: pa.Table, answers: pa.Table) -> pa.Table:
             by_length = (answers.filter(pc.field("n") == n) for n in range(1, order + 1))
             counts = [_flat(answer.sort_by("bucket")["counts"]) for answer in by_length]
-            return function(Block(blocks["stored"][0].as_buffer()), counts)
-
-        # Blocks are few and large, so they are dealt out in turn; hashing would overload some tasks.
-        turn = F.shiftright("block", 33) + F.col("block").bitwiseAND(2**33 - 1) * 7919
-        task = F.pmod(turn, F.lit(self._tasks)).cast("int")
-        blocks, answers = (
-            rows.withColumn("task", task).repartitionById(self._tasks, "task").groupBy("task", "block")
-            for rows in (self._blocks, self._answers)
-        )
-        return blocks.cogroup(answers).applyInArrow(call, schema)
+            block = Block(blocks["stored"][0].as_buffer())
+            pa.default_memory_pool().release_unused()
+            return function(block, counts)
+
+        together = self._by_block(self._blocks).cogroup(self._by_block(self._answers))
+        return together.applyInArrow(call, schema)
+
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        """Blocks are few and large, so they are dealt out in turn; hashes would collide."""
+        partition = F.shiftright("block", PARTITION_SHIFT)
+        turn = partition + F.col("block") % 2**PARTITION_SHIFT * _PRIME_STRIDE
+        dealt = rows.withColumn("task", (turn % self._tasks).cast("int"))
+        return dealt.repartitionById(self._tasks, "task").groupBy("task", "block")
 
     def _count(self, n: int) -> DataFrame:
         ask = partial(_ask, n=n, n_buckets=self._buckets)
@@ -125,29 +139,35 @@ class NgramCounts:
         answers = asked.groupBy("bucket").applyInArrow(
             _answer, "block bigint, bucket int, counts array<bigint>, n_distinct bigint"
         )
-        with freeing_shuffle_files(answers.sparkSession):
-            return materialize(answers, "ngram-counts").withColumn("n", F.lit(n))
+        return materialize_and_clean(answers, "ngram-counts").withColumn("n", F.lit(n))
 
 
-@contextmanager
-def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark give up an action's shuffle files when it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def materialize_and_clean(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store ``rows``, and have Spark drop their shuffle files now, not at some later collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield
+        return materialize(rows, purpose)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in merged(batches, block_bytes):
         words, counts = split_words(pc.ascii_lower(batch["text"]))
         distinct = words.dictionary.cast(pa.binary()).to_pylist()
         hashes = np.array([*map(xxh64_intdigest, distinct), _END], np.uint64)
         numbers = np.insert(words.indices.to_numpy(), np.cumsum(counts), len(distinct))
-        tokens = as_lists(pa.DictionaryArray.from_arrays(numbers, hashes), counts + 1)
-        block = batch.select(["doc_id", "training"]).append_column("tokens", tokens)
+        arrays = {
+            "doc_ids": batch["doc_id"],
+            "training": batch["training"],
+            "lengths": counts + 1,
+            "vocabulary": hashes,
+            # All first bytes, then all second bytes and so on compress better.
+            "word_numbers": numbers.view(np.uint8).reshape(-1, 4).T.ravel(),
+        }
+        block = as_one_row(arrays)
         sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
         with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
             writer.write_batch(block)
@@ -186,3 +206,13 @@ def _answer(asked: pa.Table) -> pa.Table:
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
+
+
+def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.unique`` with its inverse, in half the memory."""
+    order = hashes.argsort().astype(np.int32)
+    ordered = hashes[order]
+    is_first = np.append(True, ordered[1:] != ordered[:-1])
+    numbers = np.empty_like(order)
+    numbers[order] = is_first.cumsum(dtype=np.int32) - 1
+    return ordered[is_first], numbers

@@ -12,6 +12,8 @@ from centwise.operators.skew import join_per_key
 from centwise.sources.scratch import materialize
 
 KEY = "key"
+# monotonically_increasing_id keeps a row's partition above this bit, and its number below.
+PARTITION_SHIFT = 33
 
 # The stored size up to which a table of rules, templates or test items is broadcast.
 MAX_LOOKUP_BYTES = 16 * 2**20

@@ -24,7 +24,7 @@ from centwise import jvm
 from centwise.errors import TableNotReady
 from centwise.llm import addressable_codes
 from centwise.llm.addressable_codes import Level
-from centwise.llm.batches import as_lists, lengths_of, prepare_workers
+from centwise.llm.batches import as_lists, as_one_row, lengths_of, prepare_workers
 from centwise.operators.ordering import number_rows, sort_across_tasks
 from centwise.operators.skew import join_per_key, shuffle_tasks
 from centwise.sources import storage
@@ -149,7 +149,7 @@ def _shard_row(doc_ids: pa.Array, ends: np.ndarray, levels: list[Level]) -> pa.R
     arrays = {"doc_ids": doc_ids, "ends": ends, "widths": [level.width for level in levels]}
     for number, level in enumerate(levels):
         arrays |= {f"{name}_{number}": getattr(level, name) for name in Level._fields[1:]}
-    return pa.record_batch({name: as_lists(array, [len(array)]) for name, array in arrays.items()})
+    return as_one_row(arrays)
 
 
 def _read_documents(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
