@@ -10,6 +10,10 @@ from centwise.session import build_session
 from centwise.sources.scratch import SHARED_FOLDER_SETTING
 from tests.awkward_tables import awkward_tables, write_tables
 
+LARGE_SCALE_PLANS = {HOT_GROUP_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+FOREIGN_TIME_ZONE = {"spark.sql.session.timeZone": "America/St_Johns"}
+
 
 @pytest.fixture(scope="session")
 def shared_dir(tmp_path_factory):
@@ -80,20 +84,19 @@ def changed_settings(spark, settings):
 @pytest.fixture
 def large_scale_plans(spark):
     """Plan small tables like huge ones: none is small enough to broadcast, and groups get hot."""
-    settings = {HOT_GROUP_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with changed_settings(spark, settings):
+    with changed_settings(spark, LARGE_SCALE_PLANS):
         yield
 
 
 @pytest.fixture
 def many_slices(spark):
     """Keep Spark from merging the small partitions of a shuffle into one."""
-    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, MANY_SLICES):
         yield
 
 
 @pytest.fixture
 def foreign_time_zone(spark):
     """A zone with summer time whose offset is not a whole hour."""
-    with changed_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+    with changed_settings(spark, FOREIGN_TIME_ZONE):
         yield

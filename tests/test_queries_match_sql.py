@@ -1,5 +1,7 @@
 """Every named query that SQL can state returns exactly what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from centwise.plans import (
@@ -20,6 +22,7 @@ from centwise.plans import (
     words_sql,
 )
 from tests.comparison import assert_matches_sql
+from tests.conftest import FOREIGN_TIME_ZONE, LARGE_SCALE_PLANS, MANY_SLICES
 
 QUERIES = {
     allocation.allocate_by_weight: allocation_sql.ALLOCATION,
@@ -91,20 +94,37 @@ QUERIES = {
     streams.stream_allocation: allocation_sql.ALLOCATION,
 }
 
-every_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+# For each kind of tables: the fixture that names their folder, and the settings to run under.
+CASES = {
+    "stored_tables": ("data_dir", {}),
+    "awkward_tables": ("awkward_dir", LARGE_SCALE_PLANS | MANY_SLICES | FOREIGN_TIME_ZONE),
+    "empty_tables": ("empty_dir", {}),
+}
 
 
-@every_query
-def test_on_stored_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), QUERIES[query], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run a few at a time: a query on small tables leaves cores idle."""
 
+    def compare(query, folder: str, settings: dict) -> None:
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        assert_matches_sql(query(session, folder), QUERIES[query], folder)
 
-@every_query
-@pytest.mark.usefixtures("large_scale_plans", "many_slices", "foreign_time_zone")
-def test_on_awkward_tables_with_large_scale_plans(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), QUERIES[query], awkward_dir)
+    # PySpark sets up its callbacks on their first use, which two threads must not do at once.
+    spark.readStream.load(format="rate").writeStream.foreachBatch(print)
+    tests = [item for item in request.session.items if item.path == request.path]
+    pool, started = ThreadPoolExecutor(4), {}
+    for query, case in (map(test.callspec.params.get, ("query", "case")) for test in tests):
+        fixture, settings = CASES[case]
+        folder = request.getfixturevalue(fixture)
+        started[query, case] = pool.submit(compare, query, folder, settings)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), QUERIES[query], empty_dir)
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("case", CASES)
+def test_a_query_matches_its_sql(comparisons, query, case):
+    comparisons[query, case].result()
