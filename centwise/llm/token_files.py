@@ -24,7 +24,7 @@ from centwise import jvm
 from centwise.errors import TableNotReady
 from centwise.llm import addressable_codes
 from centwise.llm.addressable_codes import Level
-from centwise.llm.batches import as_lists, as_one_row, lengths_of, prepare_workers
+from centwise.llm.batches import as_lists, as_one_row, lengths_of, merged, prepare_workers
 from centwise.operators.ordering import number_rows, sort_across_tasks
 from centwise.operators.skew import join_per_key, shuffle_tasks
 from centwise.sources import storage
@@ -33,6 +33,8 @@ from centwise.sources.scratch import materialize
 Tokenize = Callable[[pa.Array], pa.ListArray]
 
 MANIFEST = "manifest"
+SHARD_TEXT_BYTES = 8_000_000
+
 _SHARD_FIELDS = "file string, n_documents bigint, n_tokens bigint, n_bytes bigint"
 # Positions find their shard by an equi-join on stretches of two to the power of this many tokens.
 _STRETCH_BITS = 22
@@ -67,7 +69,13 @@ class TokenShard:
         return addressable_codes.read(self._levels, places).astype(np.int32)
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenize: Tokenize, end_id: int) -> DataFrame:
+def write_tokens(
+    docs: DataFrame,
+    folder: str,
+    tokenize: Tokenize,
+    end_id: int,
+    shard_text_bytes: int = SHARD_TEXT_BYTES,
+) -> DataFrame:
     """Write the ids of all texts to a new folder, in order of ``doc_id``, and return its manifest.
 
     Every row is a document and ends with ``end_id``, so a null or empty text has that one token.
@@ -78,6 +86,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenize: Tokenize, end_id: int)
         folder: on storage that Arrow can reach from the executors: a shared mount, HDFS, S3 or GCS.
         tokenize: from a batch of texts to their lists of ids, such as a
             :class:`~centwise.llm.tokenizer.TextTokenizer`.
+        shard_text_bytes: about how much text goes into one shard.
     """
     spark = docs.sparkSession
     storage.refuse_existing(spark, folder)
@@ -85,8 +94,11 @@ def write_tokens(docs: DataFrame, folder: str, tokenize: Tokenize, end_id: int)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     # Texts are sorted before they are tokenized, since sorting samples its input once more.
     ordered = sort_across_tasks(texts, ["doc_id", F.xxhash64("text")])
-    shared = spark.sparkContext.broadcast(tokenize)
-    write = partial(_write_shards, uri=_uri(spark, folder), tokenize=shared, end_id=end_id)
+    uri, shared = _uri(spark, folder), spark.sparkContext.broadcast(tokenize)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _write_shards(merged(batches, shard_text_bytes), uri, shared, end_id)
+
     written = ordered.mapInArrow(write, f"{_SHARD_FIELDS}, task bigint, batch bigint")
     shards = materialize(written, "shards")
     summed = number_rows(shards, ["task", "batch"], running={"end": "n_tokens"})

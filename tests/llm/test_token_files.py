@@ -1,6 +1,5 @@
 """Directly addressable codes, and the token files that are made of them."""
 
-import shutil
 import zlib
 from collections import Counter
 from itertools import accumulate, chain
@@ -10,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from centwise.errors import OutputExists, TableNotReady
@@ -88,7 +88,7 @@ def test_single_tokens_are_looked_up_across_shards(spark, tmp_path):
     path, folder = vocabulary_path(SPACE_KEEPING_VOCABULARY), tmp_path / "token files"
     texts = [prose(number, 500) for number in range(40)]
     docs = frame(spark, list(enumerate(texts))[::-1], "doc_id INT, text STRING")
-    manifest = token_files.write_tokens(docs, str(folder), TextTokenizer(path), 50_256)
+    manifest = token_files.write_tokens(docs, str(folder), TextTokenizer(path), 50_256, 1)
     encoded = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     stream = list(chain.from_iterable([*found.ids, 50_256] for found in encoded))
 
@@ -103,8 +103,19 @@ def test_single_tokens_are_looked_up_across_shards(spark, tmp_path):
     with pytest.raises(IndexError):
         shard.tokens_at([len(shard)])
 
-    shutil.copy(first, folder / "shard-00000-00000-of-a-lost-attempt.arrow")
-    assert token_files.read_tokens(spark, str(folder)).count() == len(texts)
+
+@pytest.mark.usefixtures("small_batches")
+def test_the_shards_of_a_failed_attempt_are_not_read(spark, tmp_path):
+    def lengths_or_failure(texts):
+        if "last" in texts.to_pylist() and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+        return pa.array([[len(text)] for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+    docs = frame(spark, enumerate(["x" * 9_000] * 9 + ["last"]), "doc_id LONG, text STRING")
+    manifest = token_files.write_tokens(docs, f"{tmp_path}/out", lengths_or_failure, 0, 1)
+    assert len(list(tmp_path.glob("out/*.arrow"))) > manifest.count()
+    expected = [(number, 2 * number, (9_000, 0)) for number in range(9)] + [(9, 18, (4, 0))]
+    assert sorted(rows_of(token_files.read_tokens(spark, f"{tmp_path}/out"))) == expected
 
 
 def test_a_folder_is_neither_overwritten_nor_read_unfinished(spark, tmp_path):
