@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,7 +94,7 @@ def write_tokens(
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     # Texts are sorted before they are tokenized, since sorting samples its input once more.
     ordered = sort_across_tasks(texts, ["doc_id", F.xxhash64("text")])
-    uri, shared = _uri(spark, folder), spark.sparkContext.broadcast(tokenize)
+    uri, shared = _uri(spark, folder), spark.sparkContext.broadcast(_WithItsCode(tokenize))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _write_shards(merged(batches, shard_text_bytes), uri, shared, end_id)
@@ -138,6 +138,16 @@ def look_up_tokens(positions: DataFrame, folder: str) -> DataFrame:
     return ordered.mapInArrow(look_up, "position bigint, token int")
 
 
+class _WithItsCode:
+    """Arrives as the function itself. A plain broadcast refuses lambdas and local functions."""
+
+    def __init__(self, function: Tokenize):
+        self._function = function
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._function),)
+
+
 def _write_shards(
     batches: Iterator[pa.RecordBatch], uri: str, tokenize: Broadcast, end_id: int
 ) -> Iterator[pa.RecordBatch]:
