@@ -54,28 +54,26 @@ def near_duplicate_groups(
     each get a row. A null id takes part, but is a component's id only if it has no other. An empty
     table gives an empty result.
     """
-    return _grouped(docs, shingle_words, max_distance).select(
+    members = materialize(_members(docs, shingle_words, max_distance), "members")
+    # Most documents are alone in their group, and need no partner in the join.
+    shared = materialize(_firsts(members).where("component_size > 1"), "groups")
+    return join_per_key(members, shared, ["root"], "left").select(
         F.col(KEY)["id"].alias("doc_id"),
         "fingerprint",
-        F.col("first")["id"].alias("component_id"),
-        "component_size",
+        F.coalesce("first", KEY)["id"].alias("component_id"),
+        F.coalesce("component_size", F.lit(1)).alias("component_size"),
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row of each group of :func:`near_duplicate_groups`: one with its least id."""
+    """Keep one row of each group of :func:`near_duplicate_groups`: one with its least id."""
     firsts = _firsts(_members(docs, shingle_words, max_distance))
     rows = packed(docs, row_key()).dropDuplicates([KEY])
     return rows.join(firsts.select(F.col("first").alias(KEY)), KEY, "semi").select("row.*")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    members = materialize(_members(docs, shingle_words, max_distance), "members")
-    return join_per_key(members, _firsts(members), ["root"])
-
-
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's key and fingerprint, and the ``root`` fingerprint that stands for its group."""
     if max_distance < 0:
