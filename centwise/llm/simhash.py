@@ -69,9 +69,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep one row of each group of :func:`near_duplicate_groups`: one with its least id."""
-    firsts = _firsts(_members(docs, shingle_words, max_distance))
-    rows = packed(docs, row_key()).dropDuplicates([KEY])
-    return rows.join(firsts.select(F.col("first").alias(KEY)), KEY, "semi").select("row.*")
+    firsts = _firsts(_members(docs, shingle_words, max_distance)).select(F.col("first").alias(KEY))
+    # With exactly the stored key's type, the join reuses the shuffle that drops repeated rows.
+    key = row_key().cast(firsts.schema[KEY].dataType).alias(KEY)
+    return packed(docs, key).dropDuplicates([KEY]).join(firsts, KEY, "semi").select("row.*")
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
