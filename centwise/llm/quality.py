@@ -28,6 +28,7 @@ FENCE_SPREADS = 3.0
 _REPEAT_WINDOW = 3
 # Sketches are exact up to this many values, and hold about three times as many at most.
 _SKETCH_SIZE = 4096
+_SKETCHES_PER_GROUP = 64
 _JUDGED_COLUMNS = ("text", "lang", "source")
 
 
@@ -131,15 +132,17 @@ def count_features(docs: DataFrame) -> DataFrame:
 
 
 def sketch_signals(features: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
-    """One sketch per signal for each ``group``, over all its documents that are not base-failed.
+    """Sketches of each signal for each ``group``, over all its documents that are not base-failed.
 
-    Copies of a text count once, so that a mass of them does not become the norm. The result can be
-    stored, and united with that of other deliveries.
+    Copies of a text count once, so that a mass of them does not become the norm. A group has several
+    rows, so that no single task merges all partial sketches of a huge one. The result can be stored,
+    and united with that of other deliveries.
     """
     values = [signal.value.alias(signal.name) for signal in signals]
     texts = features.where(~F.col("base_failed")).select("group", F.col(KEY)["content"], *values)
     sketches = [F.kll_sketch_agg_double(s.name, _SKETCH_SIZE).alias(s.name) for s in signals]
-    return texts.distinct().groupBy("group").agg(F.count("*").alias("n_documents"), *sketches)
+    salted = texts.distinct().withColumn("salt", F.spark_partition_id() % _SKETCHES_PER_GROUP)
+    return salted.groupBy("group", "salt").agg(F.count("*").alias("n_documents"), *sketches)
 
 
 def learn_thresholds(
