@@ -16,7 +16,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centwise.llm.tables import KEY, drop_keys, row_key
 from centwise.llm.text import SPACED_WORD, bind, or_empty, shifted, words
 from centwise.operators.skew import join_per_key
 from centwise.sources.scratch import materialize
@@ -29,7 +28,6 @@ _REPEAT_WINDOW = 3
 # Sketches are exact up to this many values, and hold about three times as many at most.
 _SKETCH_SIZE = 4096
 _SKETCHES_PER_GROUP = 64
-_JUDGED_COLUMNS = ("text", "lang", "source")
 
 
 class Signal(NamedTuple):
@@ -76,8 +74,30 @@ def judge_quality(
     empty texts have no words, and so fail. A null language or source is a group like any other.
     Repeated rows each get a row, ids may be null, and an empty table gives an empty result.
     """
-    features = materialize(count_features(docs), "quality-features")
-    thresholds = learn_thresholds(sketch_signals(features, signals), signals, spreads, min_documents)
+    return _judged(count_features(docs).drop("row"), signals, spreads, min_documents)
+
+
+def keep_good_quality(
+    docs: DataFrame,
+    signals: Sequence[Signal] = SIGNALS,
+    spreads: float = FENCE_SPREADS,
+    min_documents: int = MIN_GROUP_DOCUMENTS,
+) -> DataFrame:
+    """The rows that :func:`judge_quality` keeps, with all their columns.
+
+    They are stored beside their counts and then meet only the thresholds, so no text is shuffled
+    unless there are too many sources to broadcast those.
+    """
+    judged = _judged(count_features(docs), signals, spreads, min_documents)
+    return judged.where("kept").select("row.*")
+
+
+def _judged(
+    features: DataFrame, signals: Sequence[Signal], spreads: float, min_documents: int
+) -> DataFrame:
+    features = materialize(features, "quality-features")
+    sketches = sketch_signals(features, signals)
+    thresholds = learn_thresholds(sketches, signals, spreads, min_documents)
     joined = join_per_key(features, materialize(thresholds, "thresholds"), ["group"], "left")
 
     def failure(signal: Signal) -> Column:
@@ -89,26 +109,21 @@ def judge_quality(
     return joined.select(*features.columns, failed.alias("failed_signals"), kept.alias("kept"))
 
 
-def keep_good_quality(docs: DataFrame, **options: object) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps under these options, with all their columns."""
-    rejected = judge_quality(docs, **options).where(~F.col("kept"))
-    return drop_keys(docs, row_key(content=_JUDGED_COLUMNS), rejected)
-
-
 def count_features(docs: DataFrame) -> DataFrame:
-    """Count what the rules look at in each whole ``text``, beside its ``lang`` and ``source``.
+    """Count what the rules look at in each whole ``text``, beside its ``row`` and ``group``.
 
     Words stand between ASCII white space. ``n_dup_lines`` counts the lines with a word that equal
     an earlier line, and ``n_repeat_words`` the words in any run of three that occurs twice or more.
     A document is ``base_failed`` if it has under 50 words or over half of them are such repeats.
     """
     text, all_words, lines = F.col("text"), F.col("words"), F.col("lines")
+    all_lines = F.split(or_empty(text), "\n")
     split = docs.select(
-        row_key(content=_JUDGED_COLUMNS),
+        F.struct("*").alias("row"),
         F.struct("lang", "source").alias("group"),
         or_empty(text).alias("text"),
         words(text).alias("words"),
-        F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(SPACED_WORD)).alias("lines"),
+        F.filter(all_lines, lambda line: line.rlike(SPACED_WORD)).alias("lines"),
     )
     counts = {
         "n_words": F.size(all_words),
@@ -121,9 +136,10 @@ def count_features(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _repeated_words(all_words),
     }
     counted = split.select(
-        KEY,
-        F.col(KEY)["id"].alias("doc_id"),
+        "row",
+        "row.doc_id",
         "group",
+        F.xxhash64(text).alias("content"),
         *[count.cast("bigint").alias(name) for name, count in counts.items()],
     )
     n_words, n_repeats = F.col("n_words"), F.col("n_repeat_words")
@@ -134,12 +150,12 @@ def count_features(docs: DataFrame) -> DataFrame:
 def sketch_signals(features: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
     """Sketches of each signal for each ``group``, over all its documents that are not base-failed.
 
-    Copies of a text count once, so that a mass of them does not become the norm. A group has several
-    rows, so that no single task merges all partial sketches of a huge one. The result can be stored,
-    and united with that of other deliveries.
+    Copies of a text count once, so that a mass of them does not become the norm. A group has
+    several rows, so that no single task merges all partial sketches of a huge one. The result can
+    be stored, and united with that of other deliveries.
     """
     values = [signal.value.alias(signal.name) for signal in signals]
-    texts = features.where(~F.col("base_failed")).select("group", F.col(KEY)["content"], *values)
+    texts = features.where(~F.col("base_failed")).select("group", "content", *values)
     sketches = [F.kll_sketch_agg_double(s.name, _SKETCH_SIZE).alias(s.name) for s in signals]
     salted = texts.distinct().withColumn("salt", F.spark_partition_id() % _SKETCHES_PER_GROUP)
     return salted.groupBy("group", "salt").agg(F.count("*").alias("n_documents"), *sketches)
@@ -161,7 +177,8 @@ def learn_thresholds(
     sketches = sketches.withColumn("language", F.struct("group.lang"))
 
     def fence(signal: Signal) -> Column:
-        lower, upper = (F.kll_sketch_get_quantile_double(signal.name, F.lit(q)) for q in (0.25, 0.75))
+        quartiles = F.kll_sketch_get_quantile_double(signal.name, F.lit([0.25, 0.75]))
+        lower, upper = quartiles[0], quartiles[1]
         reach = spreads * F.greatest(upper - lower, F.lit(signal.least_spread))
         low = F.when(F.lit(signal.rejects_low), lower - reach)
         high = F.when(F.lit(signal.rejects_high), upper + reach)
@@ -191,12 +208,13 @@ def _repeated_words(all_words: Column) -> Column:
 
         def places(number: Column) -> Column:
             starts = [ordered[number + step][str(_REPEAT_WINDOW)] for step in (0, 1)]
-            return F.array(*[start + offset for start in starts for offset in range(_REPEAT_WINDOW)])
+            return F.array(*[start + step for start in starts for step in range(_REPEAT_WINDOW)])
 
         numbers = F.sequence(F.lit(0), F.size(ordered))
         repeats = F.filter(numbers, lambda number: repeats_next(F.get(ordered, number), number))
         return F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))
 
     # The last runs are padded with nulls, and so equal no other.
-    runs = F.arrays_zip(*shifted(all_words, _REPEAT_WINDOW), F.sequence(F.lit(0), F.size(all_words)))
+    places_in_text = F.sequence(F.lit(0), F.size(all_words))
+    runs = F.arrays_zip(*shifted(all_words, _REPEAT_WINDOW), places_in_text)
     return bind(F.sort_array(runs), covered_words)
