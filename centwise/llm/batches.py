@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from centwise.workers import ship_library
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -96,4 +96,6 @@ class WordEncoder:
         self._words = pa.concat_arrays([self._words, new_words])[: self._capacity]
         self._ids = entries[: self._capacity]
         per_word = entries.take(entry[words.indices.to_numpy()])
+        # Arrow would hold on to what it has freed, and an executor keeps several workers alive.
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(per_word.offsets.take(offsets_of(counts)), per_word.values)
