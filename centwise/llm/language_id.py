@@ -28,6 +28,7 @@ MIN_SCORE = 0.02
 
 # Texts are parsed in lanes of this many bytes, side by side. A phrase ends with its lane.
 _LANE_BYTES = 256
+_SAMPLE_SALTS = 256
 _MODEL_FIELDS = "lang string, n_bytes bigint, labels binary, targets binary"
 
 
@@ -66,7 +67,10 @@ class LanguageIdentifier:
         drawn = pieces.where(_has_letter(F.col("col"))).select(
             "lang", F.xxhash64("doc_id", "pos").alias("lot"), F.col("col").alias("piece")
         )
-        sample = top_rows(drawn, ["lot", "piece"], sample_pieces, keys=["lang"])
+        # In two steps, or one task would get a language's best lots from all other tasks.
+        sample = drawn.withColumn("salt", F.spark_partition_id() % _SAMPLE_SALTS)
+        for keys in (["lang", "salt"], ["lang"]):
+            sample = top_rows(sample, ["lot", "piece"], sample_pieces, keys)
         letters = sample.select("lang", POSITION, _letters(F.col("piece")).alias("letters"))
         built = letters.groupBy("lang").applyInArrow(_build_automaton, _MODEL_FIELDS)
         rows = built.orderBy("lang").take(max_languages + 1)
