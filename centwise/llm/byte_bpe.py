@@ -18,12 +18,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from centwise.llm.batches import WordEncoder, as_lists, lengths_of, prepare_workers
 from centwise.llm.merge_replay import MergeTable, replay_merges
+from centwise.llm.splitting import Splitter
 
 # The published split pattern of the 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,9 +42,7 @@ class ByteBpe:
 
     Args:
         ranks: each token's rank, which is also its id. All 256 single bytes must be tokens.
-        pattern: each of its matches is encoded by itself. It may have no capturing group. Letters
-            are those of the installed ``regex`` module, so a text with a letter that is newer than
-            another library's Unicode tables may be split differently there.
+        pattern: each of its matches is encoded by itself. It may have no capturing group.
     """
 
     def __init__(
@@ -81,14 +79,13 @@ class Vocabulary:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         token_of = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(token_of.get, range(max(token_of) + 1)), pa.binary())
-        self._merges, self._pattern = MergeTable(ranks), regex.compile(pattern)
+        self._merges, self._split = MergeTable(ranks), Splitter(pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         number_of = defaultdict(count().__next__)
         numbers, counts = array("i"), []
-        for text in texts:
-            words = self._pattern.findall(text.as_py() or "", concurrent=False)
+        for words in self._split(texts):
             numbers.extend(map(number_of.__getitem__, words))
             counts.append(len(words))
         distinct = pa.array(list(number_of), pa.string())

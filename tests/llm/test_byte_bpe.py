@@ -1,6 +1,6 @@
 """Byte-level BPE by merge replay gives the ids of the tiktoken library."""
 
-import unicodedata
+import sys
 from collections import Counter
 from hashlib import sha256
 
@@ -43,13 +43,21 @@ def test_digests_match_the_library(spark, corpus_dir, texts):
 @pytest.mark.parametrize("name", [BYTE_VOCABULARY, "byte_bpe_multi_50k.tiktoken"])
 def test_characters_of_many_scripts_and_long_runs(name):
     points = [*range(0x5000), *range(0xFB00, 0x10200), *range(0x1F600, 0x1F640)]
-    # Whether a code point that is unassigned here is a letter depends on a library's release.
-    characters = [char for char in map(chr, points) if unicodedata.category(char) != "Cn"]
-    texts = [f"a{char}'s {char}{char} 1{char}\n" for char in characters]
+    texts = [f"a{char}'s {char}{char} 1{char}\n" for char in map(chr, points)]
     runs = [unit * 20_001 for unit in ("a", "the", " ", "-", "0", "\n", "é")]
     assert_like_the_library(read_ranks(vocabulary_path(name)), [*texts, *runs])
 
 
+def test_every_code_point_splits_as_in_the_library():
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    # These merge only within a word, so the ids show whether a character is a letter or a digit.
+    probes = [start + byte for start in (b"a", b"1") for byte in SINGLE_BYTES]
+    ranks = {token: rank for rank, token in enumerate([*SINGLE_BYTES, *probes])}
+    pieces = [f"a{char}\n1{char}\n" for char in characters]
+    texts = ["".join(pieces[start : start + 1000]) for start in range(0, len(pieces), 1000)]
+    assert_like_the_library(ranks, texts)
+
+
 @settings(deadline=None, max_examples=400)
 @given(
     st.lists(st.text("abc", min_size=2, max_size=4), unique=True, max_size=40),
