@@ -4,16 +4,19 @@ In mail and forums the order of arrival is not the order of the dialogue: people
 messages, and show which by quoting them. The quotes are traced to their originals, and then left
 out, as they only repeat what the transcript has already said.
 
-All linking works on hashes and keys. No step holds a whole conversation in one task.
+A conversation that fits one part of the result is shuffled once, and every step runs where it then
+lies. A longer one stays spread over all tasks, and is linked on hashes and keys without its text.
+Both plans give the same threads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from centwise.llm.components import component_roots
-from centwise.llm.quotations import normalised_sentences, own_text, passages
+from centwise.llm.quotations import hashed_sentences, own_text
+from centwise.llm.text import bind
 from centwise.operators.grouped import GroupedRows
 from centwise.operators.ordering import POSITION
 from centwise.operators.skew import join_per_key
@@ -27,35 +30,17 @@ _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>\n"
 _IDENTITY = ["conversation", "message"]
 
 
-def link_quotations(turns: DataFrame) -> DataFrame:
-    """Each ``message`` that quotes an earlier one of its ``conversation``, with that ``original``.
-
-    Passages are matched sentence by sentence, so an excerpt is traced as well as a full quote. A
-    sentence belongs to the first message that has it outside a quote. If several messages are
-    quoted, the original is the one at the shallowest level, then the one quoted at the greatest
-    length, then the latest.
-    """
-    paragraphs = turns.select(*_identity(), F.inline(passages("text")))
-    sentences = paragraphs.withColumn("bare", F.explode(normalised_sentences("text")))
-    hashed = sentences.select(
-        *_IDENTITY, "level", F.xxhash64("bare").alias("hash"), F.length("bare").alias("length")
-    )
-    hashed = materialize(hashed, "sentences")
-    written = hashed.where("level = 0").groupBy("conversation", "hash")
-    originals = written.agg(F.min("message").alias("original"))
-    quotes = join_per_key(hashed.where("level > 0"), originals, ["conversation", "hash"])
-    votes = quotes.where("original < message").groupBy(*_IDENTITY, "original", "level")
-    strength = F.struct(-F.col("level"), "length", "original")
-    rated = votes.agg(F.sum("length").alias("length")).groupBy(*_IDENTITY)
-    return rated.agg(F.max(strength)["original"].alias("original"))
-
-
 def format_conversations(turns: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
     """Split each conversation into threads in which every message answers the one before it.
 
     A message answers the original that it quotes, or else the previous turn. The first answer to a
     message continues its thread, and each later one opens a new thread.
 
+    Passages are matched sentence by sentence, so an excerpt is traced as well as a full quote. A
+    sentence belongs to the first message that has it outside a quote. If several messages are
+    quoted, the original is the one at the shallowest level, then the one quoted at the greatest
+    length, then the latest.
+
     The result has a row per ``conv_id``, ``thread`` and ``part``; both numbers rise from 0 in order
     of arrival, with gaps. ``messages`` lists each ``turn``, ``role``, ``text`` without quotes and
     ``quoted_turn``, and ``text`` is their ChatML transcript.
@@ -72,40 +57,87 @@ def format_conversations(turns: DataFrame, messages_per_part: int = MESSAGES_PER
     """
     if messages_per_part < 1:
         raise ValueError(f"a part needs at least one message, not {messages_per_part}")
-    texts = turns.select(*_identity(), own_text("text").alias("text")).dropDuplicates(_IDENTITY)
-    entry = F.struct(
-        F.col("message.turn").alias("turn"),
-        F.coalesce("message.role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        "text",
-        F.col("original.turn").alias("quoted_turn"),
-    )
-    part = F.floor((F.col(POSITION) - 1) / messages_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct(POSITION, entry.alias("entry"))))["entry"]
-    parts = (
-        texts.join(_threads(turns), _IDENTITY)
-        .groupBy(F.col("conversation.conv_id").alias("conv_id"), "thread", part)
-        .agg(F.count("original").alias("n_linked"), in_order.alias("messages"))
-    )
-    return parts.withColumn("text", F.array_join(F.transform("messages", _as_chat), ""))
-
-
-def _identity() -> list[Column]:
-    """Keys that match even where a field is null. Messages sort in their order of arrival."""
-    message = F.struct(
-        F.isnull("turn").alias("is_unnumbered"), "turn", "role", F.xxhash64("text").alias("content")
-    )
-    return [F.struct("conv_id").alias("conversation"), message.alias("message")]
+    # In a struct, a null id matches in joins.
+    rows = turns.select(F.struct("conv_id").alias("conversation"), "turn", "role", "text")
+    sizes = rows.groupBy("conversation").count()
+    long_ones = materialize(sizes.where(F.col("count") > messages_per_part), "long-conversations")
+    short = join_per_key(rows, long_ones, ["conversation"], "anti")
+    parts = _parts(_thread_short_conversations(short), messages_per_part)
+    if long_ones.isEmpty():
+        return parts
+    long = join_per_key(rows, long_ones, ["conversation"], "semi")
+    return parts.unionByName(_parts(_thread_long_conversations(long), messages_per_part))
+
+
+def _thread_short_conversations(rows: DataFrame) -> DataFrame:
+    """Link and thread within one partitioning, by conversation.
+
+    Quotes meet their originals in a window over the sentence's hash: the sort and merge of a join,
+    without the two shuffles that Spark would plan for it.
+    """
+    arrival = Window.partitionBy("conv_id").orderBy(*_arrival())
+    gathered = rows.select("conversation.conv_id", "turn", "role", "text").repartition("conv_id")
+    message = F.struct(F.dense_rank().over(arrival).alias(POSITION), "turn", "role")
+    is_copy = F.row_number().over(arrival) > F.rank().over(arrival)
+    messages = gathered.withColumns({"message": message, "is_copy": is_copy}).where("NOT is_copy")
+
+    # Zipped like this, a message's own text travels once, beside its first sentence.
+    pieces = F.arrays_zip(hashed_sentences("text"), F.array(own_text("text")))
+    sentences = messages.select("conv_id", "message", F.inline(pieces).alias("sentence", "text"))
+    sentences = sentences.select("conv_id", "message", "sentence.*", "text")
+    writer = F.min(F.when(F.col("level") == 0, F.col("message")))
+    matched = sentences.withColumn("original", writer.over(Window.partitionBy("conv_id", "hash")))
+    needed = matched.where(_is_traced() | F.isnotnull("text"))
+    linked = _choose_originals(needed, ["conv_id", "message"], F.max("text").alias("text"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("message", "original", "text")))
+    whole = linked.groupBy("conv_id").agg(bind(in_order, _with_threads).alias("messages"))
+    threaded = whole.select("conv_id", F.inline("messages"))
+    return threaded.withColumn(POSITION, F.col("message")[POSITION])
+
+
+def _with_threads(messages: Column) -> Column:
+    """Add the ``thread`` to each of a conversation's messages, which are in order of arrival."""
+
+    def parent(entry: Column, n_earlier: Column) -> Column:
+        return F.coalesce(entry["original"][POSITION], n_earlier)
+
+    def threads_of(parents: Column) -> Column:
+        def extended(threads: Column, answered: Column) -> Column:
+            position = F.size(threads) + 1
+            goes_on = (answered > 0) & (F.array_position(parents, answered) == position)
+            run_no = F.size(F.array_compact(F.slice(messages["original"], 1, position)))
+            thread = F.when(goes_on, F.get(threads, answered - 1)).otherwise(run_no)
+            return F.concat(threads, F.array(thread))
+
+        return F.aggregate(parents, F.array().cast("array<bigint>"), extended)
+
+    threads = bind(F.transform(messages, parent), threads_of)
+    return F.zip_with(messages, threads, lambda entry, thread: entry.withField("thread", thread))
+
+
+def _thread_long_conversations(rows: DataFrame) -> DataFrame:
+    """Link and thread by joins, none of which holds a whole conversation in one task."""
+    messages = rows.select("conversation", F.struct(*_arrival()).alias("message"), "text")
+    sentences = messages.select(*_IDENTITY, F.inline(hashed_sentences("text")))
+    sentences = materialize(sentences, "sentences")
+    written = sentences.where("level = 0").groupBy("conversation", "hash")
+    originals = written.agg(F.min("message").alias("original"))
+    matched = join_per_key(sentences.where("level > 0"), originals, ["conversation", "hash"])
+    links = _choose_originals(matched, _IDENTITY)
+    threads = _chain_runs(messages.select(*_IDENTITY).distinct().join(links, _IDENTITY, "left"))
+    texts = messages.withColumn("text", own_text("text")).dropDuplicates(_IDENTITY)
+    return texts.join(threads, _IDENTITY).withColumn("conv_id", F.col("conversation.conv_id"))
 
 
-def _threads(turns: DataFrame) -> DataFrame:
-    """Each message's original, position in its conversation, and thread.
+def _chain_runs(linked: DataFrame) -> DataFrame:
+    """Add each message's position in its conversation, and its thread.
 
     A run is a linked message with the unlinked ones that follow it, and always stays together. So
     threads are chains of runs, and a conversation without quotes needs no chaining at all.
     """
-    messages = turns.select(*_identity()).distinct().join(link_quotations(turns), _IDENTITY, "left")
     opens_run = F.isnotnull("original").cast("int")
-    messages = materialize(messages.withColumn("opens", opens_run), "messages")
+    messages = materialize(linked.withColumn("opens", opens_run), "messages")
     numbered = GroupedRows.of(messages, "conversation").with_positions(["message"], run_no="opens")
     run = F.struct("conversation", "run_no").alias("run")
     messages = materialize(numbered.select(*_IDENTITY, "original", POSITION, run), "runs")
@@ -118,6 +150,39 @@ def _threads(turns: DataFrame) -> DataFrame:
     return threaded.withColumn("thread", F.coalesce("first_run", "run")["run_no"])
 
 
+def _arrival() -> list[Column]:
+    """What tells a conversation's messages apart, and sorts them in their order of arrival."""
+    is_unnumbered, content = F.isnull("turn"), F.xxhash64("text")
+    return [is_unnumbered.alias("late"), F.col("turn"), F.col("role"), content.alias("content")]
+
+
+def _is_traced() -> Column:
+    return (F.col("level") > 0) & (F.col("original") < F.col("message"))
+
+
+def _choose_originals(sentences: DataFrame, message: list[str], *carried: Column) -> DataFrame:
+    """A row per ``message``, with the ``original`` that its quoted sentences point to most."""
+    votes = sentences.groupBy(*message, "original", "level")
+    rated = votes.agg(F.sum("length").alias("length"), *carried).groupBy(*message)
+    strength = F.when(_is_traced(), F.struct(-F.col("level"), "length", "original"))
+    return rated.agg(F.max(strength)["original"].alias("original"), *carried)
+
+
+def _parts(threaded: DataFrame, messages_per_part: int) -> DataFrame:
+    entry = F.struct(
+        F.col("message.turn").alias("turn"),
+        F.coalesce("message.role", F.lit(UNKNOWN_ROLE)).alias("role"),
+        "text",
+        F.col("original.turn").alias("quoted_turn"),
+    )
+    part = F.floor((F.col(POSITION) - 1) / messages_per_part).alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct(POSITION, entry.alias("entry"))))["entry"]
+    parts = threaded.groupBy("conv_id", "thread", part).agg(
+        F.count("original").alias("n_linked"), in_order.alias("messages")
+    )
+    return parts.withColumn("text", F.array_join(F.transform("messages", _as_chat), ""))
+
+
 def _as_chat(message: Column) -> Column:
     content = F.concat_ws("\n", message["role"], message["text"])
     # A message that spells out a mark must not be able to forge another speaker's turn.

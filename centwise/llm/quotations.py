@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from centwise.llm.text import bind, or_empty, words
+from centwise.llm.text import bind, or_empty
 
-_QUOTE_MARKS = r"\A[ \t>]*"
-_ATTRIBUTION = r"(?md)^.*\b(?:wrote|writes):[ \t]*\n(?=\s*>)"
-_SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])"
+_QUOTE_MARKS = " \t>"
+_ATTRIBUTION = r"(?md)^.*:(?<=\bwrote:|\bwrites:)[ \t]*\n(?=\s*>)"
+_SENTENCE_END = r"[.!?]\s|[。！？]"
 
 
 def own_text(text: Column | str) -> Column:
@@ -30,9 +30,9 @@ def passages(text: Column | str) -> Column:
             earlier = F.get(lines, number - 1)
             goes_on = (earlier["level"] == line["level"]) & earlier["text"].rlike(r"[^\s>]")
             opening = F.when(goes_on, "").otherwise(F.concat(F.lit("\n"), line["level"]))
-            return F.concat(opening, F.lit(" "), F.regexp_replace(line["text"], _QUOTE_MARKS, ""))
+            return F.concat(opening, F.lit(" "), F.ltrim(line["text"], F.lit(_QUOTE_MARKS)))
 
-        return words(F.array_join(F.transform(lines, marked), ""), r"[^\n]+")
+        return F.array_remove(F.split(F.array_join(F.transform(lines, marked), ""), "\n"), "")
 
     def parsed(paragraph: Column) -> Column:
         level = F.substring_index(paragraph, " ", 1)
@@ -44,18 +44,37 @@ def passages(text: Column | str) -> Column:
 
 def normalised_sentences(passage: Column | str) -> Column:
     """A passage's sentences as bare lower-case letters and digits, which survive rewrapping."""
-    sentences = F.split(F.lower(passage), _SENTENCE_END)
-    bare = F.transform(sentences, lambda found: F.regexp_replace(found, r"[^\p{L}\p{N}]+", ""))
-    return F.array_remove(bare, "")
+
+    def bare(sentence: Column) -> Column:
+        # Most of what goes is spaces, for which a plain replace is far cheaper.
+        return F.regexp_replace(F.replace(sentence, F.lit(" ")), r"[^\p{L}\p{N}]+", "")
+
+    return F.array_remove(F.transform(F.split(F.lower(passage), _SENTENCE_END), bare), "")
+
+
+def hashed_sentences(text: Column | str) -> Column:
+    """Each normalised sentence of a message, as its quote ``level``, ``hash`` and ``length``."""
+
+    def sentences_of(passage: Column) -> Column:
+        def hashed(bare: Column) -> Column:
+            level = passage["level"].alias("level")
+            return F.struct(level, F.xxhash64(bare).alias("hash"), F.length(bare).alias("length"))
+
+        return F.transform(normalised_sentences(passage["text"]), hashed)
+
+    return F.flatten(F.transform(passages(text), sentences_of))
 
 
 def _lines(text: Column | str) -> Column:
-    plain = F.regexp_replace(F.regexp_replace(or_empty(text), r"\r\n?", "\n"), _ATTRIBUTION, "")
+    plain = or_empty(text)
+    for line_end in ("\r\n", "\r"):
+        plain = F.replace(plain, F.lit(line_end), F.lit("\n"))
+    plain = F.regexp_replace(plain, _ATTRIBUTION, "")
 
     def lines_of(stretch: Column, number: Column) -> Column:
         def levelled(line: Column) -> Column:
-            marks = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-            level = F.when(number % 2 == 0, marks).otherwise(0)
+            marks = F.regexp_count(F.regexp_extract(line, rf"\A[{_QUOTE_MARKS}]*", 0), F.lit(">"))
+            level = F.when((number % 2 == 0) & line.contains(">"), marks).otherwise(0)
             return F.struct(level.alias("level"), line.alias("text"))
 
         return F.transform(F.split(stretch, "\n"), levelled)
