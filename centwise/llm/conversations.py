@@ -58,7 +58,8 @@ def format_conversations(turns: DataFrame, messages_per_part: int = MESSAGES_PER
     if messages_per_part < 1:
         raise ValueError(f"a part needs at least one message, not {messages_per_part}")
     # In a struct, a null id matches in joins.
-    rows = turns.select(F.struct("conv_id").alias("conversation"), "turn", "role", "text")
+    conversation = F.struct("conv_id").alias("conversation")
+    rows = turns.select(conversation, "conv_id", "turn", "role", "text")
     sizes = rows.groupBy("conversation").count()
     long_ones = materialize(sizes.where(F.col("count") > messages_per_part), "long-conversations")
     short = join_per_key(rows, long_ones, ["conversation"], "anti")
@@ -70,16 +71,15 @@ def format_conversations(turns: DataFrame, messages_per_part: int = MESSAGES_PER
 
 
 def _thread_short_conversations(rows: DataFrame) -> DataFrame:
-    """Link and thread within one partitioning, by conversation.
+    """Link and thread within one partitioning by ``conv_id``, which the input may already have.
 
     Quotes meet their originals in a window over the sentence's hash: the sort and merge of a join,
     without the two shuffles that Spark would plan for it.
     """
     arrival = Window.partitionBy("conv_id").orderBy(*_arrival())
-    gathered = rows.select("conversation.conv_id", "turn", "role", "text").repartition("conv_id")
     message = F.struct(F.dense_rank().over(arrival).alias(POSITION), "turn", "role")
     is_copy = F.row_number().over(arrival) > F.rank().over(arrival)
-    messages = gathered.withColumns({"message": message, "is_copy": is_copy}).where("NOT is_copy")
+    messages = rows.withColumns({"message": message, "is_copy": is_copy}).where("NOT is_copy")
 
     # Zipped like this, a message's own text travels once, beside its first sentence.
     pieces = F.arrays_zip(hashed_sentences("text"), F.array(own_text("text")))
