@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from centwise.llm.batches import as_lists, each_list, lengths_of, prepare_workers
-from centwise.llm.tables import KEY, drop_keys, join_lookup, row_key
+from centwise.llm.tables import KEY, join_lookup, packed, row_key
 from centwise.llm.text import words
 from centwise.operators.skew import join_per_key
 from centwise.sources.scratch import materialize
@@ -61,14 +61,29 @@ class LeakSearch:
         Args:
             items: the test items, as ``item_id`` and ``text``.
         """
-        leaks = self._leaks(docs, items)
+        candidates, asked = self._questions(docs, items)
+        suspects = docs.select(row_key(), "text").join(candidates, KEY, "semi")
+        suspects = suspects.dropDuplicates([KEY])
+        shares = self._containments(_words(), F.col("asked.words")).alias("containment")
+        verified = suspects.join(asked, KEY).select(KEY, F.col("asked.id").alias("item_id"), shares)
+        pairs = verified.select(KEY, F.inline(F.arrays_zip("item_id", "containment")))
+        leaks = pairs.where(F.col("containment") >= self.min_containment)
         return leaks.select(F.col(KEY)["id"].alias("doc_id"), "item_id", "containment")
 
     def drop_leaks(self, docs: DataFrame, items: DataFrame) -> DataFrame:
-        """The rows that hold no item, with all their columns."""
-        return drop_keys(docs, row_key(), self._leaks(docs, items))
+        """The rows that hold no item, with all their columns.
 
-    def _leaks(self, docs: DataFrame, items: DataFrame) -> DataFrame:
+        If the candidates are too many to broadcast, they and the other rows share one shuffle.
+        """
+        candidates, asked = self._questions(docs, items)
+        rows = packed(docs, row_key())
+        suspects = rows.join(candidates, KEY, "semi").join(asked, KEY)
+        shares = self._containments(_words("row.text"), F.col("asked.words"))
+        cleared = suspects.where(F.array_max(shares) < self.min_containment)
+        return rows.join(candidates, KEY, "anti").select("row.*").union(cleared.select("row.*"))
+
+    def _questions(self, docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The candidate pairs, and for each document among them the items it is ``asked`` about."""
         prepare_workers(docs.sparkSession)
         items = items.select(row_key("item_id").alias("item"), "text").dropDuplicates(["item"])
         items = materialize(items.withColumn("minima", self._item_minima()), "test-items")
@@ -77,12 +92,7 @@ class LeakSearch:
 
         asked = join_lookup(candidates, items.select("item", _words().alias("words")), "item")
         asked = asked.groupBy(KEY).agg(F.collect_list(F.struct("item.id", "words")).alias("asked"))
-        suspects = docs.select(row_key(), "text").join(candidates, KEY, "semi")
-        suspects = suspects.dropDuplicates([KEY])
-        shares = self._containments(_words(), F.col("asked.words")).alias("containment")
-        verified = suspects.join(asked, KEY).select(KEY, F.col("asked.id").alias("item_id"), shares)
-        pairs = verified.select(KEY, F.inline(F.arrays_zip("item_id", "containment")))
-        return pairs.where(F.col("containment") >= self.min_containment)
+        return candidates, asked
 
     def _candidates(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         (shortest,) = items.agg(F.coalesce(F.min("size"), F.lit(1))).first()
@@ -173,8 +183,8 @@ class LeakSearch:
         return F.arrow_udf(containments, "array<double>")(document_words, item_words)
 
 
-def _words() -> Column:
-    return words(F.lower("text"), _WORD)
+def _words(text: str = "text") -> Column:
+    return words(F.lower(text), _WORD)
 
 
 def _word_hashes() -> Column:
