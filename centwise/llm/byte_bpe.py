@@ -70,6 +70,21 @@ class ByteBpe:
 
         return F.arrow_udf(decoded, "binary")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the text's ``ids`` and the bytes ``decoded`` from them.
+
+        A task needs one Python worker for this, and two for :meth:`encode` and :meth:`decode`.
+        """
+        vocabulary = self._vocabulary
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = vocabulary.value.encode(texts)
+            fields = [ids, vocabulary.value.decode(ids)]
+            return pa.StructArray.from_arrays(fields, ["ids", "decoded"])
+
+        both = F.arrow_udf(there_and_back, "ids array<int>, decoded binary")
+        return both.asNondeterministic()(text)
+
 
 class Vocabulary:
     """What :class:`ByteBpe` does to one Arrow batch."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -171,12 +172,10 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give the digests of its ids and of the decoded bytes."""
     bpe, docs = load_byte_bpe(spark), load_corpus_table(spark, data_dir)
-    return docs.select("doc_id", bpe.encode("text").alias("ids")).select(
-        "doc_id",
-        _n_tokens(),
-        F.arrow_udf(_sha256_of_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    digests = F.arrow_udf(_digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    # Nested directly, the two functions run in the same Python worker.
+    digested = docs.select("doc_id", digests(bpe.round_trip("text")).alias("digests"))
+    return digested.select("doc_id", "digests.*")
 
 
 def _is_held_out(n_folds: int) -> Column:
@@ -197,6 +196,15 @@ def _crc32_of_ids(lists: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(ids.astype("<u4")) for ids in each_list(lists)], pa.int64())
 
 
-def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    digests = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in each_list(lists)]
-    return pa.array(digests, pa.string())
+def _digests(round_trips: pa.Array) -> pa.Array:
+    lists = each_list(round_trips.field("ids"))
+    fields = {
+        "n_tokens": pa.array(map(len, lists), pa.int64()),
+        "ids_sha256": _sha256(ids.astype("<u4").tobytes() for ids in lists),
+        "decoded_sha256": _sha256(round_trips.field("decoded").to_pylist()),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _sha256(contents: Iterable[bytes]) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
