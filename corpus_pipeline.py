@@ -67,12 +67,12 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and empty texts have no ids.
     """
     bpe = load_byte_bpe(spark)
-    encoded = keep_cores_busy(docs).select("doc_id", "text", bpe.encode("text").alias("ids"))
+    encoded = keep_cores_busy(docs).select("doc_id", "text", bpe.round_trip("text").alias("bpe"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        (bpe.decode("ids") == or_empty("text").cast("binary")).alias("decodes_exactly"),
+        F.size("bpe.ids").cast("bigint").alias("n_tokens"),
+        "bpe.ids",
+        (F.col("bpe.decoded") == or_empty("text").cast("binary")).alias("decodes_exactly"),
     )
 
 
