@@ -81,4 +81,5 @@ def test_some_operators_never_leave_the_jvm_and_join_by_key_only(plans_of, query
 
 def test_texts_are_encoded_once_and_without_a_shuffle(plans_of):
     plan = plans_of(queries.byte_bpe_digests)
-    assert (plan.count("encoded("), plan.count("Exchange")) == (1, 0)
+    assert (plan.count("there_and_back("), plan.count("Exchange")) == (1, 0)
+    assert plan.count("ArrowEvalPython") == 1
