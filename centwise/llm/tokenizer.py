@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from centwise.llm.batches import WordEncoder, as_lists, split_words
 
 _WORDS_PER_CALL = 256
+# Latin and Cyrillic letters that stay letters when normalised, and any punctuation after them.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-įı-žЀ-џ]+[[:punct:]]*$"
 _SPACING_PROBE = " Some words,\tspaced  in\nseveral ways. "
 
 
@@ -44,14 +48,50 @@ class TextTokenizer:
     def _word_encoder(self) -> WordEncoder:
         return WordEncoder(self._encode_words)
 
+    @cached_property
+    def _ends_a_piece(self) -> np.ndarray:
+        """For each id, whether its token carries the vocabulary's mark for the end of a word."""
+        mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        id_of = self._tokenizer.get_vocab()
+        marked = [number for token, number in id_of.items() if mark and token.endswith(mark)]
+        return np.isin(np.arange(max(id_of.values()) + 1), marked)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = [self._encode_plain(words.filter(is_plain)), self._traced(words.filter(~is_plain))]
+        places = np.where(is_plain, np.cumsum(is_plain), len(parts[0]) + np.cumsum(~is_plain))
+        return pa.concat_arrays(parts).take(places - 1)
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Encode words as running text, and part their ids again at the marked ends.
+
+        The letters of a word are one piece, and its punctuation another. This takes under half the
+        time of tracing, which is left for tokenizers that give another number of ends.
+        """
+        ids = _flat(_ids(self._tokenizer, " ".join(run)) for run in _runs(words))
+        n_pieces = 2 - pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        ends = np.flatnonzero(self._ends_a_piece[ids]) + 1
+        if len(ends) != n_pieces.sum():
+            return self._traced(words)
+        return as_lists(ids, np.diff(ends[np.cumsum(n_pieces) - 1], prepend=0))
+
+    def _traced(self, words: pa.Array) -> pa.ListArray:
+        """Encode any words, and let the library say from which of them each token comes."""
+        ids, lengths = [], []
+        for run in _runs(words):
+            encoded = self._tokenizer.encode(run, is_pretokenized=True, add_special_tokens=False)
             ids.append(encoded.ids)
-            np.add.at(lengths, start + np.array(encoded.word_ids, np.intp), 1)
-        return as_lists(np.fromiter(chain.from_iterable(ids), np.int32), lengths)
+            lengths += np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(run)).tolist()
+        return as_lists(_flat(ids), lengths)
+
+
+def _runs(words: pa.Array) -> Iterator[list[str]]:
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        yield words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+
+
+def _flat(lists: Iterable[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), np.int32)
 
 
 def _loaded(definition: str) -> Tokenizer:
@@ -62,7 +102,7 @@ def _loaded(definition: str) -> Tokenizer:
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _drops_white_space(tokenizer: Tokenizer) -> bool:

@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 from itertools import accumulate, chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from centwise.errors import OutputExists, TableNotReady
 from centwise.llm import addressable_codes, queries, token_files
@@ -59,6 +60,20 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(word_tokenizer, libr
     assert word_tokenizer(pa.array(texts, pa.string())).to_pylist() == list(map(library_ids, texts))
 
 
+def test_each_letter_before_each_mark_is_encoded_as_by_the_library(word_tokenizer, library_ids):
+    letters, marks = map(chr, range(0x41, 0x500)), ["", "...", "'s", "<|endoftext|>", *punctuation]
+    texts = [f"{letter}{letter}{mark}" for letter in letters for mark in marks]
+    assert word_tokenizer(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+
+
+def test_a_vocabulary_without_marked_word_ends_is_run_word_by_word(tmp_path):
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "tea": 1, "time": 2, ",": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(str(tmp_path / "words.json"))
+    tokenize = TextTokenizer(str(tmp_path / "words.json"), by_word=True)
+    assert tokenize(pa.array(["tea, 5 time", None, "tea"])).to_pylist() == [[1, 3, 0, 2], [], [1]]
+
+
 def test_words_beyond_the_memory_of_an_encoder_are_still_encoded():
     def spelled(words):
         return pa.array([list(word.encode()) for word in words.to_pylist()], pa.list_(pa.int32()))
