@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centwise.errors import CheckFailed
@@ -57,20 +57,11 @@ class LanguageIdentifier:
 
         Args:
             sample_pieces: the bound on the sample. All texts are cut into pieces of 512 characters,
-                and this many per language are drawn by a hash of ``doc_id`` and their place. The
-                default gives an automaton of some 3 MB.
+                and this many distinct ones per language are drawn by their hash, so copies of a
+                text weigh no more than the text. The default gives an automaton of some 3 MB.
             max_languages: more labels than this are refused, which bounds the broadcast.
         """
-        pieces = labelled.where(F.isnotnull("lang")).select(
-            "lang", "doc_id", F.posexplode(words("text", f"(?s).{{1,{PIECE_CHARS}}}"))
-        )
-        drawn = pieces.where(_has_letter(F.col("col"))).select(
-            "lang", F.xxhash64("doc_id", "pos").alias("lot"), F.col("col").alias("piece")
-        )
-        # In two steps, or one task would get a language's best lots from all other tasks.
-        sample = drawn.withColumn("salt", F.spark_partition_id() % _SAMPLE_SALTS)
-        for keys in (["lang", "salt"], ["lang"]):
-            sample = top_rows(sample, ["lot", "piece"], sample_pieces, keys)
+        sample = _draw_pieces(labelled, sample_pieces)
         letters = sample.select("lang", POSITION, _letters(F.col("piece")).alias("letters"))
         built = letters.groupBy("lang").applyInArrow(_build_automaton, _MODEL_FIELDS)
         rows = built.orderBy("lang").take(max_languages + 1)
@@ -106,6 +97,18 @@ class LanguageIdentifier:
         return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
+def _draw_pieces(labelled: DataFrame, n_pieces: int) -> DataFrame:
+    """Each language's distinct pieces with the lowest lots, and their ``position`` among these."""
+    piece = F.explode(words("text", f"(?s).{{1,{PIECE_CHARS}}}")).alias("piece")
+    pieces = labelled.where(F.isnotnull("lang")).select("lang", piece)
+    drawn = pieces.where(_has_letter(F.col("piece"))).withColumn("lot", F.xxhash64("piece"))
+    # In two steps, or one task would get a language's best lots from all other tasks.
+    salted = drawn.withColumn("salt", F.spark_partition_id() % _SAMPLE_SALTS)
+    rank = F.dense_rank().over(Window.partitionBy("lang", "salt").orderBy("lot"))
+    lowest = salted.withColumn("rank", rank).where(F.col("rank") <= n_pieces)
+    return top_rows(lowest.select(*drawn.columns).distinct(), ["lot", "piece"], n_pieces, ["lang"])
+
+
 def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 

@@ -74,6 +74,19 @@ def test_the_whole_text_decides_even_against_a_much_longer_reference(spark):
     assert [lang for lang, _ in found] == ["north", "south"]
 
 
+def test_a_mass_of_copies_does_not_crowd_out_the_rest_of_its_language(spark):
+    originals = [(prose(n, 60, lang), lang) for n in range(30) for lang in ("north", "south")]
+    probes = [prose(100 + n, 20, lang) for n, lang in enumerate(["north", "south"] * 3)]
+
+    def predicted(n_copies: int) -> list[tuple]:
+        docs = documents(spark, *originals, *[("subscribe now", "south")] * n_copies)
+        return predictions(spark, LanguageIdentifier.fit(docs.repartition(4), 8), *probes)
+
+    flooded = predicted(5_000)
+    assert [lang for lang, _ in flooded] == ["north", "south"] * 3
+    assert flooded == predicted(1)
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     identifier = LanguageIdentifier.fit(documents(spark, ("same text", "b"), ("same text", "a")))
     assert predictions(spark, identifier, "same") == [("a", 0.0)]
