@@ -74,8 +74,8 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 class WordEncoder:
     """Encodes texts word by word, and each distinct word only once.
 
-    The first ``capacity`` words are remembered from batch to batch. Later ones, which are the rare
-    ones, are encoded once per batch that holds them.
+    The ``capacity`` words that were used last are remembered from batch to batch, so the memory
+    follows a corpus whose language or source changes on the way.
     """
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 1_000_000):
@@ -92,10 +92,10 @@ class WordEncoder:
         new_words = distinct.filter(entry < 0)
         entry[entry < 0] = len(self._words) + np.arange(len(new_words))
 
-        entries = pa.concat_arrays([self._ids, self._encode(new_words)])
-        self._words = pa.concat_arrays([self._words, new_words])[: self._capacity]
-        self._ids = entries[: self._capacity]
-        per_word = entries.take(entry[words.indices.to_numpy()])
+        ids = pa.concat_arrays([self._ids, self._encode(new_words)]).take(entry)
+        self._words = pa.concat_arrays([distinct, self._words.filter(place < 0)])[: self._capacity]
+        self._ids = pa.concat_arrays([ids, self._ids.filter(place < 0)])[: self._capacity]
+        per_word = ids.take(words.indices)
         # Arrow would hold on to what it has freed, and an executor keeps several workers alive.
         pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(per_word.offsets.take(offsets_of(counts)), per_word.values)

@@ -83,6 +83,19 @@ def test_words_beyond_the_memory_of_an_encoder_are_still_encoded():
         assert encoder(*split_words(pa.array([text]))).to_pylist() == [list(text.encode()[::2])]
 
 
+def test_a_full_encoder_forgets_the_words_that_were_used_longest_ago():
+    encoded = []
+
+    def noted(words):
+        encoded.extend(words.to_pylist())
+        return pa.array([[0]] * len(words), pa.list_(pa.int32()))
+
+    encoder = WordEncoder(noted, capacity=3)
+    for text in ("a b c", "x y", "y x a", "x y", "c"):
+        encoder(*split_words(pa.array([text])))
+    assert encoded == list("abcxyc")
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_run_word_by_word():
     with pytest.raises(ValueError, match="keeps white space"):
         TextTokenizer(vocabulary_path(SPACE_KEEPING_VOCABULARY), by_word=True)
