@@ -26,7 +26,7 @@ from centwise.session import build_session
 from centwise.sources import storage
 from centwise.sources.catalog import load_table
 from centwise.sources.parquet_files import write_parquet
-from centwise.sources.scratch import materialize
+from centwise.sources.scratch import scratch_path, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,10 +87,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``, which also holds ``benchmark``."""
-    docs = load_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return _stored_after(len(STAGES), spark, sf_dir)
+
+
+def _stored_after(n_stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The result of so many stages. Once it is written, the scratch tables before it go."""
+    if not n_stages:
+        return load_table(spark, sf_dir, "documents")
+    name, stage = STAGES[n_stages - 1]
+    path = scratch_path(spark, name)
+    with scratch_scope():
+        docs = _stored_after(n_stages - 1, spark, sf_dir)
+        return write_parquet(stage(spark, docs, sf_dir), path)
 
 
 def main() -> None:

@@ -47,6 +47,14 @@ def test_each_stage_removes_its_kind_and_clean_documents_stay(spark, tmp_path):
     assert sorted(rows_of(result)) == [(number, True) for number in range(60)]
 
 
+def test_only_the_last_result_stays_in_the_shared_folder(spark, data_dir, shared_dir):
+    before = set(shared_dir.glob("*/rows"))
+    result = corpus_pipeline.run(spark, data_dir)
+    left = set(shared_dir.glob("*/rows")) - before
+    assert [table.parent.name.split("-")[0] for table in left] == ["byte_bpe"]
+    assert 0 < result.count() < load_table(spark, data_dir, "documents").count()
+
+
 @pytest.fixture
 def plans_of(spark, data_dir, monkeypatch, capsys):
     """The plans of a query's result and of all tables that it stores on the way."""
