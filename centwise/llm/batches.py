@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from centwise.workers import ship_library
 
@@ -25,6 +27,24 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Return what Arrow and numpy have freed to the system. Idle workers would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def batch_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+    """An Arrow UDF that leaves its worker small after each batch."""
+
+    @wraps(function)
+    def released(*columns: pa.Array) -> pa.Array:
+        result = function(*columns)
+        release_memory()
+        return result
+
+    return F.arrow_udf(released, return_type)
+
+
 def merged(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
     """Join consecutive batches until they reach a size; only the last may stay below it."""
     waiting = []
@@ -96,6 +116,5 @@ class WordEncoder:
         self._words = pa.concat_arrays([distinct, self._words.filter(place < 0)])[: self._capacity]
         self._ids = pa.concat_arrays([ids, self._ids.filter(place < 0)])[: self._capacity]
         per_word = ids.take(words.indices)
-        # Arrow would hold on to what it has freed, and an executor keeps several workers alive.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.ListArray.from_arrays(per_word.offsets.take(offsets_of(counts)), per_word.values)

@@ -19,9 +19,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
-from centwise.llm.batches import WordEncoder, as_lists, lengths_of, prepare_workers
+from centwise.llm.batches import WordEncoder, as_lists, batch_udf, lengths_of, prepare_workers
 from centwise.llm.merge_replay import MergeTable, replay_merges
 from centwise.llm.splitting import Splitter
 
@@ -59,7 +58,7 @@ class ByteBpe:
             return vocabulary.value.encode(texts)
 
         # Or Spark would encode the text again for every later expression that uses the ids.
-        return F.arrow_udf(encoded, "array<int>").asNondeterministic()(text)
+        return batch_udf(encoded, "array<int>").asNondeterministic()(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for; null if the list, or any id, is null or unknown."""
@@ -68,7 +67,7 @@ class ByteBpe:
         def decoded(lists: pa.Array) -> pa.Array:
             return vocabulary.value.decode(lists)
 
-        return F.arrow_udf(decoded, "binary")(ids)
+        return batch_udf(decoded, "binary")(ids)
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of the text's ``ids`` and the bytes ``decoded`` from them.
@@ -82,7 +81,7 @@ class ByteBpe:
             fields = [ids, vocabulary.value.decode(ids)]
             return pa.StructArray.from_arrays(fields, ["ids", "decoded"])
 
-        both = F.arrow_udf(there_and_back, "ids array<int>, decoded binary")
+        both = batch_udf(there_and_back, "ids array<int>, decoded binary")
         return both.asNondeterministic()(text)
 
 

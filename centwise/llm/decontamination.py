@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from centwise.llm.batches import as_lists, each_list, lengths_of, prepare_workers
+from centwise.llm.batches import as_lists, batch_udf, each_list, lengths_of, prepare_workers
 from centwise.llm.tables import KEY, join_lookup, packed, row_key
 from centwise.llm.text import words
 from centwise.operators.skew import join_per_key
@@ -152,7 +152,7 @@ class LeakSearch:
             fields = [pa.array(partitions, pa.int32()), pa.array(minima, pa.list_(pa.int64()))]
             return pa.StructArray.from_arrays(fields, ["size_bits", "minima"])
 
-        return F.arrow_udf(signatures, "size_bits int, minima array<bigint>")(_word_hashes())
+        return batch_udf(signatures, "size_bits int, minima array<bigint>")(_word_hashes())
 
     def _item_minima(self) -> Column:
         """An item's signatures for all partitions in one, as bins nest: see _ordered_shingles."""
@@ -163,7 +163,7 @@ class LeakSearch:
             entries = pa.StructArray.from_arrays(fields, ["hash", "bin_bits"])
             return as_lists(entries, [len(hashes) for hashes, _ in texts])
 
-        return F.arrow_udf(minima, "array<struct<hash: bigint, bin_bits: int>>")(_word_hashes())
+        return batch_udf(minima, "array<struct<hash: bigint, bin_bits: int>>")(_word_hashes())
 
     def _containments(self, document_words: Column, item_words: Column) -> Column:
         """The share of each item's distinct shingles that the document holds, word for word."""
@@ -180,7 +180,7 @@ class LeakSearch:
                 shares += [len(item & found) / len(item) for item in wanted]
             return as_lists(np.array(shares), lengths_of(asked))
 
-        return F.arrow_udf(containments, "array<double>")(document_words, item_words)
+        return batch_udf(containments, "array<double>")(document_words, item_words)
 
 
 def _words(text: str = "text") -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centwise.errors import CheckFailed
-from centwise.llm.batches import offsets_of, prepare_workers
+from centwise.llm.batches import batch_udf, offsets_of, prepare_workers
 from centwise.llm.suffix_automaton import SuffixAutomaton
 from centwise.llm.text import words
 from centwise.operators.ordering import POSITION, top_rows
@@ -83,7 +83,7 @@ class LanguageIdentifier:
             return _predict(letters.to_pylist(), model.value)
 
         letters = F.when(_has_letter(text), _letters(text)).otherwise(F.lit(b""))
-        return F.arrow_udf(predicted, "lang_pred string, score double")(letters)
+        return batch_udf(predicted, "lang_pred string, score double")(letters)
 
     def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """The rows whose ``text`` is in a learned language with at least ``min_score``.

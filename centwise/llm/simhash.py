@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centwise.llm.batches import lengths_of, prepare_workers
+from centwise.llm.batches import batch_udf, lengths_of, prepare_workers
 from centwise.llm.components import component_roots
 from centwise.llm.gray_index import near_links
 from centwise.llm.tables import KEY, packed, row_key
@@ -38,7 +38,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     split = docs.select(row_key(), words(lower_ascii("text")).alias("words"))
     n_shingles = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
     shingles = F.slice(F.arrays_zip(*shifted(F.col("words"), shingle_words)), 1, n_shingles)
-    majority = F.arrow_udf(_majority_bits, "bigint")(F.transform(shingles, hashed))
+    majority = batch_udf(_majority_bits, "bigint")(F.transform(shingles, hashed))
     return split.select(KEY, majority.alias("fingerprint"))
 
 
@@ -54,9 +54,7 @@ def near_duplicate_groups(
     each get a row. A null id takes part, but is a component's id only if it has no other. An empty
     table gives an empty result.
     """
-    members = materialize(_members(docs, shingle_words, max_distance), "members")
-    # Most documents are alone in their group, and need no partner in the join.
-    shared = materialize(_firsts(members).where("component_size > 1"), "groups")
+    members, shared = _groups(docs, shingle_words, max_distance)
     return join_per_key(members, shared, ["root"], "left").select(
         F.col(KEY)["id"].alias("doc_id"),
         "fingerprint",
@@ -68,11 +66,27 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep one row of each group of :func:`near_duplicate_groups`: one with its least id."""
-    firsts = _firsts(_members(docs, shingle_words, max_distance)).select(F.col("first").alias(KEY))
-    # With exactly the stored key's type, the join reuses the shuffle that drops repeated rows.
-    key = row_key().cast(firsts.schema[KEY].dataType).alias(KEY)
-    return packed(docs, key).dropDuplicates([KEY]).join(firsts, KEY, "semi").select("row.*")
+    """Keep one row of each group of :func:`near_duplicate_groups`: one with its least id.
+
+    Only the keys of surplus rows meet the documents, which stay where they are as long as those
+    keys fit the session's broadcast threshold.
+    """
+    members, shared = _groups(docs, shingle_words, max_distance)
+    grouped = join_per_key(members, shared, ["root"]).groupBy(KEY, "first").count()
+    marked = grouped.select(KEY, "count", (F.col(KEY) == F.col("first")).alias("is_first"))
+    surplus = materialize(marked.where("count > 1 OR NOT is_first").drop("count"), "surplus")
+    rows = packed(docs, row_key().cast(surplus.schema[KEY].dataType).alias(KEY))
+    kept = join_per_key(rows, surplus, [KEY], "anti")
+    if not (repeated := surplus.where("is_first")).isEmpty():
+        repeats = join_per_key(rows, materialize(repeated, "repeated"), [KEY], "semi")
+        kept = kept.unionByName(repeats.dropDuplicates([KEY]))
+    return kept.select("row.*")
+
+
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """All members, and the first of each group of several. Most documents are alone in theirs."""
+    members = materialize(_members(docs, shingle_words, max_distance), "members")
+    return members, materialize(_firsts(members).where("component_size > 1"), "groups")
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
