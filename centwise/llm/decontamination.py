@@ -152,7 +152,9 @@ class LeakSearch:
             fields = [pa.array(partitions, pa.int32()), pa.array(minima, pa.list_(pa.int64()))]
             return pa.StructArray.from_arrays(fields, ["size_bits", "minima"])
 
-        return batch_udf(signatures, "size_bits int, minima array<bigint>")(_word_hashes())
+        # Or Spark would sign every text once more, for a null check that it infers from the join.
+        sign = batch_udf(signatures, "size_bits int, minima array<bigint>").asNondeterministic()
+        return sign(_word_hashes())
 
     def _item_minima(self) -> Column:
         """An item's signatures for all partitions in one, as bins nest: see _ordered_shingles."""

@@ -91,3 +91,19 @@ def test_texts_are_encoded_once_and_without_a_shuffle(plans_of):
     plan = plans_of(queries.byte_bpe_digests)
     assert (plan.count("there_and_back("), plan.count("Exchange")) == (1, 0)
     assert plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize(
+    ("stage", "functions"),
+    [
+        (corpus_pipeline.keep_known_languages, ["predicted"]),
+        (corpus_pipeline.keep_one_of_each, ["_majority_bits"]),
+        (corpus_pipeline.drop_benchmark_leaks, ["minima", "signatures", "containments"]),
+        (corpus_pipeline.encode_documents, ["there_and_back"]),
+    ],
+)
+def test_no_python_function_is_planned_twice(plans_of, stage, functions):
+    def on_documents(spark, folder):
+        return stage(spark, load_table(spark, folder, "documents"), folder)
+
+    assert re.findall(r"ArrowEvalPython \[(\w+)", plans_of(on_documents)) == functions
