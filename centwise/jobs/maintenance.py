@@ -60,7 +60,8 @@ def reallocate_groups(
     label: str = "",
 ) -> None:
     """Allocate ``groups``, a stored table of distinct ``group_no``, anew and replace their rows."""
-    replace_keys(allocation, groups, allocate(*narrow_to_groups(events, totals, groups)), label)
+    rows = allocate(*narrow_to_groups(events, totals, groups), n_buckets=allocation.n_buckets)
+    replace_keys(allocation, groups, rows, label, is_laid_out=True)
 
 
 class Ledger:

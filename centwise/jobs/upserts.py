@@ -4,14 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from centwise.operators.skew import join_per_key
+from centwise.operators.skew import join_per_key, without_keys
 from centwise.sources.versioned import VersionedTable
 
+MAX_FOLDERS_PER_BUCKET = 32
+# Up to so many buckets, a file from each task to each bucket costs less than a shuffle.
+_FEW_BUCKETS = 32
+
 
 def insert(table: VersionedTable, rows: DataFrame, label: str = "") -> None:
-    """Add ``rows`` beside the stored rows of their keys."""
-    buckets = table.buckets_of(rows)
-    table.replace(table.read(buckets).unionByName(rows), label, buckets=buckets)
+    """Add ``rows`` beside the stored rows of their keys.
+
+    Those stay where they are, until a bucket lies in so many folders that it is gathered in one.
+    """
+    folders = table.folders_per_bucket
+    scattered = [bucket for bucket in folders if folders[bucket] >= MAX_FOLDERS_PER_BUCKET]
+    written = table.read(scattered).unionByName(rows)
+    as_they_lie = not scattered and 0 < table.n_buckets <= _FEW_BUCKETS
+    table.replace(written, label, buckets=scattered, extend_others=True, is_laid_out=as_they_lie)
 
 
 def upsert(table: VersionedTable, rows: DataFrame, label: str = "") -> None:
@@ -21,11 +31,26 @@ def upsert(table: VersionedTable, rows: DataFrame, label: str = "") -> None:
     table.replace(kept.unionByName(rows), label, buckets=buckets)
 
 
-def replace_keys(table: VersionedTable, keys: DataFrame, rows: DataFrame, label: str = "") -> None:
+def replace_keys(
+    table: VersionedTable,
+    keys: DataFrame,
+    rows: DataFrame,
+    label: str = "",
+    *,
+    is_laid_out: bool = False,
+) -> None:
     """Put ``rows`` in place of all stored rows with one of the distinct ``keys``, however many.
 
     Every new row must have one of these keys. A key without new rows is removed.
+
+    Args:
+        is_laid_out: each task holds ``rows`` of few buckets. Then neither they nor the bulk of the
+            stored rows are shuffled.
     """
     buckets = table.buckets_of(keys)
-    kept = join_per_key(table.read(buckets), keys.select(*table.keys), table.keys, "anti")
-    table.replace(kept.unionByName(rows), label, buckets=buckets)
+    stored, replaced = table.read(buckets), keys.select(*table.keys)
+    if is_laid_out:
+        kept = without_keys(stored, replaced, table.keys)
+    else:
+        kept = join_per_key(stored, replaced, table.keys, "anti")
+    table.replace(kept.unionByName(rows), label, buckets=buckets, is_laid_out=is_laid_out)

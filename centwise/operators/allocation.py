@@ -60,6 +60,7 @@ def allocate(
     keep_share: bool = False,
     validate: bool = False,
     event_key: Sequence[str] = (),
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Every event of a listed group, with its ``value``.
 
@@ -69,12 +70,13 @@ def allocate(
         keep_share: also return ``share``, the value before the remainder was added.
         validate: first make sure that ``totals`` lists no group twice.
         event_key: first make sure that no two events of a group agree in these columns.
+        n_buckets: lay the result out for a table with so many hash buckets of the group.
     """
     if validate:
         require_unique(totals, [layout.group])
     if event_key:
         require_unique(events, [layout.group, *event_key])
-    shares = with_shares(listed_groups(events, totals, layout), layout)
+    shares = with_shares(listed_groups(events, totals, layout, n_buckets), layout)
     added = ["share", "value"] if keep_share else ["value"]
     return with_values(shares, layout).select(*events.columns, *added)
 
@@ -106,7 +108,10 @@ def rough_shares(events: DataFrame, totals: DataFrame, layout: Layout = EVENT_LA
 
 
 def listed_groups(
-    events: DataFrame, totals: DataFrame, layout: Layout = EVENT_LAYOUT
+    events: DataFrame,
+    totals: DataFrame,
+    layout: Layout = EVENT_LAYOUT,
+    n_buckets: int | None = None,
 ) -> GroupedRows:
     """The events of the groups that ``totals`` lists, each with its group's total."""
     require_columns(events, [layout.group])
@@ -114,7 +119,7 @@ def listed_groups(
     require_columns(totals, [layout.group])
     require_fit(events, layout.weight, WEIGHT)
     require_fit(totals, layout.total, MONEY)
-    groups = GroupedRows.of(events.where(F.isnotnull(layout.group)), layout.group)
+    groups = GroupedRows.of(events.where(F.isnotnull(layout.group)), layout.group, n_buckets)
     return groups.join(totals.select(layout.group, layout.total))
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from centwise.operators.ordering import POSITION, Order, number_rows
-from centwise.operators.skew import attach_bounded, find_hot_groups
+from centwise.operators.skew import attach_bounded, find_hot_groups, shuffle_tasks
 from centwise.sources.scratch import materialize
 
 # Tells the rows of a group apart, even if they are equal in every other column. Aggregates may
@@ -38,12 +39,17 @@ class GroupedRows:
     is_hot: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> GroupedRows:
-        """Group ``rows`` by ``key``; null is a key like any other. Looks for hot groups at once."""
-        is_hot = find_hot_groups(rows, [key])
+    def of(cls, rows: DataFrame, key: str, n_buckets: int | None = None) -> GroupedRows:
+        """Group ``rows`` by ``key``; null is a key like any other. Looks for hot groups at once.
+
+        With ``n_buckets``, the ordinary groups of a task all fall in one of so many hash buckets.
+        """
+        is_hot, by = find_hot_groups(rows, [key]), [key]
+        if n_buckets:
+            by = [n_buckets * ceil(shuffle_tasks(rows.sparkSession) / n_buckets), key]
         if is_hot is None:
-            return cls(key, rows.repartition(key))
-        return cls(key, rows.where(~is_hot).repartition(key), rows.where(is_hot), is_hot)
+            return cls(key, rows.repartition(*by))
+        return cls(key, rows.where(~is_hot).repartition(*by), rows.where(is_hot), is_hot)
 
     def join(self, per_group: DataFrame) -> GroupedRows:
         """Keep the groups that have a row in ``per_group``, and add its columns."""
@@ -119,7 +125,9 @@ class GroupedRows:
         if ROW_ID in self.ordinary.columns:
             return self
         numbered = self.with_columns(**{ROW_ID: F.monotonically_increasing_id()})
-        return numbered._on_routes(lambda rows: rows, lambda hot: materialize(hot, "hot-groups"))
+        return numbered._on_routes(
+            lambda rows: rows, lambda hot: materialize(hot, "hot-groups", compression="zstd")
+        )
 
     def _on_routes(self, on_ordinary: Step, on_hot: Step) -> GroupedRows:
         hot = None if self.hot is None else on_hot(self.hot)

@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegralType, StringType
 from centwise import jvm
 from centwise.errors import SchemaMismatch
 from centwise.session import SHUFFLE_PARTITIONS_SETTING
+from centwise.sources.scratch import materialize
 
 # A group with fewer rows than this is never worth splitting.
 HOT_GROUP_ROWS_SETTING = "spark.centwise.hotGroupRows"
@@ -20,6 +21,8 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
 _SMALL_TABLE_BYTES, _ROW_GROUP_BYTES = 2 * 2**20, 128 * 2**20
 _TASK = "_task"
+# Keys are hashed to one of the 64 bits of one of so many words.
+_BITMAP_WORDS = 2**19
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -81,6 +84,33 @@ def join_per_key(
     return dealt.join(partners, [*keys, _TASK], how).drop(_TASK)
 
 
+def without_keys(rows: DataFrame, removed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti-join of stored ``rows``, many to a key, that shuffles the keys but few of the rows.
+
+    The keys that go and those that stay are hashed into two bitmaps of a fixed size. A row whose
+    bit is set in just one of them is settled where it lies. Only the others are joined.
+    """
+    if is_broadcastable(removed) or is_broadcastable(rows):
+        return rows.join(removed, list(keys), "anti")
+    hashed = _key_hash(rows, keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    going = removed.select(*keys, F.lit(True).alias("_goes"))
+    fates = rows.select(*keys).distinct().join(going, list(keys), "left")
+    bitmaps = fates.groupBy(word.alias("_word")).agg(
+        F.bit_or(F.when(F.col("_goes"), bit).otherwise(0)).alias("_going"),
+        F.bit_or(F.when(F.col("_goes"), 0).otherwise(bit)).alias("_staying"),
+    )
+    bitmaps = materialize(bitmaps.where("_staying != 0"), "key-bitmaps")
+    may_go, may_stay = (F.col(name).bitwiseAND(bit) != 0 for name in ("_going", "_staying"))
+    marked = rows.join(F.broadcast(bitmaps), (word == F.col("_word")) & may_stay)
+    unsettled = marked.where(may_go).select(*rows.columns)
+    staying = marked.where(~may_go).select(*rows.columns)
+    # Spark would move an anti-join ahead of the bitmaps, and shuffle all rows for it.
+    spared = join_per_key(unsettled, going, keys, "left").where("_goes IS NULL").drop("_goes")
+    return staying.unionByName(spared)
+
+
 def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of ``bounded`` to ``rows`` by broadcast; null keys match each other.
 

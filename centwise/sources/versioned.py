@@ -8,7 +8,7 @@ merged by the job that writes (see :mod:`~centwise.jobs.upserts`).
 from __future__ import annotations
 
 import json
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -31,6 +31,8 @@ BUCKETS_SETTING = "spark.centwise.tableBuckets"
 BUCKET_PER_KEY = 0
 
 _BUCKET, _MARKER = "_bucket", "commit.json"
+# Spark shuffles by the same hash, so among a multiple of the buckets each task holds just one.
+_KEY_HASH = "hash"
 
 
 @dataclass(frozen=True)
@@ -43,15 +45,17 @@ class _Marker:
     labels: list[str] = field(default_factory=list)
     # Without keys, the rows are those of all versions from this one on.
     first_version: int = 1
-    # With keys: each bucket with the version that holds its rows, or with zero if it has none.
+    # With keys: each bucket with every version that holds rows of it, or with zero once emptied.
     bucket_versions: list[tuple[int, int]] = field(default_factory=list)
+    # The SQL function that hashes the keys. The default is that of tables which name none.
+    key_hash: str = "xxhash64"
 
 
 class VersionedTable:
     """A table in which each change is one more numbered folder of Parquet files.
 
     A table without keys is appended to. One with keys is laid out in buckets of them, which are
-    read and replaced separately, so that a change costs what it touches.
+    read, extended and replaced separately, so that a change costs what it touches.
 
     A change may be given a ``label``, and is skipped if the table has that label already. That
     makes retries safe. Of labels of the form ``series/step``, the latest of a series is remembered.
@@ -83,7 +87,8 @@ class VersionedTable:
         if n_buckets is None:
             cores = spark.sparkContext.defaultParallelism
             n_buckets = int(spark.conf.get(BUCKETS_SETTING, str(cores)))
-        table._known = _Marker(rows.schema.toNullable().json(), list(keys), n_buckets)
+        schema = rows.schema.toNullable().json()
+        table._known = _Marker(schema, list(keys), n_buckets, key_hash=_KEY_HASH)
         table.overwrite(rows)
         return table
 
@@ -100,7 +105,17 @@ class VersionedTable:
     @property
     def buckets(self) -> list[int]:
         """The buckets that were ever written, with or without rows."""
-        return [bucket for bucket, _ in self._marker.bucket_versions]
+        return sorted({bucket for bucket, _ in self._marker.bucket_versions})
+
+    @property
+    def n_buckets(self) -> int:
+        """The number of buckets that the keys are hashed into, or ``BUCKET_PER_KEY``."""
+        return self._marker.n_buckets
+
+    @property
+    def folders_per_bucket(self) -> Counter[int]:
+        """Over how many folders the current rows of each bucket are spread."""
+        return Counter(bucket for bucket, version in self._marker.bucket_versions if version)
 
     def has(self, label: str) -> bool:
         """Whether the change with this label was made already."""
@@ -127,10 +142,24 @@ class VersionedTable:
             raise SchemaMismatch(f"{self.path} has key columns, so its buckets must be replaced")
         self._commit(rows, label, [])
 
-    def replace(self, rows: DataFrame, label: str = "", *, buckets: Sequence[int]) -> None:
-        """Make ``rows`` the whole content of ``buckets``. A row of any other is an error."""
+    def replace(
+        self,
+        rows: DataFrame,
+        label: str = "",
+        *,
+        buckets: Sequence[int],
+        extend_others: bool = False,
+        is_laid_out: bool = False,
+    ) -> None:
+        """Make ``rows`` the whole content of ``buckets``.
+
+        Args:
+            extend_others: add a row of any other bucket to it. By default, that is an error.
+            is_laid_out: each task holds rows of few buckets, so writing them needs no shuffle.
+                If that is untrue, the table is as right, but has many small files.
+        """
         self._require_keys()
-        self._commit(rows, label, buckets)
+        self._commit(rows, label, buckets, extend_others=extend_others, is_laid_out=is_laid_out)
 
     @property
     def _marker(self) -> _Marker:
@@ -142,7 +171,14 @@ class VersionedTable:
         return self._known
 
     def _commit(
-        self, rows: DataFrame, label: str, emptied: Sequence[int], *, is_whole: bool = False
+        self,
+        rows: DataFrame,
+        label: str,
+        emptied: Sequence[int],
+        *,
+        is_whole: bool = False,
+        extend_others: bool = False,
+        is_laid_out: bool = False,
     ) -> None:
         if self.has(label):
             return
@@ -150,17 +186,18 @@ class VersionedTable:
         if dict(rows.dtypes) != expected:
             raise SchemaMismatch(f"{self.path} takes {expected}, not {dict(rows.dtypes)}")
         version, draft = self.version + 1, storage.Draft(self.spark, self.path)
-        filled = self._write(rows.select(*expected), f"{draft.path}/rows")
-        if not is_whole and not set(filled) <= set(emptied):
+        filled = self._write(rows.select(*expected), f"{draft.path}/rows", is_laid_out)
+        if not (is_whole or extend_others) and not set(filled) <= set(emptied):
             raise CheckFailed(f"rows for {self.path} lie outside the given buckets")
-        places = dict(self._marker.bucket_versions)
-        places |= dict.fromkeys(emptied, 0) | dict.fromkeys(filled, version)
+        gone = set(emptied)
+        places = [(bucket, n) for bucket, n in self._marker.bucket_versions if bucket not in gone]
+        places += (dict.fromkeys(emptied, 0) | dict.fromkeys(filled, version)).items()
         labels = {each.partition("/")[0]: each for each in (*self._marker.labels, label) if each}
         marker = replace(
             self._marker,
             labels=list(labels.values()),
             first_version=version if is_whole else self._marker.first_version,
-            bucket_versions=sorted(places.items()),
+            bucket_versions=sorted(places),
         )
         storage.create_text(self.spark, f"{draft.path}/{_MARKER}", json.dumps(asdict(marker)))
         if not draft.publish(self._folder(version)):
@@ -169,13 +206,16 @@ class VersionedTable:
         self.version, self._known, self._own[version] = version, marker, draft
         self._retire(set(before) - set(self._parts()))
 
-    def _write(self, rows: DataFrame, folder: str) -> list[int]:
+    def _write(self, rows: DataFrame, folder: str, is_laid_out: bool) -> list[int]:
         """Write ``rows`` and return their buckets. Spark cuts a large bucket into many files."""
         if not self.keys:
             rows.write.parquet(folder)
             return []
-        laid_out = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
-        laid_out.write.parquet(folder, partitionBy=_BUCKET)
+        rows = rows.withColumn(_BUCKET, self._bucket())
+        laid_out = rows if is_laid_out else rows.hint("rebalance", _BUCKET)
+        # Rows in order of their keys take less space, on disk and in any later shuffle.
+        in_order = laid_out.sortWithinPartitions(_BUCKET, *self.keys)
+        in_order.write.parquet(folder, partitionBy=_BUCKET, compression="zstd")
         return [int(found) for found in storage.partition_values(self.spark, folder, _BUCKET)]
 
     def _require_keys(self) -> None:
@@ -187,15 +227,15 @@ class VersionedTable:
         keys = [F.col(key).cast(self.schema[key].dataType) for key in self.keys]
         if self._marker.n_buckets == BUCKET_PER_KEY:
             return F.coalesce(keys[0], F.raise_error(f"{self.keys[0]} must not be null"))
-        return F.pmod(F.xxhash64(*keys), F.lit(self._marker.n_buckets))
+        return F.pmod(F.call_function(self._marker.key_hash, *keys), F.lit(self._marker.n_buckets))
 
     def _parts(self, buckets: Iterable[int] | None = None) -> list[tuple[int, str]]:
         """The folders with the current rows, each as a version and a path within it."""
         if not self.keys:
             return [(n, "rows") for n in range(self._marker.first_version, self.version + 1)]
-        places = dict(self._marker.bucket_versions)
-        wanted = sorted(places if buckets is None else set(buckets))
-        return [(places[n], f"rows/{_BUCKET}={n}") for n in wanted if places.get(n)]
+        wanted = set(self.buckets if buckets is None else buckets)
+        places = self._marker.bucket_versions
+        return [(n, f"rows/{_BUCKET}={bucket}") for bucket, n in places if n and bucket in wanted]
 
     def _retire(self, parts: Iterable[tuple[int, str]]) -> None:
         if self._keep_versions is None:

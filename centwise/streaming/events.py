@@ -82,8 +82,9 @@ def start_allocation(
 
     Each delivery is added to the table at ``events_path``, and the groups that it touches are
     allocated again. Both tables lie in buckets of ``group_no``, and only the buckets of those
-    groups are read and written. Both know the delivery's label, so a restart between the two steps
-    repeats only the second.
+    groups are read and written. Earlier events are shuffled once, to be allocated, and not stored
+    again. Both tables know the delivery's label, so a restart between the two steps repeats only
+    the second.
     """
     spark = events.sparkSession
     received = run.table(spark, events_path, EVENTS, ["group_no"])

@@ -35,7 +35,8 @@ class Replay:
         """One delivery of Parquet files for each ``batch_no``."""
         spark = rows.sparkSession
         waiting, watched = scratch_path(spark, "waiting"), scratch_folder(spark, "watched")
-        rows.withColumn(_DELIVERY, F.col("batch_no")).write.parquet(waiting, partitionBy=_DELIVERY)
+        numbered = rows.withColumn(_DELIVERY, F.col("batch_no"))
+        numbered.write.parquet(waiting, partitionBy=_DELIVERY, compression="zstd")
         return cls(parquet_stream(spark, watched, rows.schema), waiting, watched)
 
     @classmethod

@@ -1,5 +1,6 @@
 """Tables that change all or nothing."""
 
+import json
 import re
 
 import pytest
@@ -7,8 +8,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from centwise.errors import CheckFailed, ConcurrentWrite, SchemaMismatch, TableNotReady
+from centwise.jobs import upserts
 from centwise.jobs.upserts import insert, replace_keys, upsert
-from centwise.sources import storage
+from centwise.sources import storage, versioned
 from centwise.sources.versioned import BUCKET_PER_KEY, VersionedTable
 from tests.comparison import rows_of
 from tests.frames import contents, frame
@@ -58,6 +60,37 @@ def test_a_read_after_changes_is_a_plain_scan(table, rows, capsys):
     assert not re.search("Join|Exchange|Aggregate", plan)
 
 
+def test_an_insert_writes_only_its_own_rows(spark, table, rows):
+    insert(table, rows((1, "later")))
+    written = spark.read.parquet(f"{table.path}/_version-2/rows").select("key", "text")
+    assert rows_of(written) == [(1, "later")]
+    assert seen_by_a_new_reader(table) == sorted([*FIRST_ROWS, (1, "later")])
+
+
+def test_a_bucket_in_many_folders_is_gathered_without_losing_a_row(table, rows, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_FOLDERS_PER_BUCKET", 3)
+    table, added = reopened(table, keep_versions=0), [(1, f"new {n}") for n in range(6)]
+    for row in added:
+        insert(table, rows(row))
+        assert max(table.folders_per_bucket.values()) <= 3
+    assert seen_by_a_new_reader(table) == sorted(FIRST_ROWS + added)
+
+
+def test_a_table_that_names_no_hash_keeps_its_buckets(spark, rows, tmp_path, monkeypatch):
+    create_text = storage.create_text
+
+    def without_hash(spark, path, text):
+        marker = {name: value for name, value in json.loads(text).items() if name != "key_hash"}
+        return create_text(spark, path, json.dumps(marker))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(versioned, "_KEY_HASH", "xxhash64")
+        patch.setattr(storage, "create_text", without_hash)
+        table = VersionedTable.create(rows(*FIRST_ROWS), str(tmp_path), ["key"], 1000)
+    upsert(reopened(table), rows((1, "new")))
+    assert seen_by_a_new_reader(table) == [(1, "new"), (2, "c")]
+
+
 def test_a_reader_keeps_the_version_it_started_with(table, rows):
     snapshot = table.read()
     table.overwrite(rows((9, "z")))
