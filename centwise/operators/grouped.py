@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from centwise.operators.ordering import POSITION, Order, number_rows
-from centwise.operators.skew import attach_bounded, find_hot_groups, shuffle_tasks
+from centwise.operators.skew import (
+    attach_bounded,
+    measure_groups,
+    shuffle_by,
+    shuffle_tasks,
+    tasks_for,
+)
 from centwise.sources.scratch import materialize
 
 # Tells the rows of a group apart, even if they are equal in every other column. Aggregates may
@@ -27,8 +33,9 @@ class GroupedRows:
     A window function is the cheapest way to do that, but it sends each group to a single task.
     So the rows take one of two routes, and every method gives the same result on both:
 
-    * Ordinary groups are shuffled once, by key. All later steps run on that partitioning.
-    * Hot groups (see :func:`~centwise.operators.skew.find_hot_groups`) stay spread over all
+    * Ordinary groups are shuffled once, by key, to a number of tasks that grows with the rows. All
+      later steps run on that partitioning.
+    * Hot groups (see :func:`~centwise.operators.skew.measure_groups`) stay spread over all
       tasks. Their aggregates are combined from partial ones and broadcast back, one row per hot
       group. As that reads them again, they are first saved to a scratch table.
     """
@@ -44,12 +51,14 @@ class GroupedRows:
 
         With ``n_buckets``, the ordinary groups of a task all fall in one of so many hash buckets.
         """
-        is_hot, by = find_hot_groups(rows, [key]), [key]
+        spark, sizes = rows.sparkSession, measure_groups(rows, [key])
+        is_hot, n_tasks = sizes.is_hot, tasks_for(spark, sizes.ordinary_rows)
         if n_buckets:
-            by = [n_buckets * ceil(shuffle_tasks(rows.sparkSession) / n_buckets), key]
+            n_tasks = n_buckets * ceil((n_tasks or shuffle_tasks(spark)) / n_buckets)
         if is_hot is None:
-            return cls(key, rows.repartition(*by))
-        return cls(key, rows.where(~is_hot).repartition(*by), rows.where(is_hot), is_hot)
+            return cls(key, shuffle_by(rows, n_tasks, key))
+        ordinary = shuffle_by(rows.where(~is_hot), n_tasks, key)
+        return cls(key, ordinary, rows.where(is_hot), is_hot)
 
     def join(self, per_group: DataFrame) -> GroupedRows:
         """Keep the groups that have a row in ``per_group``, and add its columns."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from centwise.sources.scratch import materialize
 # A group with fewer rows than this is never worth splitting.
 HOT_GROUP_ROWS_SETTING = "spark.centwise.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
+# A task holds its rows once for each sort and aggregate, so it should get no more than these.
+ROWS_PER_TASK_SETTING = "spark.centwise.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
 
 # With this many sampled rows to a group, its size is known to about a tenth.
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
@@ -25,14 +30,45 @@ _TASK = "_task"
 _BITMAP_WORDS = 2**19
 
 
+class GroupSizes(NamedTuple):
+    """Which groups of a table are hot, and about how many rows they and the others have."""
+
+    is_hot: Column | None
+    ordinary_rows: float
+    hot_rows: float
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which the session can spread a shuffle."""
     partitions = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: float) -> int | None:
+    """Enough tasks to give each at most ``spark.centwise.rowsPerTask`` of ``n_rows`` on average.
+
+    None if a task per core is enough, so that Spark may choose. It goes by compressed bytes and
+    never exceeds its shuffle partitions, which lets the tasks of larger tables outgrow memory.
+    """
+    needed = n_rows / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+    if needed <= min(partitions, spark.sparkContext.defaultParallelism):
+        return None
+    return shuffle_tasks(spark) * ceil(needed / shuffle_tasks(spark))
+
+
+def shuffle_by(rows: DataFrame, n_tasks: int | None, *keys: Column | str) -> DataFrame:
+    """Bring equal ``keys`` together, in ``n_tasks`` tasks or in as many as Spark chooses."""
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
+
+
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on ``keys`` that holds for the hot groups of ``rows``, or None if none is hot.
+    """A condition on ``keys`` that holds for the hot groups of ``rows``, or None if none is hot."""
+    return measure_groups(rows, keys).is_hot
+
+
+def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+    """Tell the hot groups of ``rows`` from the ordinary ones, and estimate the rows of both.
 
     A group is hot if it has at least ``spark.centwise.hotGroupRows`` rows and would by itself
     fill half of an average shuffle task. So there are at most two hot groups per task, however
@@ -52,12 +88,14 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sample = rows.select(*keys).sample(fraction, seed=0).select(group.alias("group"))
     sizes = sample.rollup("group").agg(F.count("*").alias("size"), F.grouping_id().alias("is_all"))
     largest = sizes.orderBy(F.desc("is_all"), F.desc("size")).take(most_groups + 1)
-    least_sampled = max(least_rows * fraction, largest[0].size / most_groups if largest else 0)
-    hot = {row.group for row in largest[1:] if row.size >= least_sampled}
+    n_sampled = largest[0].size if largest else 0
+    least_sampled = max(least_rows * fraction, n_sampled / most_groups)
+    hot = {row.group: row.size for row in largest[1:] if row.size >= least_sampled}
     if not hot:
-        return None
-    is_listed = group.isin(sorted(hot - {None}))
-    return group.isNull() | is_listed if None in hot else group.isNotNull() & is_listed
+        return GroupSizes(None, n_sampled / fraction, 0)
+    is_listed, n_hot = group.isin(sorted(hot.keys() - {None})), sum(hot.values())
+    is_hot = group.isNull() | is_listed if None in hot else group.isNotNull() & is_listed
+    return GroupSizes(is_hot, (n_sampled - n_hot) / fraction, n_hot / fraction)
 
 
 def join_per_key(

@@ -7,12 +7,13 @@ import pytest
 from centwise import allocate
 from centwise.jobs.maintenance import reallocate_groups
 from centwise.operators import skew
+from centwise.operators.changes import repeated_events
 from centwise.sources.scratch import materialize
 from centwise.sources.versioned import VersionedTable
 from tests.comparison import bag
 from tests.conftest import changed_settings
 
-N_ROWS, N_GROUPS = 12_000, 300
+N_ROWS, N_GROUPS, ROWS_PER_TASK = 12_000, 300, 500
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -49,6 +50,17 @@ def shuffled_rows_per_task(spark, work) -> list[int]:
     return counts
 
 
+def fullest_task(spark, build) -> int:
+    """The most rows that a shuffle brings to one task, in a session with too few partitions."""
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.centwise.rowsPerTask": str(ROWS_PER_TASK),
+        skew.HOT_GROUP_ROWS_SETTING: "2000",
+    }
+    with changed_settings(spark, settings):
+        return max(shuffled_rows_per_task(spark, lambda: build().toArrow()))
+
+
 def test_a_reallocation_shuffles_the_events_once_and_no_stored_row(spark, totals, tmp_path):
     events = events_in(spark)
     earlier = events.where("id < 9000 OR group_no < 50")
@@ -78,3 +90,8 @@ def test_removing_keys_is_exact_however_many_share_a_bit(spark, monkeypatch, wor
     removed = spark.range(0, 400, 2).selectExpr("int(nullif(id, 0)) AS group_no")
     expected = events.join(removed, "group_no", "anti").select(*events.columns)
     assert bag(skew.without_keys(events, removed, ["group_no"])) == bag(expected)
+
+
+def test_repeated_events_are_sought_in_tasks_of_bounded_size(spark):
+    events = events_in(spark).selectExpr("*", "1 AS batch_no")
+    assert fullest_task(spark, lambda: repeated_events(events)) < 2 * ROWS_PER_TASK
