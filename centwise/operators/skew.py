@@ -71,15 +71,14 @@ def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Tell the hot groups of ``rows`` from the ordinary ones, and estimate the rows of both.
 
     A group is hot if it has at least ``spark.centwise.hotGroupRows`` rows and would by itself
-    fill half of an average shuffle task. So there are at most two hot groups per task, however
-    large the data is, and anything with one row per hot group is safe to broadcast.
+    fill half of an average task (see :func:`tasks_for`). So there are at most two hot groups per
+    task, and anything with one row per hot group is safe to broadcast.
 
     Sizes are estimated at once, from a sample of the key columns. The estimate only decides how a
     group is processed; every row is processed, and with the same result, either way.
     """
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    most_groups = 2 * shuffle_tasks(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
     # A condition on a plain number reaches the scan, where it can skip whole row groups.
     is_number = len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType)
@@ -87,9 +86,13 @@ def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
 
     sample = rows.select(*keys).sample(fraction, seed=0).select(group.alias("group"))
     sizes = sample.rollup("group").agg(F.count("*").alias("size"), F.grouping_id().alias("is_all"))
-    largest = sizes.orderBy(F.desc("is_all"), F.desc("size")).take(most_groups + 1)
+    ranked, usual_groups = sizes.orderBy(F.desc("is_all"), F.desc("size")), 2 * shuffle_tasks(spark)
+    largest = ranked.take(usual_groups + 1)
     n_sampled = largest[0].size if largest else 0
+    most_groups = 2 * (tasks_for(spark, n_sampled / fraction) or shuffle_tasks(spark))
     least_sampled = max(least_rows * fraction, n_sampled / most_groups)
+    if most_groups >= len(largest) > usual_groups and largest[-1].size >= least_sampled:
+        largest = ranked.take(most_groups + 1)
     hot = {row.group: row.size for row in largest[1:] if row.size >= least_sampled}
     if not hot:
         return GroupSizes(None, n_sampled / fraction, 0)

@@ -7,6 +7,7 @@ import pytest
 from centwise import allocate
 from centwise.jobs.maintenance import reallocate_groups
 from centwise.operators import skew
+from centwise.operators.allocation_deltas import late_adjustments
 from centwise.operators.changes import repeated_events
 from centwise.sources.scratch import materialize
 from centwise.sources.versioned import VersionedTable
@@ -95,3 +96,17 @@ def test_removing_keys_is_exact_however_many_share_a_bit(spark, monkeypatch, wor
 def test_repeated_events_are_sought_in_tasks_of_bounded_size(spark):
     events = events_in(spark).selectExpr("*", "1 AS batch_no")
     assert fullest_task(spark, lambda: repeated_events(events)) < 2 * ROWS_PER_TASK
+
+
+def test_late_adjustments_are_worked_out_in_tasks_of_bounded_size(spark, totals):
+    events = events_in(spark)
+    most = fullest_task(spark, lambda: late_adjustments(events, totals, events["id"] > 9000))
+    assert most < 2 * ROWS_PER_TASK
+
+
+def test_groups_that_would_overfill_a_task_are_hot_however_many_there_are(spark):
+    events = events_in(spark, "if(id < 10000, id % 100, id)")
+    settings = {skew.HOT_GROUP_ROWS_SETTING: "20", "spark.centwise.rowsPerTask": "100"}
+    with changed_settings(spark, settings):
+        is_hot = skew.find_hot_groups(events, ["group_no"])
+    assert events.where(is_hot).count() == 10_000
