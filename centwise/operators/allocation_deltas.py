@@ -31,7 +31,7 @@ def late_adjustments(events: DataFrame, totals: DataFrame, is_late: Column) -> D
     )
     settled = with_values(shares, old_value="old_share", new_value="new_share")
     sums = [F.zeroifnull(F.sum(value)).alias(value) for value in ("old_value", "new_value")]
-    per_event = settled.finish(lambda rows: rows.groupBy("group_no", "id").agg(*sums))
+    per_event = settled.aggregate_by(["id"], *sums).select("*")
     adjustment = F.col("new_value") - F.col("old_value")
     return per_event.withColumn("adjustment", adjustment).where("adjustment != 0")
 

@@ -62,7 +62,7 @@ def allocate_capped(
     event = [layout.group, *event_key]
     solved = (
         _positive_groups(events.select(*event, weight), totals, layout)
-        .transform(lambda rows: rows.groupBy(*event, layout.total).agg(greatest_weight))
+        .aggregate_by([*event_key, layout.total], greatest_weight)
         .with_positions([weight.desc()], weight_so_far=layout.weight)
         .with_aggregates(n_events=F.count("*"), weight_sum=F.sum(weight))
         .with_aggregates(worth=F.max(uncapped_part / uncapped_weight.cast("double")))

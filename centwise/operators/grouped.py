@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from math import ceil
 
@@ -44,6 +44,7 @@ class GroupedRows:
     ordinary: DataFrame
     hot: DataFrame | None = None
     is_hot: Column | None = None
+    hot_tasks: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, n_buckets: int | None = None) -> GroupedRows:
@@ -58,7 +59,7 @@ class GroupedRows:
         if is_hot is None:
             return cls(key, shuffle_by(rows, n_tasks, key))
         ordinary = shuffle_by(rows.where(~is_hot), n_tasks, key)
-        return cls(key, ordinary, rows.where(is_hot), is_hot)
+        return cls(key, ordinary, rows.where(is_hot), is_hot, tasks_for(spark, sizes.hot_rows))
 
     def join(self, per_group: DataFrame) -> GroupedRows:
         """Keep the groups that have a row in ``per_group``, and add its columns."""
@@ -75,6 +76,26 @@ class GroupedRows:
         """
         return self._on_routes(step, step)
 
+    def aggregate_by(self, columns: Sequence[str], *aggregates: Column) -> GroupedRows:
+        """One row for each distinct value of ``columns`` in a group, with its ``aggregates``.
+
+        Meant for columns that few rows share, where a partial aggregate saves nothing. So many hot
+        rows are shuffled to tasks of bounded size first, except for values that are hot themselves.
+        """
+        keys = [self.key, *columns]
+
+        def aggregated(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*keys).agg(*aggregates)
+
+        def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+            is_common = measure_groups(rows, keys).is_hot
+            if is_common is None:
+                return aggregated(shuffle_by(rows, self.hot_tasks, *keys))
+            rare = aggregated(shuffle_by(rows.where(~is_common), self.hot_tasks, *keys))
+            return rare.unionByName(aggregated(rows.where(is_common)))
+
+        return self._on_routes(aggregated, in_bounded_tasks if self.hot_tasks else aggregated)
+
     def with_columns(self, **columns: Column) -> GroupedRows:
         """Add or replace columns that depend on their own row only."""
         return self.transform(lambda rows: rows.withColumns(columns))
@@ -110,7 +131,9 @@ class GroupedRows:
             columns[name] = F.sum(F.zeroifnull(summed)).over(so_far)
         return self._on_routes(
             lambda ordinary: ordinary.withColumns(columns),
-            lambda hot: number_rows(hot, order, keys=[self.key], running=running),
+            lambda hot: number_rows(
+                hot, order, keys=[self.key], running=running, slices=self.hot_tasks
+            ),
         )
 
     def in_pages(self, page: Column) -> GroupedRows:

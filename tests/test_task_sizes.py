@@ -3,11 +3,13 @@
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from centwise import allocate
 from centwise.jobs.maintenance import reallocate_groups
 from centwise.operators import skew
 from centwise.operators.allocation_deltas import late_adjustments
+from centwise.operators.allocation_rules import allocate_capped
 from centwise.operators.changes import repeated_events
 from centwise.sources.scratch import materialize
 from centwise.sources.versioned import VersionedTable
@@ -16,6 +18,13 @@ from tests.conftest import changed_settings
 
 N_ROWS, N_GROUPS, ROWS_PER_TASK = 12_000, 300, 500
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_TASKS = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.centwise.rowsPerTask": str(ROWS_PER_TASK),
+    skew.HOT_GROUP_ROWS_SETTING: "2000",
+}
+
+in_small_groups_and_in_one = pytest.mark.parametrize("group_no", [f"id % {N_GROUPS}", "0"])
 
 
 def events_in(spark, group_no=f"id % {N_GROUPS}"):
@@ -53,12 +62,7 @@ def shuffled_rows_per_task(spark, work) -> list[int]:
 
 def fullest_task(spark, build) -> int:
     """The most rows that a shuffle brings to one task, in a session with too few partitions."""
-    settings = {
-        "spark.sql.shuffle.partitions": "2",
-        "spark.centwise.rowsPerTask": str(ROWS_PER_TASK),
-        skew.HOT_GROUP_ROWS_SETTING: "2000",
-    }
-    with changed_settings(spark, settings):
+    with changed_settings(spark, SMALL_TASKS):
         return max(shuffled_rows_per_task(spark, lambda: build().toArrow()))
 
 
@@ -110,3 +114,21 @@ def test_groups_that_would_overfill_a_task_are_hot_however_many_there_are(spark)
     with changed_settings(spark, settings):
         is_hot = skew.find_hot_groups(events, ["group_no"])
     assert events.where(is_hot).count() == 10_000
+
+
+@in_small_groups_and_in_one
+def test_a_cap_is_applied_in_tasks_of_bounded_size(spark, totals, group_no):
+    events = events_in(spark, group_no)
+    assert fullest_task(spark, lambda: allocate_capped(events, totals)) < 2 * ROWS_PER_TASK
+
+
+def test_copies_of_one_event_neither_pile_up_nor_change_the_result(spark, totals):
+    events = events_in(spark, "0").withColumn("id", F.expr("if(id % 3 = 0, 0, id)"))
+    for build in (
+        lambda: allocate_capped(events, totals),
+        lambda: late_adjustments(events, totals, F.col("id") > 9000),
+    ):
+        assert fullest_task(spark, build) < 2 * ROWS_PER_TASK
+        with changed_settings(spark, SMALL_TASKS):
+            in_small_tasks = bag(build())
+        assert in_small_tasks == bag(build())
