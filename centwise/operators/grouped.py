@@ -136,13 +136,17 @@ class GroupedRows:
             ),
         )
 
-    def in_pages(self, page: Column) -> GroupedRows:
-        """Bring each ``page`` of a group into one task, as a run of rows in order of position."""
+    def by_page(self, page: Column) -> GroupedRows:
+        """Bring each ``page`` of a group into one task, with its rows in any order."""
         return self._on_routes(
-            lambda ordinary: ordinary.sortWithinPartitions(self.key, POSITION),
-            lambda hot: hot.repartition(self.key, page).sortWithinPartitions(self.key, POSITION),
+            lambda ordinary: ordinary, lambda hot: shuffle_by(hot, self.hot_tasks, self.key, page)
         )
 
+    def in_pages(self, page: Column) -> GroupedRows:
+        """Bring each ``page`` of a group into one task, as a run of rows in order of position."""
+        pages = self.by_page(page)
+        return pages.transform(lambda rows: rows.sortWithinPartitions(self.key, POSITION))
+
     def finish(self, step: Step) -> DataFrame:
         """Apply a last step like :meth:`transform`, and return all its rows as one DataFrame."""
         ordinary = step(self.ordinary)

@@ -9,6 +9,7 @@ from centwise import allocate
 from centwise.jobs.maintenance import reallocate_groups
 from centwise.operators import skew
 from centwise.operators.allocation_deltas import late_adjustments
+from centwise.operators.allocation_functions import allocate_by_function
 from centwise.operators.allocation_rules import allocate_capped
 from centwise.operators.changes import repeated_events
 from centwise.sources.scratch import materialize
@@ -132,3 +133,10 @@ def test_copies_of_one_event_neither_pile_up_nor_change_the_result(spark, totals
         with changed_settings(spark, SMALL_TASKS):
             in_small_tasks = bag(build())
         assert in_small_tasks == bag(build())
+
+
+@in_small_groups_and_in_one
+def test_shares_by_function_come_from_tasks_of_bounded_size(spark, totals, group_no):
+    events = events_in(spark, group_no)
+    most = fullest_task(spark, lambda: allocate_by_function(events, totals, page_size=25))
+    assert most < 2 * ROWS_PER_TASK
