@@ -9,8 +9,13 @@ from centwise import allocate
 from centwise.jobs.maintenance import reallocate_groups
 from centwise.operators import skew
 from centwise.operators.allocation_deltas import late_adjustments
-from centwise.operators.allocation_functions import allocate_by_function
+from centwise.operators.allocation_functions import (
+    PAYOUTS,
+    allocate_by_function,
+    carry_rounding_forward,
+)
 from centwise.operators.allocation_rules import allocate_capped
+from centwise.operators.callbacks import apply_per_page
 from centwise.operators.changes import repeated_events
 from centwise.sources.scratch import materialize
 from centwise.sources.versioned import VersionedTable
@@ -140,3 +145,12 @@ def test_shares_by_function_come_from_tasks_of_bounded_size(spark, totals, group
     events = events_in(spark, group_no)
     most = fullest_task(spark, lambda: allocate_by_function(events, totals, page_size=25))
     assert most < 2 * ROWS_PER_TASK
+
+
+@in_small_groups_and_in_one
+def test_a_page_function_runs_in_tasks_of_bounded_size(spark, totals, group_no):
+    def paid():
+        events = events_in(spark, group_no)
+        return apply_per_page(events, totals, carry_rounding_forward, PAYOUTS, page_size=25)
+
+    assert fullest_task(spark, paid) < 2 * ROWS_PER_TASK
