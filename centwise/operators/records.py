@@ -20,10 +20,11 @@ def page_number(page_size: int) -> Column:
 def nest_events(events: DataFrame, totals: DataFrame, page_size: int = 1000) -> DataFrame:
     """Each listed group's events in time order, cut into records of at most ``page_size``."""
     numbered = listed_groups(events, totals).with_positions(EVENT_LAYOUT.row_order)
-    page = "group_no", page_number(page_size).cast("int").alias("page_no"), "total_value"
+    paged = numbered.with_columns(page_no=page_number(page_size).cast("int"))
+    pages, page = paged.by_page(F.col("page_no")), ["group_no", "page_no", "total_value"]
     entry = F.struct("position", F.struct("id", "event_time", "weight").alias("event"))
     in_order = F.sort_array(F.collect_list(entry)).getField("event")
-    return numbered.finish(lambda rows: rows.groupBy(*page).agg(in_order.alias("events")))
+    return pages.finish(lambda rows: rows.groupBy(*page).agg(in_order.alias("events")))
 
 
 def allocate_records(records: DataFrame) -> DataFrame:

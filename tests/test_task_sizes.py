@@ -17,6 +17,7 @@ from centwise.operators.allocation_functions import (
 from centwise.operators.allocation_rules import allocate_capped
 from centwise.operators.callbacks import apply_per_page
 from centwise.operators.changes import repeated_events
+from centwise.operators.records import allocate_records, nest_events
 from centwise.sources.scratch import materialize
 from centwise.sources.versioned import VersionedTable
 from tests.comparison import bag
@@ -154,3 +155,12 @@ def test_a_page_function_runs_in_tasks_of_bounded_size(spark, totals, group_no):
         return apply_per_page(events, totals, carry_rounding_forward, PAYOUTS, page_size=25)
 
     assert fullest_task(spark, paid) < 2 * ROWS_PER_TASK
+
+
+@in_small_groups_and_in_one
+def test_records_are_built_and_allocated_in_tasks_of_bounded_size(spark, totals, group_no):
+    def allocated():
+        records = nest_events(events_in(spark, group_no), totals, page_size=10)
+        return allocate_records(materialize(records, "records"))
+
+    assert fullest_task(spark, allocated) < 2 * ROWS_PER_TASK
