@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from decimal import Decimal
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ _PAGE_SHARES = StructType([*ALLOCATION, *(StructField(name, WIDE_MONEY) for name
 _MONEY_PLACES, _WEIGHT_PLACES = 2, 4
 # A share is first rounded to 7 places, which is to this many parts of a cent.
 _PARTS_PER_CENT = 100_000
+_ARROW_MONEY, _ARROW_WEIGHT = pa.decimal128(38, _MONEY_PLACES), pa.decimal128(16, _WEIGHT_PLACES)
 
 
 def allocate_by_function(
@@ -53,16 +56,21 @@ def page_shares(group: Group, events: pa.Table) -> pa.Table:
 
     The first of the page's largest shares also carries the page's sum and the group's total.
     """
-    weights = _weights(events)
-    shares, sums, totals = ([None] * len(weights) for _ in range(3))
-    weighed = [row for row, weight in enumerate(weights) if weight is not None]
-    if weighed and group.total_value is not None and group.total_weight:
-        total, whole = _whole(group.total_value, _MONEY_PLACES), _whole(group.total_weight)
-        for row in weighed:
-            shares[row] = _share(total, weights[row], whole)
-        largest = max(weighed, key=lambda row: abs(shares[row]))
-        sums[largest], totals[largest] = sum(shares[row] for row in weighed), total
-    return _with_money(events, value=shares, page_sum=sums, total=totals)
+    weights, is_weighed = _weights(events)
+    if group.total_value is None or not group.total_weight or not is_weighed.any():
+        nothing = pa.nulls(len(weights), _ARROW_MONEY)
+        return _with_columns(events, value=nothing, page_sum=nothing, total=nothing)
+    total = _whole(group.total_value, _MONEY_PLACES)
+    shares = _shares(total, weights, _whole(group.total_weight))
+    largest = max(shares, key=abs)
+    is_largest = np.zeros(len(shares), bool)
+    is_largest[shares.index(largest) if largest else is_weighed.argmax()] = True
+    return _with_columns(
+        events,
+        value=_money(shares, is_weighed),
+        page_sum=_money(sum(shares), is_largest),
+        total=_money(total, is_largest),
+    )
 
 
 def carry_rounding_forward(group: Group, events: pa.Table) -> pa.Table:
@@ -71,23 +79,32 @@ def carry_rounding_forward(group: Group, events: pa.Table) -> pa.Table:
     An event's value is what is due up to and including it, less what was due before it. That needs
     only the weight of earlier pages, so the result does not depend on where they are cut.
     """
-    weights, first = _weights(events), group.events_before + 1
-    events = events.append_column("position", pa.array(range(first, first + len(weights))))
+    (weights, is_weighed), first = _weights(events), group.events_before + 1
+    position = pa.array(np.arange(first, first + len(weights), dtype=np.int64))
     if group.total_value is None or not group.total_weight:
-        return _with_money(events, value=[None] * len(weights), paid_so_far=[None] * len(weights))
+        nothing = pa.nulls(len(weights), _ARROW_MONEY)
+        return _with_columns(events, position=position, value=nothing, paid_so_far=nothing)
     total, whole = _whole(group.total_value, _MONEY_PLACES), _whole(group.total_weight)
-    so_far = accumulate((weight or 0 for weight in weights), initial=_whole(group.weight_before))
-    due = [_share(total, weight, whole) for weight in so_far]
-    cents = [
-        None if weight is None else now - before
-        for weight, (before, now) in zip(weights, pairwise(due))
-    ]
-    return _with_money(events, value=cents, paid_so_far=due[1:])
+    due = _shares(total, accumulate(weights, initial=_whole(group.weight_before)), whole)
+    return _with_columns(
+        events,
+        position=position,
+        value=_money([now - before for before, now in pairwise(due)], is_weighed),
+        paid_so_far=_money(due[1:], np.ones_like(is_weighed)),
+    )
+
 
+def _shares(total: int, weights: Iterable[int], whole: int) -> list[int]:
+    """The cents that each weight earns, rounded half away from zero, to 7 places first.
 
-def _share(total: int, weight: int, whole: int) -> int:
-    """The cents that ``weight`` earns, rounded to 7 places first."""
-    return _nearest(_nearest(total * weight * _PARTS_PER_CENT, whole), _PARTS_PER_CENT)
+    Rounding twice is adding half a part and half a cent, and then rounding towards zero once.
+    """
+    factor = 2 * _PARTS_PER_CENT * (total if whole > 0 else -total)
+    halves, divisor = (1 + _PARTS_PER_CENT) * abs(whole), 2 * _PARTS_PER_CENT * abs(whole)
+    return [
+        (halves + exact) // divisor if exact >= 0 else -((halves - exact) // divisor)
+        for exact in [factor * weight for weight in weights]
+    ]
 
 
 def _whole(number: Decimal, places: int = _WEIGHT_PLACES) -> int:
@@ -95,20 +112,34 @@ def _whole(number: Decimal, places: int = _WEIGHT_PLACES) -> int:
     return int(number.scaleb(places))
 
 
-def _nearest(dividend: int, divisor: int) -> int:
-    """The integer nearest to a quotient; halves go away from zero."""
-    size = (2 * abs(dividend) + abs(divisor)) // (2 * abs(divisor))
-    return size if (dividend < 0) == (divisor < 0) else -size
-
-
-def _weights(events: pa.Table) -> list[int | None]:
-    """The weights in units of their last place, read without making a ``Decimal`` of each."""
-    weights = events["weight"].combine_chunks().cast(pa.decimal128(16, _WEIGHT_PLACES))
-    return weights.view(pa.decimal128(16, 0)).cast(pa.int64()).to_pylist()
-
-
-def _with_money(events: pa.Table, **columns: list[int | None]) -> pa.Table:
-    for name, cents in columns.items():
-        amounts = pa.array(cents, pa.decimal128(38, 0)).view(pa.decimal128(38, _MONEY_PLACES))
-        events = events.append_column(name, amounts)
+def _weights(events: pa.Table) -> tuple[list[int], np.ndarray]:
+    """The weights in units of their last place, with zero for null, and which are not null."""
+    column = events["weight"]
+    weights = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+    if weights.type != _ARROW_WEIGHT:
+        weights = weights.cast(_ARROW_WEIGHT)
+    # An Arrow decimal is two 64-bit words, and 16 digits fit in the first.
+    units = np.frombuffer(weights.buffers()[1], "<i8", 2 * len(weights), 16 * weights.offset)[::2]
+    if not weights.null_count:
+        return units.tolist(), np.ones(len(units), bool)
+    is_weighed = weights.is_valid().to_numpy(zero_copy_only=False)
+    return (units * is_weighed).tolist(), is_weighed
+
+
+def _money(cents: list[int] | int, is_given: np.ndarray) -> pa.Array:
+    """The amounts of so many ``cents``, on the rows that ``is_given`` marks, and null elsewhere."""
+    words = np.empty((len(is_given), 2), "<i8")
+    try:
+        words[:, 0] = np.array(cents, np.int64)
+    except OverflowError:
+        wide = np.where(is_given, np.array(cents, object), None).tolist()
+        return pa.array(wide, pa.decimal128(38, 0)).view(_ARROW_MONEY)
+    words[:, 1] = words[:, 0] >> 63
+    buffers = [pa.py_buffer(np.packbits(is_given, bitorder="little")), pa.py_buffer(words)]
+    return pa.Array.from_buffers(_ARROW_MONEY, len(words), buffers)
+
+
+def _with_columns(events: pa.Table, **columns: pa.Array) -> pa.Table:
+    for name, values in columns.items():
+        events = events.append_column(name, values)
     return events

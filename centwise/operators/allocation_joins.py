@@ -6,7 +6,7 @@ there is no window, hot groups are salted, and remainders are booked by a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centwise.functions.money import wide_weighted_share
@@ -16,31 +16,50 @@ from centwise.sources.scratch import materialize
 
 _SETTLE = """
 WITH remainders AS (
-    SELECT max(total_value) - sum(share) AS remainder,
-           min(struct(-abs(share), event_time, id, weight, line)).line AS line
+    SELECT group_no, max(total_value) - sum(share) AS remainder
     FROM {ledger}
     WHERE share IS NOT NULL
     GROUP BY group_no
     HAVING remainder != 0
+), receivers AS (
+    SELECT group_no, min(struct(-abs(share), event_time, id, weight, line)).line AS line
+    FROM {ledger}
+    WHERE line IS NOT NULL
+    GROUP BY group_no
+), bookings AS (
+    SELECT line, remainder FROM receivers JOIN remainders USING (group_no)
 )
 SELECT id, event_time, group_no, weight, coalesce(share + remainder, share) AS value
-FROM {ledger} LEFT JOIN remainders USING (line)
+FROM {ledger} LEFT JOIN bookings USING (line)
+WHERE line IS NOT NULL
+UNION ALL
+SELECT id, event_time, group_no, weight, share FROM {ledger} WHERE line IS NULL
 """
 
 
 def allocate_by_joins(events: DataFrame, totals: DataFrame) -> DataFrame:
     """Every event of a listed group with its ``value``.
 
-    The shares are first written to a scratch ledger that numbers its lines. A remainder is then
-    booked to a line, which is unique even among equal rows and cannot be skewed.
+    The shares are first written to a scratch ledger that numbers the lines with their group's
+    largest share. A remainder is then booked to such a line, which is unique even among equal rows
+    and cannot be skewed. All other lines are final, and are neither sorted nor shuffled again.
     """
-    divisors = events.groupBy("group_no").agg(F.sum("weight").alias("weight_sum"))
-    per_group = materialize(divisors.join(totals, "group_no"), "divisors")
-    share = wide_weighted_share(F.col("total_value"), F.col("weight"), F.col("weight_sum"))
-    lines = join_per_key(events, per_group, ["group_no"]).select(
-        *EVENTS.names,
-        "total_value",
-        share.alias("share"),
-        F.monotonically_increasing_id().alias("line"),
+
+    def share_of(weight: str) -> Column:
+        return wide_weighted_share(F.col("total_value"), F.col(weight), F.col("weight_sum"))
+
+    divisors = events.groupBy("group_no").agg(
+        F.sum("weight").alias("weight_sum"),
+        F.min("weight").alias("_least"),
+        F.max("weight").alias("_greatest"),
+    )
+    largest = F.greatest(F.abs(share_of("_least")), F.abs(share_of("_greatest")))
+    per_group = divisors.join(totals, "group_no").select(
+        "group_no", "total_value", "weight_sum", largest.alias("_largest")
+    )
+    shares = join_per_key(events, materialize(per_group, "divisors"), ["group_no"]).select(
+        *EVENTS.names, "total_value", "_largest", share_of("weight").alias("share")
     )
+    line = F.when(F.abs("share") == F.col("_largest"), F.monotonically_increasing_id())
+    lines = shares.withColumn("line", line).drop("_largest")
     return events.sparkSession.sql(_SETTLE, ledger=materialize(lines, "ledger"))

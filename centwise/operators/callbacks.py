@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from decimal import Decimal
 from itertools import chain, groupby, pairwise
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -167,20 +167,27 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, pa.Recor
         cuts = [*pc.indices_nonzero(heads.is_valid()).to_pylist(), len(rows)]
         if cuts[0]:
             yield group, rows[: cuts[0]]
-        for head, (start, end) in zip(heads.drop_null().to_pylist(), pairwise(cuts)):
-            group = Group(**head)
-            yield group, rows[start:end]
+        described = heads.drop_null()
+        groups = map(Group, *[described.field(name).to_pylist() for name in Group._fields])
+        for group, (start, end) in zip(groups, pairwise(cuts)):
+            yield group, rows.slice(start, end - start)
 
 
 def _gathered(results: Iterable[pa.Table], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The rows of many small tables as a few batches of ``schema``, matched by column name."""
     waiting, n_rows = [], 0
     for result in filter(len, results):
-        declared = result.select(schema.names)
-        waiting.append(declared if declared.schema == schema else declared.cast(schema))
+        waiting.append(result)
         n_rows += len(result)
         if n_rows >= _RESULT_BATCH_ROWS:
-            yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+            yield from _as_declared(waiting, schema)
             waiting, n_rows = [], 0
     if waiting:
-        yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+        yield from _as_declared(waiting, schema)
+
+
+def _as_declared(tables: list[pa.Table], schema: pa.Schema) -> list[pa.RecordBatch]:
+    """Unite tables under ``schema``. A cast has a high fixed cost, so like tables share one."""
+    runs = (pa.concat_tables(run) for _, run in groupby(tables, key=attrgetter("schema")))
+    declared = [run.select(schema.names).combine_chunks().cast(schema) for run in runs]
+    return pa.concat_tables(declared).combine_chunks().to_batches()

@@ -111,10 +111,11 @@ def join_per_key(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"how must be inner, left, semi or anti, not {how!r}")
-    is_hot = None if is_broadcastable(per_key) else find_hot_groups(rows, keys)
-    if is_hot is None:
+    sizes = None if is_broadcastable(per_key) else measure_groups(rows, keys)
+    if sizes is None or sizes.is_hot is None:
         return rows.join(per_key, list(keys), how)
-    n_tasks = shuffle_tasks(rows.sparkSession)
+    spark, is_hot = rows.sparkSession, sizes.is_hot
+    n_tasks = tasks_for(spark, sizes.ordinary_rows + sizes.hot_rows) or shuffle_tasks(spark)
     by_key = F.pmod(_key_hash(rows, keys), F.lit(n_tasks)).cast("int")
     # Dealing by input partition also separates equal rows, and a retried task repeats it exactly.
     own_task = F.when(is_hot, F.spark_partition_id() % n_tasks).otherwise(by_key)

@@ -84,6 +84,25 @@ def test_carried_rounding_does_not_depend_on_the_pages(spark, page_size):
     assert column(paid, "position") == list(range(1, 61))
 
 
+def test_groups_may_return_their_columns_in_different_orders_and_types(spark):
+    def sized(group, _):
+        size = pa.array([group.n_events], pa.int8() if group.group_no == 2 else pa.int64())
+        described = pa.table({"group_no": [group.group_no], "n": size, "unused": ["x"]})
+        return described.select(["n", "group_no"]) if group.group_no == 3 else described
+
+    events, totals = groups(spark, {number: (1, [1] * number) for number in range(1, 6)})
+    schema = StructType.fromDDL("group_no LONG, n INT")
+    sizes = callbacks.apply_per_page(events, totals, sized, schema)
+    assert sorted(rows_of(sizes)) == [(number, number) for number in range(1, 6)]
+
+
+def test_payouts_of_more_cents_than_fit_in_64_bits_stay_exact(spark):
+    weights = ["100000000000", None, "-99999999999.9999"]
+    events, totals = groups(spark, {1: ("1000000", weights)})
+    paid = callbacks.apply_per_page(events, totals, carry_rounding_forward, PAYOUTS)
+    assert column(paid, "value") == [f"{10**21}.00", None, f"{10**6 - 10**21}.00"]
+
+
 def test_a_group_function_may_return_nothing(spark):
     events, totals = groups(spark, {1: (1, [1])})
     gathered = callbacks.apply_per_group(events, totals, lambda *_: [pa.table({})], ALLOCATION)

@@ -14,6 +14,7 @@ from centwise.operators.allocation_functions import (
     allocate_by_function,
     carry_rounding_forward,
 )
+from centwise.operators.allocation_joins import allocate_by_joins
 from centwise.operators.allocation_rules import allocate_capped
 from centwise.operators.callbacks import apply_per_page
 from centwise.operators.changes import repeated_events
@@ -164,3 +165,12 @@ def test_records_are_built_and_allocated_in_tasks_of_bounded_size(spark, totals,
         return allocate_records(materialize(records, "records"))
 
     assert fullest_task(spark, allocated) < 2 * ROWS_PER_TASK
+
+
+def test_remainders_are_booked_without_shuffling_the_ledger(spark, totals):
+    weight = F.expr(f"cast(if(id < {2 * N_GROUPS}, -50, 1 + id % 7) AS DECIMAL(16,4))")
+    events = events_in(spark).withColumn("weight", weight)
+    with changed_settings(spark, NO_BROADCASTS):
+        booked = allocate_by_joins(events, totals)
+        assert sum(shuffled_rows_per_task(spark, booked.toArrow)) < N_ROWS / 2
+    assert bag(booked) == bag(allocate(events, totals))
