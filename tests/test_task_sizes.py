@@ -16,6 +16,7 @@ from centwise.operators.allocation_functions import (
 )
 from centwise.operators.allocation_joins import allocate_by_joins
 from centwise.operators.allocation_rules import allocate_capped
+from centwise.operators.allocation_views import value_by_hour
 from centwise.operators.callbacks import apply_per_page
 from centwise.operators.changes import repeated_events
 from centwise.operators.records import allocate_records, nest_events
@@ -32,7 +33,10 @@ SMALL_TASKS = {
     skew.HOT_GROUP_ROWS_SETTING: "2000",
 }
 
-in_small_groups_and_in_one = pytest.mark.parametrize("group_no", [f"id % {N_GROUPS}", "0"])
+# Not a literal, which Spark would drop from the grouping keys as it cannot with a stored column.
+ONE_GROUP = f"id DIV {N_ROWS}"
+
+in_small_groups_and_in_one = pytest.mark.parametrize("group_no", [f"id % {N_GROUPS}", ONE_GROUP])
 
 
 def events_in(spark, group_no=f"id % {N_GROUPS}"):
@@ -131,7 +135,7 @@ def test_a_cap_is_applied_in_tasks_of_bounded_size(spark, totals, group_no):
 
 
 def test_copies_of_one_event_neither_pile_up_nor_change_the_result(spark, totals):
-    events = events_in(spark, "0").withColumn("id", F.expr("if(id % 3 = 0, 0, id)"))
+    events = events_in(spark, ONE_GROUP).withColumn("id", F.expr("if(id % 3 = 0, 0, id)"))
     for build in (
         lambda: allocate_capped(events, totals),
         lambda: late_adjustments(events, totals, F.col("id") > 9000),
@@ -174,3 +178,8 @@ def test_remainders_are_booked_without_shuffling_the_ledger(spark, totals):
         booked = allocate_by_joins(events, totals)
         assert sum(shuffled_rows_per_task(spark, booked.toArrow)) < N_ROWS / 2
     assert bag(booked) == bag(allocate(events, totals))
+
+
+def test_the_hourly_series_is_allocated_in_tasks_of_bounded_size(spark, totals):
+    events = events_in(spark, f"if(id % 3 = 0, 0, id % {N_GROUPS})")
+    assert fullest_task(spark, lambda: value_by_hour(events, totals)) < 2 * ROWS_PER_TASK
