@@ -129,12 +129,13 @@ class GroupedRows:
         columns = {POSITION: F.row_number().over(ordered).cast("long")}
         for name, summed in running.items():
             columns[name] = F.sum(F.zeroifnull(summed)).over(so_far)
-        return self._on_routes(
-            lambda ordinary: ordinary.withColumns(columns),
-            lambda hot: number_rows(
-                hot, order, keys=[self.key], running=running, slices=self.hot_tasks
-            ),
-        )
+
+        def in_slices(rows: DataFrame) -> DataFrame:
+            # With an id, a slice can also end among copies that come from one input partition.
+            exact = [*order, ROW_ID] if ROW_ID in rows.columns else order
+            return number_rows(rows, exact, keys=[self.key], running=running, slices=self.hot_tasks)
+
+        return self._on_routes(lambda ordinary: ordinary.withColumns(columns), in_slices)
 
     def by_page(self, page: Column) -> GroupedRows:
         """Bring each ``page`` of a group into one task, with its rows in any order."""
@@ -143,8 +144,13 @@ class GroupedRows:
         )
 
     def in_pages(self, page: Column) -> GroupedRows:
-        """Bring each ``page`` of a group into one task, as a run of rows in order of position."""
-        pages = self.by_page(page)
+        """Bring each ``page`` of a group into one task, as a run of rows in order of position.
+
+        The pages of a hot group go to the tasks in turn. Hashed, several would meet in some tasks.
+        """
+        n_tasks = self.hot_tasks or shuffle_tasks(self.ordinary.sparkSession)
+        task = F.pmod(F.hash(self.key).cast("long") + page, F.lit(n_tasks)).cast("int")
+        pages = self._on_routes(lambda rows: rows, lambda hot: hot.repartitionById(n_tasks, task))
         return pages.transform(lambda rows: rows.sortWithinPartitions(self.key, POSITION))
 
     def finish(self, step: Step) -> DataFrame:

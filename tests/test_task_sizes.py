@@ -162,6 +162,28 @@ def test_a_page_function_runs_in_tasks_of_bounded_size(spark, totals, group_no):
     assert fullest_task(spark, paid) < 2 * ROWS_PER_TASK
 
 
+def test_copies_of_one_event_are_numbered_and_paid_in_tasks_of_bounded_size(spark, totals):
+    first = events_in(spark).first()
+    same = {name: F.lit(first[name]) for name in ("id", "event_time", "weight")}
+    copies = materialize(events_in(spark, ONE_GROUP).withColumns(same), "copies")
+
+    def paid():
+        return apply_per_page(copies, totals, carry_rounding_forward, PAYOUTS, page_size=25)
+
+    assert fullest_task(spark, paid) < 2 * ROWS_PER_TASK
+    with changed_settings(spark, SMALL_TASKS):
+        in_small_tasks = bag(paid())
+    assert in_small_tasks == bag(paid())
+
+
+def test_pages_that_each_fill_a_task_do_not_meet_in_one(spark, totals):
+    def paid():
+        events = events_in(spark, ONE_GROUP)
+        return apply_per_page(events, totals, carry_rounding_forward, PAYOUTS, ROWS_PER_TASK + 100)
+
+    assert fullest_task(spark, paid) < 2 * ROWS_PER_TASK
+
+
 @in_small_groups_and_in_one
 def test_records_are_built_and_allocated_in_tasks_of_bounded_size(spark, totals, group_no):
     def allocated():
