@@ -133,16 +133,16 @@ def with_values(groups: GroupedRows, layout: Layout = EVENT_LAYOUT, **shares: st
     """Add ``value``: the column ``share``, with the group's remainder on the receiver.
 
     Keywords name other columns to add instead, each with the column of shares that it settles.
-    However many there are, they take one pass over the groups.
+    However many there are, they share the passes over the groups.
     """
-    aggregates, values = {}, {}
+    sums, orders, values = {}, {}, {}
     for value, share in (shares or {"value": "share"}).items():
         share_sum, receiver = f"_{value}_share_sum", f"_{value}_receiver"
-        priority = receiver_priority(share, [*layout.row_order, ROW_ID])
-        aggregates |= {share_sum: F.sum(share), receiver: F.min_by(ROW_ID, priority)}
+        sums[share_sum] = F.sum(share)
+        orders[receiver] = [*largest_first(F.col(share)), *map(F.col, layout.row_order)]
         settled = F.col(share) + (F.col(layout.total) - F.col(share_sum))
         values[value] = F.when(F.col(ROW_ID) == F.col(receiver), settled).otherwise(F.col(share))
-    return groups.with_aggregates(**aggregates).with_columns(**values)
+    return groups.with_first_rows(orders, **sums).with_columns(**values)
 
 
 def receiver_priority(share: str, tie_break: list[str]) -> Column:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,18 +108,41 @@ class GroupedRows:
 
     def with_aggregates(self, **aggregates: Column) -> GroupedRows:
         """Put aggregates of the whole group, such as ``F.sum("weight")``, on each of its rows."""
-        group = Window.partitionBy(self.key)
+        return self._identified()._on_routes(
+            lambda ordinary: self._by_window(ordinary, aggregates),
+            lambda hot: self._by_broadcast(hot, aggregates),
+        )
 
-        def by_window(rows: DataFrame) -> DataFrame:
-            return rows.withColumns({name: agg.over(group) for name, agg in aggregates.items()})
+    def with_first_rows(
+        self, orders: Mapping[str, Sequence[Column]], **aggregates: Column
+    ) -> GroupedRows:
+        """Add ``aggregates``, and the ``ROW_ID`` of the group's first row in each named order.
 
-        def by_broadcast(rows: DataFrame) -> DataFrame:
-            named = [agg.alias(name) for name, agg in aggregates.items()]
-            # Stored, or every later aggregate would compute this one again.
-            per_group = materialize(rows.groupBy(self.key).agg(*named), "hot-aggregates")
-            return attach_bounded(rows.drop(*aggregates), per_group, [self.key])
+        An order is ascending and leads with a number; rows on which that is null do not count.
 
-        return self._identified()._on_routes(by_window, by_broadcast)
+        To compare whole orders, Spark sorts all rows that a task reads. So of many hot rows only
+        those with the least leading number are compared, in tasks of bounded size as all may tie.
+        """
+        firsts = {
+            name: F.min_by(ROW_ID, F.when(order[0].isNotNull(), F.struct(*order, ROW_ID)))
+            for name, order in orders.items()
+        }
+        if not self.hot_tasks:
+            return self.with_aggregates(**aggregates, **firsts)
+        leads = {f"{name}_lead": order[0] for name, order in orders.items()}
+        least = {name: F.min(lead) for name, lead in leads.items()}
+        # From a plain equality Spark infers a null check, for which it computes the number again.
+        ties = [F.isnotnull(name) & lead.eqNullSafe(F.col(name)) for name, lead in leads.items()]
+
+        def among_leaders(rows: DataFrame) -> DataFrame:
+            rows = self._by_broadcast(rows, aggregates | least)
+            leaders = shuffle_by(rows.where(reduce(or_, ties)), self.hot_tasks, ROW_ID)
+            per_group = self._per_hot_group(leaders, firsts)
+            return attach_bounded(rows.drop(*leads, *firsts), per_group, [self.key], "left")
+
+        return self._identified()._on_routes(
+            lambda ordinary: self._by_window(ordinary, aggregates | firsts), among_leaders
+        )
 
     def with_positions(self, order: Order, **running: str) -> GroupedRows:
         """Add ``position``, which numbers each group's rows from 1 in ``order``.
@@ -162,6 +187,19 @@ class GroupedRows:
         """The chosen columns of all rows, as one DataFrame."""
         return self.finish(lambda rows: rows.select(*columns))
 
+    def _by_window(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+        group = Window.partitionBy(self.key)
+        return rows.withColumns({name: agg.over(group) for name, agg in aggregates.items()})
+
+    def _by_broadcast(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+        per_group = self._per_hot_group(rows, aggregates)
+        return attach_bounded(rows.drop(*aggregates), per_group, [self.key])
+
+    def _per_hot_group(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+        named = [agg.alias(name) for name, agg in aggregates.items()]
+        # Stored, or every later aggregate would compute this one again.
+        return materialize(rows.groupBy(self.key).agg(*named), "hot-aggregates")
+
     def _identified(self) -> GroupedRows:
         """Add ``ROW_ID``. Saving the hot rows makes it the same in each pass, and each retry."""
         if ROW_ID in self.ordinary.columns:

@@ -153,7 +153,9 @@ def without_keys(rows: DataFrame, removed: DataFrame, keys: Sequence[str]) -> Da
     return staying.unionByName(spared)
 
 
-def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
+def attach_bounded(
+    rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Add the columns of ``bounded`` to ``rows`` by broadcast; null keys match each other.
 
     Only for tables whose size does not depend on the data: a row per hot group, or per task.
@@ -161,7 +163,7 @@ def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) ->
     renamed = {key: f"_bounded_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     partner = F.broadcast(bounded.withColumnsRenamed(renamed))
-    return rows.join(partner, same_keys).drop(*renamed.values())
+    return rows.join(partner, same_keys, how).drop(*renamed.values())
 
 
 def is_broadcastable(table: DataFrame) -> bool:

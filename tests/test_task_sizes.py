@@ -20,6 +20,7 @@ from centwise.operators.allocation_views import value_by_hour
 from centwise.operators.callbacks import apply_per_page
 from centwise.operators.changes import repeated_events
 from centwise.operators.records import allocate_records, nest_events
+from centwise.schemas import WEIGHT
 from centwise.sources.scratch import materialize
 from centwise.sources.versioned import VersionedTable
 from tests.comparison import bag
@@ -54,8 +55,8 @@ def totals(spark):
     return numbers.selectExpr("id AS group_no", "cast(id + 10 AS DECIMAL(16,2)) AS total_value")
 
 
-def shuffled_rows_per_task(spark, work) -> list[int]:
-    """The number of rows that each task of ``work`` read from a shuffle."""
+def task_metrics(spark, work) -> list[tuple]:
+    """The stage and the metrics of each task of ``work``."""
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
     try:
@@ -64,12 +65,32 @@ def shuffled_rows_per_task(spark, work) -> list[int]:
         context.removeJobTag(tag)
     core, tracker = context._jsc.sc(), context.statusTracker()
     core.listenerBus().waitUntilEmpty()
-    jobs, counts = core.statusTracker().getJobIdsForTag(tag), []
+    jobs, found = core.statusTracker().getJobIdsForTag(tag), []
     for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
         tasks = core.statusStore().taskList(stage, 0, 10_000)
         metrics = (tasks.apply(number).taskMetrics() for number in range(tasks.size()))
-        counts += [of.get().shuffleReadMetrics().recordsRead() for of in metrics if of.isDefined()]
-    return counts
+        found += [(stage, of.get()) for of in metrics if of.isDefined()]
+    return found
+
+
+def shuffled_rows_per_task(spark, work) -> list[int]:
+    """The number of rows that each task of ``work`` read from a shuffle."""
+    return [task.shuffleReadMetrics().recordsRead() for _, task in task_metrics(spark, work)]
+
+
+def sorted_rows_per_task(spark, work) -> list[int]:
+    """The number of rows that each task of ``work`` read, if it aggregates them by sorting."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+
+    def sorts(stage: int) -> bool:
+        steps = store.operationGraphForStage(stage).rootCluster().childClusters()
+        return any(steps.apply(number).name() == "SortAggregate" for number in range(steps.size()))
+
+    return [
+        task.inputMetrics().recordsRead() + task.shuffleReadMetrics().recordsRead()
+        for stage, task in task_metrics(spark, work)
+        if sorts(stage)
+    ]
 
 
 def fullest_task(spark, build) -> int:
@@ -205,3 +226,26 @@ def test_remainders_are_booked_without_shuffling_the_ledger(spark, totals):
 def test_the_hourly_series_is_allocated_in_tasks_of_bounded_size(spark, totals):
     events = events_in(spark, f"if(id % 3 = 0, 0, id % {N_GROUPS})")
     assert fullest_task(spark, lambda: value_by_hour(events, totals)) < 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(("weight", "n_largest"), [("1 + 999 * int(id = 7)", 1), ("1", N_ROWS)])
+def test_only_the_largest_shares_of_a_hot_group_are_sorted(spark, totals, weight, n_largest):
+    events = events_in(spark, ONE_GROUP).withColumn("weight", F.expr(weight).cast(WEIGHT))
+    with changed_settings(spark, SMALL_TASKS):
+        read = sorted_rows_per_task(spark, lambda: value_by_hour(events, totals).toArrow())
+    assert max(read) < 2 * ROWS_PER_TASK
+    assert n_largest <= sum(read) < n_largest + 100
+
+
+def test_hot_groups_get_the_same_values_in_tasks_of_any_size(spark, totals):
+    # Group 0 has no weights, 1 ties throughout, 2 ties across signs, and 3 has its largest last.
+    weights = "array(NULL, 1, if(id % 1000 = 2, if(id < 4000, -900, 900), 1), id * id)"
+    weight = F.expr(f"{weights}[int(group_no)]").cast(WEIGHT)
+    events = events_in(spark, "id % 4").withColumn("weight", weight)
+    for build in (
+        lambda: allocate(events, totals),
+        lambda: late_adjustments(events, totals, F.col("id") > 9000),
+    ):
+        with changed_settings(spark, SMALL_TASKS):
+            in_small_tasks = bag(build())
+        assert in_small_tasks == bag(build())
