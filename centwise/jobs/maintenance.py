Read the stored allocation less often in stream_allocation

Symptom: A delivery that touched too many groups to broadcast made stream_allocation scan the stored allocation four times, and every delivery looked up its buckets twice.
Evidence: At 5 million events it read 147,505,096 rows in 191 scans and 247 stages. Two of the four scans were only there for the few dozen keys that the bitmaps in without_keys leave in doubt.
Fix: without_keys lists those keys and, while they fit the broadcast threshold, settles all rows in one scan; beyond that it joins as before. Tables that are bucketed alike share one bucket lookup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2685 -> 2412 s, shuffle 4.02 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 9.27 -> 9.24 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 17317 -> 10606 s, shuffle 26.28 -> 25.33 GB, spill 0.00 -> 0.00 GB, read 65.54 -> 52.71 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 2632 -> 2379 s, shuffle 3.32 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 9.68 -> 9.65 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,10 +60,16 @@ def reallocate_groups(
     totals: DataFrame,
     groups: DataFrame,
     label: str = "",
+    *,
+    buckets: Sequence[int] | None = None,
 ) -> None:
-    """Allocate ``groups``, a stored table of distinct ``group_no``, anew and replace their rows."""
+    """Allocate ``groups``, a stored table of distinct ``group_no``, anew and replace their rows.
+
+    Args:
+        buckets: the buckets of ``groups`` in ``allocation``, if they are known already.
+    """
     rows = allocate(*narrow_to_groups(events, totals, groups), n_buckets=allocation.n_buckets)
-    replace_keys(allocation, groups, rows, label, is_laid_out=True)
+    replace_keys(allocation, groups, rows, label, buckets=buckets, is_laid_out=True)
 
 
 class Ledger:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from centwise.operators.skew import join_per_key, without_keys
@@ -12,6 +14,13 @@ MAX_FOLDERS_PER_BUCKET = 32
 _FEW_BUCKETS = 32
 
 
+def touched_buckets(keys: DataFrame, *tables: VersionedTable) -> list[list[int]]:
+    """The buckets of ``keys`` in each of ``tables``, looked up once for those bucketed alike."""
+    different = {table.bucketing: table for table in tables}
+    found = {bucketing: table.buckets_of(keys) for bucketing, table in different.items()}
+    return [found[table.bucketing] for table in tables]
+
+
 def insert(table: VersionedTable, rows: DataFrame, label: str = "") -> None:
     """Add ``rows`` beside the stored rows of their keys.
 
@@ -37,6 +46,7 @@ def replace_keys(
     rows: DataFrame,
     label: str = "",
     *,
+    buckets: Sequence[int] | None = None,
     is_laid_out: bool = False,
 ) -> None:
     """Put ``rows`` in place of all stored rows with one of the distinct ``keys``, however many.
@@ -44,10 +54,12 @@ def replace_keys(
     Every new row must have one of these keys. A key without new rows is removed.
 
     Args:
+        buckets: the table's buckets of ``keys``, if they are known already.
         is_laid_out: each task holds ``rows`` of few buckets. Then neither they nor the bulk of the
             stored rows are shuffled.
     """
-    buckets = table.buckets_of(keys)
+    if buckets is None:
+        buckets = table.buckets_of(keys)
     stored, replaced = table.read(buckets), keys.select(*table.keys)
     if is_laid_out:
         kept = without_keys(stored, replaced, table.keys)

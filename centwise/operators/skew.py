@@ -130,7 +130,9 @@ def without_keys(rows: DataFrame, removed: DataFrame, keys: Sequence[str]) -> Da
     """An anti-join of stored ``rows``, many to a key, that shuffles the keys but few of the rows.
 
     The keys that go and those that stay are hashed into two bitmaps of a fixed size. A row whose
-    bit is set in just one of them is settled where it lies. Only the others are joined.
+    bit is set in just one of them is settled where it lies. The removed keys whose bit is set in
+    both are broadcast to settle the other rows in the same scan. Only if they are too many for that
+    are those rows read again and shuffled.
     """
     if is_broadcastable(removed) or is_broadcastable(rows):
         return rows.join(removed, list(keys), "anti")
@@ -145,12 +147,20 @@ def without_keys(rows: DataFrame, removed: DataFrame, keys: Sequence[str]) -> Da
     )
     bitmaps = materialize(bitmaps.where("_staying != 0"), "key-bitmaps")
     may_go, may_stay = (F.col(name).bitwiseAND(bit) != 0 for name in ("_going", "_staying"))
-    marked = rows.join(F.broadcast(bitmaps), (word == F.col("_word")) & may_stay)
-    unsettled = marked.where(may_go).select(*rows.columns)
+    on_staying_bit = (word == F.col("_word")) & may_stay
+    marked = rows.join(F.broadcast(bitmaps), on_staying_bit)
+    doubtful = going.join(F.broadcast(bitmaps), on_staying_bit & may_go, "semi")
+    doubtful = materialize(doubtful, "doubtful-keys")
+
+    def spared(unsettled: DataFrame, gone: DataFrame) -> DataFrame:
+        # Spark would move an anti-join ahead of the bitmaps, and join all rows for it.
+        joined = join_per_key(unsettled.select(*rows.columns), gone, keys, "left")
+        return joined.where("_goes IS NULL").select(*rows.columns)
+
+    if is_broadcastable(doubtful):
+        return spared(marked, doubtful)
     staying = marked.where(~may_go).select(*rows.columns)
-    # Spark would move an anti-join ahead of the bitmaps, and shuffle all rows for it.
-    spared = join_per_key(unsettled, going, keys, "left").where("_goes IS NULL").drop("_goes")
-    return staying.unionByName(spared)
+    return staying.unionByName(spared(marked.where(may_go), going))
 
 
 def attach_bounded(

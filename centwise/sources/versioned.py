@@ -112,6 +112,12 @@ class VersionedTable:
         """The number of buckets that the keys are hashed into, or ``BUCKET_PER_KEY``."""
         return self._marker.n_buckets
 
+    @property
+    def bucketing(self) -> tuple:
+        """What decides a row's bucket. Tables that agree in this put a key in the same bucket."""
+        typed_keys = tuple((key, self.schema[key].dataType) for key in self.keys)
+        return typed_keys, self._marker.key_hash, self.n_buckets
+
     @property
     def folders_per_bucket(self) -> Counter[int]:
         """Over how many folders the current rows of each bucket are spread."""

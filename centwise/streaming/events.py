@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from centwise.jobs.maintenance import reallocate_groups
-from centwise.jobs.upserts import insert, replace_keys
+from centwise.jobs.upserts import insert, replace_keys, touched_buckets
 from centwise.operators.text_fields import conform, split_by_validity
 from centwise.schemas import ALLOCATION, EVENTS, PROBLEM, RAW_LINE
 from centwise.sources.scratch import materialize
@@ -93,7 +93,8 @@ def start_allocation(
     def take_in(batch: DataFrame, label: str) -> None:
         insert(received, batch, label)
         touched = materialize(batch.select("group_no").dropna().distinct(), "touched-groups")
-        history = received.read(received.buckets_of(touched))
-        reallocate_groups(allocation, history, totals, touched, label)
+        event_buckets, allocation_buckets = touched_buckets(touched, received, allocation)
+        history = received.read(event_buckets)
+        reallocate_groups(allocation, history, totals, touched, label, buckets=allocation_buckets)
 
     return start_table_job(events.select(*EVENTS.names), allocation, take_in, run)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from centwise import allocate
-from centwise.schemas import DELIVERED_EVENTS, EVENTS, GROUP_TOTALS, TEXT_LINES
+from centwise.schemas import ALLOCATION, DELIVERED_EVENTS, EVENTS, GROUP_TOTALS, TEXT_LINES
 from centwise.sources.versioned import BUCKETS_SETTING, VersionedTable
 from centwise.streaming import events, inputs, runner, word_counts
 from centwise.streaming.replay import Replay
@@ -311,6 +311,27 @@ def test_a_delivery_to_one_group_reads_and_writes_only_its_bucket(spark, rig):
     assert sorted(str(row[-1]) for row in rows_of(group)) == ["0.50"] * 10 + ["5.00"]
 
 
+@pytest.mark.parametrize(("event_buckets", "lookups"), [(4, 1), (3, 2)])
+def test_tables_bucketed_alike_share_a_lookup(spark, rig, monkeypatch, event_buckets, lookups):
+    looked_up, buckets_of = [], VersionedTable.buckets_of
+
+    def counted(table, rows):
+        looked_up.append(table.path)
+        return buckets_of(table, rows)
+
+    monkeypatch.setattr(VersionedTable, "buckets_of", counted)
+    rig.run.table(spark, rig.other_table, EVENTS, ["group_no"], event_buckets)
+    rig.run.table(spark, rig.table, ALLOCATION, ["group_no"], 4)
+    deliveries = [*WEIGHTED_EVENTS[:2], [(5, at(3), None, 1, 3)]]
+    for delivery in deliveries:
+        rig.land(delivery, DELIVERED_EVENTS)
+        live_allocation(rig, rig.stream(DELIVERED_EVENTS)).awaitTermination()
+    assert len(looked_up) == lookups * len(deliveries)
+    received = frame(spark, [event[:4] for delivery in deliveries for event in delivery], EVENTS)
+    expected = allocate(received, frame(spark, TOTALS, GROUP_TOTALS))
+    assert bag(VersionedTable(spark, rig.table).read()) == bag(expected)
+
+
 def test_a_damaged_streamed_line_costs_only_itself(spark, rig):
     # The damaged lines are made up for the test.
     damaged = {2: '2,2,"2025-03-03T12:00:00Z,1,2', 3: "3,3,2025-03-03T12:00:00Z,1,12,5"}

@@ -28,6 +28,7 @@ from tests.conftest import changed_settings
 
 N_ROWS, N_GROUPS, ROWS_PER_TASK = 12_000, 300, 500
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "3000"}
 SMALL_TASKS = {
     "spark.sql.shuffle.partitions": "2",
     "spark.centwise.rowsPerTask": str(ROWS_PER_TASK),
@@ -78,6 +79,11 @@ def shuffled_rows_per_task(spark, work) -> list[int]:
     return [task.shuffleReadMetrics().recordsRead() for _, task in task_metrics(spark, work)]
 
 
+def rows_read(spark, work) -> int:
+    """The number of rows that all tasks of ``work`` read from files."""
+    return sum(task.inputMetrics().recordsRead() for _, task in task_metrics(spark, work))
+
+
 def sorted_rows_per_task(spark, work) -> list[int]:
     """The number of rows that each task of ``work`` read, if it aggregates them by sorting."""
     store = spark.sparkContext._jsc.sc().statusStore()
@@ -130,6 +136,38 @@ def test_removing_keys_is_exact_however_many_share_a_bit(spark, monkeypatch, wor
     assert bag(skew.without_keys(events, removed, ["group_no"])) == bag(expected)
 
 
+def test_too_many_keys_to_broadcast_are_removed_in_a_scan_of_keys_and_one_of_rows(spark):
+    stored = materialize(events_in(spark), "stored")
+    removed = materialize(spark.range(50, 1050, numPartitions=1).toDF("group_no"), "removed")
+    with changed_settings(spark, SMALL_BROADCASTS):
+        assert not skew.is_broadcastable(removed)
+        read = rows_read(spark, lambda: skew.without_keys(stored, removed, ["group_no"]).toArrow())
+    assert read < 2.2 * N_ROWS
+
+
+@pytest.mark.parametrize(
+    ("words", "step", "shuffles"),
+    [
+        pytest.param(2**19, 2, False, id="no key in doubt"),
+        pytest.param(8, 2, False, id="few keys in doubt"),
+        pytest.param(1, 1, False, id="only null stays"),
+        pytest.param(1, 2, True, id="too many keys in doubt"),
+    ],
+)
+def test_removing_keys_keeps_null_keys_and_copies(spark, monkeypatch, words, step, shuffles):
+    monkeypatch.setattr(skew, "_BITMAP_WORDS", words)
+    events = events_in(spark, f"nullif(if(id % 3 = 0, 4, id % {N_GROUPS}), 1)")
+    stored = materialize(events.union(events), "stored")
+    keys = spark.range(0, 4000, step, 1).selectExpr("int(nullif(id, 398)) AS group_no")
+    removed = materialize(keys, "removed")
+    with changed_settings(spark, SMALL_BROADCASTS):
+        assert not skew.is_broadcastable(removed)
+        kept = skew.without_keys(stored, removed, ["group_no"])
+        assert any(shuffled_rows_per_task(spark, kept.toArrow)) == shuffles
+    assert kept.columns == stored.columns
+    assert bag(kept) == bag(stored.join(removed, "group_no", "anti").select(*stored.columns))
+
+
 def test_repeated_events_are_sought_in_tasks_of_bounded_size(spark):
     events = events_in(spark).selectExpr("*", "1 AS batch_no")
     assert fullest_task(spark, lambda: repeated_events(events)) < 2 * ROWS_PER_TASK
