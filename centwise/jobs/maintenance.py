@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from centwise.errors import SchemaMismatch
 from centwise.jobs.outcome import Outcome
-from centwise.jobs.upserts import replace_keys
+from centwise.jobs.upserts import replace_keys, touched_buckets
 from centwise.operators.allocation import allocate, narrow_to_groups
 from centwise.operators.changes import apply_changes, latest_changes
 from centwise.operators.skew import is_broadcastable, join_per_key
@@ -88,9 +88,11 @@ class Ledger:
     def create(cls, events: DataFrame, totals: DataFrame, folder: str) -> Ledger:
         """Allocate, and store the result with its inputs in a new folder."""
         storage.refuse_existing(events.sparkSession, folder)
-        VersionedTable.create(with_change_no(events), f"{folder}/events", ["group_no"])
+        stored = VersionedTable.create(with_change_no(events), f"{folder}/events", ["group_no"])
         VersionedTable.create(with_change_no(totals), f"{folder}/totals", ["group_no"])
-        VersionedTable.create(allocate(events, totals), f"{folder}/allocation", ["group_no"])
+        # The stored events are in order of their groups, so a scan for hot ones skips the others.
+        allocation = allocate(stored.read().drop("change_no"), totals)
+        VersionedTable.create(allocation, f"{folder}/allocation", ["group_no"])
         return cls(events.sparkSession, folder)
 
     @scratch_scope()
@@ -101,30 +103,43 @@ class Ledger:
         a look at the stored ids, only their buckets are read. Changes may come in any order and
         any number of times. After a failure, apply the same changes again.
         """
-        corrected = _due(_planned(self.events, corrections, "id"))
-        revised = _due(_planned(self.totals, revisions, "group_no"))
-        former_rows = join_per_key(self.events.read(), corrected.select("id"), ["id"], "semi")
+        corrected = _due(_planned(self.events, corrections, "id", changed_rows_only=True))
+        revised = _due(_planned(self.totals, revisions, "group_no", changed_rows_only=True))
+        corrected_ids = corrected.select("id")
+        former_rows = join_per_key(self.events.read(), corrected_ids, ["id"], "semi")
         left, entered = former_rows.select("group_no"), corrected.select("group_no")
         touched = left.union(entered).union(revised.select("group_no"))
         touched = materialize(touched.distinct(), "touched-groups")
 
-        event_buckets = self.events.buckets_of(touched)
-        total_buckets = self.totals.buckets_of(touched)
+        event_buckets, total_buckets, allocation_buckets = touched_buckets(
+            touched, self.events, self.totals, self.allocation
+        )
         events = apply_changes(self.events.read(event_buckets), corrected, "id")
         totals = apply_changes(self.totals.read(total_buckets), revised, "group_no")
-        if not is_broadcastable(corrected):
+        if not is_broadcastable(corrected_ids):
             # An allocation reads its events more than once, and must not repeat this shuffle.
             events = materialize(events, "current-events")
         # The inputs change last. Until then, a second attempt finds the same changes still due.
-        reallocate_groups(self.allocation, events.drop("change_no"), totals, touched)
+        reallocate_groups(
+            self.allocation, events.drop("change_no"), totals, touched, buckets=allocation_buckets
+        )
         self.events.replace(events, buckets=event_buckets)
         self.totals.replace(totals, buckets=total_buckets)
 
 
-def _planned(table: VersionedTable, changes: DataFrame, key: str) -> DataFrame:
-    """The latest change for each key, with the ``action`` that it calls for."""
+def _planned(
+    table: VersionedTable, changes: DataFrame, key: str, *, changed_rows_only: bool = False
+) -> DataFrame:
+    """The latest change for each key, with the ``action`` that it calls for.
+
+    Args:
+        changed_rows_only: skip the stored rows that were never changed. They cannot outdate a
+            change, so the same changes are due, but one that replaces such rows counts as inserted.
+    """
     latest = materialize(latest_changes(changes, key), "latest-changes")
     rows = table.read(table.buckets_of(latest) if table.keys == [key] else None)
+    if changed_rows_only:
+        rows = rows.where(F.isnotnull("change_no"))
     stored = (
         join_per_key(rows, latest.select(key), [key], "semi")
         .groupBy(key)

@@ -66,7 +66,8 @@ def latest_changes(changes: DataFrame, key: str) -> DataFrame:
 
 def apply_changes(rows: DataFrame, latest: DataFrame, key: str) -> DataFrame:
     """``rows`` after each row of ``latest`` has replaced all rows with its key, or was added."""
-    return join_per_key(rows, latest, [key], "anti").unionByName(latest.select(*rows.columns))
+    unchanged = join_per_key(rows, latest.select(key), [key], "anti")
+    return unchanged.unionByName(latest.select(*rows.columns))
 
 
 def effect_of_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from centwise import allocate
-from centwise.jobs.maintenance import reallocate_groups
+from centwise.jobs.maintenance import Ledger, reallocate_groups
 from centwise.operators import skew
 from centwise.operators.allocation_deltas import late_adjustments
 from centwise.operators.allocation_functions import (
@@ -126,6 +126,33 @@ def test_each_task_of_a_reallocation_writes_to_one_bucket(spark, totals, tmp_pat
     assert len(writers) == len(set(writers)) >= 3
 
 
+def test_a_new_ledger_computes_the_given_events_once(spark, totals, tmp_path):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(batch.num_rows)
+            yield batch
+
+    events = events_in(spark)
+    Ledger.create(events.mapInArrow(counted, events.schema), totals, f"{tmp_path}/ledger")
+    assert n_computed.value == N_ROWS
+
+
+def test_a_ledger_takes_corrections_in_five_scans(spark, totals, tmp_path):
+    events = events_in(spark)
+    ledger = Ledger.create(events, totals, f"{tmp_path}/ledger")
+    moved = events.where("id < 200").withColumn("group_no", F.expr("id % 7"))
+    corrections = materialize(moved.selectExpr("id AS change_no", "*"), "corrections")
+    no_revisions = totals.selectExpr("group_no AS change_no", "*").limit(0)
+    # Enough to broadcast the ids of the corrections, but not all their columns.
+    with changed_settings(spark, SMALL_BROADCASTS):
+        read = rows_read(spark, lambda: ledger.apply(corrections, no_revisions))
+    assert read < 6 * N_ROWS
+    current = events.where("id >= 200").union(moved)
+    assert bag(ledger.allocation.read()) == bag(allocate(current, totals))
+
+
 @pytest.mark.parametrize("words", [1, 8, 2**19])
 @pytest.mark.usefixtures("large_scale_plans")
 def test_removing_keys_is_exact_however_many_share_a_bit(spark, monkeypatch, words):
